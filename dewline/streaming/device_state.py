@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from dewline.functions.clock import MILLISECOND, MINUTE, window_end
+from dewline.functions.clock import MILLISECOND, window_end
 from dewline.operators.cleaning import measured
 from dewline.schemas import BIGINT, TIMESTAMP
 from dewline.streaming.event_time import CLOCK_LEAD, with_watermark
@@ -28,9 +28,6 @@ Arrays = dict[str, np.ndarray]
 
 _UFUNCS = {"min": np.minimum, "max": np.maximum, "sum": np.add}
 _ROWS_PER_FLUSH = 1_000_000
-# Spark drops rows behind its watermark, but a reading counts until its whole minute is. So Spark's trails ours.
-_SPARK_LAG = MINUTE
-_TO_SPARK_CLOCK = CLOCK_LEAD - _SPARK_LAG
 
 
 class Detector(ABC):
@@ -70,8 +67,12 @@ def detect(readings: DataFrame, detector: Detector) -> DataFrame:
     minute_schema = parts.drop("id").schema
     combined = parts.mapInArrow(lambda batches: _combine(batches, merges), parts.schema)
     times = [field.name for field in detector.alert_schema if field.dataType == TIMESTAMP]
+    watermarked = with_watermark(combined, F.timestamp_micros("last_time"), ALLOWED_DISORDER)
+    # Once it has moved the watermark, the clock is blanked. Spark would drop a row as soon as the watermark passes
+    # it, although its minute may still be open, and pandas cannot hold the clock's years.
+    blank_clock = F.lit(None).cast(TIMESTAMP).alias("clock", metadata=watermarked.schema["clock"].metadata)
     alerts = (
-        with_watermark(combined, F.timestamp_micros("last_time"), ALLOWED_DISORDER + _SPARK_LAG)
+        watermarked.select(*combined.columns, blank_clock)
         .groupBy("id")
         .applyInPandasWithState(
             _Follower(detector, merges).update,
@@ -111,7 +112,7 @@ class _Follower:
 
     def update(self, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         names = ["window_end", *self.merges]
-        watermark = state.getCurrentWatermarkMs() * MILLISECOND - _TO_SPARK_CLOCK
+        watermark = state.getCurrentWatermarkMs() * MILLISECOND - CLOCK_LEAD
         stored = state.get if state.exists else ([],) * len(names) + self.detector.first_memory
         minutes, memory = {name: np.array(held) for name, held in zip(names, stored)}, tuple(stored[len(names) :])
         for chunk in () if state.hasTimedOut else chunks:
@@ -125,7 +126,7 @@ class _Follower:
         deadlines = [*minutes[self.detector.due][due : due + 1].tolist(), self.detector.wake_at(memory)]
         if pending := [deadline for deadline in deadlines if deadline is not None]:
             # A timeout fires once the watermark, in whole milliseconds, has gone beyond it.
-            state.setTimeoutTimestamp((min(pending) + _TO_SPARK_CLOCK - 1) // MILLISECOND)
+            state.setTimeoutTimestamp((min(pending) + CLOCK_LEAD - 1) // MILLISECOND)
         if any(len(column) for column in alerts.values()):
             yield pd.DataFrame({"id": key[0], **alerts})
 

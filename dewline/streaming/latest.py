@@ -30,11 +30,14 @@ class LatestState(ReadingsJob):
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
         newest = F.max(F.struct("event_time", "arrived_at", *METRICS)).alias("newest")
         states = identified(readings).groupBy("id").agg(newest, F.count("*").alias("reading_count"))
-        return run.each_result(
-            states.select("id", "newest.*", "reading_count"),
-            lambda changed, number: self._table.upsert(number, changed),
-            mode="update",
-        )
+        return run.each_batch(states.select("id", "newest.*", "reading_count"), self._upsert, mode="update")
+
+    def _upsert(self, changed: DataFrame, number: int) -> None:
+        if self._table.has(number):
+            # A replayed batch is in the table already, but the state that it leads to still has to be computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._table.upsert(number, changed)
 
     @property
     def _table(self) -> KeyedTable:

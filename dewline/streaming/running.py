@@ -38,20 +38,22 @@ class Run:
         writer = stream.writeStream.format("parquet").option("path", path)
         return self._start(writer.partitionBy(*partition_by) if partition_by else writer)
 
-    def each_batch(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
-        """Hand each micro-batch of a stream without state to ``handle``, with its number."""
-        return self._start(stream.writeStream.foreachBatch(handle))
+    def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+        """Hand each micro-batch to ``handle``, with its number.
 
-    def each_result(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Hand each non-empty output of a stateful operator to ``handle``, with the number of its micro-batch."""
+        Computing a batch is what commits its state, so for a stateful stream ``handle`` must do that exactly once.
+        """
+        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
+
+    def each_result(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Compute each micro-batch of a stateful stream, and let ``handle`` use it freely unless it is empty."""
 
         def process(batch: DataFrame, number: int) -> None:
-            # Computing the batch is what commits the operator's state, so it must happen once, whatever handle does.
             with cached(batch):
                 if batch.count():
                     handle(batch, number)
 
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(process))
+        return self.each_batch(stream, process)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
