@@ -41,6 +41,10 @@ FIGURES = f"avg(temperature) AS avg_temperature, {midpoint('humidity')} AS media
 ROUNDED_FIGURES = (
     f"{half_up('avg(temperature)', 'count(*)')} AS avg_temperature, {half_up(midpoint('humidity'))} AS median_humidity"
 )
+NULLABLE_FIGURES = (
+    f"{half_even('avg(temperature)', 'count(temperature)')} AS avg_temperature, "
+    f"{half_even(midpoint('humidity'))} AS median_humidity"
+)
 
 READINGS = f"""(
     SELECT id, {utc("event_time")} AS event_time, {utc("arrived_at")} AS arrived_at,

@@ -9,32 +9,42 @@ from dewline.operators.cleaning import identified, zero_filled
 from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, in_windows, merge_tallies, summarise, window_metrics
 from dewline.operators.skew import measure_skew
 from dewline.session import scratch_folder
-from dewline.sources.registry import Registry, RegistryFile
-from dewline.sources.tables import Fleet, read_table, replace_dates
-from dewline.variants import NULLABLE, STANDARD
+from dewline.sources.tables import Fleet, replace_dates
+from dewline.variants import NULLABLE, STANDARD, Variant
 
 
-def backfill(spark: SparkSession, readings_path: str, registry: Registry, output: str, set_aside: str) -> DataFrame:
+def backfill(
+    readings: DataFrame, device_types: DataFrame, output: str, set_aside: str, variant: Variant = STANDARD
+) -> DataFrame:
     """Recompute the published rows for an archive, in which nothing is late, and return the results table.
 
     Results go to ``output`` by date, and readings without an event time to ``set_aside`` by date of arrival. In both,
     a rerun replaces the dates it computes and no others. Inputs are checked before anything is written.
     """
-    readings = read_table(spark, readings_path, schemas.READINGS)
-    device_types = registry.load(spark)
+    readings = schemas.conform(readings, schemas.READINGS, "readings")
+    device_types = schemas.conform(device_types, schemas.DEVICE_TYPES, "device_types")
     untimed = readings.where(F.col("event_time").isNull()).withColumn("arrival_date", utc_date("arrived_at"))
     replace_dates(untimed, set_aside, "arrival_date")
-    results = STANDARD.labelled(window_metrics(STANDARD.clean(readings)), device_types).select(
-        *DEVICE_WINDOW, window_date("window_end").alias("result_date"), *STANDARD.published_schema.names
+    results = variant.labelled(window_metrics(variant.clean(readings)), device_types).select(
+        *DEVICE_WINDOW, window_date("window_end").alias("result_date"), *variant.published_schema.names
     )
     return replace_dates(results, output, "result_date")
 
 
 def minute_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published per-minute metrics for the whole archive, computed in one batch."""
-    fleet, folder = Fleet(spark, data_dir), scratch_folder(spark, "backfill")
-    registry = RegistryFile(fleet.path("device_types"))
-    return backfill(spark, fleet.path("readings"), registry, (folder / "results").path, (folder / "untimed").path)
+    return _backfill_recorded(Fleet(spark, data_dir), STANDARD)
+
+
+def minute_metrics_nullable_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same under the nullable rules: missing values skipped, and unregistered devices kept without a type."""
+    return _backfill_recorded(Fleet(spark, data_dir), NULLABLE)
+
+
+def _backfill_recorded(fleet: Fleet, variant: Variant) -> DataFrame:
+    folder = scratch_folder(fleet.spark, "backfill")
+    output, set_aside = (folder / "minutes").path, (folder / "untimed").path
+    return backfill(fleet.readings(), fleet.device_types(), output, set_aside, variant)
 
 
 def accumulate(readings: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from dewline.operators.rules_sql import (
     FIGURES,
     IDENTIFIED,
+    NULLABLE_FIGURES,
     ROUNDED_FIGURES,
+    TIMED,
     ZERO_FILLED,
     end_of,
     half_even,
@@ -18,6 +20,14 @@ FROM (SELECT id, minute_end AS window_end, event_time::DATE AS result_date, {ROU
 JOIN device_types USING (id)
 """
 
+BACKFILLED_NULLABLE_MINUTES = f"""
+SELECT id, window_end, result_date, strftime(window_end, '%H:%M') AS window_time, type_name,
+       avg_temperature, median_humidity
+FROM (SELECT id, minute_end AS window_end, event_time::DATE AS result_date, {NULLABLE_FIGURES}
+      FROM {TIMED} GROUP BY id, minute_end, result_date)
+LEFT JOIN device_types USING (id)
+"""
+
 MINUTE_ACCUMULATORS = f"""
 SELECT id, date_trunc('minute', event_time) AS window_start, minute_end AS window_end, count(*) AS reading_count,
        sum(temperature) AS temperature_sum, list(humidity ORDER BY humidity) AS humidities

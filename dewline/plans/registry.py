@@ -168,11 +168,16 @@ def label_as_of(results: DataFrame, device_types: DataFrame, changes: DataFrame)
     )
 
 
+def minutes_as_of(readings: DataFrame, device_types: DataFrame, changes: DataFrame) -> DataFrame:
+    """The unrounded figures of each device-minute, with the type that was in force at its end."""
+    labelled = label_as_of(window_metrics(zero_filled(readings)), device_types, changes)
+    return labelled.select(*DEVICE_WINDOW, "type_name", "avg_temperature", "median_humidity")
+
+
 def metrics_by_type_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical per-minute metrics under the type each device had then, rather than the one it has today."""
     fleet = Fleet(spark, data_dir)
-    labelled = label_as_of(window_metrics(zero_filled(fleet.readings())), fleet.device_types(), fleet.device_type_changes())
-    return labelled.select(*DEVICE_WINDOW, "type_name", "avg_temperature", "median_humidity")
+    return minutes_as_of(fleet.readings(), fleet.device_types(), fleet.device_type_changes())
 
 
 def _initial_states(device_types: DataFrame) -> DataFrame:

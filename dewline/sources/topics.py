@@ -19,22 +19,30 @@ _LINES = schemas.columns(value=schemas.STRING)
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. ``options`` go to Spark's Kafka connector, for instance credentials or ``kafka.group.id``."""
+    """A Kafka topic. ``options`` go to Spark's Kafka connector, for instance credentials or ``groupIdPrefix``."""
 
     servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self, from_latest: bool) -> dict[str, str]:
+    def read_options(self, from_latest: bool = False) -> dict[str, str]:
         """The connector options for reading."""
-        start = "latest" if from_latest else "earliest"
-        return {**self.options, "kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": start}
+        return {
+            **self.options,
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": "latest" if from_latest else "earliest",
+        }
 
     def write_options(self) -> dict[str, str]:
         """The connector options for writing."""
         return {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.topic}
 
-    def read(self, spark: SparkSession, state: Folder, from_latest: bool) -> DataFrame:
+    def load(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now."""
+        return from_kafka_records(spark.read.format("kafka").options(**self.read_options()).load())
+
+    def stream(self, spark: SparkSession, state: Folder, from_latest: bool) -> DataFrame:
         """Stream the topic. Spark's checkpoint records the start, so ``from_latest`` only matters the first time."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options(from_latest)).load())
 
@@ -71,7 +79,11 @@ class MessageFolder:
     bytes_per_batch: str | None = None
     decoding_tasks: int = 0
 
-    def read(self, spark: SparkSession, state: Folder, from_latest: bool) -> DataFrame:
+    def load(self, spark: SparkSession) -> DataFrame:
+        """The messages that the folder holds now."""
+        return spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
+
+    def stream(self, spark: SparkSession, state: Folder, from_latest: bool) -> DataFrame:
         """Stream the folder; with ``from_latest``, only what lies beyond the offsets it held at the first start."""
         messages = stream_table(spark, self.path, schemas.MESSAGES, self.bytes_per_batch)
         if from_latest:
@@ -85,8 +97,7 @@ class MessageFolder:
         """Each partition's latest offset, recorded under ``state`` at the first call and read back at later ones."""
         saved = BatchFolder(state / "start_positions", _POSITIONS)
         if not saved.has(0):
-            held = spark.read.schema(schemas.MESSAGES).parquet(self.path, recursiveFileLookup=True)
-            saved.append(0, held.groupBy("partition_id").agg(F.max("msg_offset").alias("start_after")))
+            saved.append(0, self.load(spark).groupBy("partition_id").agg(F.max("msg_offset").alias("start_after")))
         return saved.read()
 
 

@@ -38,13 +38,17 @@ class IngestJob:
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start or resume the job's two queries."""
         run = Run(Folder(spark, self.checkpoint), self.interval)
-        decoded = decode(self.source.read(spark, run.checkpoint, self.from_latest), allow_fraction=True)
+        decoded = decode(self.source.stream(spark, run.checkpoint, self.from_latest), allow_fraction=True)
         readings = accepted(decoded).withColumn("event_date", utc_date("event_time"))
         return [
             start_rejects(decoded, self.rejects, run.part("rejects")),
             run.part("archive").to_table(readings, self.archive, ["event_date"]),
         ]
 
+    def run(self, spark: SparkSession) -> None:
+        """Start the job and wait for its end."""
+        finish(*self.start(spark))
+
     def archived(self, spark: SparkSession) -> DataFrame:
         """What the archive holds. Its rows are readings, so every other job can run on it."""
         return read_back(spark, self.archive, ARCHIVE)
@@ -60,5 +64,5 @@ def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ingest")
     locations = {name: (folder / name).path for name in ("archive", "rejects", "checkpoint")}
     job = IngestJob(recorded_topic(Fleet(spark, data_dir)), **locations)
-    finish(*job.start(spark))
+    job.run(spark)
     return job.archived(spark)

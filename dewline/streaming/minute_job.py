@@ -50,7 +50,7 @@ class MinuteJob:
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start or resume the job's queries, and expose the streams ``sensor_readings`` and ``closed_minutes`` to SQL."""
         run = Run(Folder(spark, self.checkpoint), self.interval)
-        decoded = decode(self.source.read(spark, run.checkpoint, self.from_latest), self.variant.allow_fraction)
+        decoded = decode(self.source.stream(spark, run.checkpoint, self.from_latest), self.variant.allow_fraction)
         readings = self.variant.clean(accepted(decoded if self.rejects else fail_on_invalid(decoded)))
         self._register_tables(readings)
         queries = [start_rejects(decoded, self.rejects, run.part("rejects"))] if self.rejects else []

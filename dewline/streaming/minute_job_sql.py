@@ -3,12 +3,11 @@
 from dewline.operators.rules_sql import (
     FIGURES,
     MESSAGES,
+    NULLABLE_FIGURES,
     NULLABLE_MESSAGES,
     ROUNDED_FIGURES,
     ZERO_FILLED_MESSAGES,
     final_watermark,
-    half_even,
-    midpoint,
 )
 
 _IN_FIRST_HALF = f"2 * epoch_us(arrived_at) < (SELECT epoch_us(min(arrived_at)) + epoch_us(max(arrived_at)) FROM {MESSAGES})"
@@ -23,8 +22,7 @@ JOIN device_types USING (id)
 PUBLISHED_NULLABLE_MINUTES = f"""
 WITH valid AS {NULLABLE_MESSAGES}
 SELECT strftime(minute_end, '%H:%M') AS window_time, type_name, avg_temperature, median_humidity
-FROM (SELECT id, minute_end, {half_even("avg(temperature)", "count(temperature)")} AS avg_temperature,
-             {half_even(midpoint("humidity"))} AS median_humidity
+FROM (SELECT id, minute_end, {NULLABLE_FIGURES}
       FROM valid WHERE minute_end <= (SELECT max(event_time) FROM valid) GROUP BY id, minute_end)
 LEFT JOIN device_types USING (id)
 """

@@ -38,6 +38,13 @@ def to_arrow(frame: DataFrame) -> pa.Table:
     return table.cast(pa.schema(plain))
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """A small result, or some of its columns, as sorted tuples with nulls first."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and bag of rows. Doubles may differ by the noise of summing in another order."""
     assert actual.column_names == expected.column_names
