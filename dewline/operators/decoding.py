@@ -59,4 +59,6 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def fail_on_invalid(decoded: DataFrame) -> DataFrame:
     """Pass valid messages on, and end the query with an error that names the first invalid one it meets."""
     error = F.format_string("unreadable message at partition %d, offset %d: %s", *POSITION, "reason")
-    return decoded.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(error)).cast("string"))
+    # The error takes the place of the event time. As a filter of its own, it could be run after one that drops the row.
+    event_time = F.when(F.col("reason").isNull(), F.col("event_time")).otherwise(F.raise_error(error))
+    return decoded.withColumns({"event_time": event_time, "reason": F.lit(None).cast("string")})

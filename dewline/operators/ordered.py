@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dewline.operators.joins import join_groups
-from dewline.operators.skew import Skew
+from dewline.operators.skew import Skew, fingerprint
 from dewline.session import materialize
 
 _SLICE = "_slice"
@@ -78,7 +78,8 @@ class OrderedRows:
 
     def scan(self, **scans: Scan) -> "OrderedRows":
         """Add one column per scan."""
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        # Sorting is fast where the first column decides, which a hash of all keys does more often than the first key.
+        window = Window.partitionBy(fingerprint(self.keys), *self.keys).orderBy(*self.order)
         ordinary = self.ordinary.withColumns({name: scan.over(scan.value, window) for name, scan in scans.items()})
         return replace(self, ordinary=ordinary, sliced=None if self.sliced is None else self._scan_slices(scans))
 
@@ -128,8 +129,10 @@ def in_order(
     is left out if ``hot_ties_only`` says that the result does not depend on it.
     """
     ordinary, sliced = skew.ordinary(rows), None
+    if keys:
+        ordinary = ordinary.repartition(*keys)
     if merge_ties and not hot_ties_only:
-        ordinary = merge_ties(ordinary.repartition(*keys) if keys else ordinary)
+        ordinary = merge_ties(ordinary)
     if skew:
         hot = merge_ties(skew.hot(rows)) if merge_ties else skew.hot(rows)
         # Range bounds come from a sample. Storing the slices makes every later pass and retry see the same ones.

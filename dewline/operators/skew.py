@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.dewline.taskRows"
@@ -41,33 +41,34 @@ class Skew:
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         listed = rows.sparkSession.createDataFrame(pa.table({"_hot": pa.array(self.fingerprints, pa.int64())}))
-        return rows.join(F.broadcast(listed), _fingerprint(self.keys) == F.col("_hot"), how)
+        return rows.join(F.broadcast(listed), fingerprint(self.keys) == F.col("_hot"), how)
 
 
-def task_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task should get."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+def measure_skew(rows: DataFrame, keys: Sequence[str], held_in_memory: bool = False) -> Skew:
+    """Estimate from a thin sample which values of ``keys`` are hot. Without keys, all rows are one group.
 
+    A key is hot if it has more rows than ``spark.dewline.taskRows`` and than an average shuffle partition, which a
+    task gets anyway. If the caller keeps a key's rows in memory, where they cannot spill, the first limit is enough.
 
-def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
-    """Estimate from a thin sample which values of ``keys`` have more than ``task_rows`` rows.
-
-    This runs a job that reads the key columns, so pass rows from before any shuffle. Without keys, all rows are one
-    group.
+    This runs a job that reads the key columns, so pass rows from before any shuffle.
     """
-    limit = task_rows(rows.sparkSession)
-    sampled_per_task = min(_SAMPLED_PER_TASK, limit)
-    heaviest = (
-        rows.sample(sampled_per_task / limit, seed=0)
-        .groupBy(_fingerprint(keys).alias("fingerprint"))
-        .agg(F.count("*").alias("sampled"))
-        .where(F.col("sampled") > sampled_per_task)
-        .orderBy(F.desc("sampled"))
-        .take(MAX_HOT_KEYS)
+    settings = rows.sparkSession.conf
+    task_rows = int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    sampled_per_task = min(_SAMPLED_PER_TASK, task_rows)
+    counts = dict(
+        rows.sample(sampled_per_task / task_rows, seed=0)
+        .select(fingerprint(keys).alias("fingerprint"))
+        .rollup("fingerprint")
+        .count()
+        .where(F.col("count") > sampled_per_task)
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
     )
-    slices = math.ceil(sum(key.sampled for key in heaviest) / sampled_per_task)
-    return Skew(tuple(keys), tuple(key.fingerprint for key in heaviest), min(slices, MAX_SLICES))
+    average_partition = counts.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
+    hot = {key: count for key, count in counts.items() if held_in_memory or count >= average_partition}
+    return Skew(tuple(keys), tuple(hot), min(math.ceil(sum(hot.values()) / sampled_per_task), MAX_SLICES))
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
+def fingerprint(keys: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, of which there may be none."""
     return F.xxhash64(F.lit(0), *keys)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import MINUTE, SECOND, elapsed, shifted, window_end, window_start
 from dewline.operators.cleaning import identified, timed, zero_filled
-from dewline.operators.joins import lookup, skew_join
+from dewline.operators.joins import lookup
 from dewline.operators.metrics import DEVICE_WINDOW, in_windows
 from dewline.operators.ordered import in_order, max_before, min_before
 from dewline.operators.quantiles import exact_quantiles
@@ -20,24 +20,30 @@ CANDIDATE_DELAY_SECONDS = (0, 5, 15, 30, 60, 300, 3600, 86400)
 
 
 def find_late(readings: DataFrame, delay: int = ALLOWED_DISORDER) -> DataFrame:
-    """The readings whose minute had closed when they arrived, with the watermark that they met."""
-    arrivals = in_windows(timed(readings)).select("id", "event_time", "arrived_at", "window_end")
-    instants = in_order(
-        arrivals,
-        [],
-        ["arrived_at"],
-        measure_skew(arrivals, []),
-        merge_ties=lambda rows: rows.groupBy("arrived_at").agg(F.max("event_time").alias("newest")),
+    """The readings whose minute had closed when they arrived, with the watermark that they met.
+
+    Each minute of arrivals is replayed by itself, starting from the newest event time of all minutes before it.
+    """
+    arrivals = timed(readings).select("id", "event_time", "arrived_at", window_start("arrived_at").alias("minute"))
+    minutes = materialize(arrivals.groupBy("minute").agg(F.max("event_time").alias("newest")))
+    starts = (
+        in_order(minutes, [], ["minute"], measure_skew(minutes, []))
+        .scan(newest_at_start=max_before(F.col("newest")))
+        .to_frame()
     )
-    watermarks = (
-        instants.scan(newest_before=max_before(F.col("newest")))
+    # Readings that arrive together are replayed oldest first, so they cannot make each other late. The order of
+    # copies does not matter, and numbering them lets a flood of them be cut into slices.
+    numbered = arrivals.withColumn("copy", F.monotonically_increasing_id())
+    replayed = (
+        in_order(numbered, ["minute"], ["arrived_at", "event_time", "copy"], measure_skew(arrivals, ["minute"]))
+        .scan(newest_since=max_before(F.col("event_time")))
         .to_frame()
-        .select("arrived_at", shifted("newest_before", -delay).alias("watermark"))
     )
+    watermark = shifted(F.greatest("newest_at_start", "newest_since"), -delay)
     return (
-        skew_join(arrivals, watermarks, measure_skew(arrivals, ["arrived_at"]))
+        in_windows(lookup(replayed, starts, ["minute"]))
+        .select("id", "event_time", "arrived_at", "window_end", watermark.alias("watermark"))
         .where(F.col("window_end") <= F.col("watermark"))
-        .select(*arrivals.columns, "watermark")
     )
 
 

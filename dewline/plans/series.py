@@ -6,76 +6,24 @@ Windows over a device's *minutes* need no care for skew: a device has at most 1,
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import DAY, HOUR, MINUTE, elapsed, shifted, utc_date, window_end, window_start
+from dewline.functions.clock import DAY, MINUTE, elapsed, shifted, utc_date, window_end, window_start
 from dewline.functions.numbers import denoised
 from dewline.operators.cleaning import identified, measured
-from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, in_windows, merge_tallies, minute_means, summarise
+from dewline.operators.metrics import DEVICE_WINDOW, minute_means
 from dewline.operators.ordered import in_order, next_row
 from dewline.operators.skew import measure_skew
-from dewline.session import materialize
+from dewline.operators.trailing import trailing_figures
 from dewline.sources.tables import Fleet
 
-_EXTREMES = {"min_temperature": F.min, "max_temperature": F.max}
-_HOUR_FIGURES = ["avg_temperature", "min_temperature", "max_temperature", "median_humidity"]
-
 
 def trailing_hours(readings: DataFrame) -> DataFrame:
     """For each device-minute, the count, mean, extremes and exact median of the 60 minutes that end with it."""
-    # Days are worked on independently, each with a copy of the 59 minutes before it.
-    days = F.array_distinct(
-        F.array(window_start("event_time", DAY), window_start(shifted("event_time", HOUR - MINUTE), DAY))
-    )
-    rows = in_windows(identified(readings)).withColumn("day", F.explode(days))
-    skew = measure_skew(rows, ["id", "day"])
-    hours = _slide_over_minutes(skew.ordinary(rows))
-    if skew:
-        hours = hours.unionByName(_spread_to_hours(skew.hot(rows)))
-    return hours.where(elapsed("day", "window_end").between(MINUTE, DAY)).select(
+    figures = ["avg_temperature", "min_temperature", "max_temperature", "median_humidity"]
+    return trailing_figures(identified(readings)).select(
         *DEVICE_WINDOW,
         F.col("reading_count").alias("hour_count"),
-        *(F.col(name).alias(f"hour_{name}") for name in _HOUR_FIGURES),
-    )
-
-
-def _slide_over_minutes(rows: DataFrame) -> DataFrame:
-    """For device-days measured to be small: one shuffle, then a frame that slides over each day's minutes."""
-    minutes = (
-        rows.repartition("id", "day")
-        .groupBy("day", *DEVICE_WINDOW)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count("temperature").alias("temperatures"),
-            F.sum("temperature").alias("sum"),
-            F.min("temperature").alias("min"),
-            F.max("temperature").alias("max"),
-            F.collect_list("humidity").alias("humidities"),
-        )
-    )
-    hour = Window.partitionBy("id", "day").orderBy(F.unix_micros("window_end")).rangeBetween(MINUTE - HOUR, 0)
-    ascending, size = F.col("ascending"), F.size("ascending")
-    midpoint = (F.get(ascending, ((size - 1) / 2).cast("int")) + F.get(ascending, (size / 2).cast("int"))) / 2
-    return minutes.select(
-        "day",
-        *DEVICE_WINDOW,
-        F.sum("readings").over(hour).alias("reading_count"),
-        F.try_divide(F.sum("sum").over(hour), F.sum("temperatures").over(hour)).alias("avg_temperature"),
-        F.min("min").over(hour).alias("min_temperature"),
-        F.max("max").over(hour).alias("max_temperature"),
-        F.sort_array(F.flatten(F.collect_list("humidities").over(hour))).alias("ascending"),
-    ).withColumn("median_humidity", midpoint).drop("ascending")
-
-
-def _spread_to_hours(rows: DataFrame) -> DataFrame:
-    """For hot device-days: reduce to tallies, and send each to the 60 trailing hours that hold its minute."""
-    keys = ["day", *DEVICE_WINDOW]
-    tallies = as_tallies(rows).withColumns(dict.fromkeys(_EXTREMES, F.col("temperature")))
-    spread = (
-        materialize(merge_tallies(tallies, keys, _EXTREMES))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(HOUR - MINUTE), F.lit(MINUTE))))
-        .withColumn("window_end", shifted("window_end", F.col("ahead")))
+        *(F.col(name).alias(f"hour_{name}") for name in figures),
     )
-    hours = summarise(spread, keys, {**_EXTREMES, "ahead": F.min})
-    return hours.where(F.col("ahead") == 0).select(*keys, "reading_count", *_HOUR_FIGURES)
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dewline import schemas
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.metrics import window_metrics
 from dewline.session import scratch_folder
+from dewline.sources.folders import Folder
 from dewline.sources.tables import Fleet
 
 DAILY_TYPE_REPORT = """
@@ -35,10 +36,16 @@ def register_tables(readings: DataFrame, device_types: DataFrame) -> None:
         schemas.conform(rows, schema, name).createOrReplaceTempView(name)
 
 
-def insert_into(spark: SparkSession, table: str, query: str, location: str | None = None) -> DataFrame:
-    """Add the rows of a SQL query to a catalog table, which is created at ``location`` if it is new; return the table."""
-    writer = spark.sql(query).write.mode("append")
-    (writer.option("path", location) if location else writer).saveAsTable(table)
+def insert_into(spark: SparkSession, table: str, query: str, location: str) -> DataFrame:
+    """Add the rows of a SQL query to a table, and return the table.
+
+    If the catalog does not know the table, it is declared over ``location``, whose rows it keeps.
+    """
+    rows = spark.sql(query)
+    if not spark.catalog.tableExists(table):
+        Folder(spark, location).create()
+        spark.catalog.createTable(table, location, source="parquet", schema=rows.schema)
+    rows.write.saveAsTable(table, mode="append")
     return spark.table(table)
 
 
@@ -47,4 +54,4 @@ def sql_over_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     register_tables(fleet.readings(), fleet.device_types())
     table = f"daily_type_report_{uuid.uuid4().hex}"
-    return insert_into(spark, table, DAILY_TYPE_REPORT, (scratch_folder(spark, "report") / table).path)
+    return insert_into(spark, table, DAILY_TYPE_REPORT, scratch_folder(spark, "report").path)

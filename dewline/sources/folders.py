@@ -23,6 +23,10 @@ class Folder:
         """Whether the path names a single file."""
         return self._file_system().isFile(self._hadoop_path())
 
+    def is_local(self) -> bool:
+        """Whether the path is reached through the machine's own file system."""
+        return self._file_system().getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

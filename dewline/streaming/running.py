@@ -18,6 +18,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 # Spark allows one more micro-batch, for the sake of operators further down.
 _SINGLE_OPERATOR = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+# On a local disk Hadoop keeps checksums itself, and Spark's default way to rename a file starts several processes.
+_LOCAL_DISK = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -57,7 +65,7 @@ class Run:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with configured(self.checkpoint.spark, _SINGLE_OPERATOR):
+        with configured(self.checkpoint.spark, _SINGLE_OPERATOR | (_LOCAL_DISK if self.checkpoint.is_local() else {})):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.path).start()
 
 
