@@ -6,22 +6,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline import schemas
 from dewline.deployment import Deployment
 from dewline.functions.clock import DAY, window_start
 from dewline.models import anomalies, clusters, device_type, fault_risk, forecast, humidity
-from dewline.plans import calibration, faults, lateness, messages, minutes, quality, registry, series, sketches, summaries
+from dewline.operators.metrics import DATED_TALLIES
+from dewline.plans import (
+    calibration,
+    climate,
+    faults,
+    lateness,
+    messages,
+    minutes,
+    quality,
+    registry,
+    repair,
+    series,
+    sketches,
+    summaries,
+)
 from dewline.plans.late_merge import CompleteMinutes
 from dewline.sources.folders import Folder
+from dewline.sources.tables import read_back
 from dewline.streaming import alerts, latest, open_windows, windows
 from dewline.streaming.running import ReadingsJob
 
 
 def _stored(site: Deployment, table: str) -> DataFrame:
-    return site.spark.read.parquet(site.result(table).path)
+    declared = {
+        "quarantine": schemas.REJECTS,
+        "minute-partials": DATED_TALLIES,
+        "humidity-sketches": sketches.HUMIDITY_SKETCHES,
+        "device-sketches": sketches.DEVICE_SKETCHES,
+    }
+    return read_back(site.spark, site.result(table).path, declared[table])
 
 
 REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "decoded-messages": lambda site: messages.as_seen_by_main_job(site.messages()),
+    "repaired-messages": lambda site: repair.repair(_stored(site, "quarantine")),
     "partition-health": lambda site: messages.profile_partitions(site.messages()),
     "schema-drift": lambda site: messages.count_fields(site.messages()),
     "accumulators": lambda site: minutes.accumulate(site.readings()),
@@ -29,6 +52,8 @@ REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "hourly-metrics": lambda site: minutes.hours_from_partials(_stored(site, "minute-partials")),
     "complete-minutes": lambda site: CompleteMinutes(site.result("complete-minutes")).read(),
     "late-readings": lambda site: lateness.find_late(site.readings()),
+    "late-impact": lambda site: lateness.compare_with_complete(site.readings()),
+    "partition-watermarks": lambda site: lateness.wait_for_partitions(site.messages()),
     "delay-tuning": lambda site: lateness.losses_by_delay(site.readings()),
     "close-latency": lambda site: lateness.close_latencies(site.readings()),
     "arrival-delay": lambda site: lateness.delay_profiles(site.readings()),
@@ -46,6 +71,8 @@ REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "typical-day": lambda site: summaries.typical_day(site.readings(), site.device_types()),
     "warmest-devices": lambda site: summaries.rank_warmest(site.readings(), site.device_types()),
     "trends": lambda site: summaries.daily_trends(site.readings()),
+    "condensation-risk": lambda site: climate.dew_margins(site.readings()),
+    "kinetic-temperature": lambda site: climate.kinetic_means(site.readings()),
     "trailing-hours": lambda site: series.trailing_hours(site.readings()),
     "filled-minutes": lambda site: series.fill_gaps(site.readings()),
     "smoothed-minutes": lambda site: series.smooth(site.readings()),

@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import DAY, SECOND, elapsed, window_end, window_start
 from dewline.models.fitting import clamp
-from dewline.operators.cleaning import METRICS, measured
+from dewline.operators.cleaning import METRICS, measured, physical
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import measure_skew
 
-# What a sensor can physically measure. Values beyond are error codes, such as -127 or 255.
-PHYSICAL_RANGES = {"temperature": (-60.0, 80.0), "humidity": (0.0, 100.0)}
-
 # A step between two readings counts at most this much towards a device's jitter, so that one glitch does not.
 _LARGEST_STEPS = {"temperature": 3.0, "humidity": 8.0}
 
 
-def physical(metric: str) -> Column:
-    """The metric's value, or null where it is an error code."""
-    return F.when(F.col(metric).between(*PHYSICAL_RANGES[metric]), F.col(metric))
-
-
 def daily_cycle(time: Column | str) -> tuple[Column, Column]:
     """The time of day as a point on a circle: its sine and cosine."""
     angle = elapsed(window_start(time, DAY), time) * (2 * math.pi / DAY)

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import HOUR, minute_of_hour
-from dewline.models.features import PHYSICAL_RANGES, physical
 from dewline.models.fitting import clamp, load_parameters, save_parameters
-from dewline.operators.cleaning import METRICS, NOMINAL_RANGES, measured
+from dewline.operators.cleaning import METRICS, NOMINAL_RANGES, PHYSICAL_RANGES, measured, physical
 from dewline.operators.joins import lookup
 from dewline.operators.metrics import DEVICE_WINDOW, in_windows
 from dewline.schemas import BIGINT, DOUBLE, TIMESTAMP, columns

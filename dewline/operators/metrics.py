@@ -10,16 +10,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import HOUR, MINUTE, utc_date, window_end
+from dewline.functions.clock import HOUR, MINUTE, utc_date, window_date, window_end
 from dewline.operators.cleaning import measured
 from dewline.operators.quantiles import Merge, exact_median, exact_quantiles
 from dewline.operators.skew import Skew
-from dewline.schemas import BIGINT, DOUBLE
+from dewline.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, columns
 
 DEVICE_WINDOW = ["id", "window_end"]
 DEVICE_DAY = ["id", "reading_date"]
 TALLY_TYPES = {"humidity": DOUBLE, "reading_count": BIGINT, "temperature_count": BIGINT, "temperature_sum": DOUBLE}
 TALLY_MEASURES = {"reading_count": F.sum, "temperature_count": F.sum, "temperature_sum": F.sum}
+# The tallies of device-minutes as they are stored.
+DATED_TALLIES = columns(id=BIGINT, window_end=TIMESTAMP, **TALLY_TYPES, result_date=DATE)
 
 
 def in_windows(readings: DataFrame, length: int = MINUTE) -> DataFrame:
@@ -53,6 +55,12 @@ def merge_tallies(tallies: DataFrame, keys: Sequence[str], extra: Mapping[str, M
     return tallies.groupBy(*keys, "humidity").agg(*tally_aggregates(extra))
 
 
+def dated_tallies(readings: DataFrame) -> DataFrame:
+    """The merged tallies of each device-minute, with the date to store them under."""
+    tallies = merge_tallies(as_tallies(in_windows(readings)), DEVICE_WINDOW)
+    return tallies.withColumn("result_date", window_date("window_end"))
+
+
 def summarise(
     tallies: DataFrame, keys: Sequence[str], extra: Mapping[str, Merge] | None = None, skew: Skew | None = None
 ) -> DataFrame:

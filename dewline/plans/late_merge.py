@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import utc_date, window_date
+from dewline.functions.clock import utc_date
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.joins import skew_join
-from dewline.operators.metrics import DEVICE_WINDOW, TALLY_TYPES, as_tallies, in_windows, merge_tallies, summarise
+from dewline.operators.metrics import DATED_TALLIES, DEVICE_WINDOW, dated_tallies, summarise
 from dewline.operators.skew import measure_skew
 from dewline.schemas import BIGINT, DATE, DOUBLE, INT, TIMESTAMP, columns
 from dewline.session import scratch_folder
@@ -26,7 +26,6 @@ MERGED_MINUTES = columns(
     revisions=INT,
     last_loaded_on=DATE,
 )
-_LOADED_TALLIES = columns(id=BIGINT, window_end=TIMESTAMP, **TALLY_TYPES, result_date=DATE)
 
 
 @dataclass(frozen=True)
@@ -57,8 +56,7 @@ class CompleteMinutes:
             return
         if number < (self._results.last_version() or 0):
             raise ValueError(f"days must be loaded in order, and {day} lies before one that has been loaded")
-        tallies = merge_tallies(as_tallies(in_windows(zero_filled(arrivals))), DEVICE_WINDOW)
-        self._tallies.append(number, tallies.withColumn("result_date", window_date("window_end")), ["result_date"])
+        self._tallies.append(number, dated_tallies(zero_filled(arrivals)), ["result_date"])
         self._results.upsert(number, self._touched_minutes(number).withColumn("last_loaded_on", F.lit(day)))
 
     def _touched_minutes(self, number: int) -> DataFrame:
@@ -82,7 +80,7 @@ class CompleteMinutes:
 
     @property
     def _tallies(self) -> BatchFolder:
-        return BatchFolder(self.folder / "tallies", _LOADED_TALLIES)
+        return BatchFolder(self.folder / "tallies", DATED_TALLIES)
 
 
 def minute_metrics_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:

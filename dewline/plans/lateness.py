@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import MINUTE, SECOND, elapsed, shifted, window_end, window_start
 from dewline.operators.cleaning import identified, timed, zero_filled
+from dewline.operators.decoding import accepted, decode
 from dewline.operators.joins import lookup
-from dewline.operators.metrics import DEVICE_WINDOW, in_windows
+from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, in_windows, summarise
 from dewline.operators.ordered import in_order, max_before, min_before
 from dewline.operators.quantiles import exact_quantiles
 from dewline.operators.skew import measure_skew
 from dewline.session import materialize
 from dewline.sources.tables import Fleet
-from dewline.variants import ALLOWED_DISORDER
+from dewline.variants import ALLOWED_DISORDER, STANDARD
 
 CANDIDATE_DELAY_SECONDS = (0, 5, 15, 30, 60, 300, 3600, 86400)
 
@@ -62,7 +63,7 @@ def closing_times(readings: DataFrame, delays: Sequence[int]) -> DataFrame:
     thresholds = sorted({0, *(delay % MINUTE for delay in delays)})
     passed = F.array_max(F.array(*(F.when(into_minute >= threshold, threshold) for threshold in thresholds)))
     reached = materialize(
-        timed(readings)
+        readings.where(F.col("event_time").isNotNull())
         .groupBy(shifted(window_start("event_time"), passed).alias("time"))
         .agg(F.min("arrived_at").alias("arrived_at"))
     )
@@ -88,17 +89,18 @@ def _closed(delay: int) -> str:
     return f"closed_after_{delay}"
 
 
-def _count_late(delay: int) -> Column:
-    return F.count_if(F.col("arrived_at") > F.col(_closed(delay)))
+def _is_late(delay: int) -> Column:
+    return F.coalesce(F.col("arrived_at") > F.col(_closed(delay)), F.lit(False))
 
 
 def losses_by_delay(readings: DataFrame, delay_seconds: Sequence[int] = CANDIDATE_DELAY_SECONDS) -> DataFrame:
     """Per allowed disorder: the readings dropped, the device-minutes that lose some, and those that lose all."""
     closings = closing_times(readings, [seconds * SECOND for seconds in delay_seconds])
+    late_counts = [F.count_if(_is_late(seconds * SECOND)).alias(f"late_{seconds}") for seconds in delay_seconds]
     minutes = (
         lookup(in_windows(zero_filled(readings)), closings, ["window_end"])
         .groupBy(*DEVICE_WINDOW)
-        .agg(F.count("*").alias("readings"), *(_count_late(s * SECOND).alias(f"late_{s}") for s in delay_seconds))
+        .agg(F.count("*").alias("readings"), *late_counts)
     )
 
     def losses(seconds: int) -> Column:
@@ -124,7 +126,7 @@ def close_latencies(readings: DataFrame, delay: int = ALLOWED_DISORDER) -> DataF
     return (
         lookup(in_windows(timed(readings)), closing_times(readings, [delay]), ["window_end"])
         .groupBy("window_end", F.col(_closed(delay)).alias("closed_at"))
-        .agg(F.count("*").alias("readings"), _count_late(delay).alias("late_count"))
+        .agg(F.count("*").alias("readings"), F.count_if(_is_late(delay)).alias("late_count"))
         .select(
             "window_end",
             "closed_at",
@@ -140,6 +142,80 @@ def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return close_latencies(Fleet(spark, data_dir).readings())
 
 
+def compare_with_complete(readings: DataFrame, delay: int = ALLOWED_DISORDER) -> DataFrame:
+    """The device-minutes with late readings: their rounded figures, and as ``live_*`` those published without them."""
+    rows = in_windows(zero_filled(readings))
+    skew = measure_skew(rows, DEVICE_WINDOW)
+    tallies = as_tallies(lookup(rows, closing_times(readings, [delay]), ["window_end"]))
+    tallies = tallies.withColumn("late_count", _is_late(delay).cast("bigint"))
+    complete = STANDARD.rounded(summarise(tallies, DEVICE_WINDOW, {"late_count": F.sum}, skew))
+    live = STANDARD.rounded(summarise(tallies.where(~_is_late(delay)), DEVICE_WINDOW, skew=skew))
+    figures = ["avg_temperature", "median_humidity"]
+    return (
+        complete.where(F.col("late_count") > 0)
+        .select(*DEVICE_WINDOW, "reading_count", "late_count", *figures)
+        .join(live.select(*DEVICE_WINDOW, *(F.col(name).alias(f"live_{name}") for name in figures)), DEVICE_WINDOW, "left")
+    )
+
+
+def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the published figures are off because of dropped readings; null where nothing was published."""
+    return compare_with_complete(Fleet(spark, data_dir).readings())
+
+
+def wait_for_partitions(messages: DataFrame, delay: int = ALLOWED_DISORDER) -> DataFrame:
+    """Per minute, when the first partition had passed its end by ``delay``, when all had, and which one came last.
+
+    Spark closes a minute at the first of these times. ``all_passed_at`` is null while any partition has not passed it.
+    """
+    passed = window_start(shifted("event_time", -delay)).alias("passed")
+    progress = materialize(
+        in_windows(accepted(decode(messages)))
+        .groupBy("partition_id", "window_end", passed)
+        .agg(F.max("event_time").alias("event_time"), F.min("arrived_at").alias("arrived_at"))
+    )
+    minutes = closing_times(progress, [delay]).withColumn("time", F.col("window_end"))
+    timeline = materialize(minutes.unionByName(_partition_steps(progress), allowMissingColumns=True))
+    # A partition passes later minutes no sooner, so the greatest of all steps begun so far is the slowest one's.
+    return (
+        in_order(timeline, [], ["time"], measure_skew(timeline, []))
+        .scan(slowest=max_before(F.col("step")))
+        .to_frame()
+        .where(F.col("window_end").isNotNull())
+        .select(
+            "window_end",
+            F.col(_closed(delay)).alias("first_passed_at"),
+            F.col("slowest.passed_at").alias("all_passed_at"),
+            elapsed(_closed(delay), "slowest.passed_at").alias("holdup_us"),
+            F.col("slowest.partition_id").alias("slowest_partition"),
+        )
+    )
+
+
+def _partition_steps(progress: DataFrame) -> DataFrame:
+    """From ``time`` on, up to its next step, a partition passes minutes at ``step.passed_at``, or ``step.never``."""
+    in_time = Window.partitionBy("partition_id").orderBy("passed")
+    latest_first = Window.partitionBy("partition_id").orderBy(F.desc("passed"))
+    passages = progress.groupBy("partition_id", "passed").agg(F.min("arrived_at").alias("arrived_at"))
+    steps = passages.select(
+        "partition_id",
+        F.lag("passed").over(in_time).alias("after"),
+        F.min("arrived_at").over(latest_first).alias("passed_at"),
+    )
+    ends = passages.groupBy("partition_id").agg(F.max("passed").alias("after"))
+    step = F.struct(F.col("passed_at").isNull().alias("never"), "passed_at", "partition_id")
+    return (
+        steps.unionByName(ends, allowMissingColumns=True)
+        .groupBy(shifted("after", 1).alias("time"))
+        .agg(F.max(step).alias("step"))
+    )
+
+
+def partition_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much later minutes would be published if the job waited for every partition, and which holds them up."""
+    return wait_for_partitions(Fleet(spark, data_dir).messages_to_decode())
+
+
 def delay_profiles(readings: DataFrame) -> DataFrame:
     """Per device, the spread of its delivery delay and how many of its readings were overtaken by newer ones."""
     arrivals = identified(readings).select("id", "arrived_at", "event_time")

@@ -1,6 +1,6 @@
 """The results of ``lateness`` in DuckDB SQL."""
 
-from dewline.operators.rules_sql import IDENTIFIED, TIMED, midpoint
+from dewline.operators.rules_sql import IDENTIFIED, ROUNDED_FIGURES, TIMED, ZERO_DEFAULTS, decoded, midpoint
 
 _EARLIER_ARRIVALS = "ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ARRIVALS = f"(SELECT *, max(event_time) OVER ({_EARLIER_ARRIVALS}) AS newest_before FROM {TIMED})"
@@ -35,6 +35,36 @@ FROM {TIMED} rows ASOF LEFT JOIN closers ON rows.minute_end + INTERVAL 5 SECOND
 GROUP BY minute_end, closed_at
 """
 
+LIVE_AND_COMPLETE_FIGURES = f"""
+WITH arrivals AS (
+    SELECT * REPLACE ({ZERO_DEFAULTS}), coalesce(newest_before >= minute_end + INTERVAL 5 SECOND, false) AS late
+    FROM {_ARRIVALS}
+)
+SELECT complete.*, live.avg_temperature AS live_avg_temperature, live.median_humidity AS live_median_humidity
+FROM (SELECT id, minute_end AS window_end, count(*) AS reading_count, count(*) FILTER (late) AS late_count,
+             {ROUNDED_FIGURES}
+      FROM arrivals GROUP BY ALL) complete
+LEFT JOIN (SELECT id, minute_end AS window_end, {ROUNDED_FIGURES} FROM arrivals WHERE NOT late GROUP BY ALL) live
+    USING (id, window_end)
+WHERE late_count > 0
+"""
+
+PARTITION_PASSAGES = f"""
+WITH valid AS (SELECT * FROM {decoded(False)} WHERE reason IS NULL),
+passages AS (
+    SELECT DISTINCT partition_id, event_time,
+           min(arrived_at) OVER (PARTITION BY partition_id ORDER BY event_time DESC) AS passed_at
+    FROM valid
+), asked AS (
+    SELECT window_end, unnest((SELECT list(DISTINCT partition_id) FROM valid)) AS asked_id
+    FROM (SELECT DISTINCT minute_end AS window_end FROM valid)
+)
+SELECT window_end, min(passed_at) OVER (PARTITION BY window_end) AS first_passed_at, passed_at AS all_passed_at,
+       epoch_us(passed_at) - epoch_us(first_passed_at) AS holdup_us, asked_id AS slowest_partition
+FROM asked ASOF LEFT JOIN passages ON asked_id = partition_id AND window_end + INTERVAL 5 SECOND <= event_time
+QUALIFY row_number() OVER (PARTITION BY window_end ORDER BY passed_at DESC NULLS FIRST, asked_id DESC) = 1
+"""
+
 DELAY_PROFILES = f"""
 SELECT id, count(*) AS reading_count, min(delay) AS min_delay_us, {midpoint("delay")} AS median_delay_us,
        max(delay) AS max_delay_us, count(*) FILTER (delay < 0) AS ahead_count,

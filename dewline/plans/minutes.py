@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.functions.clock import HOUR, MINUTE, minute_of_hour, shifted, utc_date, window_date, window_end
 from dewline.operators.cleaning import identified, zero_filled
-from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, in_windows, merge_tallies, summarise, window_metrics
+from dewline.operators.metrics import (
+    DEVICE_WINDOW,
+    as_tallies,
+    dated_tallies,
+    in_windows,
+    merge_tallies,
+    summarise,
+    window_metrics,
+)
 from dewline.operators.skew import measure_skew
 from dewline.session import scratch_folder
 from dewline.sources.tables import Fleet, replace_dates
@@ -72,8 +80,7 @@ def window_accumulators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_partials(readings: DataFrame, output: str) -> DataFrame:
     """Store each device-minute's tallies by date, and return the table."""
-    tallies = merge_tallies(as_tallies(in_windows(zero_filled(readings))), DEVICE_WINDOW)
-    return replace_dates(tallies.withColumn("result_date", window_date("window_end")), output, "result_date")
+    return replace_dates(dated_tallies(zero_filled(readings)), output, "result_date")
 
 
 def hours_from_partials(partials: DataFrame) -> DataFrame:

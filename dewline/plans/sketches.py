@@ -8,11 +8,14 @@ from dewline.operators.cleaning import METRICS, identified, measured
 from dewline.operators.enrichment import type_readings
 from dewline.operators.joins import join_groups
 from dewline.operators.metrics import dated
+from dewline.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, columns
 from dewline.session import scratch_folder
 from dewline.sources.tables import Fleet, replace_dates
 
 TYPE_DAY = ["type_name", "reading_date"]
 ESTIMATED_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+HUMIDITY_SKETCHES = columns(type_name=STRING, reading_date=DATE, value_count=BIGINT, sketch=BINARY)
+DEVICE_SKETCHES = columns(hour=TIMESTAMP, reading_count=BIGINT, sketch=BINARY, reading_date=DATE)
 
 # A KLL sketch of this size takes about 25 KB and misses a rank by under 0.3 percent.
 QUANTILE_SKETCH_SIZE = 1000

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     ByteType,
     DataType,
@@ -19,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 BIGINT, INT, DOUBLE, STRING = LongType(), IntegerType(), DoubleType(), StringType()
-BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampType()
+BINARY, BOOLEAN, DATE, TIMESTAMP = BinaryType(), BooleanType(), DateType(), TimestampType()
 
 
 def columns(**types: DataType) -> StructType:
@@ -28,6 +29,9 @@ def columns(**types: DataType) -> StructType:
 
 
 MESSAGES = columns(partition_id=BIGINT, msg_offset=BIGINT, arrived_at=TIMESTAMP, payload=STRING)
+REJECTS = columns(
+    partition_id=BIGINT, msg_offset=BIGINT, arrived_at=TIMESTAMP, reason=STRING, payload=STRING, arrival_date=DATE
+)
 READINGS = columns(id=BIGINT, event_time=TIMESTAMP, temperature=DOUBLE, humidity=DOUBLE, arrived_at=TIMESTAMP)
 DEVICE_TYPES = columns(id=BIGINT, type_name=STRING)
 DEVICE_TYPE_CHANGES = columns(change_id=BIGINT, changed_at=TIMESTAMP, id=BIGINT, change_kind=STRING, type_name=STRING)

@@ -7,16 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.clock import utc_date
 from dewline.operators.decoding import accepted, decode, rejected
-from dewline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
+from dewline.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, columns
 from dewline.session import scratch_folder
 from dewline.sources.folders import Folder
 from dewline.sources.tables import Fleet, read_back
 from dewline.sources.topics import MessageFolder, MessageSource
 from dewline.streaming.running import Run, finish
 
-_POSITION = {"partition_id": BIGINT, "msg_offset": BIGINT, "arrived_at": TIMESTAMP}
-ARCHIVE = columns(**_POSITION, id=BIGINT, event_time=TIMESTAMP, temperature=DOUBLE, humidity=DOUBLE, event_date=DATE)
-REJECTS = columns(**_POSITION, reason=STRING, payload=STRING, arrival_date=DATE)
+ARCHIVE = columns(
+    partition_id=BIGINT,
+    msg_offset=BIGINT,
+    arrived_at=TIMESTAMP,
+    id=BIGINT,
+    event_time=TIMESTAMP,
+    temperature=DOUBLE,
+    humidity=DOUBLE,
+    event_date=DATE,
+)
 
 
 def start_rejects(decoded: DataFrame, path: str, run: Run) -> StreamingQuery:

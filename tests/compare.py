@@ -66,6 +66,13 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(to_arrow(frame), run_sql(data_dir, sql))
 
 
+def assert_holds(result: DataFrame, data_dir: str, checks: str) -> None:
+    """SQL over the fleet's tables and ``result`` gives at least one row, and nothing but true."""
+    outcome = run_sql(data_dir, checks, result=result)
+    assert outcome.num_rows > 0
+    assert [name for name in outcome.column_names if not all(outcome[name].to_pylist())] == []
+
+
 def _kind(data_type: pa.DataType) -> str:
     return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
 

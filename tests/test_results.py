@@ -5,6 +5,8 @@ import pytest
 from dewline.plans import (
     calibration,
     calibration_sql,
+    climate,
+    climate_sql,
     faults,
     faults_sql,
     late_merge,
@@ -45,6 +47,8 @@ STATEMENTS = {
     calibration.clipped_baselines: calibration_sql.CLIPPED_BASELINES,
     calibration.sensor_offsets: calibration_sql.SENSOR_OFFSETS,
     calibration.temperature_change_points: calibration_sql.CHANGE_POINTS,
+    climate.condensation_risk: climate_sql.DEW_MARGINS,
+    climate.mean_kinetic_temperature: climate_sql.KINETIC_MEANS,
     faults.reporting_gaps: faults_sql.REPORTING_GAPS,
     faults.excursion_episodes: faults_sql.EXCURSION_EPISODES,
     faults.stuck_sensors: faults_sql.STUCK_RUNS,
@@ -55,6 +59,8 @@ STATEMENTS = {
     lateness.watermark_delay_tuning: lateness_sql.LOSSES_BY_DELAY,
     lateness.window_close_latency: lateness_sql.CLOSE_LATENCIES,
     lateness.device_arrival_delay: lateness_sql.DELAY_PROFILES,
+    lateness.late_data_impact: lateness_sql.LIVE_AND_COMPLETE_FIGURES,
+    lateness.partition_watermarks: lateness_sql.PARTITION_PASSAGES,
     latest.device_latest_state_stream: windows_sql.LATEST_STATE,
     messages.decode_messages_strict: messages_sql.DECODED_MESSAGES,
     messages.message_rejects: messages_sql.REJECTED_MESSAGES,
