@@ -121,9 +121,9 @@ STREAMS: dict[str, Callable[[Deployment, Folder, Folder], ReadingsJob]] = {
     "minutes": lambda site, *folders: windows.MinuteMetrics(*folders),
     "labelled-minutes": lambda site, *folders: windows.LabelledMinutes(*folders, site.device_types),
     "distinct-minutes": lambda site, *folders: windows.DistinctMinuteMetrics(*folders),
-    "sliding-metrics": lambda site, *folders: windows.SlidingMetrics(*folders),
     "hourly-rollup": lambda site, *folders: windows.HourlyRollup(*folders, site.device_types),
     "approximate-hours": lambda site, *folders: windows.ApproximateHours(*folders),
+    "sliding-metrics": lambda site, *folders: open_windows.SlidingMetrics(*folders),
     "early-hours": lambda site, *folders: open_windows.EarlyHours(*folders),
     "sessions": lambda site, *folders: open_windows.DeviceSessions(*folders),
     "latest-state": lambda site, *folders: latest.LatestState(*folders),

@@ -24,9 +24,13 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
-_NUMBER = r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?"
+_INTEGER = r"-?(?:0|[1-9]\d{0,17})"
+_DECIMAL = rf"{_INTEGER}(?:\.\d{{1,20}})?"
+# Every date that each year has; February 29 is left to the parser.
+_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+_TIME = rf"[1-9]\d{{3}}-{_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _PLAIN_PAYLOAD = (
-    rf'\A\{{"id": ?{_NUMBER}, ?"event_time": ?"[-:. \d]*", ?"temperature": ?{_NUMBER}, ?"humidity": ?{_NUMBER}\}}\z'
+    rf'\A\{{"id": ?{_INTEGER}, ?"event_time": ?"{_TIME}", ?"temperature": ?{_DECIMAL}, ?"humidity": ?{_DECIMAL}\}}\z'
 )
 
 
@@ -36,18 +40,22 @@ def is_blank(payload: Column) -> Column:
 
 
 def is_plain(payload: Column) -> Column:
-    """Whether the payload is laid out as nearly all sensors write it, so that it needs no JSON parser."""
+    """Whether the payload is valid and laid out as nearly all sensors write it, so that it needs no JSON parser."""
     return F.coalesce(payload.rlike(_PLAIN_PAYLOAD), F.lit(False))
 
 
-def plain_tokens(payload: Column) -> Column:
-    """The tokens of a plain payload, cut out between its separators. Same struct as ``field_tokens``."""
+def plain_values(payload: Column) -> dict[str, Column]:
+    """The fields of a plain payload, cut out between its separators."""
 
-    def number(place: int) -> Column:
-        return F.btrim(F.substring_index(F.substring_index(payload, ",", place), ":", -1), F.lit(" }"))
+    def between(opening: str, closing: str, occurrence: int) -> Column:
+        return F.substring_index(F.substring_index(payload, closing, occurrence), opening, -1)
 
-    event_time = F.concat(F.lit(" "), F.substring_index(F.substring_index(payload, '"', 6), '"', -1))
-    return F.struct(*(token.alias(name) for name, token in zip(FIELDS, (number(1), event_time, number(3), number(4)))))
+    return {
+        "id": between(":", ",", 1).cast("bigint"),
+        "event_time": F.concat(between('"', '"', 6), F.lit("Z")).cast("timestamp"),
+        "temperature": between(":", ",", 3).cast("double"),
+        "humidity": between(":", "}", 1).cast("double"),
+    }
 
 
 def parse_fields(payload: Column) -> Column:

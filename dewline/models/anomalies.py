@@ -102,7 +102,8 @@ def _judged(hours: DataFrame, norms: list[Norm]) -> DataFrame:
             unexplained = distances[:, step] - (factor[:, step] * offs).sum(axis=1)
             offs[:, step] = np.nan_to_num(unexplained / factor[:, step, step])
         traits = np.abs(offs[:, len(_CONDITIONS) :])
-        return pd.DataFrame({"score": np.linalg.norm(traits, axis=1), "main_trait": np.take(TRAITS, traits.argmax(axis=1))})
+        main_trait = np.take(TRAITS, traits.argmax(axis=1))
+        return pd.DataFrame({"score": np.linalg.norm(traits, axis=1), "main_trait": main_trait})
 
     own_norms = F.lit([norm["type_name"] for norm in norms[1:]]).cast("array<string>")
     which = F.coalesce(F.array_position(own_norms, F.col("type_name")), F.lit(0))

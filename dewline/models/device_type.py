@@ -44,7 +44,10 @@ def train(days: DataFrame, device_types: DataFrame, model: Folder, seed: int = 0
         examples.groupBy("kind", "known_type")
         .count()
         .groupBy("kind")
-        .agg(F.sum("count").alias("devices"), F.min_by("known_type", F.struct(-F.col("count"), "known_type")).alias("name"))
+        .agg(
+            F.sum("count").alias("devices"),
+            F.min_by("known_type", F.struct(-F.col("count"), "known_type")).alias("name"),
+        )
         .orderBy(F.desc("devices"), "kind")
         .take(MAX_TYPES)
     )

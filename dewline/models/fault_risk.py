@@ -72,7 +72,9 @@ def _moisture(slope: float) -> Column:
 def _features(days: DataFrame, norms: DataFrame, slope: float) -> DataFrame:
     in_time = Window.partitionBy("id").orderBy("reading_date")
     moisture = F.col("moisture")
-    moisture_variance = F.col("humidity_variance") - 2 * slope * F.col("covariance") + slope**2 * F.col("temperature_variance")
+    moisture_variance = (
+        F.col("humidity_variance") - 2 * slope * F.col("covariance") + slope**2 * F.col("temperature_variance")
+    )
     features = [
         "repeat_share",
         "temperature_jitter",

@@ -32,7 +32,8 @@ def train(series: DataFrame, model: Folder) -> None:
     """Save the fleet's daily cycle, and the weights with which the two corrections are added to the naive forecast."""
     change = F.col("actual") - F.col("naive")
     usable = F.abs(change) <= _LARGEST_CHANGE
-    moves = {name: wave - F.lag(wave).over(_in_time()) for name, wave in zip(("sine", "cosine"), daily_cycle("window_end"))}
+    waves = dict(zip(("sine", "cosine"), daily_cycle("window_end")))
+    moves = {name: wave - F.lag(wave).over(_in_time()) for name, wave in waves.items()}
     cycle = least_squares(series.withColumns(moves).where(usable), [F.col(name) for name in moves], change)
     weights = least_squares(_with_corrections(series, cycle).where(usable), _corrections(), change)
     save_parameters(model, cycle=cycle, weights=weights)

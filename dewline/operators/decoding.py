@@ -21,13 +21,15 @@ def decode(messages: DataFrame, allow_fraction: bool = False) -> DataFrame:
     * ``bad_time``: not a real time written ``yyyy-MM-dd HH:mm:ss``; ``allow_fraction`` admits milliseconds.
     """
     payload, plain, sent = F.col("payload"), F.col("_plain"), F.col("_sent")
-    values = {
+    parsed = {
         "id": payloads.as_integer(sent["id"]),
         "event_time": payloads.as_time(sent["event_time"], allow_fraction),
         "temperature": payloads.as_number(sent["temperature"]),
         "humidity": payloads.as_number(sent["humidity"]),
     }
-    unreadable = {name: sent[name].isNotNull() & F.col(name).isNull() for name in values}
+    cut = payloads.plain_values(payload)
+    values = F.struct(*(F.when(plain, cut[name]).otherwise(parsed[name]).alias(name) for name in payloads.FIELDS))
+    unreadable = {name: sent[name].isNotNull() & F.col(name).isNull() for name in payloads.FIELDS}
     reason = (
         F.when(sent.isNull(), F.when(payloads.is_blank(payload), "empty").otherwise("not_object"))
         .when(unreadable["id"], "bad_id")
@@ -35,14 +37,13 @@ def decode(messages: DataFrame, allow_fraction: bool = False) -> DataFrame:
         .when(sent["event_time"].isNull(), "no_time")
         .when(unreadable["event_time"], "bad_time")
     )
-    tokens = F.when(plain, payloads.plain_tokens(payload)).otherwise(payloads.field_tokens(F.col("_parsed")))
     # Filters are not pushed through a generator. Without the two here, each would parse the payload anew.
     return (
         messages.withColumn("_plain", payloads.is_plain(payload))
         .withColumn("_parsed", F.when(~plain, payloads.parse_fields(payload)))
-        .withColumn("_sent", F.explode(F.array(tokens)))
-        .select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
-        .select(*messages.columns, *values, reason.alias("reason"))
+        .withColumn("_sent", F.explode(F.array(payloads.field_tokens(F.col("_parsed")))))
+        .select("*", F.inline(F.array(values)))
+        .select(*messages.columns, *payloads.FIELDS, F.when(~plain, reason).alias("reason"))
     )
 
 
@@ -51,8 +52,9 @@ def accepted(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("reason", "payload")
 
 
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The invalid messages, unchanged, with their position and the reason."""
+def find_rejects(messages: DataFrame, allow_fraction: bool = False) -> DataFrame:
+    """The invalid messages, unchanged, with their position and the reason. Plain ones are not even decoded."""
+    decoded = decode(messages.where(~payloads.is_plain(F.col("payload"))), allow_fraction)
     return decoded.where(F.col("reason").isNotNull()).select(*POSITION, "arrived_at", "reason", "payload")
 
 

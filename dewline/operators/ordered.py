@@ -136,7 +136,8 @@ def in_order(
     if skew:
         hot = merge_ties(skew.hot(rows)) if merge_ties else skew.hot(rows)
         # Range bounds come from a sample. Storing the slices makes every later pass and retry see the same ones.
-        sliced = materialize(hot.repartitionByRange(skew.slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        ranges = hot.repartitionByRange(skew.slices, *keys, *order)
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return OrderedRows(tuple(keys), tuple(order), ordinary, sliced)
 
 
@@ -154,5 +155,8 @@ def _aggregate(
     value: Column, function: Callable[[Column], Column], end: int, combine: Callable[[Column, Column], Column]
 ) -> Scan:
     return Scan(
-        value, lambda value, window: function(value).over(_up_to(window, end)), lambda value, _: function(value), combine
+        value,
+        over=lambda value, window: function(value).over(_up_to(window, end)),
+        summary=lambda value, _: function(value),
+        combine=combine,
     )

@@ -56,7 +56,8 @@ ZERO_DEFAULTS = "coalesce(id, 0) AS id, coalesce(temperature, 0) AS temperature,
 ZERO_FILLED = f"(SELECT * REPLACE ({ZERO_DEFAULTS}) FROM {TIMED})"
 IDENTIFIED = f"(SELECT * FROM {TIMED} WHERE id IS NOT NULL)"
 MEASURED = f"(SELECT * FROM {IDENTIFIED} WHERE temperature IS NOT NULL)"
-MINUTE_MEANS = f"(SELECT id, minute_end AS window_end, avg(temperature) AS avg_temperature FROM {MEASURED} GROUP BY ALL)"
+MINUTE_MEANS = f"""(
+    SELECT id, minute_end AS window_end, avg(temperature) AS avg_temperature FROM {MEASURED} GROUP BY ALL)"""
 HOURLY_MEDIANS = f"""(
     SELECT id, {end_of("hour")} AS window_end, {midpoint("temperature")} AS median FROM {MEASURED} GROUP BY ALL)"""
 
@@ -124,7 +125,8 @@ def final_watermark(rows: str) -> str:
 # For each date of arrival, the watermark before and after that day's readings.
 DAILY_WATERMARKS = f"""(
     SELECT day,
-           max(newest) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 5 SECOND AS before,
+           max(newest) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               - INTERVAL 5 SECOND AS before,
            max(newest) OVER (ORDER BY day) - INTERVAL 5 SECOND AS after
     FROM (SELECT arrived_at::DATE AS day, max(event_time) AS newest FROM {TIMED} GROUP BY ALL))"""
 

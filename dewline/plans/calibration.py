@@ -28,10 +28,10 @@ def clip_outliers(readings: DataFrame, sigmas: float = 3.0, passes: int = 10) ->
     """Each device's mean and spread after discarding, up to ``passes`` times, what lies ``sigmas`` deviations out."""
     values = measured(readings).select("id", "temperature")
     skew = measure_skew(values, ["id"])
-    # Ordinary devices are shuffled once, and all passes run where they land. The rows of hot devices never move.
+    # Ordinary devices are shuffled once for all passes. Hot ones, of which there is a bounded number, not at all.
     kept = _clip(skew.ordinary(values).repartition("id"), lambda state: state.hint("shuffle_hash"), sigmas, passes)
     if skew:
-        kept = kept.unionByName(_clip(skew.hot(values), F.broadcast, sigmas, passes))
+        kept = kept.unionByName(_clip(materialize(skew.hot(values)), F.broadcast, sigmas, passes))
     return kept.select(
         "id",
         "reading_count",
@@ -60,7 +60,11 @@ def _clip(values: DataFrame, send: Callable[[DataFrame], DataFrame], sigmas: flo
             values.join(send(state), "id")
             .where(value.between(F.col("lowest"), F.col("highest")) & near)
             .groupBy("id")
-            .agg(F.max("reading_count").alias("reading_count"), (F.max("rounds") + discarded).alias("rounds"), *statistics)
+            .agg(
+                F.max("reading_count").alias("reading_count"),
+                (F.max("rounds") + discarded).alias("rounds"),
+                *statistics,
+            )
         )
     return state
 
@@ -70,7 +74,9 @@ def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clip_outliers(Fleet(spark, data_dir).readings())
 
 
-def compare_with_peers(readings: DataFrame, device_types: DataFrame, min_peers: int = 5, limit: float = 3.5) -> DataFrame:
+def compare_with_peers(
+    readings: DataFrame, device_types: DataFrame, min_peers: int = 5, limit: float = 3.5
+) -> DataFrame:
     """Device-hours whose median temperature has a robust z-score beyond ``limit`` among the devices of its type."""
     hours = _typed_hours(readings, device_types).withColumnRenamed("median_temperature", "device_median")
     skew = measure_skew(hours, TYPE_HOUR)

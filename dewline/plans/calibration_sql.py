@@ -12,7 +12,8 @@ WITH RECURSIVE kept AS (
     WINDOW device AS (PARTITION BY id)
     QUALIFY abs(temperature - avg(temperature) OVER device) <= 3 * stddev_pop(temperature) OVER device + 1e-9
 ), passes AS (
-    SELECT pass, id, count(*) AS size, avg(temperature) AS mean, stddev_pop(temperature) AS deviation FROM kept GROUP BY ALL
+    SELECT pass, id, count(*) AS size, avg(temperature) AS mean, stddev_pop(temperature) AS deviation
+    FROM kept GROUP BY ALL
 )
 SELECT id, max(size) AS reading_count, min(size) AS kept_count, (count(DISTINCT size) - 1)::INT AS rounds,
        {denoised("arg_max(mean, pass)")} AS baseline, {denoised("arg_max(deviation, pass)")} AS spread

@@ -27,7 +27,8 @@ def find_gaps(readings: DataFrame, shortest: int = MINUTE, factor: float = 10) -
     )
     usual = exact_median(intervals, ["id"], "gap_us", "usual_us", skew)
     # Pauses do not overlap, so even the busiest device brings few long ones to this join.
-    return intervals.where(F.col("gap_us") > shortest).join(usual, "id").where(F.col("gap_us") > factor * F.col("usual_us"))
+    pauses = intervals.where(F.col("gap_us") > shortest).join(usual, "id")
+    return pauses.where(F.col("gap_us") > factor * F.col("usual_us"))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def find_excursions(readings: DataFrame, min_readings: int = 3) -> DataFrame:
         ["id", "metric"],
         ["event_time", "value"],
         measure_skew(rows, ["id"]),
-        merge_ties=lambda ties: ties.groupBy(*values.columns).agg(F.count("*").alias("copies")).withColumn("side", outside),
+        merge_ties=lambda ties: ties.groupBy(*values.columns).count().withColumn("side", outside),
     )
     continues = (F.col("before.side") == side) & (elapsed("before.event_time", "event_time") <= NEIGHBOUR_REACH)
     return (
@@ -60,7 +61,7 @@ def find_excursions(readings: DataFrame, min_readings: int = 3) -> DataFrame:
         .agg(
             F.min("event_time").alias("start_time"),
             F.max("event_time").alias("end_time"),
-            F.sum("copies").alias("reading_count"),
+            F.sum("count").alias("reading_count"),
             F.when(side == "low", F.min(value)).otherwise(F.max(value)).alias("worst_value"),
         )
         .where(F.col("reading_count") >= min_readings)

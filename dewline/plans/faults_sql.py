@@ -16,7 +16,8 @@ EXCURSION_EPISODES = f"""
 WITH sided AS (
     SELECT id, metric, event_time, value, CASE WHEN value < low THEN 'low' WHEN value > high THEN 'high' END AS side,
            row_number() OVER (PARTITION BY id, metric ORDER BY event_time, value) AS place
-    FROM (SELECT id, event_time, unnest(['temperature', 'humidity']) AS metric, unnest([temperature, humidity]) AS value,
+    FROM (SELECT id, event_time,
+                 unnest(['temperature', 'humidity']) AS metric, unnest([temperature, humidity]) AS value,
                  unnest([15, 40]) AS low, unnest([32, 85]) AS high
           FROM {IDENTIFIED})
     WHERE value IS NOT NULL

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import utc_date
 from dewline.operators.cleaning import zero_filled
-from dewline.operators.joins import skew_join
+from dewline.operators.joins import lookup
 from dewline.operators.metrics import DATED_TALLIES, DEVICE_WINDOW, dated_tallies, summarise
-from dewline.operators.skew import measure_skew
 from dewline.schemas import BIGINT, DATE, DOUBLE, INT, TIMESTAMP, columns
-from dewline.session import scratch_folder
+from dewline.session import materialize, scratch_folder
 from dewline.sources.folders import Folder
 from dewline.sources.stores import BATCH, BatchFolder, KeyedTable
 from dewline.sources.tables import Fleet
@@ -60,20 +59,27 @@ class CompleteMinutes:
         self._results.upsert(number, self._touched_minutes(number).withColumn("last_loaded_on", F.lit(day)))
 
     def _touched_minutes(self, number: int) -> DataFrame:
-        # Of earlier loads, only the folders of dates that this load touches are opened.
-        dates = self._tallies.location(number).partition_values("result_date")
-        loads = [load for load in self._tallies.numbers() if load <= number]
-        stored = self._tallies.read(loads, numbered=True).where(F.col("result_date").isin(dates))
-        skew = measure_skew(stored, DEVICE_WINDOW)
-        fresh = stored.where(F.col(BATCH) == number)
-        earlier = skew_join(stored.where(F.col(BATCH) < number), fresh.select(*DEVICE_WINDOW).distinct(), skew)
+        fresh = self._tallies.read([number], numbered=True)
+        earlier = self._earlier_tallies(number, fresh)
         earlier_loads = earlier.groupBy(*DEVICE_WINDOW).agg(F.count_distinct(BATCH).alias("earlier_loads"))
         return (
-            summarise(fresh.unionByName(earlier), DEVICE_WINDOW, skew=skew)
+            summarise(fresh.unionByName(earlier), DEVICE_WINDOW)
             .join(earlier_loads, DEVICE_WINDOW, "left")
             .withColumn("revisions", (F.coalesce("earlier_loads", F.lit(0)) + 1).cast("int"))
         )
 
+    def _earlier_tallies(self, number: int, fresh: DataFrame) -> DataFrame:
+        """What earlier loads brought for this load's minutes. Only the folders of the dates it touches are opened."""
+        dates = self._tallies.location(number).partition_values("result_date")
+        loads = [load for load in self._tallies.numbers() if load < number]
+        stored = self._tallies.read(loads, numbered=True).where(F.col("result_date").isin(dates))
+        newest = stored.agg(F.max(F.unix_micros("window_end"))).first()[0]
+        if newest is None:
+            return stored
+        # Most of a load lies beyond all that is stored, so the minutes to look for are usually few.
+        revisited = fresh.where(F.unix_micros("window_end") <= newest).select(*DEVICE_WINDOW).distinct()
+        return materialize(lookup(stored, revisited, DEVICE_WINDOW))
+
     @property
     def _results(self) -> KeyedTable:
         return KeyedTable(self.folder / "results", MERGED_MINUTES, DEVICE_WINDOW)

@@ -151,10 +151,11 @@ def compare_with_complete(readings: DataFrame, delay: int = ALLOWED_DISORDER) ->
     complete = STANDARD.rounded(summarise(tallies, DEVICE_WINDOW, {"late_count": F.sum}, skew))
     live = STANDARD.rounded(summarise(tallies.where(~_is_late(delay)), DEVICE_WINDOW, skew=skew))
     figures = ["avg_temperature", "median_humidity"]
+    live_figures = [F.col(name).alias(f"live_{name}") for name in figures]
     return (
         complete.where(F.col("late_count") > 0)
         .select(*DEVICE_WINDOW, "reading_count", "late_count", *figures)
-        .join(live.select(*DEVICE_WINDOW, *(F.col(name).alias(f"live_{name}") for name in figures)), DEVICE_WINDOW, "left")
+        .join(live.select(*DEVICE_WINDOW, *live_figures), DEVICE_WINDOW, "left")
     )
 
 
@@ -228,7 +229,7 @@ def delay_profiles(readings: DataFrame) -> DataFrame:
         skew,
         merge_ties=lambda rows: rows.groupBy(*arrivals.columns).agg(F.count("*").alias("copies")),
     )
-    delay = elapsed("event_time", "arrived_at")
+    delay, overtaken = elapsed("event_time", "arrived_at"), F.col("newest_before") > F.col("event_time")
     delays = (
         ordered.scan(newest_before=max_before(F.col("event_time")))
         .to_frame()
@@ -236,7 +237,7 @@ def delay_profiles(readings: DataFrame) -> DataFrame:
             {
                 **dict.fromkeys(["delay", "min_delay_us", "max_delay_us"], delay),
                 "ahead_count": F.when(delay < 0, F.col("copies")).otherwise(0),
-                "out_of_order_count": F.when(F.col("newest_before") > F.col("event_time"), F.col("copies")).otherwise(0),
+                "out_of_order_count": F.when(overtaken, F.col("copies")).otherwise(0),
             }
         )
     )

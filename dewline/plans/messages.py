@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dewline.functions import payloads
 from dewline.functions.clock import SECOND, clock_label, utc_date, window_end, window_start
 from dewline.operators.cleaning import METRICS, timed, zero_filled
-from dewline.operators.decoding import POSITION, accepted, decode, rejected
+from dewline.operators.decoding import POSITION, accepted, decode, find_rejects
 from dewline.operators.joins import lookup
 from dewline.session import materialize, scratch_folder
 from dewline.sources.tables import Fleet, replace_dates
@@ -39,7 +39,7 @@ def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(messages: DataFrame, output: str) -> DataFrame:
     """Store the unreadable messages with their reason, by date of arrival, and return the quarantine table."""
-    rejects = rejected(decode(messages)).withColumn("arrival_date", utc_date("arrived_at"))
+    rejects = find_rejects(messages).withColumn("arrival_date", utc_date("arrived_at"))
     return replace_dates(rejects, output, "arrival_date").drop("arrival_date")
 
 
@@ -54,12 +54,13 @@ def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict``, an invalid message raises ``UnreadableMessage`` instead.
     """
     invalid = materialize(
-        rejected(decode(messages))
+        find_rejects(messages)
         .groupBy("partition_id")
         .agg(F.min("msg_offset").alias("first_bad_offset"), F.count("*").alias("invalid_count"))
     )
     if strict and (first := invalid.orderBy("partition_id").first()):
-        raise UnreadableMessage(f"unreadable message at partition {first.partition_id}, offset {first.first_bad_offset}")
+        position = f"partition {first.partition_id}, offset {first.first_bad_offset}"
+        raise UnreadableMessage(f"unreadable message at {position}")
     blocked = F.coalesce(F.col("msg_offset") >= F.col("first_bad_offset"), F.lit(False))
     return (
         lookup(messages.select(*POSITION), invalid, ["partition_id"], "left")
@@ -124,9 +125,7 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_fields(messages: DataFrame) -> DataFrame:
     """How many JSON objects carried each top-level field with each JSON type, per date of arrival."""
     payload, plain = F.col("payload"), F.col("plain")
-    expected = F.array(
-        *(F.struct(F.lit(name).alias("field_name"), F.lit(kind).alias("json_type")) for name, kind in EXPECTED_TYPES.items())
-    )
+    expected = F.array(*(_field(F.lit(name), F.lit(kind)) for name, kind in EXPECTED_TYPES.items()))
     sent = (
         messages.withColumn("plain", payloads.is_plain(payload))
         .withColumn("parsed", F.when(~plain, payloads.parse_all(payload)))
@@ -146,11 +145,13 @@ def count_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def _field(name: Column, json_type: Column) -> Column:
+    return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+
 def _typed_fields(names: Column, tokens: Column) -> Column:
     """Pair names with the types of their tokens. Of a repeated name only the last counts."""
-    fields = F.zip_with(
-        names, tokens, lambda name, token: F.struct(name.alias("field_name"), payloads.json_type(token).alias("json_type"))
-    )
+    fields = F.zip_with(names, tokens, lambda name, token: _field(name, payloads.json_type(token)))
     last_only = F.filter(
         fields, lambda field, place: F.array_position(F.reverse(names), field["field_name"]) == F.size(names) - place
     )

@@ -66,10 +66,11 @@ def accumulate(readings: DataFrame) -> DataFrame:
         hot = merge_tallies(skew.hot(tallies), DEVICE_WINDOW)
         tallies = skew.ordinary(tallies).select(*hot.columns).unionByName(hot)
     ascending = F.sort_array(F.collect_list(F.struct("humidity", F.col("reading_count").cast("int").alias("times"))))
+    repeated = F.transform(ascending, lambda tally: F.array_repeat(tally["humidity"], tally["times"]))
     return tallies.groupBy("id", shifted("window_end", -MINUTE).alias("window_start"), "window_end").agg(
         F.sum("reading_count").alias("reading_count"),
         F.sum("temperature_sum").alias("temperature_sum"),
-        F.flatten(F.transform(ascending, lambda tally: F.array_repeat(tally["humidity"], tally["times"]))).alias("humidities"),
+        F.flatten(repeated).alias("humidities"),
     )
 
 
@@ -93,13 +94,18 @@ def hours_from_partials(partials: DataFrame) -> DataFrame:
         }
     )
     return STANDARD.rounded(summarise(hourly, DEVICE_WINDOW, {"minutes": F.bit_or})).select(
-        *DEVICE_WINDOW, F.bit_count("minutes").alias("minute_count"), "reading_count", "avg_temperature", "median_humidity"
+        *DEVICE_WINDOW,
+        F.bit_count("minutes").alias("minute_count"),
+        "reading_count",
+        "avg_temperature",
+        "median_humidity",
     )
 
 
 def hourly_metrics_from_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean and exact median per device, from stored per-minute partial results alone."""
-    return hours_from_partials(store_partials(Fleet(spark, data_dir).readings(), scratch_folder(spark, "partials").path))
+    partials = store_partials(Fleet(spark, data_dir).readings(), scratch_folder(spark, "partials").path)
+    return hours_from_partials(partials)
 
 
 def compare_variants(readings: DataFrame) -> DataFrame:
@@ -112,7 +118,8 @@ def compare_variants(readings: DataFrame) -> DataFrame:
     )
     skipped = NULLABLE.rounded(summarise(as_tallies(flagged), DEVICE_WINDOW, {"has_missing": F.max}, skew))
     return (
-        zeroed.join(skipped.withColumnsRenamed({"avg_temperature": "avg_skipped", "median_humidity": "median_skipped"}), DEVICE_WINDOW)
+        zeroed.join(skipped, DEVICE_WINDOW)
+        .withColumnsRenamed({"avg_temperature": "avg_skipped", "median_humidity": "median_skipped"})
         .where((F.col("avg_zeroed") != F.col("avg_skipped")) | (F.col("median_zeroed") != F.col("median_skipped")))
         .select(*DEVICE_WINDOW, "avg_zeroed", "avg_skipped", "median_zeroed", "median_skipped", "has_missing")
     )

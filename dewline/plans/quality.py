@@ -67,11 +67,12 @@ def device_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_heavy(readings: DataFrame, percent: float = 1) -> DataFrame:
-    """The ids with at least ``percent`` of a day's arrivals. Counts combine before the shuffle, so they can be exact."""
+    """The ids with at least ``percent`` of a day's arrivals. Counts combine before the shuffle and are exact."""
     arrivals = readings.where(F.col("id").isNotNull()).select(utc_date("arrived_at").alias("arrival_date"), "id")
     per_device = arrivals.groupBy("arrival_date", "id").agg(F.count("*").alias("estimated_count"))
     per_day = arrivals.groupBy("arrival_date").agg(F.count("*").alias("day_count"))
-    return lookup(per_device, per_day, ["arrival_date"]).where(F.col("estimated_count") * 100 >= F.col("day_count") * percent)
+    is_heavy = F.col("estimated_count") * 100 >= F.col("day_count") * percent
+    return lookup(per_device, per_day, ["arrival_date"]).where(is_heavy)
 
 
 def heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:

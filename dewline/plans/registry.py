@@ -118,7 +118,7 @@ def registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validity_periods(device_types: DataFrame, changes: DataFrame) -> DataFrame:
-    """The longest periods ``[valid_from, valid_to)`` in which an id is registered under one name; null is open-ended."""
+    """The longest periods ``[valid_from, valid_to)`` in which an id has one name; a null bound is open-ended."""
     edits = last_changes(changes.withColumn("valid_from", F.col("changed_at")), "valid_from")
     states = (
         _initial_states(device_types)

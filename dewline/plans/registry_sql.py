@@ -41,7 +41,8 @@ WITH turns AS (
     WINDOW in_time AS (PARTITION BY id ORDER BY changed_at NULLS FIRST)
     QUALIFY present <> lag(present, 1, false) OVER in_time OR type_name IS DISTINCT FROM lag(type_name) OVER in_time
 )
-SELECT id, changed_at AS valid_from, lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to,
+SELECT id, changed_at AS valid_from,
+       lead(changed_at) OVER (PARTITION BY id ORDER BY changed_at NULLS FIRST) AS valid_to,
        type_name
 FROM turns QUALIFY present
 """

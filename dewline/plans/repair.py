@@ -1,12 +1,10 @@
 """Mend the rejected messages whose meaning is beyond doubt, so that they can be sent through the main job again."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.payloads import FIELDS, reading_message
-from dewline.operators.decoding import POSITION, decode, rejected
+from dewline.operators.decoding import POSITION, decode, find_rejects
 from dewline.sources.tables import Fleet
 
 # Slips that firmware is known to make: a pattern for each, and how the text should have been written.
@@ -36,10 +34,12 @@ def repair(rejects: DataFrame) -> DataFrame:
 
 
 def _corrected(payload: Column) -> Column:
-    double_quoted = F.when(payload.contains('"'), payload).otherwise(F.translate(payload, "'", '"'))
-    return reduce(lambda text, rule: F.regexp_replace(text, *rule), _CORRECTIONS.values(), double_quoted).alias("payload")
+    text = F.when(payload.contains('"'), payload).otherwise(F.translate(payload, "'", '"'))
+    for pattern, replacement in _CORRECTIONS.values():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text.alias("payload")
 
 
 def repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable messages that can be saved without guessing, ready for replay."""
-    return repair(rejected(decode(Fleet(spark, data_dir).messages_to_decode())))
+    return repair(find_rejects(Fleet(spark, data_dir).messages_to_decode()))

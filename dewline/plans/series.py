@@ -109,9 +109,9 @@ def weight_by_time(readings: DataFrame, longest_hold: int = 10 * MINUTE) -> Data
     )
     until = F.least(F.col("after.event_time"), shifted("event_time", longest_hold))
     midnight = window_end("event_time", DAY)
+    spans = [("event_time", F.least(until, midnight)), (midnight, until)]
     parts = F.array(
-        F.struct(utc_date("event_time").alias("reading_date"), elapsed("event_time", F.least(until, midnight)).alias("held")),
-        F.struct(utc_date(midnight).alias("reading_date"), elapsed(midnight, until).alias("held")),
+        *(F.struct(utc_date(start).alias("reading_date"), elapsed(start, end).alias("held")) for start, end in spans)
     )
     return (
         points.scan(after=next_row("event_time"))

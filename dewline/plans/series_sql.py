@@ -18,7 +18,8 @@ WITH holes AS (
 )
 SELECT id, window_end, {denoised("avg_temperature")} AS avg_temperature, false AS filled FROM holes
 UNION ALL
-SELECT id, window_end - to_minutes(back), {denoised("(earlier * back + avg_temperature * (distance - back)) / distance")},
+SELECT id, window_end - to_minutes(back),
+       {denoised("(earlier * back + avg_temperature * (distance - back)) / distance")},
        true
 FROM (SELECT *, unnest(range(1, distance)) AS back FROM holes WHERE distance BETWEEN 2 AND 11)
 """

@@ -28,7 +28,10 @@ def store_humidity_sketches(readings: DataFrame, device_types: DataFrame, output
     sketches = (
         dated(type_readings(measured(readings, "humidity"), device_types))
         .groupBy(*TYPE_DAY)
-        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_double("humidity", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.kll_sketch_agg_double("humidity", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
     )
     return replace_dates(sketches, output, "reading_date")
 
@@ -36,9 +39,13 @@ def store_humidity_sketches(readings: DataFrame, device_types: DataFrame, output
 def percentiles_from_sketches(sketches: DataFrame) -> DataFrame:
     """Estimated percentiles per type and date, and per type over all dates (``reading_date`` null)."""
     merged = sketches.groupBy("type_name").agg(
-        F.sum("value_count").alias("value_count"), F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+        F.sum("value_count").alias("value_count"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    estimates = (F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in ESTIMATED_PERCENTILES.items())
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)).alias(name)
+        for name, fraction in ESTIMATED_PERCENTILES.items()
+    ]
     return sketches.unionByName(merged, allowMissingColumns=True).select(*TYPE_DAY, "value_count", *estimates)
 
 

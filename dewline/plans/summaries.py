@@ -105,7 +105,10 @@ def rank_warmest(readings: DataFrame, device_types: DataFrame, places: int = 10)
     days = (
         dated(measured(readings))
         .groupBy(*DEVICE_DAY)
-        .agg(round_half_up(F.avg("temperature"), F.count("*")).alias("avg_temperature"), F.count("*").alias("reading_count"))
+        .agg(
+            round_half_up(F.avg("temperature"), F.count("*")).alias("avg_temperature"),
+            F.count("*").alias("reading_count"),
+        )
     )
     # Spark applies a limit on row_number in every task before the shuffle, so no type is gathered whole.
     warmest_first = Window.partitionBy("type_name", "reading_date").orderBy(F.desc("avg_temperature"), "id")

@@ -8,7 +8,8 @@ FROM {IDENTIFIED} LEFT JOIN {TYPES} USING (id) GROUP BY ALL
 """
 
 DAILY_SUMMARY = f"""
-SELECT id, event_time::DATE AS reading_date, count(*) AS reading_count, count(DISTINCT minute_end)::INT AS active_minutes,
+SELECT id, event_time::DATE AS reading_date, count(*) AS reading_count,
+       count(DISTINCT minute_end)::INT AS active_minutes,
        min(event_time) AS first_seen, max(event_time) AS last_seen,
        min(temperature) AS min_temperature, max(temperature) AS max_temperature, avg(temperature) AS avg_temperature,
        stddev_samp(temperature) AS sd_temperature, {midpoint("humidity")} AS median_humidity

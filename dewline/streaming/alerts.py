@@ -79,7 +79,9 @@ class Overheating(Detector):
     raise_above: float = 32.0
     clear_below: float = 31.0
 
-    alert_schema = columns(id=BIGINT, window_end=TIMESTAMP, alert=STRING, min_temperature=DOUBLE, max_temperature=DOUBLE)
+    alert_schema = columns(
+        id=BIGINT, window_end=TIMESTAMP, alert=STRING, min_temperature=DOUBLE, max_temperature=DOUBLE
+    )
     memory_schema = columns(alarm=BOOLEAN)
     first_memory = (False,)
 
@@ -127,7 +129,8 @@ class Surprise(Detector):
         counts = known + np.arange(len(means) + 1)
         sums = np.concatenate([[0.0], np.cumsum(means - centre)])
         drift = sums / np.maximum(counts, 1)
-        squares = np.maximum(known_squares + np.concatenate([[0.0], np.cumsum((means - centre) ** 2)]) - sums * drift, 0)
+        added_squares = np.concatenate([[0.0], np.cumsum((means - centre) ** 2)])
+        squares = np.maximum(known_squares + added_squares - sums * drift, 0)
         deviations = np.maximum(np.sqrt(squares / np.maximum(counts - 1, 1)), self.min_deviation)
         history_means = centre + drift
         scores = (means - history_means[:-1]) / deviations[:-1]

@@ -1,0 +1,83 @@
+"""Streaming jobs that keep the tallies of their open windows in a table, and hand it from batch to batch.
+
+Spark's state store suits windows that are only looked at once, when they close. It would hold a session or a running
+median as one value in one task, however large, and a sliding window's readings once for every window they lie in.
+"""
+
+from abc import abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from dewline.operators.metrics import as_tallies
+from dewline.sources.stores import BatchFolder
+from dewline.streaming.running import ReadingsJob, Run
+from dewline.variants import ALLOWED_DISORDER
+
+
+@dataclass(frozen=True)
+class Watermark:
+    """How far event time has got, given the ``newest`` event time in microseconds, if there has been one."""
+
+    newest: int | None
+
+    def reached(self, time: Column | str) -> Column:
+        """Whether a window that ends at ``time`` is closed."""
+        return F.lit(False) if self.newest is None else F.unix_micros(time) <= self.newest - ALLOWED_DISORDER
+
+
+@dataclass(frozen=True)
+class Step:
+    """One micro-batch: its readings as tallies, those carried into it, and the watermark before and after it."""
+
+    number: int
+    fresh: DataFrame
+    carried: DataFrame
+    before: Watermark
+    after: Watermark
+    carry_on: Callable[[DataFrame], None]
+
+
+@dataclass(frozen=True)
+class CarryingJob(ReadingsJob):
+    """Calls ``_advance`` for each micro-batch, which must write its output and then pass what is open to ``carry_on``.
+
+    Carried tallies have a ``last_time``. The newest reading always lies in an open window, so they also tell where
+    the watermark stood.
+    """
+
+    carried_schema: ClassVar[StructType]
+    clean: ClassVar[Callable[[DataFrame], DataFrame]]
+
+    @abstractmethod
+    def _advance(self, step: Step) -> None:
+        """Handle one micro-batch."""
+
+    def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
+        carry = BatchFolder(run.checkpoint / "carried", self.carried_schema)
+        written_in_this_run: list[int] = []
+
+        def process(batch: DataFrame, number: int) -> None:
+            if carry.has(number):
+                return
+            carried = carry.read(carry.numbers()[-1:])
+            fresh = as_tallies(batch).withColumn("last_time", F.col("event_time"))
+            before, after = _watermarks(carried, fresh)
+            self._advance(Step(number, fresh, carried, before, after, lambda rows: carry.append(number, rows)))
+            if written_in_this_run:
+                carry.location(written_in_this_run.pop()).remove()
+            written_in_this_run.append(number)
+
+        return run.part("stream").each_batch(self.clean(readings), process)
+
+
+def _watermarks(carried: DataFrame, fresh: DataFrame) -> tuple[Watermark, Watermark]:
+    time = F.unix_micros("last_time")
+    times = carried.select(time.alias("before"), time.alias("after")).union(fresh.select(F.lit(None), time))
+    before, after = times.agg(F.max("before"), F.max("after")).first()
+    return Watermark(before), Watermark(after)

@@ -25,17 +25,15 @@ def closed_windows(
     keys: Sequence[Column | str],
     aggregates: Sequence[Column],
     length: int = MINUTE,
-    slide: int | None = None,
     delay: int = ALLOWED_DISORDER,
 ) -> DataFrame:
     """Aggregate by ``keys`` and window, and emit each group once with its ``window_end``, when the window closes.
 
     It closes once a reading lies ``delay`` or more past its end. Readings that come for it afterwards are dropped.
     """
-    window = F.window("clock", _interval(length), _interval(slide or length))
     return (
         with_watermark(readings, "event_time", delay)
-        .groupBy(window, *keys)
+        .groupBy(F.window("clock", _interval(length)), *keys)
         .agg(*aggregates)
         .withColumn("window_end", shifted("window.end", -CLOCK_LEAD))
         .drop("window")
@@ -46,14 +44,13 @@ def closed_tallies(
     readings: DataFrame,
     keys: Sequence[Column | str] = ("id",),
     length: int = MINUTE,
-    slide: int | None = None,
     delay: int = ALLOWED_DISORDER,
 ) -> DataFrame:
     """The tallies of each window as it closes; ``summarise`` turns a micro-batch of them into results.
 
     The state has one small row per tally, so that of a hot device is spread over all state partitions.
     """
-    return closed_windows(as_tallies(readings), [*keys, "humidity"], tally_aggregates(), length, slide, delay)
+    return closed_windows(as_tallies(readings), [*keys, "humidity"], tally_aggregates(), length, delay)
 
 
 def _interval(length: int) -> str:

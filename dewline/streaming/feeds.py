@@ -28,7 +28,7 @@ class RecordedFeed:
             (self._waiting / f"portion={portion}").move_to(self._delivered / portion)
 
     def play(self, job: ReadingsJob) -> DataFrame:
-        """Deliver the portions in order to one run of ``job``, each when it is done with the last; return its output."""
+        """Run ``job``, deliver each portion once it is done with the one before, and return its output."""
         query = job.start(stream_table(self._delivered.spark, self.path, self._schema), interval="0 seconds")
         try:
             for portion in self.portions:

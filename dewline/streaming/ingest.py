@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.functions.clock import utc_date
-from dewline.operators.decoding import accepted, decode, rejected
+from dewline.operators.decoding import accepted, decode, find_rejects
 from dewline.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, columns
 from dewline.session import scratch_folder
 from dewline.sources.folders import Folder
@@ -26,9 +26,10 @@ ARCHIVE = columns(
 )
 
 
-def start_rejects(decoded: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Append invalid messages to a table divided by date of arrival."""
-    return run.to_table(rejected(decoded).withColumn("arrival_date", utc_date("arrived_at")), path, ["arrival_date"])
+def start_rejects(messages: DataFrame, allow_fraction: bool, path: str, run: Run) -> StreamingQuery:
+    """Append invalid messages to a table divided by date of arrival, as one of a job's queries."""
+    rejects = find_rejects(messages, allow_fraction).withColumn("arrival_date", utc_date("arrived_at"))
+    return run.part("rejects").to_table(rejects, path, ["arrival_date"])
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,10 @@ class IngestJob:
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start or resume the job's two queries."""
         run = Run(Folder(spark, self.checkpoint), self.interval)
-        decoded = decode(self.source.stream(spark, run.checkpoint, self.from_latest), allow_fraction=True)
-        readings = accepted(decoded).withColumn("event_date", utc_date("event_time"))
+        messages, allow_fraction = self.source.stream(spark, run.checkpoint, self.from_latest), True
+        readings = accepted(decode(messages, allow_fraction)).withColumn("event_date", utc_date("event_time"))
         return [
-            start_rejects(decoded, self.rejects, run.part("rejects")),
+            start_rejects(messages, allow_fraction, self.rejects, run),
             run.part("archive").to_table(readings, self.archive, ["event_date"]),
         ]
 

@@ -48,12 +48,13 @@ class MinuteJob:
     interval: str | None = None
 
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
-        """Start or resume the job's queries, and expose the streams ``sensor_readings`` and ``closed_minutes`` to SQL."""
+        """Start or resume the queries, and expose the streams ``sensor_readings`` and ``closed_minutes`` to SQL."""
         run = Run(Folder(spark, self.checkpoint), self.interval)
-        decoded = decode(self.source.stream(spark, run.checkpoint, self.from_latest), self.variant.allow_fraction)
+        messages = self.source.stream(spark, run.checkpoint, self.from_latest)
+        decoded = decode(messages, self.variant.allow_fraction)
         readings = self.variant.clean(accepted(decoded if self.rejects else fail_on_invalid(decoded)))
         self._register_tables(readings)
-        queries = [start_rejects(decoded, self.rejects, run.part("rejects"))] if self.rejects else []
+        queries = [start_rejects(messages, self.variant.allow_fraction, self.rejects, run)] if self.rejects else []
         tallies = closed_tallies(readings, delay=self.variant.allowed_disorder)
         return [*queries, run.part("minutes").each_result(tallies, self._emit)]
 
@@ -126,4 +127,5 @@ def _publish_recorded(fleet: Fleet, variant: Variant) -> DataFrame:
 
 def _scratch_job(spark: SparkSession, source: MessageSource, **settings: object) -> MinuteJob:
     folder = scratch_folder(spark, "minute-job")
-    return MinuteJob(source, **{name: (folder / name).path for name in ("checkpoint", "minutes", "rejects")}, **settings)
+    locations = {name: (folder / name).path for name in ("checkpoint", "minutes", "rejects")}
+    return MinuteJob(source, **locations, **settings)

@@ -10,7 +10,8 @@ from dewline.operators.rules_sql import (
     final_watermark,
 )
 
-_IN_FIRST_HALF = f"2 * epoch_us(arrived_at) < (SELECT epoch_us(min(arrived_at)) + epoch_us(max(arrived_at)) FROM {MESSAGES})"
+_TWICE_MIDPOINT = f"(SELECT epoch_us(min(arrived_at)) + epoch_us(max(arrived_at)) FROM {MESSAGES})"
+_IN_FIRST_HALF = f"2 * epoch_us(arrived_at) < {_TWICE_MIDPOINT}"
 
 PUBLISHED_MINUTES = f"""
 WITH valid AS {ZERO_FILLED_MESSAGES}
@@ -37,7 +38,9 @@ GROUP BY ALL
 """
 
 MINUTES_FROM_LATEST = f"""
-WITH positions AS (SELECT partition_id, max(msg_offset) AS position FROM {MESSAGES} WHERE {_IN_FIRST_HALF} GROUP BY ALL),
+WITH positions AS (
+    SELECT partition_id, max(msg_offset) AS position FROM {MESSAGES} WHERE {_IN_FIRST_HALF} GROUP BY ALL
+),
 valid AS (
     SELECT * FROM {ZERO_FILLED_MESSAGES} LEFT JOIN positions USING (partition_id)
     WHERE position IS NULL OR msg_offset > position

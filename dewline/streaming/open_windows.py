@@ -1,88 +1,64 @@
-"""Jobs that need all of an open window's humidities in every micro-batch: sessions, and early hourly results.
+"""Sliding windows, sessions and early hourly results: the jobs that go back to a window's readings while it is open."""
 
-Spark's own state would keep such a window as one value in one task, and a flooding device's session never ends. These
-jobs carry the tallies of open windows from batch to batch as a table, and work on it like on any other.
-"""
-
-from abc import abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from dewline.functions.clock import HOUR, MINUTE, elapsed, shifted, window_start
 from dewline.operators.cleaning import identified, zero_filled
 from dewline.operators.joins import skew_join
-from dewline.operators.metrics import DEVICE_WINDOW, TALLY_TYPES, as_tallies, in_windows, merge_tallies, summarise
+from dewline.operators.metrics import DEVICE_WINDOW, TALLY_TYPES, in_windows, merge_tallies, summarise
 from dewline.operators.skew import measure_skew
 from dewline.schemas import BIGINT, BOOLEAN, TIMESTAMP, columns
 from dewline.session import cached
 from dewline.sources.stores import BatchFolder, KeyedTable
 from dewline.sources.tables import Fleet
+from dewline.streaming.carrying import CarryingJob, Step
 from dewline.streaming.feeds import daily_feed
-from dewline.streaming.running import ReadingsJob, Run
 from dewline.streaming.windows import FIGURES
-from dewline.variants import ALLOWED_DISORDER
+from dewline.variants import STANDARD
 
+SLIDING_WINDOWS = columns(id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
 SESSIONS = columns(id=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
 EARLY_HOURS = columns(id=BIGINT, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES, is_final=BOOLEAN)
 
-_BEFORE_ALL_TIME = -(2**62)
-
-
-@dataclass(frozen=True)
-class Step:
-    """One micro-batch: its readings as tallies, those carried into it, and the watermark before and after it."""
-
-    number: int
-    fresh: DataFrame
-    carried: DataFrame
-    watermark_before: int
-    watermark: int
-    carry_on: Callable[[DataFrame], None]
+_WINDOW_TALLIES = columns(id=BIGINT, window_end=TIMESTAMP, last_time=TIMESTAMP, **TALLY_TYPES)
 
 
 @dataclass(frozen=True)
-class CarryingJob(ReadingsJob):
-    """Calls ``_advance`` for each micro-batch, which must write its output and then pass what is open to ``carry_on``.
+class SlidingMetrics(CarryingJob):
+    """Rounded figures per device over windows of ``minutes`` that start on every minute, appended as they close.
 
-    Carried tallies have a ``last_time``. The newest reading always lies in an open window, so they also tell where
-    the watermark stood.
+    A reading is carried once, with its minute, and counts for those of its windows that are still open.
     """
 
-    carried_schema: ClassVar[StructType]
-    clean: ClassVar[Callable[[DataFrame], DataFrame]]
-
-    @abstractmethod
-    def _advance(self, step: Step) -> None:
-        """Handle one micro-batch."""
+    minutes: int = 5
+    carried_schema = _WINDOW_TALLIES
+    clean = staticmethod(zero_filled)
 
-    def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
-        carry = BatchFolder(run.checkpoint / "carried", self.carried_schema)
-        written: list[int] = []
+    def read(self) -> DataFrame:
+        return self._store.read()
 
-        def process(batch: DataFrame, number: int) -> None:
-            if carry.has(number):
-                return
-            carried = carry.read(carry.numbers()[-1:])
-            fresh = as_tallies(batch).withColumn("last_time", F.col("event_time"))
-            before = _watermark(carried)
-            watermark = max(before, _watermark(fresh))
-            self._advance(Step(number, fresh, carried, before, watermark, lambda rows: carry.append(number, rows)))
-            if written:
-                carry.location(written.pop()).remove()
-            written.append(number)
+    def _advance(self, step: Step) -> None:
+        tallies = in_windows(step.fresh).select(*step.carried.columns).unionByName(step.carried)
+        ends = [shifted("window_end", later * MINUTE) for later in range(self.minutes)]
+        closing = tallies.withColumn("window_end", F.explode(F.array(*ends))).where(
+            step.after.reached("window_end") & ~step.before.reached("window_end")
+        )
+        windows = STANDARD.rounded(summarise(closing, DEVICE_WINDOW))
+        start = shifted("window_end", -self.minutes * MINUTE)
+        self._store.append(step.number, windows.withColumn("window_start", start))
+        step.carry_on(merge_tallies(tallies.where(~step.after.reached(ends[-1])), DEVICE_WINDOW, {"last_time": F.max}))
 
-        return run.part("stream").each_batch(self.clean(readings), process)
+    @property
+    def _store(self) -> BatchFolder:
+        return BatchFolder(self.output, SLIDING_WINDOWS)
 
 
-def _watermark(tallies: DataFrame) -> int:
-    newest = tallies.agg(F.max(F.unix_micros("last_time"))).first()[0]
-    return _BEFORE_ALL_TIME if newest is None else newest - ALLOWED_DISORDER
+def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smoother live view: five minutes per device, refreshed every minute."""
+    return SlidingMetrics.in_scratch(spark).drain(Fleet(spark, data_dir).stream_readings())
 
 
 @dataclass(frozen=True)
@@ -100,35 +76,32 @@ class DeviceSessions(CarryingJob):
         return self._store.read()
 
     def _advance(self, step: Step) -> None:
-        session = ["id", "session_start", "session_end"]
-        on_time = step.fresh.where(F.unix_micros("event_time") > step.watermark_before)
         tallies = (
-            on_time.withColumn("first_time", F.col("event_time"))
+            step.fresh.where(~step.before.reached("event_time"))
+            .withColumn("first_time", F.col("event_time"))
             .select(*step.carried.columns)
             .unionByName(step.carried)
             .withColumn("minute", window_start("first_time"))
         )
-        is_closed = F.unix_micros("session_end") <= step.watermark
-        with cached(self._session_of_minutes(tallies)) as sessions:
-            busy_minutes = measure_skew(tallies, ["id", "minute"])
-            closed = skew_join(tallies, sessions.where(is_closed), busy_minutes)
-            self._store.append(step.number, summarise(closed, session, skew=measure_skew(tallies, ["id"])))
-            still_open = merge_tallies(skew_join(tallies, sessions.where(~is_closed), busy_minutes), session)
+        session, is_closed = ["id", "session_start", "session_end"], step.after.reached("session_end")
+        in_sessions = skew_join(tallies, self._session_of_minutes(tallies), measure_skew(tallies, ["id", "minute"]))
+        with cached(in_sessions.select(*session, *TALLY_TYPES)) as assigned:
+            self._store.append(step.number, summarise(assigned.where(is_closed), session))
             bounds = {"first_time": F.col("session_start"), "last_time": shifted("session_end", -self.gap)}
-            step.carry_on(still_open.withColumns(bounds))
+            step.carry_on(merge_tallies(assigned.where(~is_closed), session).withColumns(bounds))
 
     def _session_of_minutes(self, tallies: DataFrame) -> DataFrame:
         """No session starts in the middle of a minute's readings, so they are found among at most 1,440 rows a day."""
         in_time = Window.partitionBy("id").orderBy("minute")
         reached = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         opening = F.when(reached.isNull() | (elapsed(reached, "first_time") > self.gap), F.col("first_time"))
+        last_time = F.max("last_time").over(Window.partitionBy("id", "session_start"))
         return (
             tallies.groupBy("id", "minute")
             .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
             .withColumn("opening", opening)
             .withColumn("session_start", F.max("opening").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("session_end", shifted(F.max("last_time").over(Window.partitionBy("id", "session_start")), self.gap))
-            .select("id", "minute", "session_start", "session_end")
+            .select("id", "minute", "session_start", shifted(last_time, self.gap).alias("session_end"))
         )
 
     @property
@@ -145,19 +118,23 @@ def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 class EarlyHours(CarryingJob):
     """Hourly figures per device that are upserted while the hour is open, and never change once ``is_final``."""
 
-    carried_schema = columns(id=BIGINT, window_end=TIMESTAMP, last_time=TIMESTAMP, **TALLY_TYPES)
+    carried_schema = _WINDOW_TALLIES
     clean = staticmethod(zero_filled)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _advance(self, step: Step) -> None:
-        end = F.unix_micros("window_end")
-        on_time = in_windows(step.fresh, HOUR).where(end > step.watermark_before).select(*step.carried.columns)
-        tallies = on_time.withColumn("changed", F.lit(True)).unionByName(step.carried.withColumn("changed", F.lit(False)))
-        hours = summarise(tallies, DEVICE_WINDOW, {"changed": F.max}).withColumn("is_final", end <= step.watermark)
+        is_final = step.after.reached("window_end")
+        tallies = (
+            in_windows(step.fresh, HOUR)
+            .where(~step.before.reached("window_end"))
+            .select(*step.carried.columns, F.lit(True).alias("changed"))
+            .unionByName(step.carried.withColumn("changed", F.lit(False)))
+        )
+        hours = summarise(tallies, DEVICE_WINDOW, {"changed": F.max}).withColumn("is_final", is_final)
         self._table.upsert(step.number, hours.where(F.col("changed") | F.col("is_final")))
-        step.carry_on(merge_tallies(tallies.where(end > step.watermark), DEVICE_WINDOW, {"last_time": F.max}))
+        step.carry_on(merge_tallies(tallies.where(~is_final), DEVICE_WINDOW, {"last_time": F.max}))
 
     @property
     def _table(self) -> KeyedTable:

@@ -1,6 +1,5 @@
 """Start and finish streaming queries, and the shape that the jobs on a stream of readings share."""
 
-import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -71,14 +70,13 @@ class Run:
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
-            time.sleep(0.02)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
-    for query in queries:
-        query.awaitTermination()
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from dewline.functions.clock import HOUR, MINUTE, shifted, utc_date, window_start
+from dewline.functions.clock import HOUR, utc_date, window_start
 from dewline.operators.cleaning import METRICS, zero_filled
 from dewline.operators.enrichment import edited_registry, type_summaries
 from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, summarise
@@ -73,10 +73,11 @@ class LabelledMinutes(MinuteMetrics):
 
     registry: Callable[[], DataFrame]
     today: Callable[[], datetime.date] = lambda: datetime.datetime.now(datetime.UTC).date()
-    schema: ClassVar[StructType] = columns(id=BIGINT, window_end=TIMESTAMP, emitted_on=DATE, type_name=STRING, **FIGURES)
+    schema = columns(id=BIGINT, window_end=TIMESTAMP, emitted_on=DATE, type_name=STRING, **FIGURES)
 
     def _finish(self, closed: DataFrame) -> DataFrame:
-        return summarise(closed, DEVICE_WINDOW).join(self.registry(), "id").withColumn("emitted_on", F.lit(self.today()))
+        labelled = summarise(closed, DEVICE_WINDOW).join(self.registry(), "id")
+        return labelled.withColumn("emitted_on", F.lit(self.today()))
 
 
 def minute_metrics_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,27 +94,6 @@ def minute_metrics_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.play(LabelledMinutes.in_scratch(spark, registry=registry, today=today))
 
 
-@dataclass(frozen=True)
-class SlidingMetrics(WindowJob):
-    """Rounded figures per device over windows of ``length`` that start on every minute."""
-
-    length: int = 5 * MINUTE
-    schema: ClassVar[StructType] = columns(
-        id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES
-    )
-
-    def _close(self, readings: DataFrame) -> DataFrame:
-        return closed_tallies(readings, length=self.length, slide=MINUTE)
-
-    def _finish(self, closed: DataFrame) -> DataFrame:
-        return super()._finish(closed).withColumn("window_start", shifted("window_end", -self.length))
-
-
-def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smoother live view: five minutes per device, refreshed every minute."""
-    return SlidingMetrics.in_scratch(spark).drain(Fleet(spark, data_dir).stream_readings())
-
-
 @dataclass(frozen=True)
 class DistinctMinuteMetrics(WindowJob):
     """Rounded figures per device and minute, in which a redelivered reading counts once."""
@@ -136,8 +116,12 @@ class HourlyRollup(WindowJob):
     """Per type and hour, the mean of its device-minutes' means and the greatest of their medians."""
 
     registry: Callable[[], DataFrame]
-    schema: ClassVar[StructType] = columns(
-        type_name=STRING, window_end=TIMESTAMP, device_minutes=BIGINT, avg_temperature=DOUBLE, max_median_humidity=DOUBLE
+    schema = columns(
+        type_name=STRING,
+        window_end=TIMESTAMP,
+        device_minutes=BIGINT,
+        avg_temperature=DOUBLE,
+        max_median_humidity=DOUBLE,
     )
 
     def _close(self, readings: DataFrame) -> DataFrame:

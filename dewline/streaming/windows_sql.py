@@ -59,8 +59,8 @@ WHERE window_end <= {_WATERMARK} GROUP BY type_name, window_end
 
 DEVICE_SESSIONS = f"""
 WITH marked AS (
-    SELECT *, coalesce(event_time > lag(event_time) OVER (PARTITION BY id ORDER BY event_time) + INTERVAL 5 MINUTE, true)
-                  AS starts
+    SELECT *, lag(event_time) OVER (PARTITION BY id ORDER BY event_time) AS previous,
+           coalesce(event_time > previous + INTERVAL 5 MINUTE, true) AS starts
     FROM {IDENTIFIED}
 )
 SELECT id, min(event_time) AS session_start, max(event_time) + INTERVAL 5 MINUTE AS session_end,
@@ -78,5 +78,6 @@ LATEST_STATE = f"""
 SELECT id, event_time, arrived_at, temperature, humidity, count(*) OVER (PARTITION BY id) AS reading_count
 FROM {IDENTIFIED}
 QUALIFY row_number() OVER (
-    PARTITION BY id ORDER BY event_time DESC, arrived_at DESC, temperature DESC NULLS LAST, humidity DESC NULLS LAST) = 1
+    PARTITION BY id
+    ORDER BY event_time DESC, arrived_at DESC, temperature DESC NULLS LAST, humidity DESC NULLS LAST) = 1
 """

@@ -36,7 +36,10 @@ class Variant:
         """Round both figures of window results; one that had no values becomes 0."""
         mean, median = (F.coalesce(name, F.lit(0.0)) for name in ("avg_temperature", "median_humidity"))
         return results.withColumns(
-            {"avg_temperature": self.rounding(mean, F.col("temperature_count")), "median_humidity": self.rounding(median)}
+            {
+                "avg_temperature": self.rounding(mean, F.col("temperature_count")),
+                "median_humidity": self.rounding(median),
+            }
         )
 
     def labelled(self, results: DataFrame, device_types: DataFrame) -> DataFrame:

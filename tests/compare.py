@@ -34,7 +34,9 @@ def run_sql(data_dir: str, sql: str, **frames: DataFrame) -> pa.Table:
 def to_arrow(frame: DataFrame) -> pa.Table:
     """Collect a result, with instants as plain UTC timestamps like those of the SQL."""
     table = frame.toArrow()
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(plain))
 
 

@@ -66,6 +66,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType = sc
     return spark.createDataFrame(to_table(rows, schema), schema)
 
 
+def as_messages(spark: SparkSession, payloads: Iterable[str | None]) -> DataFrame:
+    """Payloads as the messages of one partition, from offset 0."""
+    return frame(spark, [(0, offset, at("09:00:00"), text) for offset, text in enumerate(payloads)], schemas.MESSAGES)
+
+
 def add_file(folder: Path | str, rows: Iterable[Sequence], schema: StructType = schemas.READINGS) -> None:
     """Make one more Parquet file appear in a folder, whole."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -118,8 +123,8 @@ def odd_readings(rng: random.Random) -> list[Reading]:
     for device, time, temperature, humidity in _measurements(rng):
         row = Reading(device, time, temperature, humidity, time + timedelta(seconds=rng.choice(delays)))
         if rng.random() < 0.1:
-            damage = {"id": None, "event_time": None, "temperature": rng.choice(unusable), "humidity": rng.choice(unusable)}
-            row = row._replace(**dict([rng.choice(list(damage.items()))]))
+            bad_values = [{metric: rng.choice(unusable)} for metric in ("temperature", "humidity")]
+            row = row._replace(**rng.choice([{"id": None}, {"event_time": None}, *bad_values]))
         repeats = [row, row._replace(arrived_at=row.arrived_at + timedelta(hours=9)), row._replace(temperature=21.125)]
         rows += [row, *(repeat for repeat in repeats if rng.random() < 0.03)]
     rows += [reading(FLOODING_ID, "00:00:30", 22.5, 41.135)] * 400

@@ -9,12 +9,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from dewline import schemas
 from dewline.operators.decoding import decode
 from dewline.plans.messages import UnreadableMessage, count_fields, export_messages, validate
 from dewline.sources.tables import Fleet
 from tests.compare import rows_of
-from tests.fleets import at, frame
+from tests.fleets import as_messages, at
 
 TIME = '"event_time": "2025-03-30 08:14:55"'
 PLAIN = f'{{"id": 17, {TIME}, "temperature": -19.37, "humidity": 57.8}}'
@@ -60,10 +59,6 @@ VALUES = {
 }
 
 
-def as_messages(spark, payloads):
-    return frame(spark, [(0, offset, at("09:00:00"), text) for offset, text in enumerate(payloads)], schemas.MESSAGES)
-
-
 def decoded(spark, payloads, *fields):
     return [row[1:] for row in rows_of(decode(as_messages(spark, payloads)), "msg_offset", *fields)]
 
@@ -119,9 +114,16 @@ def test_randomly_damaged_payloads_are_judged_as_by_a_standard_parser(spark):
     assert [(text, reason) for text, (reason,) in zip(payloads, reasons) if reason != judge_with_python(text)] == []
 
 
+def test_every_day_of_the_calendar_and_no_other_is_accepted(spark):
+    days = [f"{year}-{month:02}-{day:02}" for year in (2024, 2025) for month in range(14) for day in range(33)]
+    payloads = [PLAIN.replace("2025-03-30", day) for day in days]
+    assert decoded(spark, payloads, "reason") == [(judge_with_python(text),) for text in payloads]
+
+
 def test_field_counts_use_unescaped_names_and_the_last_repeat(spark):
     payloads = ['{"a": 1, "\\u0061": "x", "id": "7", "b": {"c": 1}, "end": null}', '{"id": 7}', "[1]"]
-    assert rows_of(count_fields(as_messages(spark, payloads)), "arrival_date", "field_name", "json_type", "expected") == [
+    counts = count_fields(as_messages(spark, payloads))
+    assert rows_of(counts, "arrival_date", "field_name", "json_type", "expected") == [
         (date(2025, 3, 30), "a", "string", False),
         (date(2025, 3, 30), "b", "object", False),
         (date(2025, 3, 30), "end", "null", False),

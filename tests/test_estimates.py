@@ -104,7 +104,12 @@ def test_each_copy_of_a_reading_has_its_own_chance(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [approx_median_stream, sketches.approx_percentile_rollup, sketches.approx_active_devices, sketches.stratified_sample],
+    [
+        approx_median_stream,
+        sketches.approx_percentile_rollup,
+        sketches.approx_active_devices,
+        sketches.stratified_sample,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_fleet, query):
     assert query(spark, empty_fleet).count() == 0

@@ -26,7 +26,8 @@ OUTPUTS = {
     device_type.device_type_classifier: (
         ["predicted_type"],
         "predicted_type IN (SELECT known_type FROM result WHERE role = 'train')",
-        f"SELECT DISTINCT id, {role('type_name')}, type_name AS known_type FROM {MEASURED} LEFT JOIN {TYPES} USING (id)",
+        f"""SELECT DISTINCT id, {role("type_name")}, type_name AS known_type
+            FROM {MEASURED} LEFT JOIN {TYPES} USING (id)""",
     ),
     forecast.temperature_forecast: (
         ["forecast"],

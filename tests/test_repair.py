@@ -1,18 +1,17 @@
 """Only messages whose meaning is beyond doubt are mended. The payloads are made up and corrupted on purpose."""
 
-from dewline import schemas
-from dewline.operators.decoding import decode, rejected
+from dewline.operators.decoding import decode, find_rejects
 from dewline.plans.repair import repair, repaired_messages
 from tests.compare import rows_of
-from tests.fleets import at, frame
+from tests.fleets import as_messages, at
 
 SOUND = '{"id": 17, "event_time": "2025-03-30 08:14:55", "temperature": 19.37, "humidity": null}'
 FIELDS = ["id", "event_time", "temperature", "humidity"]
 
 
 def repaired(spark, payloads):
-    messages = frame(spark, [(0, offset, at("09:00:00"), text) for offset, text in enumerate(payloads)], schemas.MESSAGES)
-    return rows_of(repair(rejected(decode(messages))), *FIELDS)
+    messages = as_messages(spark, payloads)
+    return rows_of(repair(find_rejects(messages)), *FIELDS)
 
 
 def test_known_slips_are_undone(spark):

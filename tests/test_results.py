@@ -98,7 +98,7 @@ STATEMENTS = {
     summaries.device_trends: summaries_sql.DAILY_TRENDS,
     windows.minute_metrics_late_drop: windows_sql.MINUTES_WITHOUT_LATE_READINGS,
     windows.minute_metrics_live_lookup: windows_sql.LIVE_LABELLED_MINUTES,
-    windows.sliding_metrics_stream: windows_sql.SLIDING_WINDOWS,
+    open_windows.sliding_metrics_stream: windows_sql.SLIDING_WINDOWS,
     windows.dedup_metrics_stream: windows_sql.DISTINCT_READING_MINUTES,
     windows.hourly_rollup_stream: windows_sql.HOURLY_ROLLUP,
     workspace.sql_over_minute_metrics: minutes_sql.DAILY_TYPE_REPORT,

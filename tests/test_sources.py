@@ -12,7 +12,8 @@ from tests.fleets import at, frame
 
 
 def test_a_mismatch_lists_everything_that_is_wrong(spark):
-    with pytest.raises(schemas.SchemaMismatch, match="registry: column id is string, not bigint; .*type_name is missing"):
+    problems = "registry: column id is string, not bigint; column type_name is missing"
+    with pytest.raises(schemas.SchemaMismatch, match=problems):
         schemas.conform(spark.sql("SELECT '1' AS id"), schemas.DEVICE_TYPES, "registry")
 
 

@@ -13,7 +13,7 @@ from tests.compare import assert_matches_sql, rows_of
 from tests.fleets import add_file, at, reading
 
 JOBS = {
-    "sliding": (windows.SlidingMetrics, {}, windows_sql.SLIDING_WINDOWS),
+    "sliding": (open_windows.SlidingMetrics, {}, windows_sql.SLIDING_WINDOWS),
     "distinct": (windows.DistinctMinuteMetrics, {}, windows_sql.DISTINCT_READING_MINUTES),
     "rollup": (windows.HourlyRollup, {}, windows_sql.HOURLY_ROLLUP),
     "sessions": (open_windows.DeviceSessions, {}, windows_sql.DEVICE_SESSIONS),
