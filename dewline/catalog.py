@@ -31,15 +31,16 @@ from dewline.sources.tables import read_back
 from dewline.streaming import alerts, latest, open_windows, windows
 from dewline.streaming.running import ReadingsJob
 
+_STORED_SCHEMAS = {
+    "quarantine": schemas.REJECTS,
+    "minute-partials": DATED_TALLIES,
+    "humidity-sketches": sketches.HUMIDITY_SKETCHES,
+    "device-sketches": sketches.DEVICE_SKETCHES,
+}
+
 
 def _stored(site: Deployment, table: str) -> DataFrame:
-    declared = {
-        "quarantine": schemas.REJECTS,
-        "minute-partials": DATED_TALLIES,
-        "humidity-sketches": sketches.HUMIDITY_SKETCHES,
-        "device-sketches": sketches.DEVICE_SKETCHES,
-    }
-    return read_back(site.spark, site.result(table).path, declared[table])
+    return read_back(site.spark, site.result(table).path, _STORED_SCHEMAS[table])
 
 
 REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {

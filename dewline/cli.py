@@ -1,6 +1,7 @@
 """Run a job on the locations that a deployment file names."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from dewline.catalog import MODELS, REPORTS, STREAMS, TABLES
@@ -10,6 +11,7 @@ from dewline.schemas import SchemaMismatch
 from dewline.sources.folders import Folder
 from dewline.streaming.ingest import IngestJob
 from dewline.streaming.minute_job import MinuteJob, Publication
+from dewline.streaming.progress import logged_progress
 from dewline.streaming.running import finish
 from dewline.variants import VARIANTS
 
@@ -129,7 +131,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command; a mistake in the deployment or its data ends the process with a one-line message."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("dewline").setLevel(logging.INFO)
     try:
-        options.command(Deployment.open(options.deployment, f"dewline {options.command.__name__}"), options)
+        site = Deployment.open(options.deployment, f"dewline {options.command.__name__}")
+        with logged_progress(site.spark):
+            options.command(site, options)
     except (ConfigurationError, SchemaMismatch, messages.UnreadableMessage) as error:
         raise SystemExit(f"dewline: {error}") from error

@@ -21,9 +21,9 @@ from dewline.sources.registry import Registry, RegistryDatabase, RegistryFile
 from dewline.sources.tables import read_table, stream_table
 from dewline.sources.topics import JsonFolder, KafkaTopic, MessageFolder, MessageSink, MessageSource
 
-_SOURCES = {"kafka": KafkaTopic, "folder": MessageFolder}
-_REGISTRIES = {"database": RegistryDatabase, "file": RegistryFile}
-_OUTPUTS = {"kafka": KafkaTopic, "folder": JsonFolder}
+_SOURCES = {"kafka": KafkaTopic, "parquet": MessageFolder, "json": JsonFolder}
+_REGISTRIES = {"database": RegistryDatabase, "parquet": RegistryFile}
+_OUTPUTS = {"kafka": KafkaTopic, "json": JsonFolder}
 
 
 class ConfigurationError(ValueError):

@@ -8,7 +8,7 @@ from dewline.functions.numbers import denoised, round_half_up
 from dewline.operators.cleaning import METRICS, identified, measured
 from dewline.operators.enrichment import type_readings, type_summaries
 from dewline.operators.joins import join_groups
-from dewline.operators.metrics import DEVICE_DAY, as_tallies, dated, in_windows, summarise
+from dewline.operators.metrics import DEVICE_DAY, DEVICE_WINDOW, as_tallies, dated, in_windows, merge_tallies, summarise
 from dewline.operators.quantiles import exact_median, exact_quantiles
 from dewline.session import materialize, scratch_folder
 from dewline.sources.tables import Fleet, replace_dates
@@ -19,9 +19,12 @@ PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 def pool_by_type(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     """Mean temperature and median humidity per type and minute, over the readings of all devices of the type."""
     keys = ["type_name", "window_end"]
-    typed = in_windows(type_readings(identified(readings), device_types))
-    devices = typed.groupBy(*keys).agg(F.count_distinct("id").alias("device_count"))
-    return join_groups(devices, summarise(as_tallies(typed), keys), keys).drop("temperature_count")
+    rows = in_windows(identified(readings))
+    device_minutes = type_summaries(rows.select(*DEVICE_WINDOW).distinct(), device_types)
+    devices = device_minutes.groupBy(*keys).agg(F.count("*").alias("device_count"))
+    # A type's devices repeat each other's humidities, so its readings shrink to far fewer tallies before the shuffle.
+    tallies = materialize(merge_tallies(as_tallies(type_readings(rows, device_types)), keys))
+    return join_groups(devices, summarise(tallies, keys), keys).drop("temperature_count")
 
 
 def type_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,18 @@ from dewline.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder, after checking it against its declared schema."""
-    return schemas.conform(spark.read.parquet(path), schema, path)
-
-
-def stream_table(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: str | None = None) -> DataFrame:
-    """Stream the files of a Parquet folder as they appear, or a single file. ``bytes_per_batch`` is like ``"10g"``."""
+    """Read a Parquet file or folder, after checking it against its declared schema. Times without a zone are UTC."""
+    rows = spark.read.parquet(path)
+    if zoneless := {name: schemas.TIMESTAMP for name, kind in rows.dtypes if kind == "timestamp_ntz"}:
+        stored = {field.name: field.dataType for field in rows.schema}
+        rows = spark.read.schema(schemas.columns(**stored | zoneless)).parquet(path)
+    return schemas.conform(rows, schema, path)
+
+
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Stream the files of a folder as they appear, or a single file."""
     if Folder(spark, path).is_file():
         # The file source wants a folder or a pattern.
         parent, separator, name = path.rpartition("/")
@@ -23,7 +29,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, bytes_per_b
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(path)
+    return reader.load(path, file_format)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -76,7 +76,7 @@ class MessageFolder:
     """
 
     path: str
-    bytes_per_batch: str | None = None
+    bytes_per_batch: int | None = None
     decoding_tasks: int = 0
 
     def load(self, spark: SparkSession) -> DataFrame:
@@ -103,10 +103,23 @@ class MessageFolder:
 
 @dataclass(frozen=True)
 class JsonFolder:
-    """Text files with one JSON message per line, in a subfolder per batch."""
+    """Text files with one JSON message per line.
+
+    As an output it gets a subfolder per batch. As a source, a message has no position and arrives with its file.
+    """
 
     path: str
 
+    def load(self, spark: SparkSession) -> DataFrame:
+        """The messages that the folder holds now."""
+        return _from_lines(spark.read.text(self.path, recursiveFileLookup=True))
+
+    def stream(self, spark: SparkSession, state: Folder, from_latest: bool) -> DataFrame:
+        """Stream the folder from its first file."""
+        if from_latest:
+            raise ValueError("lines of text have no offsets, so there is no latest one to start from")
+        return _from_lines(stream_table(spark, self.path, _LINES, file_format="text"))
+
     def publish(self, lines: DataFrame, number: int, state: Folder) -> None:
         """Write a batch of values exactly once."""
         BatchFolder(Folder(lines.sparkSession, self.path), _LINES).commit(number, lines.write.text)
@@ -117,5 +130,12 @@ class JsonFolder:
         return spark.read.schema(schema).json(self.path, mode="FAILFAST", recursiveFileLookup=True)
 
 
-MessageSource = KafkaTopic | MessageFolder
+def _from_lines(lines: DataFrame) -> DataFrame:
+    no_position = F.lit(None).cast("bigint")
+    return lines.select(no_position, no_position, "_metadata.file_modification_time", "value").toDF(
+        *schemas.MESSAGES.names
+    )
+
+
+MessageSource = KafkaTopic | MessageFolder | JsonFolder
 MessageSink = KafkaTopic | JsonFolder

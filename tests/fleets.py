@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from time import sleep
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -72,7 +73,8 @@ def as_messages(spark: SparkSession, payloads: Iterable[str | None]) -> DataFram
 
 
 def add_file(folder: Path | str, rows: Iterable[Sequence], schema: StructType = schemas.READINGS) -> None:
-    """Make one more Parquet file appear in a folder, whole."""
+    """Make one more Parquet file appear in a folder, whole, and with a later time than the one before."""
+    sleep(0.02)
     Path(folder).mkdir(parents=True, exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(to_table(rows, schema), Path(folder, f".{name}"))

@@ -108,7 +108,7 @@ def test_credentials_come_from_the_environment(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     ("source", "message"),
-    [({}, "needs a kind, one of: kafka, folder"), ({"kind": "folder", "paht": "/data"}, "does not fit kind folder")],
+    [({}, "needs a kind, one of: kafka, parquet, json"), ({"kind": "json", "url": "/data"}, "does not fit kind json")],
 )
 def test_mistakes_in_the_file_are_named(spark, source, message):
     with pytest.raises(ConfigurationError, match=message):

@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dewline import schemas
+from dewline.plans.messages import export_messages
 from dewline.sources.registry import RegistryFile
 from dewline.sources.topics import JsonFolder, MessageFolder
 from dewline.streaming.ingest import IngestJob
 from dewline.streaming.minute_job import MinuteJob, Publication
+from dewline.streaming.progress import describe
+from dewline.streaming.running import finish
 from dewline.variants import NULLABLE
 from tests.compare import rows_of
-from tests.fleets import Reading, add_file, at, payload, reading
+from tests.fleets import Reading, add_file, at, frame, payload, reading
 
 
 class Site:
@@ -156,3 +159,20 @@ def test_ingest_puts_every_message_in_one_place_once(spark, site):
     job.run(spark)
     assert rows_of(job.archived(spark), "msg_offset", "id", "temperature") == [(0, 1, None), (3, None, 20.0)]
     assert rows_of(spark.read.parquet(job.rejects), "msg_offset", "payload") == [(1, "broken"), (2, None)]
+
+
+def test_an_exported_archive_can_be_replayed_through_the_job(spark, site):
+    archive = [reading(1, "15:05:00.900", 20.0, None), reading(1, "15:05:10", 21.0, 50.0), reading(1, "15:07:00")]
+    export_messages(frame(spark, archive), site.path("exported"))
+    source = JsonFolder(site.path("exported"))
+    assert source.load(spark).count() == len(archive)
+    replace(site.job, source=source).run(spark)
+    assert [list(message.values()) for message in site.published()] == [["15:06", "room", 20.5, 25.0]]
+
+
+def test_progress_shows_the_real_watermark_and_what_came_too_late(spark, site):
+    for time in ("15:06:05", "15:05:31"):
+        site.send(reading(1, time))
+    queries = replace(site.job, source=MessageFolder(site.path("topic"), bytes_per_batch=1)).start(spark)
+    finish(*queries)
+    assert describe(queries[-1].lastProgress).endswith("watermark 2025-03-30 15:06:00, 1 dropped as late")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.session import materialize, scratch_folder
 from dewline.sources.registry import RegistryDatabase
+from dewline.sources.tables import read_table
 from dewline.sources.topics import KafkaTopic, from_kafka_records
 from tests.compare import rows_of
 from tests.fleets import at, frame
@@ -22,6 +23,12 @@ def test_narrower_types_and_extra_columns_are_accepted(spark):
     assert rows.dtypes == [("id", "bigint"), ("type_name", "string")]
 
 
+def test_times_stored_without_a_zone_are_utc(spark, folder):
+    spark.sql("SELECT TIMESTAMP_NTZ '2025-03-30 10:00:00' AS time").write.parquet((folder / "table").path)
+    table = read_table(spark, (folder / "table").path, schemas.columns(time=schemas.TIMESTAMP))
+    assert rows_of(table) == [(at("10:00:00"),)]
+
+
 def test_a_database_registry_is_read_afresh(spark):
     registry = RegistryDatabase("jdbc:derby:memory:fleet;create=true", "device_types")
     for entry in [(1, "room"), (2, "hall")]:
