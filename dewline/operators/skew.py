@@ -7,7 +7,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +32,16 @@ class Skew:
 
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not hot."""
-        return self._match(rows, "left_anti") if self else rows
+        return rows.where(~self._is_hot()) if self else rows
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is hot."""
-        return self._match(rows, "left_semi")
+        return rows.where(self._is_hot())
 
-    def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        listed = rows.sparkSession.createDataFrame(pa.table({"_hot": pa.array(self.fingerprints, pa.int64())}))
-        return rows.join(F.broadcast(listed), fingerprint(self.keys) == F.col("_hot"), how)
+    def _is_hot(self) -> Column:
+        # As text, a long list reaches the JVM in one call.
+        listed = ", ".join(f"{value}L" for value in self.fingerprints)
+        return F.expr(f"{_hash_of(self.keys)} IN ({listed})" if self else "false")
 
 
 def measure_skew(rows: DataFrame, keys: Sequence[str], held_in_memory: bool = False) -> Skew:
@@ -71,4 +71,9 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], held_in_memory: bool = Fa
 
 def fingerprint(keys: Sequence[str]) -> Column:
     """A 64-bit hash of the columns, of which there may be none."""
-    return F.xxhash64(F.lit(0), *keys)
+    return F.expr(_hash_of(keys))
+
+
+def _hash_of(keys: Sequence[str]) -> str:
+    arguments = ", ".join(f"`{key}`" for key in keys)
+    return f"xxhash64({arguments or 0})"

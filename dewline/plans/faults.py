@@ -75,10 +75,11 @@ def excursion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_stuck(readings: DataFrame, min_readings: int = 10, min_duration: int = 5 * MINUTE) -> DataFrame:
-    """Runs of successive distinct readings with one and the same temperature."""
-    ordered = _temperatures_in_order(readings).scan(before=previous_row("temperature"))
+    """Runs of two or more successive distinct readings with one and the same temperature."""
+    ordered = _temperatures_in_order(readings).scan(before=previous_row("temperature"), after=next_row("temperature"))
+    continues, is_continued = (F.col(f"{side}.temperature") == F.col("temperature") for side in ("before", "after"))
     return (
-        number_runs(ordered, F.col("before.temperature") == F.col("temperature"))
+        number_runs(ordered.where(continues | is_continued), continues)
         .groupBy("id", "run")
         .agg(
             F.min("event_time").alias("start_time"),

@@ -1,7 +1,6 @@
 """Declared schemas of the tables that jobs read and publish. Nothing is ever inferred from the data."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -67,4 +66,4 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
             problems.append(f"column {field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
-    return rows.select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+    return rows.to(schema)

@@ -64,9 +64,17 @@ class Run:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with configured(self.checkpoint.spark, _SINGLE_OPERATOR | (_LOCAL_DISK if self.checkpoint.is_local() else {})):
+        with configured(self.checkpoint.spark, self._settings()):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.path).start()
 
+    def _settings(self) -> dict[str, str]:
+        if not self.checkpoint.is_local():
+            return _SINGLE_OPERATOR
+        # Each state partition writes a file per micro-batch, and Spark's default of 200 is not meant for one machine.
+        spark, partitions = self.checkpoint.spark, "spark.sql.shuffle.partitions"
+        chosen = spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism)
+        return {**_SINGLE_OPERATOR, **_LOCAL_DISK, partitions: chosen}
+
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""

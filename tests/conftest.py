@@ -1,11 +1,12 @@
 """The session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dewline.operators.joins import BROADCAST_BYTES_SETTING
 from dewline.operators.skew import TASK_ROWS_SETTING
@@ -13,21 +14,34 @@ from dewline.session import configured
 from dewline.sources.folders import Folder
 from tests import fleets
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+# For many short queries: a small young generation, and no time spent on optimising code that runs once.
+QUICK_JVM = "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+# Limits so low that small tables take the routes meant for hot keys and for tables too large to broadcast.
+AT_SCALE = {
+    TASK_ROWS_SETTING: "150",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "8",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, so that any dependence on its time zone shows."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
@@ -38,9 +52,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that small tables take the routes meant for hot keys and for tables too large to broadcast."""
-    limits = {TASK_ROWS_SETTING: "150", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with configured(spark, limits):
+    """Apply ``AT_SCALE`` for one test."""
+    with configured(spark, AT_SCALE):
         yield
 
 
@@ -72,3 +85,31 @@ def odd_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return fleets.write_fleet(tmp_path_factory.mktemp("empty-fleet"))
+
+
+@pytest.fixture
+def data_dir(request: pytest.FixtureRequest, fleet: str) -> str:
+    """The data folder that a test's parameter ``fleet`` names."""
+    return request.getfixturevalue(fleet)
+
+
+@pytest.fixture
+def result(results: dict[tuple, Future], query: Query, fleet: str) -> DataFrame:
+    """What a test's parameter ``query`` returns for its ``fleet``. The odd fleet runs under ``AT_SCALE``."""
+    return results[query, fleet].result()
+
+
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The results that a module's selected tests need, computed side by side: one alone leaves most cores idle."""
+
+    def compute(query: Query, fleet: str, path: str) -> DataFrame:
+        session = spark.newSession()
+        with configured(session, AT_SCALE if fleet == "odd_fleet" else {}):
+            return query(session, path).checkpoint()
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    needed = dict.fromkeys((test.callspec.params["query"], test.callspec.params["fleet"]) for test in tests)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(compute, *case, request.getfixturevalue(case[1])) for case in needed}
+        pool.shutdown(cancel_futures=True)

@@ -14,12 +14,12 @@ from tests.fleets import frame, reading
 TYPED = f"(SELECT *, event_time::DATE AS day FROM {IDENTIFIED} LEFT JOIN {TYPES} USING (id))"
 
 
-@pytest.fixture(params=["odd_fleet", "large_fleet"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def on_two_fleets(query):
+    return pytest.mark.parametrize(("query", "fleet"), [(query, "odd_fleet"), (query, "large_fleet")])
 
 
-def test_streamed_medians_miss_their_rank_by_under_one_percent(spark, data_dir):
+@on_two_fleets(approx_median_stream)
+def test_streamed_medians_miss_their_rank_by_under_one_percent(result, data_dir):
     checks = f"""
         SELECT count(*) = reading_count AS counted,
                abs(avg(temperature) - avg_temperature) < 1e-9 AS exact_mean,
@@ -30,10 +30,11 @@ def test_streamed_medians_miss_their_rank_by_under_one_percent(spark, data_dir):
         FULL JOIN result USING (id, window_end)
         GROUP BY id, window_end, reading_count, avg_temperature, median_humidity
     """
-    assert_holds(approx_median_stream(spark, data_dir), data_dir, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_merged_percentiles_miss_their_rank_by_under_two_percent(spark, data_dir):
+@on_two_fleets(sketches.approx_percentile_rollup)
+def test_merged_percentiles_miss_their_rank_by_under_two_percent(result, data_dir):
     ranks = ", ".join(
         f"count_if(humidity < {name}) <= {fraction + 0.02} * count(*) "
         f"AND count_if(humidity > {name}) <= {1.02 - fraction} * count(*) AS {name}_in_rank"
@@ -47,10 +48,11 @@ def test_merged_percentiles_miss_their_rank_by_under_two_percent(spark, data_dir
             ON exact.type_name IS NOT DISTINCT FROM result.type_name AND period IS NOT DISTINCT FROM reading_date
         GROUP BY result.type_name, reading_date, value_count, p05, p50, p95
     """
-    assert_holds(sketches.approx_percentile_rollup(spark, data_dir), data_dir, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_active_devices_are_within_five_percent(spark, data_dir):
+@on_two_fleets(sketches.approx_active_devices)
+def test_active_devices_are_within_five_percent(result, data_dir):
     checks = f"""
         SELECT count(*) = reading_count AS counted,
                abs(active_devices - count(DISTINCT id)) <= 0.05 * count(DISTINCT id) AS close
@@ -59,7 +61,7 @@ def test_active_devices_are_within_five_percent(spark, data_dir):
         FULL JOIN result ON exact.grain = result.grain AND period IS NOT DISTINCT FROM period_start
         GROUP BY result.grain, period_start, reading_count, active_devices
     """
-    assert_holds(sketches.approx_active_devices(spark, data_dir), data_dir, checks)
+    assert_holds(result, data_dir, checks)
 
 
 def test_a_full_sketch_stays_small_and_ignores_repeats(spark, folder):
@@ -72,8 +74,8 @@ def test_a_full_sketch_stays_small_and_ignores_repeats(spark, folder):
     assert estimates[0] == estimates[1] == pytest.approx(200_000, rel=0.03)
 
 
-def test_samples_have_the_right_size_and_mirror_their_strata(spark, data_dir):
-    sample = sketches.stratified_sample(spark, data_dir)
+@on_two_fleets(sketches.stratified_sample)
+def test_samples_have_the_right_size_and_mirror_their_strata(result, data_dir):
     shares = "count(*) AS size, avg((hour(event_time) < 12)::INT) AS early, avg((id % 2 = 0)::INT) AS even"
     checks = f"""
         SELECT stratum.size = stratum_count AS counted, drawn.size = least(stratum.size, 200) AS sized,
@@ -84,7 +86,7 @@ def test_samples_have_the_right_size_and_mirror_their_strata(spark, data_dir):
         FULL JOIN (SELECT type_name, reading_date, stratum_count, {shares} FROM result GROUP BY ALL) drawn
             ON stratum.type_name IS NOT DISTINCT FROM drawn.type_name AND day = reading_date
     """
-    assert_holds(sample, data_dir, checks)
+    assert_holds(result, data_dir, checks)
 
 
 def test_a_sample_does_not_depend_on_storage_order(spark, odd_fleet):
@@ -111,5 +113,6 @@ def test_each_copy_of_a_reading_has_its_own_chance(spark):
         sketches.stratified_sample,
     ],
 )
-def test_empty_tables_give_no_rows(spark, empty_fleet, query):
-    assert query(spark, empty_fleet).count() == 0
+@pytest.mark.parametrize("fleet", ["empty_fleet"])
+def test_empty_tables_give_no_rows(result):
+    assert result.count() == 0

@@ -1,6 +1,7 @@
 """Models beat a plain baseline on held-out rows, never see those rows' answers, and cope with odd tables."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -68,19 +69,21 @@ def altered(data_dir, copy, table, sql):
 
 
 @pytest.mark.parametrize("query", OUTPUTS)
-def test_odd_rows_and_hot_keys_are_all_scored(spark, odd_fleet, at_scale, query):
+@pytest.mark.parametrize("fleet", ["odd_fleet", "large_fleet"])
+def test_every_row_is_scored(result, data_dir, query):
     learned, condition, others = OUTPUTS[query]
-    result = query(spark, odd_fleet).checkpoint()
-    assert_matches_sql(result.drop(*learned), odd_fleet, others)
-    assert_holds(result, odd_fleet, f"SELECT {condition} FROM result")
+    assert_matches_sql(result.drop(*learned), data_dir, others)
+    assert_holds(result, data_dir, f"SELECT {condition} FROM result")
 
 
 @pytest.mark.parametrize("query", OUTPUTS)
-def test_empty_tables_give_no_rows(spark, empty_fleet, query):
-    assert query(spark, empty_fleet).collect() == []
+@pytest.mark.parametrize("fleet", ["empty_fleet"])
+def test_empty_tables_give_no_rows(result):
+    assert result.count() == 0
 
 
-def test_clusters_are_tighter_than_bands_of_temperature(spark, large_fleet):
+@pytest.mark.parametrize(("query", "fleet"), [(clusters.device_clusters, "large_fleet")])
+def test_clusters_are_tighter_than_bands_of_temperature(result, data_dir):
     checks = """
         WITH points AS (
             SELECT id, cluster, ntile(8) OVER (ORDER BY median_temperature, id) AS band,
@@ -97,49 +100,54 @@ def test_clusters_are_tighter_than_bands_of_temperature(spark, large_fleet):
                                FROM groups WHERE cluster IS NOT NULL))::INT) >= 0.95 AS settled
         FROM points
     """
-    assert_holds(clusters.device_clusters(spark, large_fleet), large_fleet, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_predicted_types_halve_the_errors_of_guessing(spark, large_fleet):
+@pytest.mark.parametrize(("query", "fleet"), [(device_type.device_type_classifier, "large_fleet")])
+def test_predicted_types_halve_the_errors_of_guessing(result, data_dir):
     checks = """
         SELECT 2 * count_if(predicted_type <> known_type)
                    <= count_if(known_type <> (SELECT mode(known_type) FROM result WHERE role = 'train'))
         FROM result WHERE role = 'test'
     """
-    assert_holds(device_type.device_type_classifier(spark, large_fleet), large_fleet, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_forecasts_beat_the_last_known_value(spark, large_fleet):
+@pytest.mark.parametrize(("query", "fleet"), [(forecast.temperature_forecast, "large_fleet")])
+def test_forecasts_beat_the_last_known_value(result, data_dir):
     checks = "SELECT avg(abs(forecast - actual)) <= 0.9 * avg(abs(naive - actual)) FROM result"
-    assert_holds(forecast.temperature_forecast(spark, large_fleet), large_fleet, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_estimated_humidity_beats_the_devices_median(spark, large_fleet):
+@pytest.mark.parametrize(("query", "fleet"), [(humidity.humidity_imputation, "large_fleet")])
+def test_estimated_humidity_beats_the_devices_median(result, data_dir):
     checks = f"""
         SELECT avg(abs(estimated_humidity - humidity)) <= 0.85 * avg(abs(usual - humidity))
         FROM result JOIN (SELECT id, median(humidity) AS usual FROM {MEASURED}
                           WHERE humidity IS NOT NULL AND minute(event_time) % 10 <> 0 GROUP BY id) USING (id)
         WHERE role = 'test'
     """
-    assert_holds(humidity.humidity_imputation(spark, large_fleet), large_fleet, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_faulty_days_outscore_sound_ones(spark, large_fleet):
+@pytest.mark.parametrize(("query", "fleet"), [(fault_risk.fault_classifier, "large_fleet")])
+def test_faulty_days_outscore_sound_ones(result, data_dir):
     checks = """
         SELECT sum(faulty * (sound_so_far - sound / 2)) >= 0.8 * sum(faulty) * sum(sound)
         FROM (SELECT count_if(label) AS faulty, count_if(NOT label) AS sound,
                      sum(sound) OVER (ORDER BY fault_score) AS sound_so_far
               FROM result WHERE role = 'test' GROUP BY fault_score)
     """
-    assert_holds(fault_risk.fault_classifier(spark, large_fleet), large_fleet, checks)
+    assert_holds(result, data_dir, checks)
 
 
-def test_unusual_hours_point_to_the_faults_that_technicians_found(spark, large_fleet):
+@pytest.mark.parametrize(("query", "fleet"), [(anomalies.anomaly_scores, "large_fleet")])
+def test_unusual_hours_point_to_the_faults_that_technicians_found(result, data_dir):
     checks = """
         SELECT avg(faulty::INT) FILTER (place <= 0.05 * (SELECT count(*) FROM result)) >= 1.5 * avg(faulty::INT)
         FROM result JOIN inspections ON result.id = inspections.id AND (window_end - INTERVAL 1 HOUR)::DATE = checked_on
     """
-    assert_holds(anomalies.anomaly_scores(spark, large_fleet), large_fleet, checks)
+    assert_holds(result, data_dir, checks)
 
 
 @pytest.mark.parametrize(
@@ -174,4 +182,5 @@ def test_unusual_hours_point_to_the_faults_that_technicians_found(spark, large_f
 )
 def test_held_out_answers_have_no_influence(spark, odd_fleet, tmp_path, query, columns, table, change):
     other = altered(odd_fleet, tmp_path / "fleet", table, f"SELECT * REPLACE ({change}) FROM {table}")
-    assert_same_rows(*(to_arrow(query(spark, data_dir).select(*columns)) for data_dir in (odd_fleet, other)))
+    with ThreadPoolExecutor() as pool:
+        assert_same_rows(*pool.map(lambda path: to_arrow(query(spark, path).select(*columns)), (odd_fleet, other)))

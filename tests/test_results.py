@@ -104,17 +104,13 @@ STATEMENTS = {
     workspace.sql_over_minute_metrics: minutes_sql.DAILY_TYPE_REPORT,
 }
 
-pytestmark = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("fleet", ["small_fleet", "odd_fleet", "empty_fleet"])
+def test_result_matches_its_sql(result, data_dir, query):
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
 
-def test_on_recorded_tables(spark, small_fleet, query):
-    assert_matches_sql(query(spark, small_fleet), small_fleet, STATEMENTS[query])
 
-
-def test_on_odd_rows_and_hot_keys(spark, odd_fleet, at_scale, query):
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_the_odd_fleet_gives_every_query_something_to_find(odd_fleet, query):
     assert run_sql(odd_fleet, STATEMENTS[query]).num_rows > 0
-    assert_matches_sql(query(spark, odd_fleet), odd_fleet, STATEMENTS[query])
-
-
-def test_on_empty_tables(spark, empty_fleet, query):
-    assert_matches_sql(query(spark, empty_fleet), empty_fleet, STATEMENTS[query])

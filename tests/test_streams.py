@@ -60,7 +60,8 @@ def test_stops_and_a_replay_change_nothing(spark, odd_fleet, folder, deliver, na
 
 def test_state_survives_a_stop_under_the_deployment_settings(spark, folder, deliver):
     job = windows.MinuteMetrics(folder / "output", folder / "checkpoint")
-    with configured(spark, {name: value for name, value in DEPLOYMENT_SETTINGS.items() if ".sql." in name}):
+    per_session = {name: value for name, value in DEPLOYMENT_SETTINGS.items() if name.startswith("spark.sql.")}
+    with configured(spark, per_session):
         deliver(job, reading(1, "10:00:00", 20.0, 40.0))
         output = deliver(job, reading(1, "10:00:01", 21.0, 41.01), reading(1, "10:02:00"))
     assert rows_of(output) == [(1, at("10:01:00"), 2, 20.5, 40.5)]
