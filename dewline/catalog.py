@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline import schemas
-from dewline.deployment import Deployment
+from dewline.deployment import ConfigurationError, Deployment
 from dewline.functions.clock import DAY, window_start
 from dewline.models import anomalies, clusters, device_type, fault_risk, forecast, humidity
 from dewline.operators.metrics import DATED_TALLIES
@@ -93,6 +93,8 @@ REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
 
 
 def _load_finished_days(site: Deployment, table: Folder) -> None:
+    if site.dates:
+        raise ConfigurationError("complete-minutes loads each day's arrivals once and whole, so it takes no dates")
     today = window_start(F.current_timestamp(), DAY)
     CompleteMinutes(table).catch_up(site.readings().where(F.col("arrived_at") < today))
 
@@ -103,7 +105,7 @@ def _merge_registry_edits(site: Deployment, table: Folder) -> None:
     copy.merge(site.device_type_changes())
 
 
-# Updating one of these again is always safe.
+# Updating one of these again from the same input changes nothing.
 TABLES: dict[str, Callable[[Deployment, Folder], object]] = {
     "quarantine": lambda site, table: messages.quarantine(site.messages(), table.path),
     "cleaned-readings": lambda site, table: quality.store_cleaned(site.readings(), table.path),

@@ -3,6 +3,8 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from dewline.catalog import MODELS, REPORTS, STREAMS, TABLES
 from dewline.deployment import ConfigurationError, Deployment
@@ -98,6 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line: a deployment file, then a command with its own options."""
     parser = argparse.ArgumentParser(prog="dewline", description=__doc__)
     parser.add_argument("deployment", help="path of the deployment file")
+    parser.set_defaults(dates=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *arguments: tuple[str, dict]) -> None:
@@ -113,18 +116,20 @@ def build_parser() -> argparse.ArgumentParser:
     strict = "--strict", {"action": "store_true", "help": "end with an error at the first unreadable message"}
     output = "--output", {"required": True, "help": "a folder that does not exist yet"}
     model = "--model", {"required": True, "help": "the model's folder"}
+    dates = "--dates", {"nargs": 2, "type": date.fromisoformat, "help": "the first and last date of readings to use"}
+    into = "--into", {"required": True, "help": "the table's name"}
 
     add(live, variant, strict)
     add(ingest)
     add(stream, one_of(STREAMS))
-    add(backfill, variant)
-    add(update, one_of(TABLES))
-    add(report, one_of(REPORTS), output)
+    add(backfill, variant, dates)
+    add(update, one_of(TABLES), dates)
+    add(report, one_of(REPORTS), output, dates)
     add(validate, strict, output)
-    add(replay, output)
-    add(sql, ("query", {"help": "a SELECT statement"}), ("--into", {"required": True, "help": "the table's name"}))
-    add(train, one_of(MODELS), model)
-    add(score, one_of(MODELS), model, output)
+    add(replay, output, dates)
+    add(sql, ("query", {"help": "a SELECT statement"}), into, dates)
+    add(train, one_of(MODELS), model, dates)
+    add(score, one_of(MODELS), model, output, dates)
     return parser
 
 
@@ -136,6 +141,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         site = Deployment.open(options.deployment, f"dewline {options.command.__name__}")
         with logged_progress(site.spark):
-            options.command(site, options)
-    except (ConfigurationError, SchemaMismatch, messages.UnreadableMessage) as error:
+            options.command(replace(site, dates=options.dates), options)
+    except (ConfigurationError, FileExistsError, SchemaMismatch, messages.UnreadableMessage) as error:
         raise SystemExit(f"dewline: {error}") from error

@@ -4,10 +4,11 @@ It is TOML; ``examples/`` has one for a cluster and one for a laptop. ``${NAME}`
 variable, which keeps credentials out of the file. A job only needs the sections, and so the variables, that it uses.
 """
 
+import datetime
 import os
 import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any, Self
@@ -18,7 +19,7 @@ from dewline import schemas
 from dewline.session import build_session
 from dewline.sources.folders import Folder
 from dewline.sources.registry import Registry, RegistryDatabase, RegistryFile
-from dewline.sources.tables import read_table, stream_table
+from dewline.sources.tables import read_days, read_table, stream_table
 from dewline.sources.topics import JsonFolder, KafkaTopic, MessageFolder, MessageSink, MessageSource
 
 _SOURCES = {"kafka": KafkaTopic, "parquet": MessageFolder, "json": JsonFolder}
@@ -32,10 +33,11 @@ class ConfigurationError(ValueError):
 
 @dataclass(frozen=True)
 class Deployment:
-    """A parsed deployment file, and the session in which its locations are opened."""
+    """A parsed deployment file, the session in which its locations are opened, and the dates to work on."""
 
     spark: SparkSession
     sections: Mapping[str, Mapping[str, Any]] = field(repr=False)
+    dates: Sequence[datetime.date] | None = None
 
     @classmethod
     def open(cls, path: str, app_name: str = "dewline") -> Self:
@@ -74,8 +76,11 @@ class Deployment:
         return self._section("streams").get("from_latest", False)
 
     def readings(self) -> DataFrame:
-        """The archive of typed readings."""
-        return read_table(self.spark, self._required("tables", "readings"), schemas.READINGS)
+        """The archive of typed readings: all of it, or from the first to the last of ``dates``."""
+        path = self._required("tables", "readings")
+        if self.dates:
+            return read_days(self.spark, path, min(self.dates), max(self.dates))
+        return read_table(self.spark, path, schemas.READINGS)
 
     def stream_readings(self) -> DataFrame:
         """The archive as a stream, which follows it as it grows."""

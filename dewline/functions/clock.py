@@ -1,5 +1,7 @@
 """UTC time arithmetic that gives the same answer whatever the session's time zone. Lengths are in microseconds."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(_whole(F.unix_micros(window_start(time, DAY)), DAY))
 
 
+def on_dates(time: str, first: datetime.date, last: datetime.date) -> Column:
+    """Whether a column's UTC date lies from ``first`` to ``last``, in a form that a Parquet scan can skip files by."""
+    start = datetime.datetime.combine(first, datetime.time.min, datetime.UTC)
+    return F.col(time).between(start, datetime.datetime.combine(last, datetime.time.max, datetime.UTC))
+
+
 def window_date(end: Column | str) -> Column:
     """The date of a window that lies within one day, given its end: midnight still belongs to the day before."""
     return utc_date(shifted(end, -1))

@@ -9,6 +9,9 @@ number ``7`` and the string ``"7"`` look the same. Two rewrites of the payload c
 
 A field's value then comes out as a *token*: null, a string behind its leading space, or the JSON text of any other
 value.
+
+The parser's limits apply: a payload with a number of over 1,000 digits, a name of over 50,000 characters or over
+1,000 levels of nesting does not count as a JSON object.
 """
 
 from pyspark.sql import Column

@@ -27,11 +27,12 @@ def device_climates(readings: DataFrame) -> DataFrame:
 
 def train(climates: DataFrame, model: Folder, clusters: int = 8, seed: int = 0) -> None:
     """Save the scaling of both medians to mean 0 and deviation 1, and the cluster centres in that scale."""
-    devices, *moments = climates.agg(F.count("*"), *map(F.avg, MEDIANS), *map(F.stddev_pop, MEDIANS)).first()
+    moments = climates.agg(*map(F.avg, MEDIANS), *map(F.stddev_pop, MEDIANS)).first()
     means = [mean or 0.0 for mean in moments[:2]]
     factors = [1 / deviation if deviation and deviation > NOISE else 0.0 for deviation in moments[2:]]
     centres = np.zeros((1, len(MEDIANS)))
-    if devices:
+    # K-means needs at least two different points.
+    if any(factors):
         points = in_fixed_order(climates, ["id"]).select(feature_vector(_scaled(means, factors), 0.0).alias("features"))
         centres = np.array(KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed).fit(points).clusterCenters())
     save_parameters(model, means=means, factors=factors, centres=centres.tolist())

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import utc_date
+from dewline.functions.clock import on_dates, utc_date
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.joins import lookup
 from dewline.operators.metrics import DATED_TALLIES, DEVICE_WINDOW, dated_tallies, summarise
@@ -44,9 +44,7 @@ class CompleteMinutes:
         """
         arrival_date = utc_date("arrived_at")
         for (day,) in readings.select(arrival_date.alias("day")).distinct().orderBy("day").collect():
-            midnight = datetime.datetime.combine(day, datetime.time(), datetime.UTC)
-            arrived = F.col("arrived_at")
-            self.load(day, readings.where((arrived >= midnight) & (arrived < midnight + datetime.timedelta(days=1))))
+            self.load(day, readings.where(on_dates("arrived_at", day, day)))
 
     def load(self, day: datetime.date, arrivals: DataFrame) -> None:
         """Insert or correct the minutes that one day's arrivals touch. Repeating a load changes nothing."""

@@ -1,21 +1,40 @@
 """Read and write Parquet tables, and find the fleet's tables in a data folder."""
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline import schemas
+from dewline.functions.clock import on_dates
 from dewline.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder, after checking it against its declared schema. Times without a zone are UTC."""
+    """Read a Parquet file or folder, after checking it against its declared schema."""
+    return schemas.conform(_read_as_utc(spark, path), schema, path)
+
+
+def read_days(spark: SparkSession, path: str, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The readings of the dates from ``first`` to ``last``; one without an event time goes by its arrival.
+
+    Of an archive that is divided by ``event_date``, only those dates' folders are opened.
+    """
+    rows = _read_as_utc(spark, path)
+    if "event_date" in rows.columns:
+        rows = rows.where(F.col("event_date").isNull() | F.col("event_date").between(first, last))
+    untimed = F.col("event_time").isNull() & on_dates("arrived_at", first, last)
+    return schemas.conform(rows, schemas.READINGS, path).where(on_dates("event_time", first, last) | untimed)
+
+
+def _read_as_utc(spark: SparkSession, path: str) -> DataFrame:
+    """Times that are stored without a zone are taken to be UTC."""
     rows = spark.read.parquet(path)
-    if zoneless := {name: schemas.TIMESTAMP for name, kind in rows.dtypes if kind == "timestamp_ntz"}:
-        stored = {field.name: field.dataType for field in rows.schema}
-        rows = spark.read.schema(schemas.columns(**stored | zoneless)).parquet(path)
-    return schemas.conform(rows, schema, path)
+    stored = {field.name: field.dataType for field in rows.schema}
+    zoneless = {name: schemas.TIMESTAMP for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    return spark.read.schema(schemas.columns(**stored | zoneless)).parquet(path) if zoneless else rows
 
 
 def stream_table(
@@ -49,6 +68,12 @@ def replace_dates(rows: DataFrame, path: str, date_column: str) -> DataFrame:
     return read_back(rows.sparkSession, path, rows.schema)
 
 
+def decoding_tasks(messages: DataFrame) -> int:
+    """The number of cores if stored messages have too few splits to keep them busy, else 0."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return cores if messages.rdd.getNumPartitions() < cores else 0
+
+
 def spread(messages: DataFrame, tasks: int) -> DataFrame:
     """Deal messages out to ``tasks`` tasks, if any are asked for, so that a small input is decoded on all cores."""
     return messages.repartition(tasks, "partition_id", "msg_offset") if tasks else messages
@@ -79,12 +104,8 @@ class Fleet:
 
     def messages_to_decode(self) -> DataFrame:
         """The recorded input topic, spread over all cores."""
-        return spread(self.messages(), self.decoding_tasks())
-
-    def decoding_tasks(self) -> int:
-        """The number of cores if the recorded topic has too few splits to keep them busy, else 0."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return cores if self.messages().rdd.getNumPartitions() < cores else 0
+        messages = self.messages()
+        return spread(messages, decoding_tasks(messages))
 
     def device_types(self) -> DataFrame:
         """The registry before its first edit."""

@@ -10,7 +10,7 @@ from dewline.operators.decoding import accepted, decode, find_rejects
 from dewline.schemas import BIGINT, DATE, DOUBLE, TIMESTAMP, columns
 from dewline.session import scratch_folder
 from dewline.sources.folders import Folder
-from dewline.sources.tables import Fleet, read_back
+from dewline.sources.tables import Fleet, decoding_tasks, read_back
 from dewline.sources.topics import MessageFolder, MessageSource
 from dewline.streaming.running import Run, finish
 
@@ -46,6 +46,7 @@ class IngestJob:
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start or resume the job's two queries."""
         run = Run(Folder(spark, self.checkpoint), self.interval)
+        run.check_outputs(self.archive, self.rejects)
         messages, allow_fraction = self.source.stream(spark, run.checkpoint, self.from_latest), True
         readings = accepted(decode(messages, allow_fraction)).withColumn("event_date", utc_date("event_time"))
         return [
@@ -64,7 +65,7 @@ class IngestJob:
 
 def recorded_topic(fleet: Fleet, path: str | None = None) -> MessageFolder:
     """The fleet's recorded messages as a source, read from their table or from a feed of it at ``path``."""
-    return MessageFolder(path or fleet.path("raw_messages"), decoding_tasks=fleet.decoding_tasks())
+    return MessageFolder(path or fleet.path("raw_messages"), decoding_tasks=decoding_tasks(fleet.messages()))
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

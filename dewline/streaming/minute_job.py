@@ -50,6 +50,7 @@ class MinuteJob:
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start or resume the queries, and expose the streams ``sensor_readings`` and ``closed_minutes`` to SQL."""
         run = Run(Folder(spark, self.checkpoint), self.interval)
+        run.check_outputs(*self._output_folders())
         messages = self.source.stream(spark, run.checkpoint, self.from_latest)
         decoded = decode(messages, self.variant.allow_fraction)
         readings = self.variant.clean(accepted(decoded if self.rejects else fail_on_invalid(decoded)))
@@ -76,6 +77,12 @@ class MinuteJob:
             lines = rows.select(to_message(*self.variant.published_schema.names).alias("value"))
             self.publication.sink.publish(lines, number, Folder(spark, self.checkpoint))
 
+    def _output_folders(self) -> list[str]:
+        folders = [self.minutes, self.rejects] if self.rejects else [self.minutes]
+        if self.publication and isinstance(self.publication.sink, JsonFolder):
+            folders.append(self.publication.sink.path)
+        return folders
+
     def _register_tables(self, readings: DataFrame) -> None:
         spark = readings.sparkSession
         Folder(spark, self.minutes).create()

@@ -2,8 +2,11 @@
 
 import datetime
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event
+from uuid import UUID
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import (
@@ -40,15 +43,23 @@ def logged_progress(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        # Spark reports a moment late, and the process must not end before it has.
+        for ended in listener.endings.values():
+            ended.wait(timeout=10)
         spark.streams.removeListener(listener)
 
 
 class _ProgressLog(StreamingQueryListener):
+    def __init__(self) -> None:
+        self.endings: dict[UUID, Event] = defaultdict(Event)
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
         log.info("query %s started", event.id)
+        self.endings[event.runId].clear()
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         log.info("query %s, %s", event.progress.id, describe(event.progress))
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
         log.info("query %s %s", event.id, "failed" if event.exception else "ended")
+        self.endings[event.runId].set()

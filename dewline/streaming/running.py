@@ -13,6 +13,8 @@ from dewline.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # Every query here has one stateful operator. Saying so makes a row late as soon as its window has closed; by default
 # Spark allows one more micro-batch, for the sake of operators further down.
 _SINGLE_OPERATOR = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
@@ -40,6 +42,13 @@ class Run:
         """The same for one of a job's several queries."""
         return replace(self, checkpoint=self.checkpoint / name)
 
+    def check_outputs(self, *paths: str) -> None:
+        """Refuse a first start on outputs that are in use: they would take its batches for repeats, and skip them."""
+        if not self.checkpoint.names():
+            for path in paths:
+                if Folder(self.checkpoint.spark, path).names():
+                    raise FileExistsError(f"{path} is not empty, but there is no checkpoint at {self.checkpoint.path}")
+
     def to_table(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet table, exactly once."""
         writer = stream.writeStream.format("parquet").option("path", path)
@@ -54,11 +63,14 @@ class Run:
 
     def each_result(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Compute each micro-batch of a stateful stream, and let ``handle`` use it freely unless it is empty."""
+        # A stateful stream turns adaptive execution off, which the joins and writes after it still need.
+        adaptive = {_ADAPTIVE: self.checkpoint.spark.conf.get(_ADAPTIVE)}
 
         def process(batch: DataFrame, number: int) -> None:
             with cached(batch):
                 if batch.count():
-                    handle(batch, number)
+                    with configured(batch.sparkSession, adaptive):
+                        handle(batch, number)
 
         return self.each_batch(stream, process)
 
@@ -102,7 +114,9 @@ class ReadingsJob(ABC):
 
     def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job; ``interval`` is as for ``Run``."""
-        return self._start(readings, Run(self.checkpoint, interval))
+        run = Run(self.checkpoint, interval)
+        run.check_outputs(self.output.path)
+        return self._start(readings, run)
 
     def drain(self, readings: DataFrame) -> DataFrame:
         """Work off the backlog, and return the output."""

@@ -81,6 +81,14 @@ def odd_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
     return fleets.write_odd_fleet(tmp_path_factory.mktemp("odd-fleet"))
 
 
+@pytest.fixture(scope="session")
+def lone_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """One registered and inspected device with one reading."""
+    only = fleets.reading(1, "10:00:00")
+    tables = {"readings": [only], "device_types": [(1, "room")], "inspections": [(1, 1, only.event_time.date(), True)]}
+    return fleets.write_fleet(tmp_path_factory.mktemp("lone-fleet"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_fleet(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""

@@ -63,6 +63,19 @@ def test_a_rerun_leaves_a_table_as_it_was(spark, site, odd_fleet, command, table
     assert_matches_sql(stored, odd_fleet, f"SELECT {', '.join(stored.columns)} FROM ({sql})")
 
 
+def test_a_backfill_in_parts_equals_a_whole_one(spark, site, odd_fleet):
+    def stored(name):
+        return spark.read.parquet((site.result("backfill-standard") / name).path)
+
+    main([LAPTOP, "backfill", "--dates", "2025-03-30", "2025-04-01"])
+    assert stored("minutes").where("result_date < '2025-03-30'").count() == 0
+    main([LAPTOP, "backfill", "--dates", "1969-01-01", "2025-03-29"])
+    minutes = stored("minutes")
+    sql = f"SELECT {', '.join(minutes.columns)} FROM ({minutes_sql.BACKFILLED_MINUTES})"
+    assert_matches_sql(minutes, odd_fleet, sql)
+    assert stored("untimed").count() == site.readings().where("event_time IS NULL").count()
+
+
 def test_sql_keeps_the_rows_of_a_table_that_the_catalog_has_forgotten(spark, site):
     for _ in range(2):
         spark.sql("DROP TABLE IF EXISTS halls")

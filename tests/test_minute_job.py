@@ -140,6 +140,12 @@ def test_a_crash_while_publishing_loses_and_repeats_nothing(spark, site, monkeyp
     assert [message["time"] for message in site.published()] == ["15:06", "15:07"]
 
 
+def test_a_new_checkpoint_may_not_write_to_an_output_in_use(spark, site):
+    (site.folder / "published" / "batch=1").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="published is not empty"):
+        site.job.start(spark)
+
+
 def test_only_the_first_start_skips_to_the_latest_offsets(spark, site):
     job = replace(site.job, from_latest=True)
     site.send(reading(1, "15:05:00", 10.0), reading(1, "18:00:00"))

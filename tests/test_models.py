@@ -77,9 +77,10 @@ def test_every_row_is_scored(result, data_dir, query):
 
 
 @pytest.mark.parametrize("query", OUTPUTS)
-@pytest.mark.parametrize("fleet", ["empty_fleet"])
-def test_empty_tables_give_no_rows(result):
-    assert result.count() == 0
+@pytest.mark.parametrize("fleet", ["empty_fleet", "lone_fleet"])
+def test_too_little_to_learn_from_is_no_error(result, data_dir, query):
+    learned, _, others = OUTPUTS[query]
+    assert_matches_sql(result.drop(*learned), data_dir, others)
 
 
 @pytest.mark.parametrize(("query", "fleet"), [(clusters.device_clusters, "large_fleet")])

@@ -1,13 +1,15 @@
 """Properties of the physical plans that matter at scale, and that a harmless-looking edit could lose."""
 
 import re
+from datetime import date
 
 import pytest
 
+from dewline.functions.clock import utc_date
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.metrics import window_metrics
 from dewline.plans import climate, faults, lateness, messages, series, sketches, summaries
-from dewline.sources.tables import Fleet
+from dewline.sources.tables import Fleet, read_days, replace_dates
 from dewline.variants import VARIANTS
 
 
@@ -62,6 +64,13 @@ def test_readings_become_minutes_before_the_first_shuffle(fleet, plan_of, report
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_a_range_of_dates_opens_only_its_folders(spark, fleet, folder, plan_of):
+    replace_dates(fleet.readings().withColumn("event_date", utc_date("event_time")), folder.path, "event_date")
+    plan = plan_of(read_days(spark, folder.path, date(2025, 3, 30), date(2025, 3, 31)))
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-30", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_time", plan)
+
+
 def test_a_payload_is_parsed_once(fleet, plan_of):
     plan = plan_of(messages.as_seen_by_main_job(fleet.messages()))
     assert plan.count("from_json(") == 1

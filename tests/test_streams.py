@@ -1,5 +1,6 @@
 """The jobs on a stream of readings carry their state across stops, failures and replays."""
 
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -58,6 +59,13 @@ def test_stops_and_a_replay_change_nothing(spark, odd_fleet, folder, deliver, na
     assert_matches_sql(output, odd_fleet, sql)
 
 
+def test_losing_a_cached_batch_changes_nothing(spark, odd_fleet, monkeypatch):
+    """With nothing cached, as after the loss of all executors, every step computes the batch from the state again."""
+    monkeypatch.setattr("dewline.streaming.running.cached", nullcontext)
+    output = windows.minute_metrics_late_drop(spark, odd_fleet)
+    assert_matches_sql(output, odd_fleet, windows_sql.MINUTES_WITHOUT_LATE_READINGS)
+
+
 def test_state_survives_a_stop_under_the_deployment_settings(spark, folder, deliver):
     job = windows.MinuteMetrics(folder / "output", folder / "checkpoint")
     per_session = {name: value for name, value in DEPLOYMENT_SETTINGS.items() if name.startswith("spark.sql.")}
