@@ -56,8 +56,8 @@ def stream(site: Deployment, options: argparse.Namespace) -> None:
 def backfill(site: Deployment, options: argparse.Namespace) -> None:
     """Recompute the published metrics from the archive, and store them by date."""
     folder = site.result(f"backfill-{options.variant}")
-    output, set_aside = (folder / "minutes").path, (folder / "untimed").path
-    minutes.backfill(site.readings(), site.device_types(), output, set_aside, VARIANTS[options.variant])
+    output, untimed = (folder / "minutes").path, (folder / "untimed").path
+    minutes.backfill(site.readings(), site.device_types(), output, untimed, VARIANTS[options.variant])
 
 
 def update(site: Deployment, options: argparse.Namespace) -> None:

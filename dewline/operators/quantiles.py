@@ -22,33 +22,43 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     *,
     weight: str | None = None,
+    among: Mapping[str, Column] | None = None,
     measures: Mapping[str, Merge] | None = None,
     skew: Skew | None = None,
 ) -> DataFrame:
     """One row per group: ``keys``, ``value_count``, a column per entry of ``fractions``, and the ``measures``.
 
     The quantile for fraction q is the value at zero-based position q (n - 1), linear between neighbours. Nulls are
-    skipped; a group with nothing else gets null. ``weight`` names a column that says how many values a row stands for.
-    ``measures`` maps further columns to an aggregate that can be applied repeatedly, such as ``sum`` or ``max``; they
-    are computed in the same pass. ``skew`` saves measuring ``rows`` where that would repeat a shuffle.
+    skipped; a group with nothing else gets null.
+
+    * ``weight`` names a column that says how many values a row stands for.
+    * ``among`` restricts some of the quantiles, by name, to the rows that meet a condition.
+    * ``measures`` maps further columns to an aggregate that can be applied repeatedly, such as ``sum`` or ``max``.
+    * ``skew`` saves measuring ``rows`` where that would repeat a shuffle.
     """
     measures = measures or {}
     merged = [merge(name).alias(name) for name, merge in measures.items()]
     counted = F.when(F.col(value).isNull(), 0).otherwise(F.col(weight) if weight else 1).cast("bigint")
-    ranked = (
-        in_order(
-            rows.select(*keys, value, counted.alias("_weight"), *measures),
-            keys,
-            [value],
-            measure_skew(rows, keys) if skew is None else skew,
-            merge_ties=lambda hot: hot.groupBy(*keys, value).agg(F.sum("_weight").alias("_weight"), *merged),
-            hot_ties_only=True,
-        )
-        .scan(_rank=sum_before(F.col("_weight")), _count=total(F.col("_weight")))
-        .to_frame()
+    weights = {"_all": counted}
+    weights |= {f"_{name}": F.when(condition, counted).otherwise(0) for name, condition in (among or {}).items()}
+
+    ordered = in_order(
+        rows.withColumns(weights).select(*keys, value, *weights, *measures),
+        keys,
+        [value],
+        measure_skew(rows, keys) if skew is None else skew,
+        merge_ties=lambda hot: hot.groupBy(*keys, value).agg(*(F.sum(name).alias(name) for name in weights), *merged),
+        hot_ties_only=True,
+    )
+    ranked = ordered.scan(
+        **{f"{name}_rank": sum_before(F.col(name)) for name in weights},
+        **{f"{name}_count": total(F.col(name)) for name in weights},
     )
-    quantiles = [_quantile(F.col(value), fraction).alias(name) for name, fraction in fractions.items()]
-    return ranked.groupBy(*keys).agg(F.max("_count").alias("value_count"), *quantiles, *merged)
+    quantiles = [
+        _quantile(F.col(value), fraction, f"_{name}" if f"_{name}" in weights else "_all").alias(name)
+        for name, fraction in fractions.items()
+    ]
+    return ranked.to_frame().groupBy(*keys).agg(F.max("_all_count").alias("value_count"), *quantiles, *merged)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, skew: Skew | None = None) -> DataFrame:
@@ -56,9 +66,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, sk
     return exact_quantiles(rows, keys, value, {name: 0.5}, skew=skew).drop("value_count")
 
 
-def _quantile(value: Column, fraction: float) -> Column:
-    position = (F.col("_count") - 1) * fraction
-    lower = F.max(F.when(F.col("_rank") <= F.floor(position), value))
-    upper = F.max(F.when(F.col("_rank") <= F.ceil(position), value))
+def _quantile(value: Column, fraction: float, weights: str) -> Column:
+    rank, position = F.col(f"{weights}_rank"), (F.col(f"{weights}_count") - 1) * fraction
+    lower = F.max(F.when(rank <= F.floor(position), value))
+    upper = F.max(F.when(rank <= F.ceil(position), value))
     share = F.max(position - F.floor(position))
     return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)

@@ -9,7 +9,7 @@ from dewline.functions.clock import MINUTE, SECOND, elapsed, shifted, window_end
 from dewline.operators.cleaning import identified, timed, zero_filled
 from dewline.operators.decoding import accepted, decode
 from dewline.operators.joins import lookup
-from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, in_windows, summarise
+from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, in_windows
 from dewline.operators.ordered import in_order, max_before, min_before
 from dewline.operators.quantiles import exact_quantiles
 from dewline.operators.skew import measure_skew
@@ -144,18 +144,26 @@ def window_close_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_with_complete(readings: DataFrame, delay: int = ALLOWED_DISORDER) -> DataFrame:
     """The device-minutes with late readings: their rounded figures, and as ``live_*`` those published without them."""
-    rows = in_windows(zero_filled(readings))
-    skew = measure_skew(rows, DEVICE_WINDOW)
-    tallies = as_tallies(lookup(rows, closing_times(readings, [delay]), ["window_end"]))
-    tallies = tallies.withColumn("late_count", _is_late(delay).cast("bigint"))
-    complete = STANDARD.rounded(summarise(tallies, DEVICE_WINDOW, {"late_count": F.sum}, skew))
-    live = STANDARD.rounded(summarise(tallies.where(~_is_late(delay)), DEVICE_WINDOW, skew=skew))
-    figures = ["avg_temperature", "median_humidity"]
-    live_figures = [F.col(name).alias(f"live_{name}") for name in figures]
-    return (
-        complete.where(F.col("late_count") > 0)
-        .select(*DEVICE_WINDOW, "reading_count", "late_count", *figures)
-        .join(live.select(*DEVICE_WINDOW, *live_figures), DEVICE_WINDOW, "left")
+    rows, on_time = in_windows(zero_filled(readings)), ~_is_late(delay)
+    live = {"live_count": on_time.cast("bigint"), "live_sum": F.when(on_time, F.col("temperature"))}
+    minutes = exact_quantiles(
+        as_tallies(lookup(rows, closing_times(readings, [delay]), ["window_end"])).withColumns(live),
+        DEVICE_WINDOW,
+        "humidity",
+        {"median": 0.5, "live_median": 0.5},
+        among={"live_median": on_time},
+        measures=dict.fromkeys(["reading_count", "temperature_sum", *live], F.sum),
+        skew=measure_skew(rows, DEVICE_WINDOW),
+    )
+    published = F.col("live_count") > 0
+    return minutes.where("live_count < reading_count").select(
+        *DEVICE_WINDOW,
+        "reading_count",
+        (F.col("reading_count") - F.col("live_count")).alias("late_count"),
+        STANDARD.rounded_mean("temperature_sum", "reading_count").alias("avg_temperature"),
+        STANDARD.rounded_median("median").alias("median_humidity"),
+        F.when(published, STANDARD.rounded_mean("live_sum", "live_count")).alias("live_avg_temperature"),
+        F.when(published, STANDARD.rounded_median("live_median")).alias("live_median_humidity"),
     )
 
 

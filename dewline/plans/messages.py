@@ -9,7 +9,7 @@ from dewline.operators.cleaning import METRICS, timed, zero_filled
 from dewline.operators.decoding import POSITION, accepted, decode, find_rejects
 from dewline.operators.joins import lookup
 from dewline.session import materialize, scratch_folder
-from dewline.sources.tables import Fleet, replace_dates
+from dewline.sources.tables import Fleet, set_aside
 
 EXPECTED_TYPES = {"id": "number", "event_time": "string", "temperature": "number", "humidity": "number"}
 
@@ -39,8 +39,7 @@ def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(messages: DataFrame, output: str) -> DataFrame:
     """Store the unreadable messages with their reason, by date of arrival, and return the quarantine table."""
-    rejects = find_rejects(messages).withColumn("arrival_date", utc_date("arrived_at"))
-    return replace_dates(rejects, output, "arrival_date").drop("arrival_date")
+    return set_aside(find_rejects(messages), output).drop("arrival_date")
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

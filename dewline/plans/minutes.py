@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline import schemas
-from dewline.functions.clock import HOUR, MINUTE, minute_of_hour, shifted, utc_date, window_date, window_end
+from dewline.functions.clock import HOUR, MINUTE, minute_of_hour, shifted, window_date, window_end
 from dewline.operators.cleaning import identified, zero_filled
 from dewline.operators.metrics import (
     DEVICE_WINDOW,
+    TALLY_MEASURES,
     as_tallies,
     dated_tallies,
     in_windows,
@@ -15,24 +16,24 @@ from dewline.operators.metrics import (
     summarise,
     window_metrics,
 )
+from dewline.operators.quantiles import exact_quantiles
 from dewline.operators.skew import measure_skew
 from dewline.session import scratch_folder
-from dewline.sources.tables import Fleet, replace_dates
+from dewline.sources.tables import Fleet, replace_dates, set_aside
 from dewline.variants import NULLABLE, STANDARD, Variant
 
 
 def backfill(
-    readings: DataFrame, device_types: DataFrame, output: str, set_aside: str, variant: Variant = STANDARD
+    readings: DataFrame, device_types: DataFrame, output: str, untimed: str, variant: Variant = STANDARD
 ) -> DataFrame:
     """Recompute the published rows for an archive, in which nothing is late, and return the results table.
 
-    Results go to ``output`` by date, and readings without an event time to ``set_aside`` by date of arrival. In both,
+    Results go to ``output`` by date, and readings without an event time to ``untimed`` by date of arrival. In both,
     a rerun replaces the dates it computes and no others. Inputs are checked before anything is written.
     """
     readings = schemas.conform(readings, schemas.READINGS, "readings")
     device_types = schemas.conform(device_types, schemas.DEVICE_TYPES, "device_types")
-    untimed = readings.where(F.col("event_time").isNull()).withColumn("arrival_date", utc_date("arrived_at"))
-    replace_dates(untimed, set_aside, "arrival_date")
+    set_aside(readings.where(F.col("event_time").isNull()), untimed)
     results = variant.labelled(window_metrics(variant.clean(readings)), device_types).select(
         *DEVICE_WINDOW, window_date("window_end").alias("result_date"), *variant.published_schema.names
     )
@@ -51,8 +52,8 @@ def minute_metrics_nullable_backfill(spark: SparkSession, data_dir: str) -> Data
 
 def _backfill_recorded(fleet: Fleet, variant: Variant) -> DataFrame:
     folder = scratch_folder(fleet.spark, "backfill")
-    output, set_aside = (folder / "minutes").path, (folder / "untimed").path
-    return backfill(fleet.readings(), fleet.device_types(), output, set_aside, variant)
+    output, untimed = (folder / "minutes").path, (folder / "untimed").path
+    return backfill(fleet.readings(), fleet.device_types(), output, untimed, variant)
 
 
 def accumulate(readings: DataFrame) -> DataFrame:
@@ -110,19 +111,28 @@ def hourly_metrics_from_partials(spark: SparkSession, data_dir: str) -> DataFram
 
 def compare_variants(readings: DataFrame) -> DataFrame:
     """The device-minutes whose figures differ between the two variants, by missing values or by rounding."""
-    minutes = in_windows(identified(readings))
-    skew = measure_skew(minutes, DEVICE_WINDOW)
-    flagged = minutes.withColumn("has_missing", F.col("temperature").isNull() | F.col("humidity").isNull())
-    zeroed = STANDARD.rounded(summarise(as_tallies(zero_filled(minutes)), DEVICE_WINDOW, skew=skew)).select(
-        *DEVICE_WINDOW, F.col("avg_temperature").alias("avg_zeroed"), F.col("median_humidity").alias("median_zeroed")
+    tallies = as_tallies(in_windows(identified(readings))).withColumns(
+        {
+            "zeroed": F.coalesce("humidity", F.lit(0.0)),
+            "has_missing": F.col("temperature").isNull() | F.col("humidity").isNull(),
+        }
     )
-    skipped = NULLABLE.rounded(summarise(as_tallies(flagged), DEVICE_WINDOW, {"has_missing": F.max}, skew))
-    return (
-        zeroed.join(skipped, DEVICE_WINDOW)
-        .withColumnsRenamed({"avg_temperature": "avg_skipped", "median_humidity": "median_skipped"})
-        .where((F.col("avg_zeroed") != F.col("avg_skipped")) | (F.col("median_zeroed") != F.col("median_skipped")))
-        .select(*DEVICE_WINDOW, "avg_zeroed", "avg_skipped", "median_zeroed", "median_skipped", "has_missing")
+    minutes = exact_quantiles(
+        tallies,
+        DEVICE_WINDOW,
+        "zeroed",
+        {"median_zeroed": 0.5, "median_skipped": 0.5},
+        among={"median_skipped": F.col("humidity").isNotNull()},
+        measures={**TALLY_MEASURES, "has_missing": F.max},
     )
+    return minutes.select(
+        *DEVICE_WINDOW,
+        STANDARD.rounded_mean("temperature_sum", "reading_count").alias("avg_zeroed"),
+        NULLABLE.rounded_mean("temperature_sum", "temperature_count").alias("avg_skipped"),
+        STANDARD.rounded_median("median_zeroed").alias("median_zeroed"),
+        NULLABLE.rounded_median("median_skipped").alias("median_skipped"),
+        "has_missing",
+    ).where("avg_zeroed != avg_skipped OR median_zeroed != median_skipped")
 
 
 def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dewline.operators.joins import lookup
 from dewline.operators.metrics import dated
 from dewline.operators.ordered import in_order, total
 from dewline.operators.skew import measure_skew
-from dewline.session import scratch_folder
+from dewline.session import materialize, scratch_folder
 from dewline.sources.tables import Fleet, replace_dates
 
 STALE_AFTER = 7 * DAY
@@ -69,8 +69,8 @@ def device_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_heavy(readings: DataFrame, percent: float = 1) -> DataFrame:
     """The ids with at least ``percent`` of a day's arrivals. Counts combine before the shuffle and are exact."""
     arrivals = readings.where(F.col("id").isNotNull()).select(utc_date("arrived_at").alias("arrival_date"), "id")
-    per_device = arrivals.groupBy("arrival_date", "id").agg(F.count("*").alias("estimated_count"))
-    per_day = arrivals.groupBy("arrival_date").agg(F.count("*").alias("day_count"))
+    per_device = materialize(arrivals.groupBy("arrival_date", "id").agg(F.count("*").alias("estimated_count")))
+    per_day = per_device.groupBy("arrival_date").agg(F.sum("estimated_count").alias("day_count"))
     is_heavy = F.col("estimated_count") * 100 >= F.col("day_count") * percent
     return lookup(per_device, per_day, ["arrival_date"]).where(is_heavy)
 

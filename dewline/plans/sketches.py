@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from dewline.functions.clock import DAY, HOUR, utc_date, window_start
 from dewline.operators.cleaning import METRICS, identified, measured
-from dewline.operators.enrichment import type_readings
+from dewline.operators.enrichment import type_readings, type_summaries
 from dewline.operators.joins import join_groups
-from dewline.operators.metrics import dated
+from dewline.operators.metrics import DEVICE_DAY, dated
 from dewline.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, columns
 from dewline.session import scratch_folder
 from dewline.sources.tables import Fleet, replace_dates
@@ -93,7 +93,7 @@ def sample_strata(readings: DataFrame, device_types: DataFrame, size: int = 200,
     same content, so they are merged, and the waits of their earliest ``size`` are generated in ascending order.
     """
     content = ["id", "event_time", *METRICS]
-    rows = dated(type_readings(readings.dropna(subset=["id", "event_time"]), device_types))
+    rows = dated(readings.dropna(subset=["id", "event_time"]))
     copies = F.col("copies")
 
     def add_step(wait: Column, step: Column) -> Column:
@@ -104,14 +104,16 @@ def sample_strata(readings: DataFrame, device_types: DataFrame, size: int = 200,
     # Spark applies a limit on row_number in every task before the shuffle, so no stratum is gathered whole.
     first_drawn = Window.partitionBy(*TYPE_DAY).orderBy("wait", *content)
     drawn = (
-        rows.groupBy(*TYPE_DAY, *content)
+        type_readings(rows, device_types)
+        .groupBy(*TYPE_DAY, *content)
         .agg(F.count("*").alias("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
         .withColumn("wait", F.aggregate(F.sequence(F.lit(0), F.col("copy")), F.lit(0.0), add_step))
         .withColumn("draw", F.row_number().over(first_drawn))
         .where(F.col("draw") <= size)
     )
-    strata = rows.groupBy(*TYPE_DAY).agg(F.count("*").alias("stratum_count"))
+    device_days = type_summaries(rows.groupBy(*DEVICE_DAY).count(), device_types)
+    strata = device_days.groupBy(*TYPE_DAY).agg(F.sum("count").alias("stratum_count"))
     return join_groups(strata, drawn, TYPE_DAY).select(*TYPE_DAY, "stratum_count", *content)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline import schemas
-from dewline.functions.clock import on_dates
+from dewline.functions.clock import on_dates, utc_date
 from dewline.sources.folders import Folder
 
 
@@ -68,6 +68,15 @@ def replace_dates(rows: DataFrame, path: str, date_column: str) -> DataFrame:
     return read_back(rows.sparkSession, path, rows.schema)
 
 
+def set_aside(rows: DataFrame, path: str) -> DataFrame:
+    """Store unusable rows like ``replace_dates``, by ``arrival_date``.
+
+    They are usually a few from every input file, so they are regrouped to make files of a sensible size.
+    """
+    dated = rows.withColumn("arrival_date", utc_date("arrived_at"))
+    return replace_dates(dated.hint("rebalance", "arrival_date"), path, "arrival_date")
+
+
 def decoding_tasks(messages: DataFrame) -> int:
     """The number of cores if stored messages have too few splits to keep them busy, else 0."""
     cores = messages.sparkSession.sparkContext.defaultParallelism

@@ -32,15 +32,18 @@ class Variant:
         """The fields of a published message. The device id is not among them, so equal messages are normal."""
         return columns(**{self.label_column: STRING}, type_name=STRING, avg_temperature=DOUBLE, median_humidity=DOUBLE)
 
+    def rounded_mean(self, total: str, count: str) -> Column:
+        """A mean as it is published, from the columns with its sum and its number of values; 0 if there are none."""
+        return self.rounding(F.coalesce(F.try_divide(total, count), F.lit(0.0)), F.col(count))
+
+    def rounded_median(self, median: str) -> Column:
+        """A median as it is published; 0 if there were no values."""
+        return self.rounding(F.coalesce(median, F.lit(0.0)))
+
     def rounded(self, results: DataFrame) -> DataFrame:
-        """Round both figures of window results; one that had no values becomes 0."""
-        mean, median = (F.coalesce(name, F.lit(0.0)) for name in ("avg_temperature", "median_humidity"))
-        return results.withColumns(
-            {
-                "avg_temperature": self.rounding(mean, F.col("temperature_count")),
-                "median_humidity": self.rounding(median),
-            }
-        )
+        """Round both figures of window results."""
+        mean = self.rounding(F.coalesce("avg_temperature", F.lit(0.0)), F.col("temperature_count"))
+        return results.withColumns({"avg_temperature": mean, "median_humidity": self.rounded_median("median_humidity")})
 
     def labelled(self, results: DataFrame, device_types: DataFrame) -> DataFrame:
         """Round window results, label them with their end as ``HH:mm``, and repeat them for each registry entry."""

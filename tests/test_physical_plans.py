@@ -8,7 +8,7 @@ import pytest
 from dewline.functions.clock import utc_date
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.metrics import window_metrics
-from dewline.plans import climate, faults, lateness, messages, series, sketches, summaries
+from dewline.plans import climate, faults, lateness, messages, minutes, series, sketches, summaries
 from dewline.sources.tables import Fleet, read_days, replace_dates
 from dewline.variants import VARIANTS
 
@@ -49,6 +49,7 @@ def test_minutes_take_one_pruned_scan_one_shuffle_and_no_python(fleet, plan_of,
         faults.find_spikes,
         faults.find_stuck,
         lateness.delay_profiles,
+        minutes.compare_variants,
         series.trailing_hours,
         series.weight_by_time,
         summaries.daily_trends,

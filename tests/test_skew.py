@@ -73,6 +73,13 @@ def test_quantiles_equal_sparks_percentiles(rows, at_scale):
     assert_same_rows(to_arrow(found.drop("value_count")), to_arrow(expected))
 
 
+def test_a_quantile_can_be_taken_among_some_rows(rows, at_scale):
+    chosen = F.col("position") % 4 == 0
+    found = exact_quantiles(rows, ["key"], "value", {"all": 0.5, "some": 0.5}, among={"some": chosen})
+    expected = rows.groupBy("key").agg(F.median("value"), F.median(F.when(chosen, F.col("value"))))
+    assert rows_of(found.drop("value_count")) == rows_of(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_table_too_large_to_broadcast_joins_the_same(rows, at_scale, how):
     table = rows.where(F.col("position") < 300).groupBy("key").count()
