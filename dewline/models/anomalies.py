@@ -1,7 +1,7 @@
 """Rank device-hours by how far they lie from the way their type normally behaves at that time of day.
 
 Each type gets a multivariate normal model of its device-hours, fitted again without the outliers of the first fit. An
-hour's traits are then judged one after another, each given those before it, which also names the one that is most off.
+hour's traits are then scored one after another, each given those before it, which also names the one that is most off.
 """
 
 from typing import TypedDict
@@ -22,12 +22,12 @@ from dewline.session import materialize, scratch_folder
 from dewline.sources.folders import Folder
 from dewline.sources.tables import Fleet
 
-# The time of day explains the traits that follow it, and is not judged itself.
+# The time of day explains the traits that follow it, and is not scored itself.
 _CONDITIONS = ("sine", "cosine")
 TRAITS = ("temperature", "humidity", "log_interval", "temperature_jitter", "repeat_share", "error_share")
 _VARIABLES = (*_CONDITIONS, *TRAITS)
 
-# The commonest types with enough hours get a model of their own. All others are judged by that of the whole fleet.
+# The commonest types with enough hours get a model of their own. All others are scored by that of the whole fleet.
 MAX_TYPES = 64
 MIN_TYPE_HOURS = 100
 
@@ -53,14 +53,14 @@ def device_hours(readings: DataFrame, device_types: DataFrame) -> DataFrame:
 def train(hours: DataFrame, model: Folder) -> None:
     """Save the norms, learned from the hours that have all traits."""
     complete = hours.dropna(subset=_VARIABLES)
-    save_parameters(model, norms=_fit(_judged(complete, _fit(complete)).where(F.col("score") <= _OUTLIER_SCORE)))
+    save_parameters(model, norms=_fit(_scored(complete, _fit(complete)).where(F.col("score") <= _OUTLIER_SCORE)))
 
 
 def score(hours: DataFrame, model: Folder) -> DataFrame:
     """Add ``score``, the Mahalanobis distance over the traits an hour has; its ``main_trait``; and its ``place``."""
-    judged = materialize(_judged(hours, load_parameters(model)["norms"])).withColumn("normality", -F.col("score"))
+    scored = materialize(_scored(hours, load_parameters(model)["norms"])).withColumn("normality", -F.col("score"))
     return (
-        in_order(judged, [], ["normality", *DEVICE_WINDOW], measure_skew(judged, []))
+        in_order(scored, [], ["normality", *DEVICE_WINDOW], measure_skew(scored, []))
         .scan(ahead=sum_before(F.lit(1)))
         .to_frame()
         .withColumn("place", F.col("ahead") + 1)
@@ -90,11 +90,11 @@ def _fit(hours: DataFrame) -> list[Norm]:
     return norms or [Norm(type_name=None, means=[0.0] * size, factor=np.eye(size).tolist())]
 
 
-def _judged(hours: DataFrame, norms: list[Norm]) -> DataFrame:
+def _scored(hours: DataFrame, norms: list[Norm]) -> DataFrame:
     means, factors = (np.array([norm[part] for norm in norms]) for part in ("means", "factor"))
 
     @F.pandas_udf("score double, main_trait string")
-    def judge(which: pd.Series, variables: pd.DataFrame) -> pd.DataFrame:
+    def assess(which: pd.Series, variables: pd.DataFrame) -> pd.DataFrame:
         factor, distances = factors[which.to_numpy()], variables.to_numpy(float) - means[which.to_numpy()]
         offs = np.zeros_like(distances)
         # Forward substitution. A missing trait is taken to be just as expected.
@@ -107,7 +107,7 @@ def _judged(hours: DataFrame, norms: list[Norm]) -> DataFrame:
 
     own_norms = F.lit([norm["type_name"] for norm in norms[1:]]).cast("array<string>")
     which = F.coalesce(F.array_position(own_norms, F.col("type_name")), F.lit(0))
-    return hours.withColumn("judged", judge(which, F.struct(*_VARIABLES))).select(*hours.columns, "judged.*")
+    return hours.withColumn("scored", assess(which, F.struct(*_VARIABLES))).select(*hours.columns, "scored.*")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

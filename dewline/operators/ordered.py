@@ -100,7 +100,7 @@ class OrderedRows:
             *(scan.summary(scan.value, F.struct(*self.order)).alias(name) for name, scan in scans.items())
         )
         carried = {f"_carried{name}": scan.over(F.col(name), across) for name, scan in scans.items()}
-        # Only the first and the last key of a slice can reach into another, so at most 2 * MAX_SLICES rows remain.
+        # Only the first and the last key of a slice can reach into another, so at most two rows per slice remain.
         carries = (
             summaries.withColumns({**carried, "_pieces": F.count("*").over(_up_to(across, Window.unboundedFollowing))})
             .where(F.col("_pieces") > 1)

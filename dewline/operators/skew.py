@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.dewline.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 100_000
 
 # Bounds what is collected and broadcast. A key that misses the list holds less than this fraction of all rows.
 MAX_HOT_KEYS = 65_536
-MAX_SLICES = 65_536
+# Slices are dealt to shuffle partitions by hash. A few for each even out the load, and more gain nothing.
+_SLICES_PER_PARTITION = 4
 _SAMPLED_PER_TASK = 50
 
 
@@ -44,11 +45,12 @@ class Skew:
         return F.expr(f"{_hash_of(self.keys)} IN ({listed})" if self else "false")
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str], held_in_memory: bool = False) -> Skew:
+def measure_skew(rows: DataFrame, keys: Sequence[str], beyond_tasks: int | None = None) -> Skew:
     """Estimate from a thin sample which values of ``keys`` are hot. Without keys, all rows are one group.
 
     A key is hot if it has more rows than ``spark.dewline.taskRows`` and than an average shuffle partition, which a
-    task gets anyway. If the caller keeps a key's rows in memory, where they cannot spill, the first limit is enough.
+    task gets anyway. A caller that keeps a key's rows in memory needs a limit that does not grow with the data, and
+    gives it as ``beyond_tasks`` times that setting.
 
     This runs a job that reads the key columns, so pass rows from before any shuffle.
     """
@@ -64,9 +66,12 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], held_in_memory: bool = Fa
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS + 1)
     )
-    average_partition = counts.pop(None, 0) / int(settings.get("spark.sql.shuffle.partitions"))
-    hot = {key: count for key, count in counts.items() if held_in_memory or count >= average_partition}
-    return Skew(tuple(keys), tuple(hot), min(math.ceil(sum(hot.values()) / sampled_per_task), MAX_SLICES))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    average_partition = counts.pop(None, 0) / partitions
+    limit = beyond_tasks * sampled_per_task if beyond_tasks else average_partition
+    hot = {key: count for key, count in counts.items() if count >= limit}
+    slices = min(math.ceil(sum(hot.values()) / sampled_per_task), _SLICES_PER_PARTITION * partitions)
+    return Skew(tuple(keys), tuple(hot), slices)
 
 
 def fingerprint(keys: Sequence[str]) -> Column:

@@ -16,6 +16,8 @@ from dewline.session import materialize
 _BLOCK = ["id", "day"]
 _BLOCK_MINUTE = [*_BLOCK, "window_end"]
 _BANDS = 128
+# Up to this many tasks' worth of readings, a day's humidities take a few megabytes and sorting them beats banding.
+_BUSY_DAY_TASKS = 5
 
 
 def trailing_figures(readings: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def trailing_figures(readings: DataFrame) -> DataFrame:
     # Days are worked on independently, each with a copy of the 59 minutes before it.
     days = F.array(window_start("event_time", DAY), window_start(shifted("event_time", HOUR - MINUTE), DAY))
     rows = in_windows(readings).withColumn("day", F.explode(F.array_distinct(days)))
-    skew = measure_skew(rows, _BLOCK, held_in_memory=True)
+    skew = measure_skew(rows, _BLOCK, beyond_tasks=_BUSY_DAY_TASKS)
     hours = _quiet_days(skew.ordinary(rows))
     if skew:
         hours = hours.unionByName(_busy_days(skew.hot(rows), skew))

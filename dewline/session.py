@@ -45,6 +45,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -53,7 +58,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         location = spark.conf.get("spark.checkpoint.dir", None)
-        if location is None and not context.master.startswith("local"):
+        if location is None and not on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(location or tempfile.mkdtemp(prefix="dewline-"))
     return Folder(spark, context.getCheckpointDir())

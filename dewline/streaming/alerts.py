@@ -44,7 +44,7 @@ class Silence(Detector):
     def measures(self) -> Mapping[str, tuple[Column, str]]:
         return {"first_time": (F.unix_micros("event_time"), "min")}
 
-    def judge(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
+    def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
         last_seen, silent = memory
         alerts = []
         for first, last in zip(minutes["first_time"].tolist(), minutes["last_time"].tolist()):
@@ -88,7 +88,7 @@ class Overheating(Detector):
     def measures(self) -> Mapping[str, tuple[Column, str]]:
         return {"min_temperature": (F.col("temperature"), "min"), "max_temperature": (F.col("temperature"), "max")}
 
-    def judge(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
+    def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
         hot = minutes["min_temperature"] > self.raise_above
         decisive = np.flatnonzero(hot | (minutes["max_temperature"] < self.clear_below))
         alarm = np.concatenate([memory, hot[decisive]])
@@ -119,7 +119,7 @@ class Surprise(Detector):
     def measures(self) -> Mapping[str, tuple[Column, str]]:
         return {"readings": (F.lit(1).cast(BIGINT), "sum"), "temperature_sum": (F.col("temperature"), "sum")}
 
-    def judge(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
+    def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
         means = minutes["temperature_sum"] / minutes["readings"]
         if not len(means):
             return {}, memory

@@ -47,11 +47,11 @@ class Detector(ABC):
         """What the rule needs of a minute besides ``window_end`` and ``last_time``: a value, and min, max or sum."""
 
     @abstractmethod
-    def judge(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
+    def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
         """The alerts, without id, for the minutes that have become due, which may be none; and the new memory."""
 
     def wake_at(self, memory: tuple) -> int | None:
-        """A watermark at which ``judge`` must be called even if no minute is due."""
+        """A watermark at which ``assess`` must be called even if no minute is due."""
         return None
 
 
@@ -120,7 +120,7 @@ class _Follower:
             minutes = self._merged(minutes, {name: chunk[name].to_numpy()[on_time] for name in names})
 
         due = int(np.searchsorted(minutes[self.detector.due], watermark, side="right"))
-        alerts, memory = self.detector.judge({name: held[:due] for name, held in minutes.items()}, memory, watermark)
+        alerts, memory = self.detector.assess({name: held[:due] for name, held in minutes.items()}, memory, watermark)
         state.update((*(minutes[name][due:].tolist() for name in names), *memory))
 
         deadlines = [*minutes[self.detector.due][due : due + 1].tolist(), self.detector.wake_at(memory)]

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dewline.session import cached, configured, scratch_folder
+from dewline.session import cached, configured, on_one_machine, scratch_folder
 from dewline.sources.folders import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -57,7 +57,7 @@ class Run:
     def each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Hand each micro-batch to ``handle``, with its number.
 
-        Computing a batch is what commits its state, so for a stateful stream ``handle`` must do that exactly once.
+        Computing a batch is what commits its state, so for a stateful stream ``handle`` must always compute it.
         """
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
@@ -80,10 +80,10 @@ class Run:
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint.path).start()
 
     def _settings(self) -> dict[str, str]:
-        if not self.checkpoint.is_local():
+        spark, partitions = self.checkpoint.spark, "spark.sql.shuffle.partitions"
+        if not (on_one_machine(spark) and self.checkpoint.is_local()):
             return _SINGLE_OPERATOR
         # Each state partition writes a file per micro-batch, and Spark's default of 200 is not meant for one machine.
-        spark, partitions = self.checkpoint.spark, "spark.sql.shuffle.partitions"
         chosen = spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism)
         return {**_SINGLE_OPERATOR, **_LOCAL_DISK, partitions: chosen}
 

@@ -71,7 +71,7 @@ def small_fleet() -> str:
 
 @pytest.fixture(scope="session")
 def large_fleet() -> str:
-    """Recorded tables of about two thousand devices, enough to judge estimates and models by."""
+    """Recorded tables of about two thousand devices, enough to measure the accuracy of estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

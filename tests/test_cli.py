@@ -1,6 +1,7 @@
 """The command line, on the example deployment for one machine."""
 
 import tomllib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -95,14 +96,22 @@ def test_strict_validation_ends_with_a_message(site, tmp_path):
         main([LAPTOP, "validate", "--strict", "--output", str(tmp_path / "gate")])
 
 
-def test_every_table_report_and_stream_is_wired_up(site, empty_fleet, monkeypatch):
+def test_everything_in_the_catalog_is_wired_up(site, empty_fleet, monkeypatch):
     monkeypatch.setenv("FLEET_DATA", empty_fleet)
-    for name, update in catalog.TABLES.items():
-        update(site, site.result(name))
-    assert all(report(site).columns for report in catalog.REPORTS.values())
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(lambda name: catalog.TABLES[name](site, site.result(name)), catalog.TABLES))
+        assert all(pool.map(lambda report: report(site).columns, catalog.REPORTS.values()))
+        list(pool.map(lambda name: catalog.MODELS[name].train(site, site.result(name)), catalog.MODELS))
+        assert all(pool.map(lambda name: catalog.MODELS[name].score(site, site.result(name)).columns, catalog.MODELS))
     assert all(build(site, site.result(name), site.checkpoint(name)) for name, build in catalog.STREAMS.items())
 
 
+def test_the_readme_lists_everything_in_the_catalog():
+    readme = (EXAMPLES.parent / "README.md").read_text()
+    names = [*catalog.REPORTS, *catalog.TABLES, *catalog.STREAMS, *catalog.MODELS]
+    assert [name for name in names if f"`{name}`" not in readme] == []
+
+
 def test_credentials_come_from_the_environment(spark, monkeypatch):
     cluster = Deployment(spark, tomllib.loads((EXAMPLES / "cluster.toml").read_text()))
     assert isinstance(cluster.source(), KafkaTopic)

@@ -63,7 +63,7 @@ def decoded(spark, payloads, *fields):
     return [row[1:] for row in rows_of(decode(as_messages(spark, payloads)), "msg_offset", *fields)]
 
 
-def judge_with_python(payload):
+def reason_by_python(payload):
     """The reason for a payload, by the standard library's parser."""
 
     def refuse(constant):
@@ -103,7 +103,7 @@ def test_valid_messages_keep_their_values(spark):
     assert found == [(None, at("08:14:55"), *values) for values in VALUES.values()]
 
 
-def test_randomly_damaged_payloads_are_judged_as_by_a_standard_parser(spark):
+def test_randomly_damaged_payloads_are_read_as_by_a_standard_parser(spark):
     rng, payloads = random.Random(1), []
     for text in rng.choices(list(VALUES), k=20_000):
         for _ in range(rng.choice([1, 1, 2])):
@@ -111,13 +111,13 @@ def test_randomly_damaged_payloads_are_judged_as_by_a_standard_parser(spark):
             text = text[:place] + rng.choice(["", *'{}[]":,\\ \t-+.eE019']) + text[place + rng.randrange(2) :]
         payloads.append(text)
     reasons = decoded(spark, payloads, "reason")
-    assert [(text, reason) for text, (reason,) in zip(payloads, reasons) if reason != judge_with_python(text)] == []
+    assert [(text, reason) for text, (reason,) in zip(payloads, reasons) if reason != reason_by_python(text)] == []
 
 
 def test_every_day_of_the_calendar_and_no_other_is_accepted(spark):
     days = [f"{year}-{month:02}-{day:02}" for year in (2024, 2025) for month in range(14) for day in range(33)]
     payloads = [PLAIN.replace("2025-03-30", day) for day in days]
-    assert decoded(spark, payloads, "reason") == [(judge_with_python(text),) for text in payloads]
+    assert decoded(spark, payloads, "reason") == [(reason_by_python(text),) for text in payloads]
 
 
 def test_field_counts_use_unescaped_names_and_the_last_repeat(spark):

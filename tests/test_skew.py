@@ -1,15 +1,18 @@
 """The routes for hot keys give what Spark's plain operators give, and really spread the rows."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dewline.operators import trailing
 from dewline.operators.joins import fits_broadcast, join_groups, lookup
 from dewline.operators.ordered import in_order, max_before, min_before, next_row, previous_row, sum_before, total
 from dewline.operators.quantiles import exact_quantiles
 from dewline.operators.skew import measure_skew
+from dewline.plans.series import rolling_metrics
 from dewline.schemas import BIGINT, DOUBLE, STRING, columns
 from tests.compare import assert_same_rows, rows_of, to_arrow
 from tests.fleets import frame
@@ -34,10 +37,10 @@ def test_no_key_of_a_small_table_is_hot(rows):
     assert not measure_skew(rows, ["key"])
 
 
-def test_large_keys_of_even_size_are_hot_only_for_those_who_hold_them_in_memory(spark, at_scale):
+def test_large_keys_of_even_size_are_hot_only_under_a_fixed_limit(spark, at_scale):
     even = spark.range(40_000).select((F.col("id") % 40).alias("key"))
     assert not measure_skew(even, ["key"])
-    assert len(measure_skew(even, ["key"], held_in_memory=True).fingerprints) == 40
+    assert len(measure_skew(even, ["key"], beyond_tasks=1).fingerprints) == 40
 
 
 def test_no_task_gets_a_whole_hot_key(rows, at_scale):
@@ -89,3 +92,9 @@ def test_a_table_too_large_to_broadcast_joins_the_same(rows, at_scale, how):
 
 def test_null_groups_join_each_other(rows):
     assert join_groups(rows, rows.groupBy("key").count(), ["key"]).count() == rows.count()
+
+
+def test_the_flooding_device_takes_the_banded_route_to_its_trailing_medians(spark, odd_fleet, at_scale):
+    """The comparison with SQL on the odd fleet only covers that route as long as this holds."""
+    with patch.object(trailing, "_busy_days", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        rolling_metrics(spark, odd_fleet)

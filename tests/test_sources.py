@@ -1,10 +1,12 @@
 """Inputs are held to their declared schemas, and connectors get the right options."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from dewline import schemas
-from dewline.session import materialize, scratch_folder
+from dewline.session import materialize, scratch_folder, shared_folder
 from dewline.sources.registry import RegistryDatabase
 from dewline.sources.tables import read_table
 from dewline.sources.topics import KafkaTopic, from_kafka_records
@@ -53,6 +55,12 @@ def test_topic_records_become_messages(spark):
     assert rows_of(messages) == [(3, 41, at("10:00:00"), '{"é": 1}')]
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()

@@ -1,6 +1,7 @@
 """The jobs on a stream of readings carry their state across stops, failures and replays."""
 
 from contextlib import nullcontext
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,38 +26,39 @@ JOBS = {
 }
 
 
-@pytest.fixture
-def deliver(spark, folder):
-    """A function that adds readings to a feed, runs a job until it has caught up, and returns its output."""
+def deliver(job, *readings):
+    """Add readings to the job's feed, run it until it has caught up, and return its output."""
+    feed = job.checkpoint.path.removeprefix("file:") + "-feed"
+    add_file(feed, readings)
+    return job.drain(stream_table(job.output.spark, feed, schemas.READINGS))
 
-    def run(job, *readings):
-        add_file((folder / "feed").path, readings)
-        return job.drain(stream_table(spark, (folder / "feed").path, schemas.READINGS))
 
-    return run
-
-
-def forget_last_commit(checkpoint):
+def forget_last_commit(job):
     """Leave the checkpoint as a crash would between writing a batch's output and recording that it is done."""
-    last = max(Path(checkpoint.path).glob("**/commits/[0-9]*"), key=lambda file: int(file.name))
+    commits = Path(job.checkpoint.path.removeprefix("file:")).glob("**/commits/[0-9]*")
+    last = max(commits, key=lambda file: int(file.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_stops_and_a_replay_change_nothing(spark, odd_fleet, folder, deliver, name):
-    kind, settings, sql = JOBS[name]
-    fleet = Fleet(spark, odd_fleet)
-    if kind is windows.HourlyRollup:
-        settings = {"registry": fleet.device_types}
-    job = kind(folder / "output", folder / "checkpoint", **settings)
-    stops = [at("00:00:30"), at("03:17:00")]
-    portion = sum((F.col("event_time") > stop).cast("int") for stop in stops)
-    for number in range(len(stops) + 1):
-        output = deliver(job, *rows_of(fleet.readings().where(portion == number)))
-        if number == 1:
-            forget_last_commit(job.checkpoint)
-    assert_matches_sql(output, odd_fleet, sql)
+def interrupted(kind, settings, spark, data_dir):
+    """Run a job three times, on readings cut by event time so that none is late. The second run ends in a crash."""
+    fleet = Fleet(spark, data_dir)
+    job = kind.in_scratch(spark, **({"registry": fleet.device_types} if kind is windows.HourlyRollup else settings))
+    portion = sum((F.col("event_time") > at(stop)).cast("int") for stop in ("00:00:30", "03:17:00"))
+    first, second, third = (rows_of(fleet.readings().where(portion == number)) for number in range(3))
+    deliver(job, *first)
+    deliver(job, *second)
+    forget_last_commit(job)
+    return deliver(job, *third)
+
+
+@pytest.mark.parametrize("fleet", ["odd_fleet"])
+@pytest.mark.parametrize(
+    ("query", "sql"), [(partial(interrupted, kind, settings), sql) for kind, settings, sql in JOBS.values()], ids=JOBS
+)
+def test_stops_and_a_replay_change_nothing(result, data_dir, sql):
+    assert_matches_sql(result, data_dir, sql)
 
 
 def test_losing_a_cached_batch_changes_nothing(spark, odd_fleet, monkeypatch):
@@ -66,8 +68,8 @@ def test_losing_a_cached_batch_changes_nothing(spark, odd_fleet, monkeypatch):
     assert_matches_sql(output, odd_fleet, windows_sql.MINUTES_WITHOUT_LATE_READINGS)
 
 
-def test_state_survives_a_stop_under_the_deployment_settings(spark, folder, deliver):
-    job = windows.MinuteMetrics(folder / "output", folder / "checkpoint")
+def test_state_survives_a_stop_under_the_deployment_settings(spark):
+    job = windows.MinuteMetrics.in_scratch(spark)
     per_session = {name: value for name, value in DEPLOYMENT_SETTINGS.items() if name.startswith("spark.sql.")}
     with configured(spark, per_session):
         deliver(job, reading(1, "10:00:00", 20.0, 40.0))
@@ -75,26 +77,33 @@ def test_state_survives_a_stop_under_the_deployment_settings(spark, folder, deli
     assert rows_of(output) == [(1, at("10:01:00"), 2, 20.5, 40.5)]
 
 
-def test_a_session_continues_at_exactly_five_minutes(folder, deliver):
-    job = open_windows.DeviceSessions(folder / "output", folder / "checkpoint")
+def test_a_late_reading_counts_only_for_its_sliding_windows_that_are_still_open(spark):
+    job = open_windows.SlidingMetrics.in_scratch(spark)
+    deliver(job, reading(1, "10:00:00"), reading(2, "10:03:05"))
+    output = deliver(job, reading(1, "10:00:30"), reading(2, "10:09:00")).where("id = 1")
+    assert [count for _, count in rows_of(output, "window_end", "reading_count")] == [1, 1, 1, 2, 2]
+
+
+def test_a_session_continues_at_exactly_five_minutes(spark):
+    job = open_windows.DeviceSessions.in_scratch(spark)
     assert rows_of(deliver(job, reading(1, "10:00:00", 20.0, 40.0), reading(2, "10:05:04"))) == []
     output = deliver(job, reading(1, "10:05:00", None, 50.0), reading(1, "10:10:00.001"), reading(2, "10:10:05"))
     assert rows_of(output) == [(1, at("10:00:00"), at("10:10:00"), 2, 20.0, 45.0)]
 
 
-def test_an_hour_is_shown_while_open_and_frozen_when_final(folder, deliver):
+def test_an_hour_is_shown_while_open_and_frozen_when_final(spark):
     def first_hour(*readings):
         return rows_of(deliver(job, *readings).where("id = 1"), "reading_count", "median_humidity", "is_final")
 
-    job = open_windows.EarlyHours(folder / "output", folder / "checkpoint")
+    job = open_windows.EarlyHours.in_scratch(spark)
     assert first_hour(reading(1, "10:10:00", humidity=40.0)) == [(1, 40.0, False)]
     assert first_hour(reading(1, "10:00:00", humidity=50.0), reading(2, "11:00:04")) == [(2, 45.0, False)]
     assert first_hour(reading(2, "11:00:05")) == [(2, 45.0, True)]
     assert first_hour(reading(1, "10:30:00", humidity=90.0)) == [(2, 45.0, True)]
 
 
-def test_silence_is_announced_without_a_word_from_the_device(folder, deliver):
-    job = alerts.Alerts(folder / "output", folder / "checkpoint", alerts.Silence())
+def test_silence_is_announced_without_a_word_from_the_device(spark):
+    job = alerts.Alerts.in_scratch(spark, detector=alerts.Silence())
     silent = (1, "silent", at("10:30:00"), at("10:00:00"))
     assert rows_of(deliver(job, reading(1, "10:00:00"), reading(2, "10:30:04"))) == []
     assert rows_of(deliver(job, reading(2, "10:30:05"))) == [silent]
@@ -102,8 +111,8 @@ def test_silence_is_announced_without_a_word_from_the_device(folder, deliver):
     assert rows_of(output) == [(1, "back", at("10:40:00"), at("10:00:00")), silent]
 
 
-def test_an_older_reading_delivered_later_does_not_replace_the_newest(folder, deliver):
-    job = latest.LatestState(folder / "output", folder / "checkpoint")
+def test_an_older_reading_delivered_later_does_not_replace_the_newest(spark):
+    job = latest.LatestState.in_scratch(spark)
     deliver(job, reading(1, "10:00:00", None, 40.0))
     output = deliver(job, reading(1, "09:00:00", 25.0, arrived="11:00:00"))
     assert rows_of(output) == [(1, at("10:00:00"), at("10:00:00"), None, 40.0, 2)]
