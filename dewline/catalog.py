@@ -43,6 +43,10 @@ def _stored(site: Deployment, table: str) -> DataFrame:
     return read_back(site.spark, site.result(table).path, _STORED_SCHEMAS[table])
 
 
+def _streamed(site: Deployment, name: str) -> DataFrame:
+    return stream_job(site, name).read()
+
+
 REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "decoded-messages": lambda site: messages.as_seen_by_main_job(site.messages()),
     "repaired-messages": lambda site: repair.repair(_stored(site, "quarantine")),
@@ -52,6 +56,8 @@ REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "variant-comparison": lambda site: minutes.compare_variants(site.readings()),
     "hourly-metrics": lambda site: minutes.hours_from_partials(_stored(site, "minute-partials")),
     "complete-minutes": lambda site: CompleteMinutes(site.result("complete-minutes")).read(),
+    "early-hours": lambda site: _streamed(site, "early-hours"),
+    "latest-state": lambda site: _streamed(site, "latest-state"),
     "late-readings": lambda site: lateness.find_late(site.readings()),
     "late-impact": lambda site: lateness.compare_with_complete(site.readings()),
     "partition-watermarks": lambda site: lateness.wait_for_partitions(site.messages()),
@@ -136,6 +142,11 @@ STREAMS: dict[str, Callable[[Deployment, Folder, Folder], ReadingsJob]] = {
 }
 
 
+def stream_job(site: Deployment, name: str) -> ReadingsJob:
+    """The stream ``name``, with its output and checkpoint under that name in the deployment's folders."""
+    return STREAMS[name](site, site.result(name), site.checkpoint(name))
+
+
 @dataclass(frozen=True)
 class Model:
     """How to learn a model and save it to a folder, and how to apply the model saved there."""

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from dewline.catalog import MODELS, REPORTS, STREAMS, TABLES
+from dewline.catalog import MODELS, REPORTS, STREAMS, TABLES, stream_job
 from dewline.deployment import ConfigurationError, Deployment
 from dewline.plans import messages, minutes, workspace
 from dewline.schemas import SchemaMismatch
@@ -49,8 +49,7 @@ def ingest(site: Deployment, options: argparse.Namespace) -> None:
 
 def stream(site: Deployment, options: argparse.Namespace) -> None:
     """Follow the archive with one of the further streaming jobs."""
-    job = STREAMS[options.name](site, site.result(options.name), site.checkpoint(options.name))
-    finish(job.start(site.stream_readings(), site.interval))
+    finish(stream_job(site, options.name).start(site.stream_readings(), site.interval))
 
 
 def backfill(site: Deployment, options: argparse.Namespace) -> None:

@@ -82,17 +82,19 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which are unique by key. A version that was applied before changes nothing."""
-        last = self.last_version()
-        if last is not None and version < last and not self.has(version):
-            raise ValueError(f"{self.folder.path} is at version {last} and cannot take the earlier version {version}")
+        versions = self._upserts.numbers()
+        if version in versions:
+            return
+        if versions and version < versions[-1]:
+            raise ValueError(f"{self.folder.path} is at {versions[-1]} and cannot take the earlier version {version}")
         self._upserts.append(version, rows)
-        _, recent = self._live_batches()
-        if len(recent) >= self.snapshot_every:
-            self._snapshots.append(recent[-1], self.read())
+        if (len(versions) + 1) % self.snapshot_every == 0:
+            self._snapshots.append(version, self.read())
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        snapshot, recent = self._live_batches()
+        snapshot = self._snapshots.numbers()[-1:]
+        recent = [version for version in self._upserts.numbers() if not snapshot or version > snapshot[0]]
         rows = self._upserts.read(recent, numbered=True)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot, numbered=True))
@@ -108,7 +110,3 @@ class KeyedTable:
     @property
     def _snapshots(self) -> BatchFolder:
         return BatchFolder(self.folder / "snapshots", self.schema)
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [version for version in self._upserts.numbers() if not snapshot or version > snapshot[0]]

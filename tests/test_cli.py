@@ -13,7 +13,6 @@ from dewline.plans import minutes_sql, summaries_sql
 from dewline.sources.registry import RegistryDatabase
 from dewline.sources.topics import JsonFolder, KafkaTopic
 from dewline.streaming import minute_job_sql
-from dewline.streaming.latest import LatestState
 from dewline.variants import STANDARD
 from tests.compare import assert_matches_sql
 
@@ -44,7 +43,7 @@ def test_streams_and_reports_run_on_the_ingested_archive(spark, site, tmp_path):
     main([str(chained), "stream", "latest-state"])
     main([str(chained), "report", "data-quality", "--output", str(tmp_path / "quality")])
     archive = spark.read.parquet(site.result("archive").path)
-    board = LatestState(site.result("latest-state"), site.checkpoint("latest-state")).read()
+    board = catalog.REPORTS["latest-state"](site)
     assert board.groupBy().sum("reading_count").first()[0] == archive.where("id IS NOT NULL").count()
     assert spark.read.parquet(str(tmp_path / "quality")).groupBy().sum("row_count").first()[0] == archive.count()
 
@@ -103,7 +102,7 @@ def test_everything_in_the_catalog_is_wired_up(site, empty_fleet, monkeypatch):
         assert all(pool.map(lambda report: report(site).columns, catalog.REPORTS.values()))
         list(pool.map(lambda name: catalog.MODELS[name].train(site, site.result(name)), catalog.MODELS))
         assert all(pool.map(lambda name: catalog.MODELS[name].score(site, site.result(name)).columns, catalog.MODELS))
-    assert all(build(site, site.result(name), site.checkpoint(name)) for name, build in catalog.STREAMS.items())
+    assert all(catalog.stream_job(site, name) for name in catalog.STREAMS)
 
 
 def test_the_readme_lists_everything_in_the_catalog():

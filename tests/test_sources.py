@@ -1,8 +1,10 @@
 """Inputs are held to their declared schemas, and connectors get the right options."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dewline import schemas
@@ -48,6 +50,16 @@ def test_topic_options():
     assert "made-up" not in repr(topic)
 
 
+def test_a_batch_is_sent_to_a_topic_again_only_if_sending_failed(spark, folder):
+    topic, lines = KafkaTopic("broker:9092", "minutes"), spark.sql("SELECT '{}' AS value")
+    with patch.object(DataFrameWriter, "save", side_effect=[ConnectionError, None]) as send:
+        with pytest.raises(ConnectionError):
+            topic.publish(lines, 7, folder)
+        topic.publish(lines, 7, folder)
+        topic.publish(lines, 7, folder)
+    assert send.call_count == 2
+
+
 def test_topic_records_become_messages(spark):
     records = spark.sql("SELECT 3 AS partition, 41L AS offset, CAST('{\"é\": 1}' AS BINARY) AS value")
     messages = from_kafka_records(records.withColumn("timestamp", F.lit(at("10:00:00"))))
