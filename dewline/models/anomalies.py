@@ -4,8 +4,6 @@ Each type gets a multivariate normal model of its device-hours, fitted again wit
 hour's traits are then scored one after another, each given those before it, which also names the one that is most off.
 """
 
-from typing import TypedDict
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +13,7 @@ from dewline.functions.clock import HOUR
 from dewline.models.features import behaviour
 from dewline.models.fitting import load_parameters, save_parameters
 from dewline.operators.enrichment import type_summaries
+from dewline.operators.joins import lookup
 from dewline.operators.metrics import DEVICE_WINDOW
 from dewline.operators.ordered import in_order, sum_before
 from dewline.operators.skew import measure_skew
@@ -27,23 +26,17 @@ _CONDITIONS = ("sine", "cosine")
 TRAITS = ("temperature", "humidity", "log_interval", "temperature_jitter", "repeat_share", "error_share")
 _VARIABLES = (*_CONDITIONS, *TRAITS)
 
-# The commonest types with enough hours get a model of their own. All others are scored by that of the whole fleet.
-MAX_TYPES = 64
-MIN_TYPE_HOURS = 100
+_LOWER = np.tril_indices(len(_VARIABLES))
+# A norm is stored as the means of all variables, and then of the products of all pairs of them.
+_MOMENTS = [f"moment_{number}" for number in range(len(_VARIABLES) + len(_LOWER[0]))]
 
+# Every type's norm is blended with the fleet's, which weighs as much as this many of the type's own hours.
+_FLEET_HOURS = 2
 _OUTLIER_SCORE = 5.0
 # Added to every variance, so that a trait that never varied in training does not give infinite scores.
 _MIN_VARIANCE = 0.01
 
 
-class Norm(TypedDict):
-    """Means, and the Cholesky factor of the covariances, of one type or, without a name, of the fleet."""
-
-    type_name: str | None
-    means: list[float]
-    factor: list[list[float]]
-
-
 def device_hours(readings: DataFrame, device_types: DataFrame) -> DataFrame:
     """Each device's type and behaviour per hour."""
     hours = behaviour(readings, HOUR).select(*DEVICE_WINDOW, "reading_count", *_VARIABLES)
@@ -53,12 +46,15 @@ def device_hours(readings: DataFrame, device_types: DataFrame) -> DataFrame:
 def train(hours: DataFrame, model: Folder) -> None:
     """Save the norms, learned from the hours that have all traits."""
     complete = hours.dropna(subset=_VARIABLES)
-    save_parameters(model, norms=_fit(_scored(complete, _fit(complete)).where(F.col("score") <= _OUTLIER_SCORE)))
+    types, fleet = _fit(_scored(complete, *_fit(complete)).where(F.col("score") <= _OUTLIER_SCORE))
+    types.write.parquet((model / "types").path)
+    save_parameters(model, fleet=fleet)
 
 
 def score(hours: DataFrame, model: Folder) -> DataFrame:
     """Add ``score``, the Mahalanobis distance over the traits an hour has; its ``main_trait``; and its ``place``."""
-    scored = materialize(_scored(hours, load_parameters(model)["norms"])).withColumn("normality", -F.col("score"))
+    types, fleet = model.spark.read.parquet((model / "types").path), load_parameters(model)["fleet"]
+    scored = materialize(_scored(hours, types, fleet)).withColumn("normality", -F.col("score"))
     return (
         in_order(scored, [], ["normality", *DEVICE_WINDOW], measure_skew(scored, []))
         .scan(ahead=sum_before(F.lit(1)))
@@ -68,34 +64,32 @@ def score(hours: DataFrame, model: Folder) -> DataFrame:
     )
 
 
-def _fit(hours: DataFrame) -> list[Norm]:
-    """The fleet's norm first, then those of the types."""
-    size = len(_VARIABLES)
-    lower = np.tril_indices(size)
-    products = (F.avg(F.col(_VARIABLES[row]) * F.col(_VARIABLES[column])) for row, column in zip(*lower))
-    groups = (
-        hours.withColumn("type_name", F.explode(F.array_distinct(F.array("type_name", F.lit(None)))))
-        .groupBy("type_name")
-        .agg(F.count("*").alias("hours"), F.array(*map(F.avg, _VARIABLES), *products).alias("moments"))
-        .where(F.col("type_name").isNull() | (F.col("hours") >= MIN_TYPE_HOURS))
-        .orderBy(F.desc("hours"), "type_name")
-        .take(MAX_TYPES + 1)
-    )
-    norms = []
-    for group in groups:
-        means, covariances = np.array(group.moments[:size]), np.zeros((size, size))
-        covariances[lower] = np.array(group.moments[size:]) - np.outer(means, means)[lower]
-        factor = np.linalg.cholesky(covariances + _MIN_VARIANCE * np.eye(size))
-        norms.append(Norm(type_name=group.type_name, means=means.tolist(), factor=factor.tolist()))
-    return norms or [Norm(type_name=None, means=[0.0] * size, factor=np.eye(size).tolist())]
+def _fit(hours: DataFrame) -> tuple[DataFrame, list[float]]:
+    """A table with each type's number of ``hours`` and its moments, and the moments of the whole fleet."""
+    values = [*map(F.col, _VARIABLES), *(F.col(_VARIABLES[i]) * F.col(_VARIABLES[j]) for i, j in zip(*_LOWER))]
+    moments = (F.avg(value).alias(name) for value, name in zip(values, _MOMENTS))
+    types = materialize(hours.groupBy("type_name").agg(F.count("*").alias("hours"), *moments))
+    fleet = types.agg(*(F.sum(F.col(name) * F.col("hours")) / F.sum("hours") for name in _MOMENTS)).first()
+    return types, [moment or 0.0 for moment in fleet]
+
 
+def _norms(hours: np.ndarray, moments: np.ndarray, fleet: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Each type's means and the Cholesky factor of its covariances. A type without hours gets those of the fleet."""
+    size, moments = len(_VARIABLES), np.vstack((moments, fleet))
+    means, covariances = moments[:, :size], np.zeros((len(moments), size, size))
+    covariances[:, *_LOWER] = moments[:, size:] - means[:, _LOWER[0]] * means[:, _LOWER[1]]
+    own = (hours / (hours + _FLEET_HOURS))[:, None]
+    blended = own[:, None] * covariances[:-1] + (1 - own[:, None]) * covariances[-1]
+    return own * means[:-1] + (1 - own) * means[-1], np.linalg.cholesky(blended + _MIN_VARIANCE * np.eye(size))
 
-def _scored(hours: DataFrame, norms: list[Norm]) -> DataFrame:
-    means, factors = (np.array([norm[part] for norm in norms]) for part in ("means", "factor"))
 
+def _scored(hours: DataFrame, types: DataFrame, fleet: list[float]) -> DataFrame:
     @F.pandas_udf("score double, main_trait string")
-    def assess(which: pd.Series, variables: pd.DataFrame) -> pd.DataFrame:
-        factor, distances = factors[which.to_numpy()], variables.to_numpy(float) - means[which.to_numpy()]
+    def assess(names: pd.Series, norms: pd.DataFrame, variables: pd.DataFrame) -> pd.DataFrame:
+        _, firsts, which = np.unique(pd.factorize(names)[0], return_index=True, return_inverse=True)
+        stored = np.nan_to_num(norms.iloc[firsts].to_numpy(float))
+        means, factors = _norms(stored[:, 0], stored[:, 1:], fleet)
+        factor, distances = factors[which], variables.to_numpy(float) - means[which]
         offs = np.zeros_like(distances)
         # Forward substitution. A missing trait is taken to be just as expected.
         for step in range(len(_VARIABLES)):
@@ -105,9 +99,8 @@ def _scored(hours: DataFrame, norms: list[Norm]) -> DataFrame:
         main_trait = np.take(TRAITS, traits.argmax(axis=1))
         return pd.DataFrame({"score": np.linalg.norm(traits, axis=1), "main_trait": main_trait})
 
-    own_norms = F.lit([norm["type_name"] for norm in norms[1:]]).cast("array<string>")
-    which = F.coalesce(F.array_position(own_norms, F.col("type_name")), F.lit(0))
-    return hours.withColumn("scored", assess(which, F.struct(*_VARIABLES))).select(*hours.columns, "scored.*")
+    scored = assess("type_name", F.struct("hours", *_MOMENTS), F.struct(*_VARIABLES))
+    return lookup(hours, types, ["type_name"], "left").withColumn("scored", scored).select(*hours.columns, "scored.*")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

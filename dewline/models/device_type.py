@@ -1,21 +1,30 @@
-"""Propose a type for unregistered devices, with a random forest over what and how each device measures."""
+"""Propose a type for unregistered devices, from the types of devices that measure alike.
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+Many random grids, from coarse to fine, are laid over a few traits each. The model is a table with the commonest type
+in every occupied cell, and a device takes the type that the cells it falls into vote for. Nothing depends on the number
+of types: a type with a single device holds the finest cells around it.
+"""
+
+import json
+import random
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import DAY
 from dewline.models.features import behaviour, humidity_slope
-from dewline.models.fitting import feature_vector, in_fixed_order, load_parameters, role_of, save_parameters
+from dewline.models.fitting import load_parameters, role_of, save_parameters
 from dewline.operators.enrichment import type_summaries
+from dewline.operators.joins import lookup
 from dewline.session import materialize, scratch_folder
 from dewline.sources.folders import Folder
 from dewline.sources.tables import Fleet
 
-# Names are typed by hand, so there is no end to them. The forest tells apart the commonest ones.
-MAX_TYPES = 64
-
-_TRAITS = ("temperature", "humidity", "temperature_jitter", "humidity_jitter", "temperature_variance", "sine", "cosine")
+_DAILY_TRAITS = ("temperature", "humidity", "temperature_jitter", "humidity_jitter", "temperature_variance", "sine")
+_TRAITS = (*_DAILY_TRAITS, "moisture")
+_GRIDS, _TRAITS_PER_GRID = 160, 3
+# The width of cells, in standard deviations, in the coarsest and in the finest grid.
+_WIDEST, _NARROWEST = 2.0, 0.02
 
 
 def device_days(readings: DataFrame) -> DataFrame:
@@ -30,50 +39,84 @@ def with_known_types(rows: DataFrame, device_types: DataFrame) -> DataFrame:
 
 
 def train(days: DataFrame, device_types: DataFrame, model: Folder, seed: int = 0) -> None:
-    """Save a forest and its type names, learned from the 'train' devices only.
+    """Save the grids and their cells, learned from the 'train' devices only.
 
-    Spellings that differ in case or outer spaces are one type, which goes by the commonest of them.
+    Spellings that differ in case or outer spaces are one type, which goes by the commonest of them. A cell's vote
+    weighs more the clearer its majority is, and the more often devices that share a cell of its grid share a type.
     """
     slope = humidity_slope(days)
-    examples = materialize(
-        with_known_types(_profiles(days, slope), device_types)
-        .where(F.col("role") == "train")
-        .withColumn("kind", F.lower(F.trim("known_type")))
-    )
-    kinds = (
-        examples.groupBy("kind", "known_type")
+    examples = materialize(_named(with_known_types(_profiles(days, slope), device_types).where("role = 'train'")))
+    grids = _random_grids([spread or 1.0 for spread in examples.agg(*map(F.stddev_pop, _TRAITS)).first()], seed)
+    count = F.col("count")
+    cells = materialize(
+        _in_cells(examples, grids)
+        .groupBy("grid", "cell", "name")
         .count()
-        .groupBy("kind")
+        .groupBy("grid", "cell")
         .agg(
-            F.sum("count").alias("devices"),
-            F.min_by("known_type", F.struct(-F.col("count"), "known_type")).alias("name"),
+            _commonest("name").alias("name"),
+            (F.max(count) / (F.sum(count) + 1)).alias("majority"),
+            F.sum(count * (count - 1.0)).alias("alike_pairs"),
+            (F.sum(count) * (F.sum(count) - 1.0)).alias("pairs"),
         )
-        .orderBy(F.desc("devices"), "kind")
-        .take(MAX_TYPES)
     )
-    if len(kinds) > 1:
-        label = F.array_position(F.lit([row.kind for row in kinds]), F.col("kind")) - 1
-        labelled = in_fixed_order(examples.withColumn("label", label).where(F.col("label") >= 0), ["id"])
-        forest = RandomForestClassifier(numTrees=30, maxDepth=7, maxBins=64, featureSubsetStrategy="0.5", seed=seed)
-        forest.fit(labelled).save((model / "forest").path)
-    save_parameters(model, humidity_slope=slope, types=[row.name for row in kinds])
+    purities = cells.groupBy("grid").agg(((F.sum("alike_pairs") + 1) / (F.sum("pairs") + 2)).alias("purity"))
+    votes = lookup(cells, purities, ["grid"]).withColumn("vote", (F.col("majority") * F.col("purity")) ** 2)
+    votes.select("cell", "name", "vote").write.parquet((model / "cells").path)
+    commonest = examples.groupBy("name").count().agg(_commonest("name")).first()[0]
+    save_parameters(model, humidity_slope=slope, grids=grids, commonest=commonest)
 
 
 def score(days: DataFrame, model: Folder) -> DataFrame:
-    """Each device's ``predicted_type``; null only if the model has seen no type at all."""
+    """Each device's ``predicted_type``: the commonest if it is like no other, and null if the model has seen none."""
     saved = load_parameters(model)
-    profiles, types = _profiles(days, saved["humidity_slope"]), saved["types"]
-    if len(types) <= 1:
-        return profiles.select("id", F.lit(types[0] if types else None).cast("string").alias("predicted_type"))
-    predictions = RandomForestClassificationModel.load((model / "forest").path).transform(profiles)
-    return predictions.select("id", F.get(F.lit(types), F.col("prediction").cast("int")).alias("predicted_type"))
+    placed = _in_cells(_profiles(days, saved["humidity_slope"]), saved["grids"]).select("id", "cell")
+    # Whole numbers add up to the same in any order.
+    return (
+        lookup(placed, model.spark.read.parquet((model / "cells").path), ["cell"], "left")
+        .groupBy("id", F.coalesce("name", F.lit(saved["commonest"])).alias("name"))
+        .agg(F.sum(F.coalesce(F.ceil(F.col("vote") * 1e9), F.lit(0))).alias("count"))
+        .groupBy("id")
+        .agg(_commonest("name").alias("predicted_type"))
+    )
 
 
 def _profiles(days: DataFrame, slope: float) -> DataFrame:
     """A device's typical day. Taking the temperature's effect out of humidity cancels the time of day."""
-    typical = days.groupBy("id").agg(*(F.percentile_approx(trait, 0.5).alias(trait) for trait in _TRAITS))
-    moisture = F.col("humidity") - slope * F.col("temperature")
-    return typical.select("id", feature_vector([*_TRAITS, moisture], missing=-1000.0).alias("features"))
+    typical = days.groupBy("id").agg(*(F.percentile_approx(trait, 0.5).alias(trait) for trait in _DAILY_TRAITS))
+    return typical.withColumn("moisture", F.col("humidity") - slope * F.col("temperature"))
+
+
+def _named(examples: DataFrame) -> DataFrame:
+    examples = examples.withColumn("kind", F.lower(F.trim("known_type")))
+    names = examples.groupBy("kind", "known_type").count().groupBy("kind").agg(_commonest("known_type").alias("name"))
+    return lookup(examples, materialize(names), ["kind"])
+
+
+def _commonest(name: str) -> Column:
+    return F.min_by(name, F.struct(-F.col("count"), name))
+
+
+def _random_grids(spreads: list[float], seed: int) -> list[list[dict]]:
+    """For each grid its axes: the number of a trait, the width of the cells along it, and their shift."""
+    draw = random.Random(seed)
+    widths = (_WIDEST * (_NARROWEST / _WIDEST) ** (number / _GRIDS) ** 2 for number in range(_GRIDS))
+    return [
+        [
+            {"trait": trait, "width": width * max(spreads[trait], 1e-6), "shift": draw.random()}
+            for trait in draw.sample(range(len(_TRAITS)), _TRAITS_PER_GRID)
+        ]
+        for width in widths
+    ]
+
+
+def _in_cells(profiles: DataFrame, grids: list[list[dict]]) -> DataFrame:
+    """Repeat each device for each ``grid``, with its ``cell`` there. A missing trait is a place of its own."""
+    listed = F.from_json(F.lit(json.dumps(grids)), "array<array<struct<trait: int, width: double, shift: double>>>")
+    axes = [F.col("axes")[number] for number in range(_TRAITS_PER_GRID)]
+    places = (F.floor(F.get(F.array(*_TRAITS), axis["trait"]) / axis["width"] + axis["shift"]) for axis in axes)
+    cell = F.xxhash64("grid", *(F.coalesce(place, F.lit(-(2**62))) for place in places))
+    return profiles.select("*", F.posexplode(listed).alias("grid", "axes")).withColumn("cell", cell)
 
 
 def device_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Models beat a plain baseline on held-out rows, never see those rows' answers, and cope with odd tables."""
 
+import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dewline.models import anomalies, clusters, device_type, fault_risk, forecast, humidity
 from dewline.operators.rules_sql import HOURLY_MEDIANS, IDENTIFIED, MEASURED, TYPES, midpoint
+from dewline.sources.tables import Fleet
 from tests.compare import assert_holds, assert_matches_sql, assert_same_rows, run_sql, to_arrow
+from tests.fleets import reading, write_fleet
 
 
 def role(label):
@@ -185,3 +189,31 @@ def test_held_out_answers_have_no_influence(spark, odd_fleet, tmp_path, query, c
     other = altered(odd_fleet, tmp_path / "fleet", table, f"SELECT * REPLACE ({change}) FROM {table}")
     with ThreadPoolExecutor() as pool:
         assert_same_rows(*pool.map(lambda path: to_arrow(query(spark, path).select(*columns)), (odd_fleet, other)))
+
+
+@pytest.fixture(scope="module")
+def varied_fleet(tmp_path_factory):
+    """120 made-up types with a climate of their own, each with only one device to learn from and one to test on."""
+    draw, devices = random.Random(0), [(5 * kind + which, kind) for kind in range(120) for which in (0, 1)]
+    readings = [
+        reading(device, time, draw.gauss(kind % 12 * 6 - 20, 0.2), draw.gauss(kind // 12 * 9 + 5, 0.3))
+        for device, kind in devices
+        for time in (f"{hour:02}:{minute}:00" for hour in range(12) for minute in (10, 30, 50))
+    ]
+    device_types = [(device, f"type {kind}") for device, kind in devices]
+    return write_fleet(tmp_path_factory.mktemp("varied-fleet"), readings=readings, device_types=device_types)
+
+
+@pytest.mark.parametrize(("query", "fleet"), [(device_type.device_type_classifier, "varied_fleet")])
+def test_any_number_of_rare_types_is_predicted(result, data_dir):
+    assert_holds(result, data_dir, "SELECT count_if(predicted_type = known_type) > 100 FROM result WHERE role = 'test'")
+
+
+def test_every_rare_type_is_scored_by_its_own_norm(spark, varied_fleet, folder):
+    fleet = Fleet(spark, varied_fleet)
+    hours = anomalies.device_hours(fleet.readings(), fleet.device_types())
+    anomalies.train(hours, folder)
+    # Ten degrees are nothing for this fleet, but much for each of its types.
+    warmer = hours.withColumn("temperature", F.col("temperature") + 10 * (F.col("id") % 5))
+    checks = "SELECT avg(score) FILTER (id % 5 = 1) > avg(score) FILTER (id % 5 = 0) FROM result GROUP BY type_name"
+    assert_holds(anomalies.score(warmer, folder), varied_fleet, checks)
