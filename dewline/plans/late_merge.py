@@ -2,11 +2,12 @@
 
 import datetime
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import on_dates, utc_date
+from dewline.functions.clock import on_dates, utc_date, window_date
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.joins import lookup
 from dewline.operators.metrics import DATED_TALLIES, DEVICE_WINDOW, dated_tallies, summarise
@@ -25,6 +26,8 @@ MERGED_MINUTES = columns(
     revisions=INT,
     last_loaded_on=DATE,
 )
+# More than the ordinal of any date.
+_DAYS = 10**7
 
 
 @dataclass(frozen=True)
@@ -32,44 +35,69 @@ class CompleteMinutes:
     """The results, and beside them the tallies of every load, from which a minute is corrected without the archive."""
 
     folder: Folder
+    recheck_days: int = 2
 
     def read(self) -> DataFrame:
         """The table as it is now."""
         return self._results.read()
 
     def catch_up(self, readings: DataFrame) -> None:
-        """Load every date of arrival in ``readings`` that has not been loaded, oldest first.
+        """Load the dates of arrival that are new, or that have gained readings since their load, oldest first.
 
-        A date is loaded once, so pass only dates that are over.
+        Only arrivals from ``recheck_days`` before the newest loaded day on are read. That is how far the archive may
+        lag behind the broker.
         """
-        arrival_date = utc_date("arrived_at")
-        for (day,) in readings.select(arrival_date.alias("day")).distinct().orderBy("day").collect():
-            self.load(day, readings.where(on_dates("arrived_at", day, day)))
+        self._finish_last_load()
+        timed = readings.where(F.col("event_time").isNotNull())
+        if first_day := self._first_open_day():
+            timed = timed.where(on_dates("arrived_at", first_day, datetime.date.max))
+        for day, count in sorted(timed.groupBy(utc_date("arrived_at")).count().collect()):
+            self._load(day, timed.where(on_dates("arrived_at", day, day)), count)
 
     def load(self, day: datetime.date, arrivals: DataFrame) -> None:
-        """Insert or correct the minutes that one day's arrivals touch. Repeating a load changes nothing."""
-        number = int(day.strftime("%Y%m%d"))
-        if self._results.has(number):
-            return
-        if number < (self._results.last_version() or 0):
-            raise ValueError(f"days must be loaded in order, and {day} lies before one that has been loaded")
+        """Insert or correct the minutes that all of one day's arrivals touch. Repeating a load changes nothing."""
+        self._finish_last_load()
+        if day not in self._loads() and day < (self._first_open_day() or day):
+            raise ValueError(f"days must be loaded in order, and {day} lies long before one that has been loaded")
+        self._load(day, arrivals, zero_filled(arrivals).count())
+
+    def _load(self, day: datetime.date, arrivals: DataFrame, count: int) -> None:
+        """A load's number counts the loads, and ends in its day. It takes the place of that day's earlier loads."""
+        if earlier := self._loads().get(day):
+            if count <= (self._tallies.read([earlier]).agg(F.sum("reading_count")).first()[0] or 0):
+                return
+        number = len(self._tallies.numbers()) * _DAYS + day.toordinal()
         self._tallies.append(number, dated_tallies(zero_filled(arrivals)), ["result_date"])
-        self._results.upsert(number, self._touched_minutes(number).withColumn("last_loaded_on", F.lit(day)))
+        self._finish_last_load()
+
+    def _finish_last_load(self) -> None:
+        for number in self._tallies.numbers()[-1:]:
+            if not self._results.has(number):
+                self._results.upsert(number, self._touched_minutes(number))
+
+    def _loads(self) -> dict[datetime.date, int]:
+        """Each loaded day's latest load."""
+        return {datetime.date.fromordinal(number % _DAYS): number for number in self._tallies.numbers()}
+
+    def _first_open_day(self) -> datetime.date | None:
+        return max((day - datetime.timedelta(self.recheck_days) for day in self._loads()), default=None)
 
     def _touched_minutes(self, number: int) -> DataFrame:
         fresh = self._tallies.read([number], numbered=True)
-        earlier = self._earlier_tallies(number, fresh)
-        earlier_loads = earlier.groupBy(*DEVICE_WINDOW).agg(F.count_distinct(BATCH).alias("earlier_loads"))
+        others = self._other_tallies(number, fresh)
+        other_loads = others.groupBy(*DEVICE_WINDOW).agg(F.count_distinct(BATCH).alias("other_loads"))
+        loaded_on = F.date_add(F.lit("0001-01-01").cast(DATE), (F.col(BATCH) % _DAYS - 1).cast("int"))
+        tallies = fresh.unionByName(others).withColumn("last_loaded_on", loaded_on)
         return (
-            summarise(fresh.unionByName(earlier), DEVICE_WINDOW)
-            .join(earlier_loads, DEVICE_WINDOW, "left")
-            .withColumn("revisions", (F.coalesce("earlier_loads", F.lit(0)) + 1).cast("int"))
+            summarise(tallies, DEVICE_WINDOW, {"last_loaded_on": F.max})
+            .join(other_loads, DEVICE_WINDOW, "left")
+            .withColumn("revisions", (F.coalesce("other_loads", F.lit(0)) + 1).cast("int"))
         )
 
-    def _earlier_tallies(self, number: int, fresh: DataFrame) -> DataFrame:
-        """What earlier loads brought for this load's minutes. Only the folders of the dates it touches are opened."""
+    def _other_tallies(self, number: int, fresh: DataFrame) -> DataFrame:
+        """What other days brought for this load's minutes. Only the folders of the dates it touches are opened."""
         dates = self._tallies.location(number).partition_values("result_date")
-        loads = [load for load in self._tallies.numbers() if load < number]
+        loads = [load for load in self._loads().values() if load != number]
         stored = self._tallies.read(loads, numbered=True).where(F.col("result_date").isin(dates))
         newest = stored.agg(F.max(F.unix_micros("window_end"))).first()[0]
         if newest is None:
@@ -78,9 +106,9 @@ class CompleteMinutes:
         revisited = fresh.where(F.unix_micros("window_end") <= newest).select(*DEVICE_WINDOW).distinct()
         return materialize(lookup(stored, revisited, DEVICE_WINDOW))
 
-    @property
+    @cached_property
     def _results(self) -> KeyedTable:
-        return KeyedTable(self.folder / "results", MERGED_MINUTES, DEVICE_WINDOW)
+        return KeyedTable(self.folder / "results", MERGED_MINUTES, DEVICE_WINDOW, window_date("window_end"))
 
     @property
     def _tallies(self) -> BatchFolder:

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline import schemas
 from dewline.functions import payloads
 from dewline.functions.clock import SECOND, clock_label, utc_date, window_end, window_start
 from dewline.operators.cleaning import METRICS, timed, zero_filled
 from dewline.operators.decoding import POSITION, accepted, decode, find_rejects
 from dewline.operators.joins import lookup
 from dewline.session import materialize, scratch_folder
-from dewline.sources.tables import Fleet, set_aside
+from dewline.sources.folders import Folder
+from dewline.sources.tables import Fleet, by_arrival_date, read_back
 
 EXPECTED_TYPES = {"id": "number", "event_time": "string", "temperature": "number", "humidity": "number"}
 
@@ -38,8 +40,21 @@ def decode_messages_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine(messages: DataFrame, output: str) -> DataFrame:
-    """Store the unreadable messages with their reason, by date of arrival, and return the quarantine table."""
-    return set_aside(find_rejects(messages), output).drop("arrival_date")
+    """Add the unreadable messages that it lacks to the quarantine, by date of arrival, and return that table.
+
+    Nothing in it is ever replaced, so it outlasts the topic's retention.
+    """
+    spark, rejects = messages.sparkSession, find_rejects(_with_positions(messages))
+    if Folder(spark, output).names():
+        rejects = rejects.join(read_back(spark, output, schemas.REJECTS), [*POSITION, "arrived_at"], "left_anti")
+    by_arrival_date(rejects).write.partitionBy("arrival_date").parquet(output, mode="append")
+    return read_back(spark, output, schemas.REJECTS).drop("arrival_date")
+
+
+def _with_positions(messages: DataFrame) -> DataFrame:
+    """Fail on messages without a position, such as lines of text, which a job that goes by positions would miss."""
+    missing = F.raise_error("this job needs messages with a partition and an offset").cast("bigint")
+    return messages.withColumns({name: F.coalesce(name, missing) for name in POSITION})
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +67,7 @@ def validate(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, an invalid message raises ``UnreadableMessage`` instead.
     """
+    messages = _with_positions(messages)
     invalid = materialize(
         find_rejects(messages)
         .groupBy("partition_id")
@@ -80,6 +96,7 @@ def strict_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_partitions(messages: DataFrame) -> DataFrame:
     """Volume, peak rate, offset holes and resent payloads of each partition, over valid and invalid messages."""
+    messages = _with_positions(messages)
     minutes = messages.groupBy("partition_id", window_start("arrived_at")).agg(
         F.count("*").alias("messages"),
         F.count("payload").alias("payloads"),

@@ -19,25 +19,32 @@ from dewline.operators.metrics import (
 from dewline.operators.quantiles import exact_quantiles
 from dewline.operators.skew import measure_skew
 from dewline.session import scratch_folder
-from dewline.sources.tables import Fleet, replace_dates, set_aside
+from dewline.sources.tables import Dates, Fleet, by_arrival_date, covered_dates, replace_dates
 from dewline.variants import NULLABLE, STANDARD, Variant
 
 
 def backfill(
-    readings: DataFrame, device_types: DataFrame, output: str, untimed: str, variant: Variant = STANDARD
+    readings: DataFrame,
+    device_types: DataFrame,
+    output: str,
+    untimed: str,
+    variant: Variant = STANDARD,
+    dates: Dates = None,
 ) -> DataFrame:
     """Recompute the published rows for an archive, in which nothing is late, and return the results table.
 
     Results go to ``output`` by date, and readings without an event time to ``untimed`` by date of arrival. In both,
-    a rerun replaces the dates it computes and no others. Inputs are checked before anything is written.
+    a rerun replaces the dates it computes, even with nothing, and no others: the range ``dates`` for which the readings
+    were selected, or else their own dates. Inputs are checked before anything is written.
     """
     readings = schemas.conform(readings, schemas.READINGS, "readings")
     device_types = schemas.conform(device_types, schemas.DEVICE_TYPES, "device_types")
-    set_aside(readings.where(F.col("event_time").isNull()), untimed)
+    covered = covered_dates(readings, dates)
+    replace_dates(by_arrival_date(readings.where(F.col("event_time").isNull())), untimed, "arrival_date", covered)
     results = variant.labelled(window_metrics(variant.clean(readings)), device_types).select(
         *DEVICE_WINDOW, window_date("window_end").alias("result_date"), *variant.published_schema.names
     )
-    return replace_dates(results, output, "result_date")
+    return replace_dates(results, output, "result_date", covered)
 
 
 def minute_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +87,9 @@ def window_accumulators(spark: SparkSession, data_dir: str) -> DataFrame:
     return accumulate(Fleet(spark, data_dir).readings())
 
 
-def store_partials(readings: DataFrame, output: str) -> DataFrame:
+def store_partials(readings: DataFrame, output: str, dates: Dates = None) -> DataFrame:
     """Store each device-minute's tallies by date, and return the table."""
-    return replace_dates(dated_tallies(zero_filled(readings)), output, "result_date")
+    return replace_dates(dated_tallies(zero_filled(readings)), output, "result_date", covered_dates(readings, dates))
 
 
 def hours_from_partials(partials: DataFrame) -> DataFrame:

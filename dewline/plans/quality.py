@@ -14,7 +14,7 @@ from dewline.operators.metrics import dated
 from dewline.operators.ordered import in_order, total
 from dewline.operators.skew import measure_skew
 from dewline.session import materialize, scratch_folder
-from dewline.sources.tables import Fleet, replace_dates
+from dewline.sources.tables import Dates, Fleet, covered_dates, replace_dates
 
 STALE_AFTER = 7 * DAY
 
@@ -36,9 +36,10 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     return distinct.scan(variants=total(F.lit(1))).to_frame()
 
 
-def store_cleaned(readings: DataFrame, output: str) -> DataFrame:
+def store_cleaned(readings: DataFrame, output: str, dates: Dates = None) -> DataFrame:
     """Write the distinct readings by date, and return the table."""
-    return replace_dates(dated(deduplicate(readings)), output, "reading_date").drop("reading_date")
+    table = replace_dates(dated(deduplicate(readings)), output, "reading_date", covered_dates(readings, dates))
+    return table.drop("reading_date")
 
 
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

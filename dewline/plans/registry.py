@@ -1,6 +1,7 @@
 """Check the device registry, keep a copy of it current, and look into its past."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ class RegistryCopy:
         entries = self._entries.read().where("present")
         return entries.select("id", "type_name", F.col("change_id").alias("last_change_id"), "changed_at")
 
-    @property
+    @cached_property
     def _entries(self) -> KeyedTable:
         return KeyedTable(self.folder, _ENTRIES, ["id"])
 

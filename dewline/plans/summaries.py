@@ -11,7 +11,7 @@ from dewline.operators.joins import join_groups
 from dewline.operators.metrics import DEVICE_DAY, DEVICE_WINDOW, as_tallies, dated, in_windows, merge_tallies, summarise
 from dewline.operators.quantiles import exact_median, exact_quantiles
 from dewline.session import materialize, scratch_folder
-from dewline.sources.tables import Fleet, replace_dates
+from dewline.sources.tables import Dates, Fleet, covered_dates, replace_dates
 
 PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -51,9 +51,9 @@ def summarise_days(readings: DataFrame) -> DataFrame:
     return figures.join(exact_median(rows, DEVICE_DAY, "humidity", "median_humidity"), DEVICE_DAY)
 
 
-def store_daily_summary(readings: DataFrame, output: str) -> DataFrame:
+def store_daily_summary(readings: DataFrame, output: str, dates: Dates = None) -> DataFrame:
     """Write the daily summary by date, replacing the dates in ``readings``, and return the table."""
-    return replace_dates(summarise_days(readings), output, "reading_date")
+    return replace_dates(summarise_days(readings), output, "reading_date", covered_dates(readings, dates))
 
 
 def device_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dewline.operators.cleaning import zero_filled
 from dewline.operators.metrics import window_metrics
 from dewline.session import scratch_folder
 from dewline.sources.folders import Folder
-from dewline.sources.tables import Fleet
+from dewline.sources.tables import Fleet, check_fits
 
 DAILY_TYPE_REPORT = """
 SELECT type_name,
@@ -25,13 +25,14 @@ GROUP BY type_name, result_date
 """
 
 
-def register_tables(readings: DataFrame, device_types: DataFrame) -> None:
-    """Make ``readings``, ``minute_results`` and ``device_types`` available to SQL, each with its declared schema."""
-    tables = {
-        "readings": (readings, schemas.READINGS),
-        "minute_results": (window_metrics(zero_filled(readings)), schemas.WINDOW_RESULTS),
-        "device_types": (device_types, schemas.DEVICE_TYPES),
-    }
+def register_tables(readings: DataFrame, device_types: DataFrame, query: str | None = None) -> None:
+    """Make ``readings``, ``minute_results`` and ``device_types`` available to SQL, each with its declared schema.
+
+    Planning the minutes takes a pass over the archive, so they are left out for a ``query`` that does not name them.
+    """
+    tables = {"readings": (readings, schemas.READINGS), "device_types": (device_types, schemas.DEVICE_TYPES)}
+    if query is None or "minute_results" in query.lower():
+        tables["minute_results"] = window_metrics(zero_filled(readings)), schemas.WINDOW_RESULTS
     for name, (rows, schema) in tables.items():
         schemas.conform(rows, schema, name).createOrReplaceTempView(name)
 
@@ -39,9 +40,11 @@ def register_tables(readings: DataFrame, device_types: DataFrame) -> None:
 def insert_into(spark: SparkSession, table: str, query: str, location: str) -> DataFrame:
     """Add the rows of a SQL query to a table, and return the table.
 
-    If the catalog does not know the table, it is declared over ``location``, whose rows it keeps.
+    If the catalog does not know the table, it is declared over ``location``, whose rows it keeps. A query whose
+    columns differ from those stored there is refused.
     """
     rows = spark.sql(query)
+    check_fits(rows, location)
     if not spark.catalog.tableExists(table):
         Folder(spark, location).create()
         spark.catalog.createTable(table, location, source="parquet", schema=rows.schema)

@@ -5,16 +5,18 @@ They need nothing but Parquet and a file system that renames a folder atomically
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from dewline.schemas import BIGINT
 from dewline.sources.folders import Folder
+from dewline.sources.tables import read_folders
 
 BATCH = "batch"
+_SNAPSHOT = "-snapshot"
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class BatchFolder:
     def commit(self, number: int, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden folder and publish it as the batch, unless that batch exists already."""
         if not self.has(number):
-            attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
+            attempt = _attempt(self.folder)
             write(attempt.path)
             attempt.move_to(self.location(number))
 
@@ -55,58 +57,99 @@ class BatchFolder:
         if paths:
             rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         else:
-            rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+            rows = read_folders(spark, [], schema)
         return rows.select(*(schema if numbered else self.schema).names)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key that is kept current by upserts.
+    """A table with one row per key that is kept current by upserts, divided by a ``part`` that follows from the key.
 
-    An upsert stores only its own rows, so its cost does not grow with the table; a reader takes each key's newest row.
-    Every ``snapshot_every`` upserts the whole table is written out, and readers no longer open anything older.
+    An upsert stores only its own rows, and a reader takes each key's newest. A part that has taken ``snapshot_every``
+    upserts is written out as one snapshot; other parts are left alone. What the snapshot before that one replaced is
+    then removed, as far as this object has written it, so a reader that started a moment ago still finds its files.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
+    part: Column | None = None
     snapshot_every: int = 32
+    _written: set[Folder] = field(default_factory=set, repr=False)
 
     def last_version(self) -> int | None:
         """The number of the latest upsert, if there was one."""
-        return max(self._upserts.numbers(), default=None)
+        return max(self._commits.numbers(), default=None)
 
     def has(self, version: int) -> bool:
         """Whether this upsert has been applied."""
-        return self._upserts.has(version)
+        return self._commits.has(version)
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which are unique by key. A version that was applied before changes nothing."""
-        versions = self._upserts.numbers()
-        if version in versions:
+        if self.has(version):
             return
-        if versions and version < versions[-1]:
-            raise ValueError(f"{self.folder.path} is at {versions[-1]} and cannot take the earlier version {version}")
-        self._upserts.append(version, rows)
-        if (len(versions) + 1) % self.snapshot_every == 0:
-            self._snapshots.append(version, self.read())
+        if (last := self.last_version()) is not None:
+            if version < last:
+                raise ValueError(f"{self.folder.path} is at {last} and cannot take the earlier version {version}")
+            self._hand_out(last)
+        stamps = {BATCH: F.lit(version).cast(BIGINT), "part": F.lit("all") if self.part is None else self.part}
+        stamped = rows.select(*self.schema.names).withColumns(stamps)
+        self._commits.commit(version, stamped.write.partitionBy("part").parquet)
+        self._written.add(self._commits.location(version))
+        self._hand_out(version)
 
     def read(self) -> DataFrame:
-        """The table as it is now."""
-        snapshot = self._snapshots.numbers()[-1:]
-        recent = [version for version in self._upserts.numbers() if not snapshot or version > snapshot[0]]
-        rows = self._upserts.read(recent, numbered=True)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot, numbered=True))
-        if len(snapshot) + len(recent) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.select(*self.schema.names)
+        """The table as it is now. Only parts with several versions are shuffled."""
+        sources = {part: self._versions(part) for part in self.folder.partition_values("part")}
+        if (last := self.last_version()) is not None:
+            waiting = self._commits.location(last)
+            for part in waiting.partition_values("part"):
+                sources.setdefault(part, []).append(waiting / f"part={part}")
+        single = self._rows([folders[0] for folders in sources.values() if len(folders) == 1])
+        several = self._newest([folder for folders in sources.values() if len(folders) > 1 for folder in folders])
+        return single.union(several).drop(BATCH)
+
+    def _hand_out(self, version: int) -> None:
+        """Move a committed upsert's rows to their parts. After a stop halfway, the next upsert completes this."""
+        committed = self._commits.location(version)
+        for part in committed.partition_values("part"):
+            target = self.folder / f"part={part}" / f"{version:020d}"
+            (committed / f"part={part}").move_to(target)
+            if committed in self._written:
+                self._written.add(target)
+            if len(versions := self._versions(part)) > self.snapshot_every:
+                self._snapshot(part, versions)
+        self._written.discard(committed)
+
+    def _snapshot(self, part: str, versions: list[Folder]) -> None:
+        attempt, snapshot = _attempt(self.folder), Folder(self.folder.spark, versions[-1].path + _SNAPSHOT)
+        self._newest(versions).write.parquet(attempt.path)
+        attempt.move_to(snapshot)
+        self._written.add(snapshot)
+        for folder in self._written.intersection(self._stored(part)) - {*versions, snapshot}:
+            folder.remove()
+            self._written.remove(folder)
+
+    def _versions(self, part: str) -> list[Folder]:
+        """The part's latest snapshot, if it has one, and the upserts after it."""
+        stored = self._stored(part)
+        return stored[max((at for at, folder in enumerate(stored) if folder.path.endswith(_SNAPSHOT)), default=0) :]
+
+    def _stored(self, part: str) -> list[Folder]:
+        return [self.folder / f"part={part}" / name for name in (self.folder / f"part={part}").names()]
+
+    def _rows(self, folders: list[Folder]) -> DataFrame:
+        return read_folders(self.folder.spark, folders, StructType([*self.schema, StructField(BATCH, BIGINT)]))
+
+    def _newest(self, folders: list[Folder]) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+        return self._rows(folders).withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
     @property
-    def _upserts(self) -> BatchFolder:
-        return BatchFolder(self.folder / "upserts", self.schema)
+    def _commits(self) -> BatchFolder:
+        return BatchFolder(self.folder / "commits", self.schema)
 
-    @property
-    def _snapshots(self) -> BatchFolder:
-        return BatchFolder(self.folder / "snapshots", self.schema)
+
+def _attempt(folder: Folder) -> Folder:
+    return folder / f"_attempt-{uuid.uuid4().hex}"

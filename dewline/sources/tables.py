@@ -1,6 +1,7 @@
 """Read and write Parquet tables, and find the fleet's tables in a data folder."""
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from dewline import schemas
 from dewline.functions.clock import on_dates, utc_date
 from dewline.sources.folders import Folder
 
+# The first and the last date that a job is asked to work on, if it is not to go by its input.
+Dates = Sequence[datetime.date] | None
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder, after checking it against its declared schema."""
@@ -62,19 +66,51 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
     return read_back(rows.sparkSession, path, rows.schema)
 
 
-def replace_dates(rows: DataFrame, path: str, date_column: str) -> DataFrame:
-    """Write a table divided by date, replacing only the dates in ``rows``, and return all that it then holds."""
+def read_folders(spark: SparkSession, folders: Sequence[Folder], schema: StructType) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
+    if not folders:
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
+
+
+def check_fits(rows: DataFrame, path: str) -> None:
+    """Refuse rows whose column names or types differ from those of the files that a table already has."""
+    if any(name.endswith(".parquet") for name in Folder(rows.sparkSession, path).names()):
+        stored = rows.sparkSession.read.parquet(f"{path}/*.parquet")
+        if stored.dtypes != rows.dtypes:
+            found, given = stored.schema.simpleString(), rows.schema.simpleString()
+            raise schemas.SchemaMismatch(f"{path} holds {found}, but the statement gives {given}")
+
+
+def covered_dates(readings: DataFrame, dates: Dates = None) -> DataFrame:
+    """The dates that a job on these readings computes: those asked for, or else those of the event times."""
+    if dates:
+        return readings.sparkSession.range(1).select(F.explode(F.sequence(F.lit(min(dates)), F.lit(max(dates)))))
+    return readings.select(utc_date("event_time")).distinct()
+
+
+def replace_dates(rows: DataFrame, path: str, date_column: str, covered: DataFrame | None = None) -> DataFrame:
+    """Write a table divided by date, and return all that it then holds.
+
+    Only the dates in ``rows`` are replaced, and the ``covered`` ones, for which having no rows is the new result.
+    """
+    table = Folder(rows.sparkSession, path)
+    stored = set(table.partition_values(date_column))
+    due = stored & {str(date) for (date,) in covered.collect()} if stored and covered is not None else ()
+    before = {folder: folder.names() for folder in (table / f"{date_column}={date}" for date in due)}
     rows.write.partitionBy(date_column).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    for folder, files in before.items():
+        if folder.names() == files:
+            rows.drop(date_column).limit(0).write.parquet(folder.path, mode="overwrite")
     return read_back(rows.sparkSession, path, rows.schema)
 
 
-def set_aside(rows: DataFrame, path: str) -> DataFrame:
-    """Store unusable rows like ``replace_dates``, by ``arrival_date``.
+def by_arrival_date(rows: DataFrame) -> DataFrame:
+    """Add ``arrival_date`` to unusable rows that are to be set aside.
 
     They are usually a few from every input file, so they are regrouped to make files of a sensible size.
     """
-    dated = rows.withColumn("arrival_date", utc_date("arrived_at"))
-    return replace_dates(dated.hint("rebalance", "arrival_date"), path, "arrival_date")
+    return rows.withColumn("arrival_date", utc_date("arrived_at")).hint("rebalance", "arrival_date")
 
 
 def decoding_tasks(messages: DataFrame) -> int:
@@ -103,8 +139,12 @@ class Fleet:
         """The typed sensor feed: one row per delivered reading."""
         return read_table(self.spark, self.path("readings"), schemas.READINGS)
 
+    def readings_of(self, first: datetime.date, last: datetime.date) -> DataFrame:
+        """The readings of a range of dates."""
+        return read_days(self.spark, self.path("readings"), first, last)
+
     def stream_readings(self) -> DataFrame:
-        """The same as a stream."""
+        """All readings as a stream."""
         return stream_table(self.spark, self.path("readings"), schemas.READINGS)
 
     def messages(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """A status board with the newest reading of every device."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ class LatestState(ReadingsJob):
         else:
             self._table.upsert(number, changed)
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.output, LATEST_STATE, ["id"])
 
