@@ -23,7 +23,8 @@ CANDIDATE_DELAY_SECONDS = (0, 5, 15, 30, 60, 300, 3600, 86400)
 def find_late(readings: DataFrame, delay: int = ALLOWED_DISORDER) -> DataFrame:
     """The readings whose minute had closed when they arrived, with the watermark that they met.
 
-    Each minute of arrivals is replayed by itself, starting from the newest event time of all minutes before it.
+    Each minute of arrivals is replayed by itself, starting from the newest event time of all minutes before it. Only
+    two kinds of row take part: instants that raise that time, and readings whose minute is closed by the minute's end.
     """
     arrivals = timed(readings).select("id", "event_time", "arrived_at", window_start("arrived_at").alias("minute"))
     minutes = materialize(arrivals.groupBy("minute").agg(F.max("event_time").alias("newest")))
@@ -32,17 +33,21 @@ def find_late(readings: DataFrame, delay: int = ALLOWED_DISORDER) -> DataFrame:
         .scan(newest_at_start=max_before(F.col("newest")))
         .to_frame()
     )
-    # Readings that arrive together are replayed oldest first, so they cannot make each other late. The order of
-    # copies does not matter, and numbering them lets a flood of them be cut into slices.
-    numbered = arrivals.withColumn("copy", F.monotonically_increasing_id())
-    replayed = (
-        in_order(numbered, ["minute"], ["arrived_at", "event_time", "copy"], measure_skew(arrivals, ["minute"]))
-        .scan(newest_since=max_before(F.col("event_time")))
-        .to_frame()
+    placed = in_windows(lookup(arrivals, materialize(starts), ["minute"]))
+    suspects = placed.where(F.col("window_end") <= shifted(F.greatest("newest_at_start", "newest"), -delay))
+    advances = (
+        placed.where(F.isnull("newest_at_start") | (F.col("event_time") > F.col("newest_at_start")))
+        .groupBy("minute", "arrived_at")
+        .agg(F.max("event_time").alias("reached"))
     )
+    # Suspects reach nothing, and so come before the advance of their own instant. Numbering them lets a flood of
+    # copies be cut into slices.
+    steps = suspects.withColumn("copy", F.monotonically_increasing_id()).unionByName(advances, allowMissingColumns=True)
     watermark = shifted(F.greatest("newest_at_start", "newest_since"), -delay)
     return (
-        in_windows(lookup(replayed, starts, ["minute"]))
+        in_order(steps, ["minute"], ["arrived_at", "reached", "copy"], measure_skew(arrivals, ["minute"]))
+        .scan(newest_since=max_before(F.col("reached")))
+        .to_frame()
         .select("id", "event_time", "arrived_at", "window_end", watermark.alias("watermark"))
         .where(F.col("window_end") <= F.col("watermark"))
     )

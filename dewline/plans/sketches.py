@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.clock import DAY, HOUR, utc_date, window_start
+from dewline.functions.clock import DAY, HOUR, SECOND, utc_date, window_start
 from dewline.operators.cleaning import METRICS, identified, measured
-from dewline.operators.enrichment import type_readings, type_summaries
-from dewline.operators.joins import join_groups
-from dewline.operators.metrics import DEVICE_DAY, dated
+from dewline.operators.enrichment import type_readings
+from dewline.operators.joins import lookup
+from dewline.operators.metrics import dated
+from dewline.operators.ordered import in_order, sum_before
+from dewline.operators.skew import measure_skew
 from dewline.schemas import BIGINT, BINARY, DATE, STRING, TIMESTAMP, columns
-from dewline.session import scratch_folder
-from dewline.sources.tables import Fleet, replace_dates
+from dewline.session import materialize, scratch_folder
+from dewline.sources.tables import Dates, Fleet, covered_dates, replace_dates
 
 TYPE_DAY = ["type_name", "reading_date"]
 ESTIMATED_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -23,7 +25,9 @@ QUANTILE_SKETCH_SIZE = 1000
 DISTINCT_SKETCH_BITS = 14
 
 
-def store_humidity_sketches(readings: DataFrame, device_types: DataFrame, output: str) -> DataFrame:
+def store_humidity_sketches(
+    readings: DataFrame, device_types: DataFrame, output: str, dates: Dates = None
+) -> DataFrame:
     """Store one quantile sketch of humidity per type and date, and return the table."""
     sketches = (
         dated(type_readings(measured(readings, "humidity"), device_types))
@@ -33,7 +37,7 @@ def store_humidity_sketches(readings: DataFrame, device_types: DataFrame, output
             F.kll_sketch_agg_double("humidity", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
-    return replace_dates(sketches, output, "reading_date")
+    return replace_dates(sketches, output, "reading_date", covered_dates(readings, dates))
 
 
 def percentiles_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -55,14 +59,15 @@ def approx_percentile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return percentiles_from_sketches(store_humidity_sketches(fleet.readings(), fleet.device_types(), folder.path))
 
 
-def store_device_sketches(readings: DataFrame, output: str) -> DataFrame:
+def store_device_sketches(readings: DataFrame, output: str, dates: Dates = None) -> DataFrame:
     """Store one sketch of the reporting ids per hour, by date, and return the table."""
     sketches = (
         identified(readings)
         .groupBy(window_start("event_time", HOUR).alias("hour"))
         .agg(F.count("*").alias("reading_count"), F.theta_sketch_agg("id", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
-    return replace_dates(sketches.withColumn("reading_date", utc_date("hour")), output, "reading_date")
+    sketches = sketches.withColumn("reading_date", utc_date("hour"))
+    return replace_dates(sketches, output, "reading_date", covered_dates(readings, dates))
 
 
 def active_devices_from_sketches(sketches: DataFrame) -> DataFrame:
@@ -89,32 +94,54 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_strata(readings: DataFrame, device_types: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw ``size`` readings per type and date, each with equal chance; the same input gives the same sample.
 
-    Every reading waits for a random time derived from its content, and the first ``size`` are drawn. Copies have the
-    same content, so they are merged, and the waits of their earliest ``size`` are generated in ascending order.
+    A stratum's readings are counted per second, which is enough to know in which second each drawn rank lies. Only the
+    readings of those seconds are shuffled, and ranked by content. Copies take a rank each.
     """
-    content = ["id", "event_time", *METRICS]
-    rows = dated(readings.dropna(subset=["id", "event_time"]))
-    copies = F.col("copies")
-
-    def add_step(wait: Column, step: Column) -> Column:
-        bits = F.xxhash64(F.lit(seed), step, F.col("temperature").isNull(), *content)
-        uniform = (F.shiftrightunsigned(bits, 11) + 1) / 2.0**53
-        return wait - F.log(uniform) / (copies - step)
-
-    # Spark applies a limit on row_number in every task before the shuffle, so no stratum is gathered whole.
-    first_drawn = Window.partitionBy(*TYPE_DAY).orderBy("wait", *content)
-    drawn = (
-        type_readings(rows, device_types)
-        .groupBy(*TYPE_DAY, *content)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
-        .withColumn("wait", F.aggregate(F.sequence(F.lit(0), F.col("copy")), F.lit(0.0), add_step))
-        .withColumn("draw", F.row_number().over(first_drawn))
-        .where(F.col("draw") <= size)
+    content, second = ["id", "event_time", *METRICS], ["type_key", "second"]
+    rows = dated(type_readings(readings.dropna(subset=["id", "event_time"]), device_types)).withColumns(
+        {"type_key": _type_key(), "second": window_start("event_time", SECOND)}
     )
-    device_days = type_summaries(rows.groupBy(*DEVICE_DAY).count(), device_types)
-    strata = device_days.groupBy(*TYPE_DAY).agg(F.sum("count").alias("stratum_count"))
-    return join_groups(strata, drawn, TYPE_DAY).select(*TYPE_DAY, "stratum_count", *content)
+    draws = materialize(_draw_ranks(rows.groupBy(*TYPE_DAY, "second").count(), size, seed))
+    candidates = lookup(rows, draws.select(*second).distinct(), second).groupBy(*second, *content).count()
+    candidates = materialize(candidates.withColumn("lot", F.xxhash64(F.lit(seed), *content)))
+    ranked = in_order(candidates, second, ["lot", *content], measure_skew(candidates, second))
+    return (
+        ranked.scan(before=sum_before(F.col("count")))
+        .to_frame()
+        .join(draws, second)
+        .where("rank >= before AND rank < before + count")
+        .select(*TYPE_DAY, "stratum_count", *content)
+    )
+
+
+def _draw_ranks(seconds: DataFrame, size: int, seed: int) -> DataFrame:
+    """From each stratum's ``count`` per ``second``, one row per draw with its ``rank`` within that second.
+
+    A stratum's ranks form a ring, which is turned at random and cut into ``size`` arcs. Each arc gives one rank.
+    """
+    stratum, total, arc = Window.partitionBy(*TYPE_DAY), F.col("stratum_count"), F.col("arc")
+    arcs, first = F.least(total, F.lit(size)), F.col("first")
+    before = F.sum("count").over(stratum.orderBy("second")) - F.col("count")
+
+    def scaled(value: Column, times: Column, over: Column) -> Column:
+        return F.call_function("div", value * times, over)
+
+    arc_start, arc_end = scaled(arc, total, arcs), scaled(arc + 1, total, arcs)
+    place = arc_start + F.pmod(F.xxhash64(F.lit(seed), arc % arcs, *TYPE_DAY), arc_end - arc_start)
+    return (
+        seconds.withColumn("stratum_count", F.sum("count").over(stratum))
+        .withColumn("first", before + F.pmod(F.xxhash64(F.lit(seed), *TYPE_DAY), total))
+        .withColumn("last", first + F.col("count"))
+        .withColumn("arc", F.explode(F.sequence(scaled(first, arcs, total), scaled(F.col("last"), arcs, total))))
+        .withColumn("rank", place - first)
+        .where("rank >= 0 AND rank < count")
+        .select(*TYPE_DAY, "stratum_count", _type_key(), "second", "rank")
+    )
+
+
+def _type_key() -> Column:
+    """The type as a join key under which devices without one match too."""
+    return F.coalesce(F.concat(F.lit("="), "type_name"), F.lit("")).alias("type_key")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

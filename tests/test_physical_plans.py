@@ -2,15 +2,19 @@
 
 import re
 from datetime import date
+from functools import partial
+from unittest.mock import patch
 
 import pytest
 
+from dewline import schemas
 from dewline.functions.clock import utc_date
 from dewline.operators.cleaning import zero_filled
 from dewline.operators.metrics import window_metrics
 from dewline.plans import climate, faults, lateness, messages, minutes, series, sketches, summaries
 from dewline.sources.tables import Fleet, read_days, replace_dates
 from dewline.variants import VARIANTS
+from tests.fleets import frame, reading
 
 
 @pytest.fixture
@@ -78,6 +82,17 @@ def test_a_payload_is_parsed_once(fleet, plan_of):
     assert "Exchange" not in operators(plan)
 
 
-@pytest.mark.parametrize("report", [summaries.rank_warmest, sketches.sample_strata])
-def test_the_top_of_each_group_is_cut_before_the_shuffle(fleet, plan_of, report):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(report(fleet.readings(), fleet.device_types())))
+def test_the_top_of_each_group_is_cut_before_the_shuffle(fleet, plan_of):
+    plan = plan_of(summaries.rank_warmest(fleet.readings(), fleet.device_types()))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("module", "report"),
+    [(sketches, partial(sketches.sample_strata, size=10)), (lateness, lambda rows, _: lateness.find_late(rows))],
+)
+def test_few_readings_are_sorted_to_find_few(spark, module, report):
+    readings = frame(spark, [reading(n % 20, f"10:{n // 1200:02}:{n // 20 % 60:02}") for n in range(6000)])
+    with patch.object(module, "in_order", wraps=module.in_order) as in_order:
+        report(readings, frame(spark, [], schemas.DEVICE_TYPES))
+    assert in_order.call_args.args[0].count() <= 300
