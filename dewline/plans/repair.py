@@ -10,7 +10,6 @@ from dewline.sources.tables import Fleet
 # Slips that firmware is known to make: a pattern for each, and how the text should have been written.
 _CORRECTIONS = {
     "a message wrapped in an array": (r"(?s)\A\s*\[(.*)\]\s*\z", "$1"),
-    "NaN or Infinity for a failed measurement": (r":\s*(?:NaN|-?Infinity)(?=\s*[,}])", ": null"),
     "a number in quotes": (r'("(?:id|temperature|humidity)"\s*:\s*)"(-?\d[-+.\deE]*)"', "$1$2"),
     "an id with a zero fraction": (r'("id"\s*:\s*-?\d+)\.0+(?=\s*[,}])', "$1"),
     "a UTC time with outer spaces, slashes, T, Z or a fraction": (
@@ -23,7 +22,8 @@ _CORRECTIONS = {
 def repair(rejects: DataFrame) -> DataFrame:
     """The rejects that become valid once known slips are corrected: position, old ``reason``, fields, new ``payload``.
 
-    Nothing is guessed. A message that is cut off, has no time, or holds a value such as ``"n/a"`` gives no row.
+    Nothing is guessed. A message that is cut off, has no time, or holds a value such as ``"n/a"`` gives no row. Nor
+    does one with NaN or Infinity: that could only become null, which the main job would count as a reading of 0.
     """
     mended = rejects.select(*POSITION, F.col("reason").alias("rejected_as"), _corrected(F.col("payload")))
     return (

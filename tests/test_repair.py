@@ -18,7 +18,6 @@ def test_known_slips_are_undone(spark):
     slips = [
         f" [{SOUND}] ",
         SOUND.replace('"', "'"),
-        SOUND.replace("null", "NaN"),
         SOUND.replace("17", '"17"').replace("19.37", '"1.937e1"'),
         SOUND.replace("17", "17.00"),
         SOUND.replace("30 08", "30T08").replace(":55", ":55.999Z"),
@@ -31,6 +30,8 @@ def test_nothing_is_guessed(spark):
     doubtful = [
         None,
         SOUND[:-1],
+        SOUND.replace("null", "NaN"),
+        SOUND.replace("19.37", "-Infinity"),
         f"[{SOUND}, {SOUND}]",
         SOUND.replace("17", "17.05"),
         SOUND.replace("null", '"n/a"'),
