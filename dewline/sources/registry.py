@@ -1,13 +1,20 @@
-"""The device registry as a source. Every ``load`` reads it afresh, so edits reach a running stream."""
+"""The device registry as a source. Every call reads it afresh, so edits reach a running stream."""
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.sources.tables import read_table
 
+# Up to this many ids are asked for by name, in lists that every database accepts. More are asked for as ranges.
+MAX_LISTED_IDS, _IDS_PER_LIST = 8000, 1000
+
 
 @dataclass(frozen=True)
 class RegistryFile:
@@ -19,23 +26,55 @@ class RegistryFile:
         """The registry's rows as they are now."""
         return read_table(spark, self.path, schemas.DEVICE_TYPES)
 
+    def find(self, devices: DataFrame) -> DataFrame:
+        """Rows that include all entries for the ``id`` values of ``devices``. The scan skips what lies beyond them."""
+        return self.load(devices.sparkSession).where(reduce(or_, _requests(devices, 1)))
+
 
 @dataclass(frozen=True)
 class RegistryDatabase:
-    """A registry kept in a database table.
+    """A registry kept in a database table, and read over up to ``connections`` at once.
 
-    ``options`` go to Spark's JDBC source: credentials, and for a large registry ``partitionColumn``, ``lowerBound``,
-    ``upperBound`` and ``numPartitions`` to read it in parallel.
+    ``options``, such as credentials, go to Spark's JDBC source.
     """
 
     url: str
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connections: int = 8
 
     def load(self, spark: SparkSession) -> DataFrame:
-        """The registry's rows as they are now."""
-        options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": self.table}
-        return schemas.conform(spark.read.format("jdbc").options(**options).load(), schemas.DEVICE_TYPES, self.table)
+        """The registry's rows as they are now, read in ranges of ids."""
+        key = next((name for name in self._open(spark).columns if name.lower() == "id"), "id")
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
+        bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.table}) bounds"
+        low, high = (str(bound or 0) for bound in self._open(spark, dbtable=bounds).first())
+        ranges = {"partitionColumn": key, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return schemas.conform(self._open(spark, **ranges), schemas.DEVICE_TYPES, self.table)
+
+    def find(self, devices: DataFrame) -> DataFrame:
+        """Rows that include all entries for the ``id`` values of ``devices``. The database does the selecting."""
+        entries = self._open(devices.sparkSession)
+        found = reduce(DataFrame.union, map(entries.where, _requests(devices, self.connections)))
+        return schemas.conform(found.coalesce(self.connections), schemas.DEVICE_TYPES, self.table)
+
+    def _open(self, spark: SparkSession, **settings: object) -> DataFrame:
+        options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": self.table, **settings}
+        return spark.read.format("jdbc").options(**options).load()
 
 
 Registry = RegistryFile | RegistryDatabase
+
+
+def _requests(devices: DataFrame, ranges: int) -> list[Column]:
+    """Disjoint conditions on ``id`` that cover the devices: lists if these are few, else equally full ranges."""
+    ids = devices.select("id").dropna().distinct()
+    listed = sorted(row.id for row in ids.orderBy("id").take(MAX_LISTED_IDS + 1))
+    if len(listed) <= MAX_LISTED_IDS:
+        # As text, a long list reaches the JVM in one call.
+        lists = (", ".join(f"{value}L" for value in part) for part in itertools.batched(listed, _IDS_PER_LIST))
+        return [F.expr(f"id IN ({values})") for values in lists] or [F.lit(False)]
+    inner = F.percentile_approx("id", [(number + 1) / ranges for number in range(ranges)])
+    cuts, highest = ids.agg(inner, F.max("id")).first()
+    ends = sorted({*cuts[:-1], highest})
+    return [F.col("id").between(start, end) for start, end in zip([listed[0], *(end + 1 for end in ends)], ends)]

@@ -1,5 +1,6 @@
 """Streams of messages, read from and written to a Kafka topic or a folder that stands in for one."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -44,7 +45,15 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, state: Folder, from_latest: bool) -> DataFrame:
         """Stream the topic. Spark's checkpoint records the start, so ``from_latest`` only matters the first time."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.read_options(from_latest)).load())
+        options = self.read_options(from_latest) | (self.start_options(state) if from_latest else {})
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+
+    def start_options(self, state: Folder) -> dict[str, str]:
+        """Pin 'latest' to the moment of the first call, so that all of a job's queries start at the same messages."""
+        if not state.partition_values("started"):
+            (state / f"started={time.time_ns() // 1_000_000}").create()
+        started = state.partition_values("started")[0]
+        return {"startingTimestamp": started, "startingOffsetsByTimestampStrategy": "latest"}
 
     def publish(self, lines: DataFrame, number: int, state: Folder) -> None:
         """Send a batch of values, without keys, unless it was sent before.
@@ -72,7 +81,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class MessageFolder:
     """Parquet files of messages that arrive in a folder.
 
-    ``bytes_per_batch`` limits a micro-batch. ``decoding_tasks`` spreads a few small files over that many tasks.
+    ``bytes_per_batch`` limits a micro-batch of the ingest job. ``decoding_tasks`` spreads a few small files over that
+    many tasks.
     """
 
     path: str
@@ -139,3 +149,14 @@ def _from_lines(lines: DataFrame) -> DataFrame:
 
 MessageSource = KafkaTopic | MessageFolder | JsonFolder
 MessageSink = KafkaTopic | JsonFolder
+
+
+class BatchLimit(ValueError):
+    """A job with a watermark was given a source that limits its micro-batches."""
+
+
+def check_whole_backlog(source: MessageSource) -> None:
+    """Refuse a source that hands over a backlog in portions: one would close minutes for which the next has rows."""
+    in_topic = isinstance(source, KafkaTopic) and "maxoffsetspertrigger" in map(str.lower, source.options)
+    if in_topic or (isinstance(source, MessageFolder) and source.bytes_per_batch):
+        raise BatchLimit("a job that closes windows would drop rows under bytes_per_batch or maxOffsetsPerTrigger")

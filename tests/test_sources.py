@@ -77,3 +77,26 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test").path
+
+
+def test_a_database_is_read_in_parallel_and_asked_only_for_the_devices_at_hand(spark, monkeypatch, capsys):
+    registry = RegistryDatabase("jdbc:derby:memory:fleet;create=true", "many_types", connections=4)
+    entries = [(None, "none"), *((device, "room") for device in range(100))]
+    frame(spark, entries, schemas.DEVICE_TYPES).write.jdbc(registry.url, registry.table)
+    assert (registry.load(spark).rdd.getNumPartitions(), rows_of(registry.load(spark))) == (4, entries)
+
+    few = registry.find(spark.range(7, 12, 4))
+    few.explain()
+    assert "In(id, [11,7])" in capsys.readouterr().out
+    assert rows_of(few) == [(7, "room"), (11, "room")]
+
+    monkeypatch.setattr("dewline.sources.registry.MAX_LISTED_IDS", 5)
+    many = registry.find(spark.range(20, 60))
+    assert (many.rdd.getNumPartitions(), rows_of(many)) == (4, entries[21:61])
+
+
+def test_all_queries_of_a_job_start_at_the_same_moment_of_a_topic(folder):
+    topic = KafkaTopic("broker:9092", "sensors")
+    first = topic.start_options(folder)
+    with patch("time.time_ns", return_value=0):
+        assert topic.start_options(folder) == first
