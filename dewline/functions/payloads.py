@@ -112,7 +112,7 @@ def as_time(token: Column, allow_fraction: bool) -> Column:
 
 def to_message(*fields: Column | str) -> Column:
     """One line of JSON with exactly these fields, nulls written out."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
 def reading_message() -> Column:

@@ -18,6 +18,8 @@ MAX_HOT_KEYS = 65_536
 # Slices are dealt to shuffle partitions by hash. A few for each even out the load, and more gain nothing.
 _SLICES_PER_PARTITION = 4
 _SAMPLED_PER_TASK = 50
+# The fingerprint under which rows outside the sample are counted.
+_UNSAMPLED = 0
 
 
 @dataclass(frozen=True)
@@ -54,24 +56,39 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], beyond_tasks: int | None
 
     This runs a job that reads the key columns, so pass rows from before any shuffle.
     """
-    settings = rows.sparkSession.conf
-    task_rows = int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    sampled = rows.sample(_sampling(rows)[0], seed=0).select(fingerprint(keys).alias("fingerprint"))
+    return _survey(sampled, keys, beyond_tasks)[1]
+
+
+def count_with_skew(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Skew]:
+    """The number of rows and ``measure_skew`` of them, from one job."""
+    is_sampled = F.rand(seed=0) < _sampling(rows)[0]
+    return _survey(rows.select(F.when(is_sampled, fingerprint(keys)).otherwise(_UNSAMPLED).alias("fingerprint")), keys)
+
+
+def _sampling(rows: DataFrame) -> tuple[float, int]:
+    """The share of rows to sample, and how many that leaves of a task's worth."""
+    task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     sampled_per_task = min(_SAMPLED_PER_TASK, task_rows)
+    return sampled_per_task / task_rows, sampled_per_task
+
+
+def _survey(fingerprints: DataFrame, keys: Sequence[str], beyond_tasks: int | None = None) -> tuple[int, Skew]:
+    sampled_per_task = _sampling(fingerprints)[1]
     counts = dict(
-        rows.sample(sampled_per_task / task_rows, seed=0)
-        .select(fingerprint(keys).alias("fingerprint"))
-        .rollup("fingerprint")
+        fingerprints.rollup("fingerprint")
         .count()
-        .where(F.col("count") > sampled_per_task)
+        .where((F.col("count") > sampled_per_task) | F.isnull("fingerprint"))
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS + 1)
     )
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    average_partition = counts.pop(None, 0) / partitions
+    total = counts.pop(None, 0)
+    partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average_partition = (total - counts.pop(_UNSAMPLED, 0)) / partitions
     limit = beyond_tasks * sampled_per_task if beyond_tasks else average_partition
     hot = {key: count for key, count in counts.items() if count >= limit}
     slices = min(math.ceil(sum(hot.values()) / sampled_per_task), _SLICES_PER_PARTITION * partitions)
-    return Skew(tuple(keys), tuple(hot), slices)
+    return total, Skew(tuple(keys), tuple(hot), slices)
 
 
 def fingerprint(keys: Sequence[str]) -> Column:

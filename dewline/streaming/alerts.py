@@ -46,21 +46,23 @@ class Silence(Detector):
 
     def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
         last_seen, silent = memory
-        alerts = []
-        for first, last in zip(minutes["first_time"].tolist(), minutes["last_time"].tolist()):
-            if not silent and last_seen is not None and first - last_seen > self.limit:
-                alerts.append(("silent", last_seen + self.limit, last_seen))
-                silent = True
-            if silent:
-                # A straggler can end a silence that was announced just before it came; 'back' still follows 'silent'.
-                back = first if first > last_seen + self.limit else last_seen + self.limit + MILLISECOND
-                alerts.append(("back", back, last_seen))
-            last_seen, silent = last if last_seen is None else max(last_seen, last), False
-        deadline = self.wake_at((last_seen, silent))
-        if deadline is not None and deadline <= watermark:
-            alerts.append(("silent", deadline, last_seen))
-            silent = True
-        return dict(zip(("alert", "alert_time", "last_seen"), map(np.array, zip(*alerts)))), (last_seen, silent)
+        firsts = minutes["first_time"].astype(np.int64)
+        if last_seen is None and not len(firsts):
+            return {}, memory
+        # Entry k is the last reading before minute k.
+        known = firsts[0] if last_seen is None else last_seen
+        seen = np.maximum.accumulate(np.append(known, minutes["last_time"].astype(np.int64)))
+        deadlines, announced = seen + self.limit, np.arange(len(seen)) < silent
+        is_silent = np.append(firsts > deadlines[:-1], deadlines[-1] <= watermark) | announced
+        begun, ended = np.flatnonzero(is_silent & ~announced), np.flatnonzero(is_silent[:-1])
+        # A straggler can end a silence that was announced just before it came; 'back' still follows 'silent'.
+        back = np.where(firsts[ended] > deadlines[ended], firsts[ended], deadlines[ended] + MILLISECOND)
+        alerts = {
+            "alert": np.repeat(["silent", "back"], [len(begun), len(ended)]),
+            "alert_time": np.concatenate([deadlines[begun], back]),
+            "last_seen": np.concatenate([seen[begun], seen[ended]]),
+        }
+        return alerts, (int(seen[-1]), bool(is_silent[-1]))
 
     def wake_at(self, memory: tuple) -> int | None:
         last_seen, silent = memory

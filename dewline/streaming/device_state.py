@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from dewline.functions.clock import MILLISECOND, window_end
 from dewline.operators.cleaning import measured
 from dewline.schemas import BIGINT, TIMESTAMP
-from dewline.streaming.event_time import CLOCK_LEAD, with_watermark
+from dewline.streaming.event_time import CLOCK_LEAD, with_clock, with_watermark
 from dewline.variants import ALLOWED_DISORDER
 
 # Columns of equal length. Times are microseconds since 1970.
@@ -68,11 +68,10 @@ def detect(readings: DataFrame, detector: Detector) -> DataFrame:
     combined = parts.mapInArrow(lambda batches: _combine(batches, merges), parts.schema)
     times = [field.name for field in detector.alert_schema if field.dataType == TIMESTAMP]
     watermarked = with_watermark(combined, F.timestamp_micros("last_time"), ALLOWED_DISORDER)
-    # Once it has moved the watermark, the clock is blanked. Spark would drop a row as soon as the watermark passes
-    # it, although its minute may still be open, and pandas cannot hold the clock's years.
-    blank_clock = F.lit(None).cast(TIMESTAMP).alias("clock", metadata=watermarked.schema["clock"].metadata)
+    # Spark drops and counts a row once the watermark has reached its clock, which therefore becomes its minute's end.
+    # It is given as a number, because pandas cannot hold the clock's years.
     alerts = (
-        watermarked.select(*combined.columns, blank_clock)
+        with_clock(watermarked, F.col("window_end") + CLOCK_LEAD)
         .groupBy("id")
         .applyInPandasWithState(
             _Follower(detector, merges).update,
@@ -116,8 +115,7 @@ class _Follower:
         stored = state.get if state.exists else ([],) * len(names) + self.detector.first_memory
         minutes, memory = {name: np.array(held) for name, held in zip(names, stored)}, tuple(stored[len(names) :])
         for chunk in () if state.hasTimedOut else chunks:
-            on_time = chunk["window_end"].to_numpy() > watermark
-            minutes = self._merged(minutes, {name: chunk[name].to_numpy()[on_time] for name in names})
+            minutes = self._merged(minutes, {name: chunk[name].to_numpy() for name in names})
 
         due = int(np.searchsorted(minutes[self.detector.due], watermark, side="right"))
         alerts, memory = self.detector.assess({name: held[:due] for name, held in minutes.items()}, memory, watermark)

@@ -17,7 +17,12 @@ CLOCK_LEAD = 5 * 146_097 * DAY
 
 def with_watermark(rows: DataFrame, time: Column | str, delay: int) -> DataFrame:
     """Add the column ``clock`` for ``time``, with a watermark that trails its greatest value by ``delay``."""
-    return rows.withColumn("clock", shifted(time, CLOCK_LEAD)).withWatermark("clock", _interval(delay))
+    return rows.withColumn("clock", shifted(time, CLOCK_LEAD)).withWatermark("clock", interval(delay))
+
+
+def with_clock(watermarked: DataFrame, clock: Column) -> DataFrame:
+    """Give rows that have moved the watermark another ``clock``, by which the next step windows or drops them."""
+    return watermarked.withColumn("clock", clock).withMetadata("clock", watermarked.schema["clock"].metadata)
 
 
 def closed_windows(
@@ -26,14 +31,16 @@ def closed_windows(
     aggregates: Sequence[Column],
     length: int = MINUTE,
     delay: int = ALLOWED_DISORDER,
+    slide: int | None = None,
 ) -> DataFrame:
     """Aggregate by ``keys`` and window, and emit each group once with its ``window_end``, when the window closes.
 
     It closes once a reading lies ``delay`` or more past its end. Readings that come for it afterwards are dropped.
+    Windows overlap if they start every ``slide``. Readings that have a ``clock`` keep it, and its watermark.
     """
+    clocked = readings if "clock" in readings.columns else with_watermark(readings, "event_time", delay)
     return (
-        with_watermark(readings, "event_time", delay)
-        .groupBy(F.window("clock", _interval(length)), *keys)
+        clocked.groupBy(F.window("clock", interval(length), interval(slide or length)), *keys)
         .agg(*aggregates)
         .withColumn("window_end", shifted("window.end", -CLOCK_LEAD))
         .drop("window")
@@ -41,17 +48,15 @@ def closed_windows(
 
 
 def closed_tallies(
-    readings: DataFrame,
-    keys: Sequence[Column | str] = ("id",),
-    length: int = MINUTE,
-    delay: int = ALLOWED_DISORDER,
+    readings: DataFrame, length: int = MINUTE, delay: int = ALLOWED_DISORDER, slide: int | None = None
 ) -> DataFrame:
-    """The tallies of each window as it closes; ``summarise`` turns a micro-batch of them into results.
+    """The tallies of each device and window as it closes; ``Run.each_summary`` turns them into results.
 
     The state has one small row per tally, so that of a hot device is spread over all state partitions.
     """
-    return closed_windows(as_tallies(readings), [*keys, "humidity"], tally_aggregates(), length, delay)
+    return closed_windows(as_tallies(readings), ["id", "humidity"], tally_aggregates(), length, delay, slide)
 
 
-def _interval(length: int) -> str:
+def interval(length: int) -> str:
+    """A length as Spark's window functions take it."""
     return f"{length} microseconds"

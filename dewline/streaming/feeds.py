@@ -1,11 +1,13 @@
 """Play a recorded table to a streaming job in the portions in which it once arrived."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.clock import utc_date
 from dewline.session import scratch_folder
-from dewline.sources.tables import stream_table
+from dewline.sources.tables import read_folders, stream_table
 from dewline.streaming.running import ReadingsJob
 
 
@@ -27,6 +29,14 @@ class RecordedFeed:
         if portion in self.portions:
             (self._waiting / f"portion={portion}").move_to(self._delivered / portion)
 
+    def so_far(self) -> DataFrame:
+        """The rows that have been delivered."""
+        return read_folders(self._delivered.spark, [self._delivered], self._schema)
+
+    def today(self) -> datetime.date:
+        """The date of the latest portion of a daily feed."""
+        return datetime.date.fromisoformat(self.current)
+
     def play(self, job: ReadingsJob) -> DataFrame:
         """Run ``job``, deliver each portion once it is done with the one before, and return its output."""
         query = job.start(stream_table(self._delivered.spark, self.path, self._schema), interval="0 seconds")

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from dewline import schemas
 from dewline.functions.payloads import to_message
 from dewline.operators.decoding import accepted, decode, fail_on_invalid
-from dewline.operators.metrics import DEVICE_WINDOW, summarise
 from dewline.session import scratch_folder
 from dewline.sources.folders import Folder
 from dewline.sources.registry import Registry, RegistryFile
 from dewline.sources.stores import BatchFolder
 from dewline.sources.tables import Fleet, stream_table
-from dewline.sources.topics import JsonFolder, MessageSink, MessageSource
-from dewline.streaming.event_time import closed_tallies
+from dewline.sources.topics import JsonFolder, MessageSink, MessageSource, check_whole_backlog
+from dewline.streaming.event_time import closed_tallies, interval
 from dewline.streaming.feeds import halved_feed
 from dewline.streaming.ingest import recorded_topic, start_rejects
 from dewline.streaming.running import Run, finish
@@ -24,10 +23,26 @@ from dewline.variants import NULLABLE, STANDARD, Variant
 
 @dataclass(frozen=True)
 class Publication:
-    """Where closed minutes get their device type, and where they are sent."""
+    """Where closed minutes get their device type, and where they are sent.
+
+    With a SQL ``statement``, its rows are sent instead of the usual messages. It runs on each micro-batch, and sees the
+    rounded minutes that close in it as ``closed_minutes`` and the registry as it is then as ``device_types``.
+    """
 
     registry: Registry
     sink: MessageSink
+    statement: str | None = None
+
+    def messages(self, minutes: DataFrame, variant: Variant) -> DataFrame:
+        """One JSON ``value`` per row to publish. The registry is asked here: a stream would list its files once."""
+        spark = minutes.sparkSession
+        if self.statement:
+            variant.rounded(minutes).createOrReplaceTempView("closed_minutes")
+            self.registry.load(spark).createOrReplaceTempView("device_types")
+            rows = spark.sql(self.statement)
+        else:
+            rows = variant.labelled(minutes, self.registry.find(minutes)).select(*variant.published_schema.names)
+        return rows.select(to_message("*").alias("value"))
 
 
 @dataclass(frozen=True)
@@ -49,6 +64,7 @@ class MinuteJob:
 
     def start(self, spark: SparkSession) -> list[StreamingQuery]:
         """Start or resume the queries, and expose the streams ``sensor_readings`` and ``closed_minutes`` to SQL."""
+        check_whole_backlog(self.source)
         run = Run(Folder(spark, self.checkpoint), self.interval)
         run.check_outputs(*self._output_folders())
         messages = self.source.stream(spark, run.checkpoint, self.from_latest)
@@ -57,7 +73,7 @@ class MinuteJob:
         self._register_tables(readings)
         queries = [start_rejects(messages, self.variant.allow_fraction, self.rejects, run)] if self.rejects else []
         tallies = closed_tallies(readings, delay=self.variant.allowed_disorder)
-        return [*queries, run.part("minutes").each_result(tallies, self._emit)]
+        return [*queries, run.part("minutes").each_summary(tallies, self._emit)]
 
     def run(self, spark: SparkSession) -> None:
         """Start the job and wait for its end."""
@@ -67,14 +83,12 @@ class MinuteJob:
         """All minutes closed so far, unrounded."""
         return self._store(spark).read().drop("temperature_count")
 
-    def _emit(self, tallies: DataFrame, number: int) -> None:
-        spark = tallies.sparkSession
+    def _emit(self, minutes: DataFrame, number: int) -> None:
+        spark = minutes.sparkSession
         store = self._store(spark)
-        store.append(number, summarise(tallies, DEVICE_WINDOW))
+        store.append(number, minutes)
         if self.publication:
-            # The registry is loaded here, for each batch: joined to the stream, its files would be listed only once.
-            rows = self.variant.labelled(store.read([number]), self.publication.registry.load(spark))
-            lines = rows.select(to_message(*self.variant.published_schema.names).alias("value"))
+            lines = self.publication.messages(store.read([number]), self.variant)
             self.publication.sink.publish(lines, number, Folder(spark, self.checkpoint))
 
     def _output_folders(self) -> list[str]:
@@ -86,13 +100,19 @@ class MinuteJob:
     def _register_tables(self, readings: DataFrame) -> None:
         spark = readings.sparkSession
         Folder(spark, self.minutes).create()
-        schemas.conform(readings, schemas.READINGS, "sensor_readings").createOrReplaceTempView("sensor_readings")
+        register_feed(readings, self.variant.allowed_disorder)
         stream_table(spark, self.minutes, schemas.WINDOW_RESULTS).createOrReplaceTempView("closed_minutes")
 
     def _store(self, spark: SparkSession) -> BatchFolder:
         return BatchFolder(Folder(spark, self.minutes), schemas.WINDOW_RESULTS)
 
 
+def register_feed(readings: DataFrame, allowed_disorder: int) -> None:
+    """Expose a stream to SQL as ``sensor_readings``, with its event times as sent and a watermark on them."""
+    feed = schemas.conform(readings, schemas.READINGS, "sensor_readings")
+    feed.withWatermark("event_time", interval(allowed_disorder)).createOrReplaceTempView("sensor_readings")
+
+
 def minute_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the main job publishes for the recorded topic."""
     return _publish_recorded(Fleet(spark, data_dir), STANDARD)
@@ -107,7 +127,7 @@ def minute_metrics_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job halfway through the recording and start it again: open minutes carry over, none comes twice."""
     fleet = Fleet(spark, data_dir)
     feed = halved_feed(fleet.messages())
-    job = _scratch_job(spark, recorded_topic(fleet, feed.path))
+    job = scratch_job(spark, recorded_topic(fleet, feed.path))
     for half in ("before", "after"):
         feed.deliver(half)
         job.run(spark)
@@ -118,7 +138,7 @@ def minute_metrics_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy the job halfway through the recording, on a topic whose earlier messages it must skip."""
     fleet = Fleet(spark, data_dir)
     feed = halved_feed(fleet.messages())
-    job = _scratch_job(spark, recorded_topic(fleet, feed.path), from_latest=True)
+    job = scratch_job(spark, recorded_topic(fleet, feed.path), from_latest=True)
     for half in ("before", "after"):
         feed.deliver(half)
         job.run(spark)
@@ -128,11 +148,11 @@ def minute_metrics_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_recorded(fleet: Fleet, variant: Variant) -> DataFrame:
     sink = JsonFolder(scratch_folder(fleet.spark, "published").path)
     publication = Publication(RegistryFile(fleet.path("device_types")), sink)
-    _scratch_job(fleet.spark, recorded_topic(fleet), publication=publication, variant=variant).run(fleet.spark)
+    scratch_job(fleet.spark, recorded_topic(fleet), publication=publication, variant=variant).run(fleet.spark)
     return sink.read(fleet.spark, variant.published_schema)
 
 
-def _scratch_job(spark: SparkSession, source: MessageSource, **settings: object) -> MinuteJob:
+def scratch_job(spark: SparkSession, source: MessageSource, **settings: object) -> MinuteJob:
     folder = scratch_folder(spark, "minute-job")
     locations = {name: (folder / name).path for name in ("checkpoint", "minutes", "rejects")}
     return MinuteJob(source, **locations, **settings)

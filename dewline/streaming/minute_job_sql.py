@@ -1,4 +1,4 @@
-"""The results of ``minute_job`` and ``ingest`` in DuckDB SQL."""
+"""The results of ``minute_job``, ``statements`` and ``ingest`` in DuckDB SQL."""
 
 from dewline.operators.rules_sql import (
     FIGURES,
@@ -53,3 +53,19 @@ ARCHIVED_MESSAGES = f"""
 SELECT partition_id, msg_offset, arrived_at, id, event_time, temperature, humidity, event_time::DATE AS event_date
 FROM {NULLABLE_MESSAGES}
 """
+
+OUT_OF_RANGE_MINUTES = f"""
+WITH valid AS {ZERO_FILLED_MESSAGES}
+SELECT id, minute_end AS window_end, type_name, avg_temperature, median_humidity
+FROM (SELECT id, minute_end, {ROUNDED_FIGURES} FROM valid WHERE minute_end <= {final_watermark("valid")} GROUP BY ALL)
+JOIN device_types USING (id)
+WHERE avg_temperature < 15 OR avg_temperature > 32 OR median_humidity < 40 OR median_humidity > 85
+"""
+
+FEED_MINUTES = f"""
+WITH valid AS {NULLABLE_MESSAGES}
+SELECT minute_end - INTERVAL 1 MINUTE AS window_start, minute_end AS window_end, count(*) AS reading_count,
+       count(*) FILTER (id IS NULL OR temperature IS NULL OR humidity IS NULL) AS incomplete_count,
+       max(event_time) AS last_event_time, min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM valid WHERE minute_end > '1970-01-01' AND minute_end <= {final_watermark("valid")} GROUP BY minute_end
+"""

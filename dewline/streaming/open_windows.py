@@ -1,108 +1,111 @@
-"""Sliding windows, sessions and early hourly results: the jobs that go back to a window's readings while it is open."""
+"""Sessions and early hourly results: groups whose median is needed while they are a single row of Spark's state.
 
+That row holds a quantile sketch, which has a bounded size and is exact as long as it has seen few enough values. The
+median of a group that outgrows it is computed, exactly and in many tasks, from the archive that the stream follows.
+"""
+
+import datetime
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.clock import HOUR, MINUTE, elapsed, shifted, window_start
+from dewline.functions.clock import HOUR, MINUTE, shifted, utc_date, window_date, window_start
 from dewline.operators.cleaning import identified, zero_filled
-from dewline.operators.joins import skew_join
-from dewline.operators.metrics import DEVICE_WINDOW, TALLY_TYPES, in_windows, merge_tallies, summarise
-from dewline.operators.skew import measure_skew
-from dewline.schemas import BIGINT, BOOLEAN, TIMESTAMP, columns
-from dewline.session import cached
+from dewline.operators.joins import lookup
+from dewline.operators.metrics import DEVICE_WINDOW
+from dewline.operators.quantiles import exact_median
+from dewline.schemas import BIGINT, TIMESTAMP, columns
+from dewline.session import configured
 from dewline.sources.stores import BatchFolder, KeyedTable
 from dewline.sources.tables import Fleet
-from dewline.streaming.carrying import CarryingJob, Step
+from dewline.streaming.event_time import CLOCK_LEAD, interval, with_watermark
 from dewline.streaming.feeds import daily_feed
+from dewline.streaming.running import ReadingsJob, Run
 from dewline.streaming.windows import FIGURES
-from dewline.variants import STANDARD
+from dewline.variants import ALLOWED_DISORDER
 
-SLIDING_WINDOWS = columns(id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
 SESSIONS = columns(id=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
-EARLY_HOURS = columns(id=BIGINT, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES, is_final=BOOLEAN)
+RUNNING_HOURS = columns(id=BIGINT, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES, last_time=TIMESTAMP)
 
-_WINDOW_TALLIES = columns(id=BIGINT, window_end=TIMESTAMP, last_time=TIMESTAMP, **TALLY_TYPES)
+# Each task merges its own readings into sessions first, so that those of a busy device do not all go to one.
+_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 @dataclass(frozen=True)
-class SlidingMetrics(CarryingJob):
-    """Rounded figures per device over windows of ``minutes`` that start on every minute, appended as they close.
+class GroupJob(ReadingsJob):
+    """``archive`` gives at least the stream's readings of the dates from a first to a last.
 
-    A reading is carried once, with its minute, and counts for those of its windows that are still open.
+    It is only opened for groups with more than ``state_values`` humidities, a number from 8 to 65,535.
     """
 
-    minutes: int = 5
-    carried_schema = _WINDOW_TALLIES
-    clean = staticmethod(zero_filled)
+    archive: Callable[[datetime.date, datetime.date], DataFrame]
+    state_values: int = 1000
 
-    def read(self) -> DataFrame:
-        return self._store.read()
-
-    def _advance(self, step: Step) -> None:
-        tallies = in_windows(step.fresh).select(*step.carried.columns).unionByName(step.carried)
-        ends = [shifted("window_end", later * MINUTE) for later in range(self.minutes)]
-        closing = tallies.withColumn("window_end", F.explode(F.array(*ends))).where(
-            step.after.reached("window_end") & ~step.before.reached("window_end")
+    def _groups(self, readings: DataFrame, window: Column) -> DataFrame:
+        """The stream of each device's figures per ``window``. The median is null if the group has ``outgrown``."""
+        sketch, values = F.kll_sketch_agg_double("humidity", self.state_values), F.count("humidity")
+        lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.500001))
+        return (
+            with_watermark(readings, "event_time", ALLOWED_DISORDER)
+            .groupBy(window, "id")
+            .agg(
+                F.count("*").alias("reading_count"),
+                F.avg("temperature").alias("avg_temperature"),
+                F.when(values.between(1, self.state_values), lower / 2 + upper / 2).alias("median_humidity"),
+                (values > self.state_values).alias("outgrown"),
+                F.min("event_time").alias("first_time"),
+                F.max("event_time").alias("last_time"),
+                F.max("arrived_at").alias("last_arrival"),
+            )
         )
-        windows = STANDARD.rounded(summarise(closing, DEVICE_WINDOW))
-        start = shifted("window_end", -self.minutes * MINUTE)
-        self._store.append(step.number, windows.withColumn("window_start", start))
-        step.carry_on(merge_tallies(tallies.where(~step.after.reached(ends[-1])), DEVICE_WINDOW, {"last_time": F.max}))
 
-    @property
-    def _store(self) -> BatchFolder:
-        return BatchFolder(self.output, SLIDING_WINDOWS)
+    def _with_all_medians(self, groups: DataFrame, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        outgrown, group = groups.where("outgrown"), ["id", "first_time"]
+        first, last = F.min("first_time"), F.max("last_time")
+        *dates, start, end = outgrown.agg(*map(utc_date, (first, last)), *map(F.unix_micros, (first, last))).first()
+        if start is None:
+            return groups
+        # No minute of a device belongs to two groups.
+        minutes = F.explode(F.sequence(_minute("first_time"), _minute("last_time"), F.lit(MINUTE))).alias("minute")
+        covered = outgrown.select(*group, "last_time", "last_arrival", minutes)
+        in_range = F.col("event_time").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
+        readings = clean(self.archive(*dates).where(in_range)).withColumn("minute", _minute("event_time"))
+        members = lookup(readings, covered, ["id", "minute"]).where(
+            "event_time BETWEEN first_time AND last_time AND arrived_at <= last_arrival"
+        )
+        exact = exact_median(members, group, "humidity", "exact")
+        return groups.join(exact, group, "left").withColumn("median_humidity", F.coalesce("exact", "median_humidity"))
 
 
-def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smoother live view: five minutes per device, refreshed every minute."""
-    return SlidingMetrics.in_scratch(spark).drain(Fleet(spark, data_dir).stream_readings())
+def _minute(time: str) -> Column:
+    return F.unix_micros(window_start(time))
 
 
 @dataclass(frozen=True)
-class DeviceSessions(CarryingJob):
+class DeviceSessions(GroupJob):
     """One row per burst of a device's readings, appended when it has been quiet for over ``gap``, a minute or more.
 
-    Readings at or behind the watermark are dropped.
+    A reading that comes out of order joins its session while that is open. It is dropped, and counted as late, only
+    if it lies a whole gap behind the watermark.
     """
 
     gap: int = 5 * MINUTE
-    carried_schema = columns(id=BIGINT, first_time=TIMESTAMP, last_time=TIMESTAMP, **TALLY_TYPES)
-    clean = staticmethod(identified)
 
     def read(self) -> DataFrame:
         return self._store.read()
 
-    def _advance(self, step: Step) -> None:
-        tallies = (
-            step.fresh.where(~step.before.reached("event_time"))
-            .withColumn("first_time", F.col("event_time"))
-            .select(*step.carried.columns)
-            .unionByName(step.carried)
-            .withColumn("minute", window_start("first_time"))
-        )
-        session, is_closed = ["id", "session_start", "session_end"], step.after.reached("session_end")
-        in_sessions = skew_join(tallies, self._session_of_minutes(tallies), measure_skew(tallies, ["id", "minute"]))
-        with cached(in_sessions.select(*session, *TALLY_TYPES)) as assigned:
-            self._store.append(step.number, summarise(assigned.where(is_closed), session))
-            bounds = {"first_time": F.col("session_start"), "last_time": shifted("session_end", -self.gap)}
-            step.carry_on(merge_tallies(assigned.where(~is_closed), session).withColumns(bounds))
-
-    def _session_of_minutes(self, tallies: DataFrame) -> DataFrame:
-        """No session starts in the middle of a minute's readings, so they are found among at most 1,440 rows a day."""
-        in_time = Window.partitionBy("id").orderBy("minute")
-        reached = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(reached.isNull() | (elapsed(reached, "first_time") > self.gap), F.col("first_time"))
-        last_time = F.max("last_time").over(Window.partitionBy("id", "session_start"))
-        return (
-            tallies.groupBy("id", "minute")
-            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-            .withColumn("opening", opening)
-            .withColumn("session_start", F.max("opening").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-            .select("id", "minute", "session_start", shifted(last_time, self.gap).alias("session_end"))
-        )
+    def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
+        sessions = self._groups(identified(readings), F.session_window("clock", interval(self.gap)))
+        with configured(readings.sparkSession, _MERGE_BEFORE_SHUFFLE):
+            return run.each_result(sessions.drop("session_window"), self._append)
+
+    def _append(self, closed: DataFrame, number: int) -> None:
+        bounds = {"session_start": F.col("first_time"), "session_end": shifted("last_time", self.gap)}
+        self._store.append(number, self._with_all_medians(closed, identified).withColumns(bounds))
 
     @property
     def _store(self) -> BatchFolder:
@@ -111,36 +114,34 @@ class DeviceSessions(CarryingJob):
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each burst of activity as one row, for sensors that wake, report and sleep."""
-    return DeviceSessions.in_scratch(spark).drain(Fleet(spark, data_dir).stream_readings())
+    fleet = Fleet(spark, data_dir)
+    return DeviceSessions.in_scratch(spark, archive=fleet.readings_of).drain(fleet.stream_readings())
 
 
 @dataclass(frozen=True)
-class EarlyHours(CarryingJob):
-    """Hourly figures per device that are upserted while the hour is open, and never change once ``is_final``."""
-
-    carried_schema = _WINDOW_TALLIES
-    clean = staticmethod(zero_filled)
+class EarlyHours(GroupJob):
+    """Hourly figures per device. A micro-batch upserts the hours that it changes, and cannot change a closed one."""
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _advance(self, step: Step) -> None:
-        is_final = step.after.reached("window_end")
-        tallies = (
-            in_windows(step.fresh, HOUR)
-            .where(~step.before.reached("window_end"))
-            .select(*step.carried.columns, F.lit(True).alias("changed"))
-            .unionByName(step.carried.withColumn("changed", F.lit(False)))
-        )
-        hours = summarise(tallies, DEVICE_WINDOW, {"changed": F.max}).withColumn("is_final", is_final)
-        self._table.upsert(step.number, hours.where(F.col("changed") | F.col("is_final")))
-        step.carry_on(merge_tallies(tallies.where(~is_final), DEVICE_WINDOW, {"last_time": F.max}))
+        """The hours, each with ``is_final``: whether a reading has come that closes it."""
+        hours = self._table.read()
+        newest = hours.agg(F.max("last_time")).scalar()
+        return hours.withColumn("is_final", shifted("window_end", ALLOWED_DISORDER) <= newest).drop("last_time")
 
-    @property
+    def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
+        hours = self._groups(zero_filled(readings), F.window("clock", interval(HOUR)))
+        hours = hours.withColumn("window_end", shifted("window.end", -CLOCK_LEAD)).drop("window")
+        return run.each_result(hours, self._upsert, mode="update")
+
+    def _upsert(self, changed: DataFrame, number: int) -> None:
+        self._table.upsert(number, self._with_all_medians(changed, zero_filled))
+
+    @cached_property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.output, EARLY_HOURS, DEVICE_WINDOW)
+        return KeyedTable(self.output, RUNNING_HOURS, DEVICE_WINDOW, window_date("window_end"))
 
 
 def early_results_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hourly figures of a feed that arrives day by day, marked final as their hours close."""
-    return daily_feed(Fleet(spark, data_dir).readings()).play(EarlyHours.in_scratch(spark))
+    feed = daily_feed(Fleet(spark, data_dir).readings())
+    return feed.play(EarlyHours.in_scratch(spark, archive=lambda first, last: feed.so_far()))

@@ -2,12 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dewline.operators.metrics import DEVICE_WINDOW, summarise
+from dewline.operators.skew import count_with_skew
 from dewline.session import cached, configured, on_one_machine, scratch_folder
 from dewline.sources.folders import Folder
 
@@ -61,18 +64,32 @@ class Run:
         """
         return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def each_result(self, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+    def each_result(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Compute each micro-batch of a stateful stream, and let ``handle`` use it freely unless it is empty."""
-        # A stateful stream turns adaptive execution off, which the joins and writes after it still need.
-        adaptive = {_ADAPTIVE: self.checkpoint.spark.conf.get(_ADAPTIVE)}
 
         def process(batch: DataFrame, number: int) -> None:
             with cached(batch):
                 if batch.count():
-                    with configured(batch.sparkSession, adaptive):
+                    with self._adaptive(batch):
                         handle(batch, number)
 
-        return self.each_batch(stream, process)
+        return self.each_batch(stream, process, mode)
+
+    def each_summary(self, tallies: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """The same for a stream of closed tallies, of which ``handle`` gets the summary per device and window."""
+
+        def process(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                count, skew = count_with_skew(batch, DEVICE_WINDOW)
+                if count:
+                    with self._adaptive(batch):
+                        handle(summarise(batch, DEVICE_WINDOW, skew=skew), number)
+
+        return self.each_batch(tallies, process)
+
+    def _adaptive(self, batch: DataFrame) -> AbstractContextManager:
+        """A stateful stream turns adaptive execution off, which the joins and writes after it still need."""
+        return configured(batch.sparkSession, {_ADAPTIVE: self.checkpoint.spark.conf.get(_ADAPTIVE)})
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

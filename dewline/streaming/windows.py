@@ -9,23 +9,32 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from dewline.functions.clock import HOUR, utc_date, window_start
+from dewline.functions.clock import HOUR, MINUTE, shifted, utc_date, window_end
 from dewline.operators.cleaning import METRICS, zero_filled
 from dewline.operators.enrichment import edited_registry, type_summaries
-from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, summarise
+from dewline.operators.metrics import as_tallies
 from dewline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
+from dewline.sources.registry import RegistryFile
 from dewline.sources.stores import BatchFolder
 from dewline.sources.tables import Fleet, read_back
-from dewline.streaming.event_time import closed_tallies, closed_windows
+from dewline.streaming.event_time import closed_tallies, closed_windows, with_clock, with_watermark
 from dewline.streaming.feeds import daily_feed
 from dewline.streaming.running import ReadingsJob, Run
-from dewline.variants import STANDARD
+from dewline.variants import ALLOWED_DISORDER, STANDARD
 
 FIGURES = {"avg_temperature": DOUBLE, "median_humidity": DOUBLE}
 DEVICE_FIGURES = columns(id=BIGINT, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
 
+# Given rows with an ``id``, at least the registry's current entries for them; such as a registry's ``find``.
+Lookup = Callable[[DataFrame], DataFrame]
+
+
+def utc_today() -> datetime.date:
+    """The current date in UTC."""
+    return datetime.datetime.now(datetime.UTC).date()
+
 
 @dataclass(frozen=True)
 class WindowJob(ReadingsJob):
@@ -38,16 +47,17 @@ class WindowJob(ReadingsJob):
 
     @abstractmethod
     def _close(self, readings: DataFrame) -> DataFrame:
-        """The stateful part: a stream of what each window held, emitted when it closes."""
+        """The stateful part: a stream of the tallies of each device and window, emitted when it closes."""
 
-    def _finish(self, closed: DataFrame) -> DataFrame:
-        """Output rows for one micro-batch of that stream."""
-        return STANDARD.rounded(summarise(closed, DEVICE_WINDOW))
+    def _finish(self, summaries: DataFrame) -> DataFrame:
+        """Output rows for the summaries of one micro-batch of that stream."""
+        return STANDARD.rounded(summaries)
+
+    def _append(self, summaries: DataFrame, number: int) -> None:
+        self._store.append(number, self._finish(summaries))
 
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_result(
-            self._close(zero_filled(readings)), lambda closed, number: self._store.append(number, self._finish(closed))
-        )
+        return run.each_summary(self._close(zero_filled(readings)), self._append)
 
     @property
     def _store(self) -> BatchFolder:
@@ -71,13 +81,12 @@ def minute_metrics_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 class LabelledMinutes(MinuteMetrics):
     """Unrounded minutes with the date of their emission and the types that the registry gives at that moment."""
 
-    registry: Callable[[], DataFrame]
-    today: Callable[[], datetime.date] = lambda: datetime.datetime.now(datetime.UTC).date()
+    registry: Lookup
+    today: Callable[[], datetime.date] = utc_today
     schema = columns(id=BIGINT, window_end=TIMESTAMP, emitted_on=DATE, type_name=STRING, **FIGURES)
 
-    def _finish(self, closed: DataFrame) -> DataFrame:
-        labelled = summarise(closed, DEVICE_WINDOW).join(self.registry(), "id")
-        return labelled.withColumn("emitted_on", F.lit(self.today()))
+    def _finish(self, summaries: DataFrame) -> DataFrame:
+        return summaries.join(self.registry(summaries), "id").withColumn("emitted_on", F.lit(self.today()))
 
 
 def minute_metrics_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +94,69 @@ def minute_metrics_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet(spark, data_dir)
     feed, device_types, changes = daily_feed(fleet.readings()), fleet.device_types(), fleet.device_type_changes()
 
-    def today() -> datetime.date:
-        return datetime.date.fromisoformat(feed.current)
+    def registry(minutes: DataFrame) -> DataFrame:
+        return edited_registry(device_types, changes.where(utc_date("changed_at") <= feed.today()))
+
+    return feed.play(LabelledMinutes.in_scratch(spark, registry=registry, today=feed.today))
+
+
+@dataclass(frozen=True)
+class LookupLog(ReadingsJob):
+    """For each micro-batch that closes minutes, what the registry answers for exactly the devices that they are of."""
+
+    registry: Lookup
+    today: Callable[[], datetime.date] = utc_today
+
+    def read(self) -> DataFrame:
+        return self._store.read()
+
+    def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
+        return run.each_result(closed_windows(zero_filled(readings), ["id"], [F.count("*")]), self._look_up)
+
+    def _look_up(self, minutes: DataFrame, number: int) -> None:
+        entries = self.registry(minutes).withColumn("match", F.lit(True))
+        answers = (
+            minutes.groupBy("id")
+            .agg(F.count("*").alias("minute_count"))
+            .join(entries, "id", "left")
+            .groupBy("id", "minute_count")
+            .agg(F.count("match").alias("match_count"), F.sort_array(F.collect_list("type_name")).alias("type_names"))
+        )
+        self._store.append(number, answers.withColumn("looked_up_on", F.lit(self.today())))
+
+    @property
+    def _store(self) -> BatchFolder:
+        counts = {"minute_count": BIGINT, "match_count": BIGINT}
+        return BatchFolder(self.output, columns(looked_up_on=DATE, id=BIGINT, **counts, type_names=ArrayType(STRING)))
 
-    def registry() -> DataFrame:
-        return edited_registry(device_types, changes.where(utc_date("changed_at") <= today()))
 
-    return feed.play(LabelledMinutes.in_scratch(spark, registry=registry, today=today))
+def registry_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of the lookups that a feed causes when it arrives day by day."""
+    fleet = Fleet(spark, data_dir)
+    feed, registry = daily_feed(fleet.readings()), RegistryFile(fleet.path("device_types"))
+    return feed.play(LookupLog.in_scratch(spark, registry=registry.find, today=feed.today))
+
+
+@dataclass(frozen=True)
+class SlidingMetrics(WindowJob):
+    """Rounded figures per device over windows of ``minutes`` that start on every minute.
+
+    A late reading counts for those of its windows that are still open.
+    """
+
+    minutes: int = 5
+    schema = columns(id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
+
+    def _close(self, readings: DataFrame) -> DataFrame:
+        return closed_tallies(readings, self.minutes * MINUTE, slide=MINUTE)
+
+    def _finish(self, summaries: DataFrame) -> DataFrame:
+        return STANDARD.rounded(summaries).withColumn("window_start", shifted("window_end", -self.minutes * MINUTE))
+
+
+def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A smoother live view: five minutes per device, refreshed every minute."""
+    return SlidingMetrics.in_scratch(spark).drain(Fleet(spark, data_dir).stream_readings())
 
 
 @dataclass(frozen=True)
@@ -100,10 +165,7 @@ class DistinctMinuteMetrics(WindowJob):
 
     def _close(self, readings: DataFrame) -> DataFrame:
         # Grouping by the whole reading merges copies before the shuffle, and forgets them with their minute.
-        return closed_windows(readings, ["id", "event_time", *METRICS], [F.count("*").alias("copies")])
-
-    def _finish(self, closed: DataFrame) -> DataFrame:
-        return super()._finish(as_tallies(closed))
+        return as_tallies(closed_windows(readings, ["id", "event_time", *METRICS], [F.count("*").alias("copies")]))
 
 
 def dedup_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +175,13 @@ def dedup_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HourlyRollup(WindowJob):
-    """Per type and hour, the mean of its device-minutes' means and the greatest of their medians."""
+    """Per type and hour, the mean of its device-minutes' means and the greatest of their medians.
+
+    Only open minutes are state. Closed ones leave a count, a sum and a maximum per type, which are added up when their
+    hour closes. A marker without a device, in the hour's last minute, tells when that is.
+    """
 
-    registry: Callable[[], DataFrame]
+    registry: Lookup
     schema = columns(
         type_name=STRING,
         window_end=TIMESTAMP,
@@ -125,24 +191,46 @@ class HourlyRollup(WindowJob):
     )
 
     def _close(self, readings: DataFrame) -> DataFrame:
-        return closed_tallies(readings, ["id", window_start("event_time").alias("minute")], HOUR)
-
-    def _finish(self, closed: DataFrame) -> DataFrame:
-        return (
-            type_summaries(summarise(closed, [*DEVICE_WINDOW, "minute"]), self.registry())
-            .groupBy("type_name", "window_end")
-            .agg(
-                F.count("*").alias("device_minutes"),
-                F.avg("avg_temperature").alias("avg_temperature"),
-                F.max("median_humidity").alias("max_median_humidity"),
-            )
+        is_marker = F.col("is_marker")
+        rows = with_watermark(readings, "event_time", ALLOWED_DISORDER).withColumn(
+            "is_marker", F.explode(F.lit([False, True]))
+        )
+        rows = rows.withColumns({name: F.when(~is_marker, F.col(name)) for name in ("id", "humidity")})
+        last_instant = shifted(window_end("clock", HOUR), -1)
+        return closed_tallies(with_clock(rows, F.when(is_marker, last_instant).otherwise(F.col("clock"))))
+
+    def _append(self, summaries: DataFrame, number: int) -> None:
+        hour = ["type_name", "window_end"]
+        minutes = summaries.where(F.col("id").isNotNull())
+        sums = (
+            type_summaries(minutes, self.registry(minutes))
+            .withColumn("window_end", window_end(shifted("window_end", -MINUTE), HOUR))
+            .groupBy(*hour)
+            .agg(F.count("*"), F.sum("avg_temperature"), F.max("median_humidity"))
+            .toDF(*hour, "minutes", "means", "median")
+        )
+        partial = BatchFolder(self.output / "_partial", sums.schema)
+        partial.append(number, sums)
+        closed_until = summaries.where(F.isnull("id")).agg(F.max(F.unix_micros("window_end"))).first()[0]
+        if closed_until is None:
+            return
+        # No minute of these hours can have closed before the previous hours did.
+        previous = [earlier for earlier in self._store.numbers() if earlier < number][-1:]
+        hours = (
+            partial.read(batch for batch in partial.numbers() if batch >= max(previous, default=0))
+            .where(F.unix_micros("window_end") <= closed_until)
+            .join(self._store.read(previous), "window_end", "left_anti")
+            .groupBy(*hour)
+            .agg(F.sum("minutes"), F.sum("means") / F.sum("minutes"), F.max("median"))
         )
+        self._store.append(number, hours.toDF(*self.schema.names))
 
 
 def hourly_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute results rolled up into hourly figures per device type, within one stream."""
     fleet = Fleet(spark, data_dir)
-    return HourlyRollup.in_scratch(spark, registry=fleet.device_types).drain(fleet.stream_readings())
+    registry = RegistryFile(fleet.path("device_types"))
+    return HourlyRollup.in_scratch(spark, registry=registry.find).drain(fleet.stream_readings())
 
 
 @dataclass(frozen=True)

@@ -81,3 +81,14 @@ QUALIFY row_number() OVER (
     PARTITION BY id
     ORDER BY event_time DESC, arrived_at DESC, temperature DESC NULLS LAST, humidity DESC NULLS LAST) = 1
 """
+
+LOGGED_LOOKUPS = f"""
+SELECT day AS looked_up_on, asked.id, minute_count, count(device_types.id) AS match_count,
+       coalesce(list_sort(list(type_name) FILTER (type_name IS NOT NULL)), []) AS type_names
+FROM (SELECT day, id, count(DISTINCT window_end) AS minute_count
+      FROM {on_time_by_day("minute")}
+      JOIN {DAILY_WATERMARKS} ON window_end <= after AND (before IS NULL OR window_end > before)
+      GROUP BY ALL) asked
+LEFT JOIN device_types ON asked.id = device_types.id
+GROUP BY day, asked.id, minute_count
+"""

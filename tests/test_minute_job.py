@@ -11,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from dewline import schemas
 from dewline.plans.messages import export_messages
 from dewline.sources.registry import RegistryFile
-from dewline.sources.topics import JsonFolder, MessageFolder
+from dewline.sources.topics import BatchLimit, JsonFolder, KafkaTopic, MessageFolder
 from dewline.streaming.ingest import IngestJob
 from dewline.streaming.minute_job import MinuteJob, Publication
 from dewline.streaming.progress import describe
 from dewline.streaming.running import finish
+from dewline.streaming.statements import FeedStatement
 from dewline.variants import NULLABLE
 from tests.compare import rows_of
 from tests.fleets import Reading, add_file, at, frame, payload, reading
@@ -177,8 +178,42 @@ def test_an_exported_archive_can_be_replayed_through_the_job(spark, site):
 
 
 def test_progress_shows_the_real_watermark_and_what_came_too_late(spark, site):
-    for time in ("15:06:05", "15:05:31"):
-        site.send(reading(1, time))
-    queries = replace(site.job, source=MessageFolder(site.path("topic"), bytes_per_batch=1)).start(spark)
+    site.send(reading(1, "15:06:05"))
+    site.job.run(spark)
+    site.send(reading(1, "15:05:31"))
+    queries = site.job.start(spark)
     finish(*queries)
     assert describe(queries[-1].lastProgress).endswith("watermark 2025-03-30 15:06:00, 1 dropped as late")
+
+
+@pytest.mark.parametrize(
+    "source", [MessageFolder("topic", bytes_per_batch=1), KafkaTopic("broker", "topic", {"maxOffsetsPerTrigger": "9"})]
+)
+def test_a_backlog_cannot_lose_rows_to_a_batch_size(spark, site, source):
+    with pytest.raises(BatchLimit):
+        replace(site.job, source=source).start(spark)
+
+
+def test_a_statement_publishes_each_minute_once_with_the_registry_of_that_moment(spark, site):
+    statement = "SELECT id, type_name, avg_temperature FROM closed_minutes LEFT JOIN device_types USING (id)"
+    job = replace(site.job, publication=replace(site.job.publication, statement=statement))
+    site.send(reading(3, "15:05:00", 20.125), reading(3, "15:06:30"))
+    job.run(spark)
+    site.register(3, "hall")
+    site.send(reading(3, "15:08:00"))
+    job.run(spark)
+    assert [list(message.values()) for message in site.published()] == [[3, "hall", 20.0], [3, None, 20.13]]
+
+
+def test_windowed_sql_sees_real_times_and_appends_each_window_once(spark, site):
+    statement = "SELECT window.end, count(*) AS readings FROM sensor_readings GROUP BY window(event_time, '2 minutes')"
+    job = FeedStatement(site.job.source, statement, site.path("windows"), site.path("rejects"), site.path("checkpoint"))
+    site.send(reading(1, "15:04:00"), "broken", reading(2, "15:06:04"))
+    assert rows_of(job.run(spark)) == []
+    site.send(reading(None, "15:05:59.999"), reading(2, "15:06:05"))
+    assert rows_of(job.run(spark)) == [(at("15:06:00"), 2)]
+    site.send(reading(1, "15:05:00"))
+    assert rows_of(job.run(spark)) == [(at("15:06:00"), 2)]
+    assert spark.read.parquet(job.rejects).count() == 1
+    with pytest.raises(schemas.SchemaMismatch):
+        replace(job, statement=statement.replace("AS readings", "AS other")).start(spark)

@@ -1,6 +1,7 @@
 """The jobs on a stream of readings carry their state across stops, failures and replays."""
 
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -11,11 +12,12 @@ from dewline import schemas
 from dewline.session import DEPLOYMENT_SETTINGS, configured
 from dewline.sources.tables import Fleet, stream_table
 from dewline.streaming import alerts, alerts_sql, latest, open_windows, windows, windows_sql
+from dewline.streaming.running import finish
 from tests.compare import assert_matches_sql, rows_of
-from tests.fleets import add_file, at, reading
+from tests.fleets import add_file, at, frame, reading
 
 JOBS = {
-    "sliding": (open_windows.SlidingMetrics, {}, windows_sql.SLIDING_WINDOWS),
+    "sliding": (windows.SlidingMetrics, {}, windows_sql.SLIDING_WINDOWS),
     "distinct": (windows.DistinctMinuteMetrics, {}, windows_sql.DISTINCT_READING_MINUTES),
     "rollup": (windows.HourlyRollup, {}, windows_sql.HOURLY_ROLLUP),
     "sessions": (open_windows.DeviceSessions, {}, windows_sql.DEVICE_SESSIONS),
@@ -26,11 +28,30 @@ JOBS = {
 }
 
 
+def feed_of(job):
+    return job.checkpoint.path.removeprefix("file:") + "-feed"
+
+
+def new_job(kind, spark, **settings):
+    """A job in a scratch folder. One that needs an archive gets its own feed for that."""
+    if not issubclass(kind, open_windows.GroupJob):
+        return kind.in_scratch(spark, **settings)
+    job = kind.in_scratch(spark, archive=None, **settings)
+    return replace(job, archive=lambda first, last: spark.read.parquet(feed_of(job)))
+
+
+def progress(job, *readings):
+    """Add readings to the job's feed, run it until it has caught up, and return the reports of its micro-batches."""
+    add_file(feed_of(job), readings)
+    query = job.start(stream_table(job.output.spark, feed_of(job), schemas.READINGS))
+    finish(query)
+    return query.recentProgress
+
+
 def deliver(job, *readings):
-    """Add readings to the job's feed, run it until it has caught up, and return its output."""
-    feed = job.checkpoint.path.removeprefix("file:") + "-feed"
-    add_file(feed, readings)
-    return job.drain(stream_table(job.output.spark, feed, schemas.READINGS))
+    """The same, but return the job's output."""
+    progress(job, *readings)
+    return job.read()
 
 
 def forget_last_commit(job):
@@ -44,7 +65,8 @@ def forget_last_commit(job):
 def interrupted(kind, settings, spark, data_dir):
     """Run a job three times, on readings cut by event time so that none is late. The second run ends in a crash."""
     fleet = Fleet(spark, data_dir)
-    job = kind.in_scratch(spark, **({"registry": fleet.device_types} if kind is windows.HourlyRollup else settings))
+    settings = {"registry": lambda minutes: fleet.device_types()} if kind is windows.HourlyRollup else settings
+    job = new_job(kind, spark, **settings)
     portion = sum((F.col("event_time") > at(stop)).cast("int") for stop in ("00:00:30", "03:17:00"))
     first, second, third = (rows_of(fleet.readings().where(portion == number)) for number in range(3))
     deliver(job, *first)
@@ -78,14 +100,14 @@ def test_state_survives_a_stop_under_the_deployment_settings(spark):
 
 
 def test_a_late_reading_counts_only_for_its_sliding_windows_that_are_still_open(spark):
-    job = open_windows.SlidingMetrics.in_scratch(spark)
+    job = windows.SlidingMetrics.in_scratch(spark)
     deliver(job, reading(1, "10:00:00"), reading(2, "10:03:05"))
     output = deliver(job, reading(1, "10:00:30"), reading(2, "10:09:00")).where("id = 1")
     assert [count for _, count in rows_of(output, "window_end", "reading_count")] == [1, 1, 1, 2, 2]
 
 
 def test_a_session_continues_at_exactly_five_minutes(spark):
-    job = open_windows.DeviceSessions.in_scratch(spark)
+    job = new_job(open_windows.DeviceSessions, spark)
     assert rows_of(deliver(job, reading(1, "10:00:00", 20.0, 40.0), reading(2, "10:05:04"))) == []
     output = deliver(job, reading(1, "10:05:00", None, 50.0), reading(1, "10:10:00.001"), reading(2, "10:10:05"))
     assert rows_of(output) == [(1, at("10:00:00"), at("10:10:00"), 2, 20.0, 45.0)]
@@ -95,7 +117,7 @@ def test_an_hour_is_shown_while_open_and_frozen_when_final(spark):
     def first_hour(*readings):
         return rows_of(deliver(job, *readings).where("id = 1"), "reading_count", "median_humidity", "is_final")
 
-    job = open_windows.EarlyHours.in_scratch(spark)
+    job = new_job(open_windows.EarlyHours, spark)
     assert first_hour(reading(1, "10:10:00", humidity=40.0)) == [(1, 40.0, False)]
     assert first_hour(reading(1, "10:00:00", humidity=50.0), reading(2, "11:00:04")) == [(2, 45.0, False)]
     assert first_hour(reading(2, "11:00:05")) == [(2, 45.0, True)]
@@ -116,3 +138,35 @@ def test_an_older_reading_delivered_later_does_not_replace_the_newest(spark):
     deliver(job, reading(1, "10:00:00", None, 40.0))
     output = deliver(job, reading(1, "09:00:00", 25.0, arrived="11:00:00"))
     assert rows_of(output) == [(1, at("10:00:00"), at("10:00:00"), None, 40.0, 2)]
+
+
+def test_a_reading_out_of_order_joins_its_open_session(spark):
+    job = new_job(open_windows.DeviceSessions, spark)
+    deliver(job, reading(1, "10:00:00"), reading(2, "10:00:30"))
+    output = deliver(job, reading(1, "10:00:20"), reading(2, "10:05:25"))
+    assert rows_of(output, "session_end", "reading_count") == [(at("10:05:20"), 2)]
+
+
+def test_medians_are_exact_on_both_sides_of_what_the_state_holds(spark):
+    readings = [reading(size, "10:00:00", humidity=float(value**2)) for size in range(1, 30) for value in range(size)]
+    output = deliver(new_job(open_windows.EarlyHours, spark, state_values=8), *readings)
+    expected = [(size, (((size - 1) // 2) ** 2 + (size // 2) ** 2) / 2) for size in range(1, 30)]
+    assert rows_of(output, "id", "median_humidity") == expected
+
+
+@pytest.mark.parametrize(
+    ("kind", "settings"),
+    [*(JOBS[name][:2] for name in ("sliding", "sessions", "silence")), (open_windows.EarlyHours, {})],
+    ids=["sliding", "sessions", "alerts", "early"],
+)
+def test_the_source_is_read_once_and_late_readings_are_counted(spark, kind, settings):
+    job = new_job(kind, spark, **settings)
+    assert sum(batch.numInputRows for batch in progress(job, reading(1, "10:00:00"), reading(2, "10:00:01"))) == 2
+    (late,) = progress(job, reading(1, "08:00:00"))
+    assert late.stateOperators[0].numRowsDroppedByWatermark > 0
+
+
+def test_an_open_hour_keeps_only_its_open_minute_as_state(spark):
+    job = windows.HourlyRollup.in_scratch(spark, registry=lambda minutes: frame(spark, [], schemas.DEVICE_TYPES))
+    batches = progress(job, *(reading(1, f"10:{minute:02}:30") for minute in range(50)))
+    assert batches[-1].stateOperators[0].numRowsTotal == 2
