@@ -26,6 +26,7 @@ from dewline.plans import (
     summaries,
 )
 from dewline.plans.late_merge import CompleteMinutes
+from dewline.plans.retention import TieredArchive
 from dewline.sources.folders import Folder
 from dewline.sources.tables import read_back
 from dewline.streaming import alerts, latest, open_windows, windows
@@ -50,12 +51,13 @@ def _streamed(site: Deployment, name: str) -> DataFrame:
 REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
     "decoded-messages": lambda site: messages.as_seen_by_main_job(site.messages()),
     "repaired-messages": lambda site: repair.repair(_stored(site, "quarantine")),
-    "partition-health": lambda site: messages.profile_partitions(site.messages()),
+    "partition-health": lambda site: messages.profile_partitions(site.positioned_messages()),
     "schema-drift": lambda site: messages.count_fields(site.messages()),
     "accumulators": lambda site: minutes.accumulate(site.readings()),
     "variant-comparison": lambda site: minutes.compare_variants(site.readings()),
     "hourly-metrics": lambda site: minutes.hours_from_partials(_stored(site, "minute-partials")),
     "complete-minutes": lambda site: CompleteMinutes(site.result("complete-minutes")).read(),
+    "tiered-archive": lambda site: TieredArchive(site.result("tiered-archive")).report(),
     "early-hours": lambda site: _streamed(site, "early-hours"),
     "latest-state": lambda site: _streamed(site, "latest-state"),
     "late-readings": lambda site: lateness.find_late(site.readings()),
@@ -100,7 +102,7 @@ REPORTS: dict[str, Callable[[Deployment], DataFrame]] = {
 
 def _load_finished_days(site: Deployment, table: Folder) -> None:
     if site.dates:
-        raise ConfigurationError("complete-minutes loads each day's arrivals once and whole, so it takes no dates")
+        raise ConfigurationError("complete-minutes loads each day's arrivals whole, so it takes no dates")
     today = window_start(F.current_timestamp(), DAY)
     CompleteMinutes(table).catch_up(site.readings().where(F.col("arrived_at") < today))
 
@@ -113,28 +115,29 @@ def _merge_registry_edits(site: Deployment, table: Folder) -> None:
 
 # Updating one of these again from the same input changes nothing.
 TABLES: dict[str, Callable[[Deployment, Folder], object]] = {
-    "quarantine": lambda site, table: messages.quarantine(site.messages(), table.path),
-    "cleaned-readings": lambda site, table: quality.store_cleaned(site.readings(), table.path),
-    "minute-partials": lambda site, table: minutes.store_partials(site.readings(), table.path),
+    "quarantine": lambda site, table: messages.quarantine(site.positioned_messages(), table.path),
+    "cleaned-readings": lambda site, table: quality.store_cleaned(site.readings(), table.path, site.dates),
+    "minute-partials": lambda site, table: minutes.store_partials(site.readings(), table.path, site.dates),
     "complete-minutes": _load_finished_days,
-    "daily-summary": lambda site, table: summaries.store_daily_summary(site.readings(), table.path),
+    "daily-summary": lambda site, table: summaries.store_daily_summary(site.readings(), table.path, site.dates),
     "registry-copy": _merge_registry_edits,
-    "device-sketches": lambda site, table: sketches.store_device_sketches(site.readings(), table.path),
+    "device-sketches": lambda site, table: sketches.store_device_sketches(site.readings(), table.path, site.dates),
     "humidity-sketches": lambda site, table: sketches.store_humidity_sketches(
-        site.readings(), site.device_types(), table.path
+        site.readings(), site.device_types(), table.path, site.dates
     ),
 }
 
 # Each takes the deployment, then the job's output and checkpoint.
 STREAMS: dict[str, Callable[[Deployment, Folder, Folder], ReadingsJob]] = {
     "minutes": lambda site, *folders: windows.MinuteMetrics(*folders),
-    "labelled-minutes": lambda site, *folders: windows.LabelledMinutes(*folders, site.device_types),
+    "labelled-minutes": lambda site, *folders: windows.LabelledMinutes(*folders, site.registry().find),
+    "lookup-log": lambda site, *folders: windows.LookupLog(*folders, site.registry().find),
     "distinct-minutes": lambda site, *folders: windows.DistinctMinuteMetrics(*folders),
-    "hourly-rollup": lambda site, *folders: windows.HourlyRollup(*folders, site.device_types),
+    "hourly-rollup": lambda site, *folders: windows.HourlyRollup(*folders, site.registry().find),
     "approximate-hours": lambda site, *folders: windows.ApproximateHours(*folders),
-    "sliding-metrics": lambda site, *folders: open_windows.SlidingMetrics(*folders),
-    "early-hours": lambda site, *folders: open_windows.EarlyHours(*folders),
-    "sessions": lambda site, *folders: open_windows.DeviceSessions(*folders),
+    "sliding-metrics": lambda site, *folders: windows.SlidingMetrics(*folders),
+    "early-hours": lambda site, *folders: open_windows.EarlyHours(*folders, site.readings_of),
+    "sessions": lambda site, *folders: open_windows.DeviceSessions(*folders, site.readings_of),
     "latest-state": lambda site, *folders: latest.LatestState(*folders),
     "silence-alerts": lambda site, *folders: alerts.Alerts(*folders, alerts.Silence()),
     "overheating-alerts": lambda site, *folders: alerts.Alerts(*folders, alerts.Overheating()),

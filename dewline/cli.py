@@ -9,12 +9,16 @@ from datetime import date
 from dewline.catalog import MODELS, REPORTS, STREAMS, TABLES, stream_job
 from dewline.deployment import ConfigurationError, Deployment
 from dewline.plans import messages, minutes, workspace
+from dewline.plans.reconciliation import reconcile_published
+from dewline.plans.retention import TieredArchive
 from dewline.schemas import SchemaMismatch
 from dewline.sources.folders import Folder
+from dewline.sources.topics import BatchLimit
 from dewline.streaming.ingest import IngestJob
 from dewline.streaming.minute_job import MinuteJob, Publication
 from dewline.streaming.progress import logged_progress
 from dewline.streaming.running import finish
+from dewline.streaming.statements import FeedStatement
 from dewline.variants import VARIANTS
 
 Command = Callable[[Deployment, argparse.Namespace], None]
@@ -28,7 +32,7 @@ def live(site: Deployment, options: argparse.Namespace) -> None:
         checkpoint=site.checkpoint(name).path,
         minutes=(site.result(name) / "minutes").path,
         rejects=None if options.strict else (site.result(name) / "rejects").path,
-        publication=Publication(site.registry(), site.output()),
+        publication=Publication(site.registry(), site.output(), options.sql),
         variant=VARIANTS[options.variant],
         from_latest=site.from_latest,
         interval=site.interval,
@@ -47,6 +51,19 @@ def ingest(site: Deployment, options: argparse.Namespace) -> None:
     ).run(site.spark)
 
 
+def watch(site: Deployment, options: argparse.Namespace) -> None:
+    """Run windowed SQL continuously on the stream 'sensor_readings', and append its rows to a table."""
+    FeedStatement(
+        source=site.source(),
+        statement=options.query,
+        output=site.result(options.into).path,
+        rejects=site.result(f"{options.into}-rejects").path,
+        checkpoint=site.checkpoint(f"watch-{options.into}").path,
+        from_latest=site.from_latest,
+        interval=site.interval,
+    ).run(site.spark)
+
+
 def stream(site: Deployment, options: argparse.Namespace) -> None:
     """Follow the archive with one of the further streaming jobs."""
     finish(stream_job(site, options.name).start(site.stream_readings(), site.interval))
@@ -56,7 +73,23 @@ def backfill(site: Deployment, options: argparse.Namespace) -> None:
     """Recompute the published metrics from the archive, and store them by date."""
     folder = site.result(f"backfill-{options.variant}")
     output, untimed = (folder / "minutes").path, (folder / "untimed").path
-    minutes.backfill(site.readings(), site.device_types(), output, untimed, VARIANTS[options.variant])
+    minutes.backfill(site.readings(), site.device_types(), output, untimed, VARIANTS[options.variant], site.dates)
+
+
+def reconcile(site: Deployment, options: argparse.Namespace) -> None:
+    """Hold what the output has received against the archive, and write 'differences' and 'unreadable' to a folder."""
+    folder, inputs = Folder(site.spark, options.output), (site.readings(), site.device_types())
+    recording, variant = site.output().load(site.spark), VARIANTS[options.variant]
+    differences = reconcile_published(recording, *inputs, (folder / "unreadable").path, variant)
+    differences.write.parquet((folder / "differences").path)
+
+
+def retain(site: Deployment, options: argparse.Namespace) -> None:
+    """Add a delivery of readings to the tiered archive, summarise its old dates, and list the folders now unused."""
+    archive = TieredArchive(site.result("tiered-archive"))
+    archive.land(options.number, site.spark.read.parquet(options.delivery))
+    archive.retain(options.days)
+    print(*archive.superseded(), sep="\n")
 
 
 def update(site: Deployment, options: argparse.Namespace) -> None:
@@ -71,7 +104,7 @@ def report(site: Deployment, options: argparse.Namespace) -> None:
 
 def validate(site: Deployment, options: argparse.Namespace) -> None:
     """Find where each partition holds its first unreadable message."""
-    messages.validate(site.messages(), options.strict).write.parquet(options.output)
+    messages.validate(site.positioned_messages(), options.strict).write.parquet(options.output)
 
 
 def replay(site: Deployment, options: argparse.Namespace) -> None:
@@ -81,7 +114,7 @@ def replay(site: Deployment, options: argparse.Namespace) -> None:
 
 def sql(site: Deployment, options: argparse.Namespace) -> None:
     """Run a query over 'readings', 'minute_results' and 'device_types', and add its rows to a table."""
-    workspace.register_tables(site.readings(), site.device_types())
+    workspace.register_tables(site.readings(), site.device_types(), options.query)
     workspace.insert_into(site.spark, options.into, options.query, site.result(options.into).path)
 
 
@@ -117,16 +150,25 @@ def build_parser() -> argparse.ArgumentParser:
     model = "--model", {"required": True, "help": "the model's folder"}
     dates = "--dates", {"nargs": 2, "type": date.fromisoformat, "help": "the first and last date of readings to use"}
     into = "--into", {"required": True, "help": "the table's name"}
+    query = "query", {"help": "a SELECT statement"}
 
-    add(live, variant, strict)
+    add(live, variant, strict, ("--sql", {"help": "publish the rows of a SELECT on closed_minutes and device_types"}))
     add(ingest)
+    add(watch, query, into)
     add(stream, one_of(STREAMS))
     add(backfill, variant, dates)
+    add(reconcile, variant, output, dates)
+    add(
+        retain,
+        ("delivery", {"help": "a Parquet folder of readings"}),
+        ("--number", {"type": int, "required": True, "help": "the delivery's number; a known one is not added again"}),
+        ("--days", {"type": int, "default": 2, "help": "the number of dates whose raw readings are kept"}),
+    )
     add(update, one_of(TABLES), dates)
     add(report, one_of(REPORTS), output, dates)
     add(validate, strict, output)
     add(replay, output, dates)
-    add(sql, ("query", {"help": "a SELECT statement"}), into, dates)
+    add(sql, query, into, dates)
     add(train, one_of(MODELS), model, dates)
     add(score, one_of(MODELS), model, output, dates)
     return parser
@@ -141,5 +183,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         site = Deployment.open(options.deployment, f"dewline {options.command.__name__}")
         with logged_progress(site.spark):
             options.command(replace(site, dates=options.dates), options)
-    except (ConfigurationError, FileExistsError, SchemaMismatch, messages.UnreadableMessage) as error:
+    except (BatchLimit, ConfigurationError, FileExistsError, SchemaMismatch, messages.UnreadableMessage) as error:
         raise SystemExit(f"dewline: {error}") from error

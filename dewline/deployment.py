@@ -77,10 +77,13 @@ class Deployment:
 
     def readings(self) -> DataFrame:
         """The archive of typed readings: all of it, or from the first to the last of ``dates``."""
-        path = self._required("tables", "readings")
         if self.dates:
-            return read_days(self.spark, path, min(self.dates), max(self.dates))
-        return read_table(self.spark, path, schemas.READINGS)
+            return self.readings_of(min(self.dates), max(self.dates))
+        return read_table(self.spark, self._required("tables", "readings"), schemas.READINGS)
+
+    def readings_of(self, first: datetime.date, last: datetime.date) -> DataFrame:
+        """The archive's readings of a range of dates."""
+        return read_days(self.spark, self._required("tables", "readings"), first, last)
 
     def stream_readings(self) -> DataFrame:
         """The archive as a stream, which follows it as it grows."""
@@ -90,6 +93,12 @@ class Deployment:
         """The messages that the source holds now."""
         return self.source().load(self.spark)
 
+    def positioned_messages(self) -> DataFrame:
+        """The same, for jobs that go by each message's partition and offset."""
+        if isinstance(self.source(), JsonFolder):
+            raise ConfigurationError("this job needs partitions and offsets, which a [source] of kind json lacks")
+        return self.messages()
+
     def device_types(self) -> DataFrame:
         """The registry as it is now."""
         return self.registry().load(self.spark)

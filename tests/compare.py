@@ -8,18 +8,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("readings", "raw_messages", "device_types", "device_type_changes", "inspections")
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A connection with the fleet's tables as views."""
+    """A connection with the folder's tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -63,16 +63,23 @@ def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))
 
 
+def recorded(scale: str) -> str:
+    """The folder of recorded tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_fleet() -> str:
     """Recorded tables of about twenty devices."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return recorded("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_fleet() -> str:
     """Recorded tables of about two thousand devices, enough to measure the accuracy of estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return recorded("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from dewline import catalog
 from dewline.cli import main
 from dewline.deployment import ConfigurationError, Deployment
-from dewline.plans import minutes_sql, summaries_sql
+from dewline.plans import messages, minutes_sql, retention_sql, summaries_sql
 from dewline.sources.registry import RegistryDatabase
 from dewline.sources.topics import JsonFolder, KafkaTopic
 from dewline.streaming import minute_job_sql
@@ -134,3 +135,24 @@ def test_credentials_come_from_the_environment(spark, monkeypatch):
 def test_mistakes_in_the_file_are_named(spark, source, message):
     with pytest.raises(ConfigurationError, match=message):
         Deployment(spark, {"source": source}).source()
+
+
+def test_sql_refuses_other_columns_than_a_table_has(spark, site):
+    main([LAPTOP, "sql", "--into", "names", "SELECT type_name FROM device_types"])
+    spark.sql("DROP TABLE names")
+    with pytest.raises(SystemExit, match="holds struct<type_name:string>"):
+        main([LAPTOP, "sql", "--into", "names", "SELECT id FROM device_types"])
+
+
+def test_the_gate_never_passes_lines_without_positions(spark, tmp_path):
+    (tmp_path / "lines.txt").write_text("a made-up line that is no message\n")
+    lines = Deployment(spark, {"source": {"kind": "json", "path": str(tmp_path)}})
+    with pytest.raises(ConfigurationError, match="needs partitions and offsets"):
+        lines.positioned_messages()
+    with pytest.raises(PySparkException, match="a partition and an offset"):
+        messages.validate(lines.messages()).collect()
+
+
+def test_retain_keeps_a_tiered_archive(site, odd_fleet):
+    main([LAPTOP, "retain", f"{odd_fleet}/readings.parquet", "--number", "0"])
+    assert_matches_sql(catalog.REPORTS["tiered-archive"](site), odd_fleet, retention_sql.TIERED_DAYS)

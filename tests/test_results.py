@@ -20,6 +20,8 @@ from dewline.plans import (
     quality_sql,
     registry,
     registry_sql,
+    retention,
+    retention_sql,
     series,
     series_sql,
     summaries,
@@ -34,6 +36,7 @@ from dewline.streaming import (
     minute_job,
     minute_job_sql,
     open_windows,
+    statements,
     windows,
     windows_sql,
 )
@@ -86,10 +89,13 @@ STATEMENTS = {
     registry.registry_coverage: registry_sql.COVERAGE,
     registry.registry_history: registry_sql.VALIDITY_PERIODS,
     registry.metrics_by_type_at_event_time: registry_sql.MINUTES_BY_TYPE_AT_THE_TIME,
+    retention.archive_retention: retention_sql.TIERED_DAYS,
     series.rolling_metrics: series_sql.TRAILING_HOURS,
     series.minute_gap_fill: series_sql.FILLED_MINUTES,
     series.time_weighted_daily: series_sql.TIME_WEIGHTED_DAYS,
     series.smoothed_temperature: series_sql.SMOOTHED_MINUTES,
+    statements.sql_publish_stream: minute_job_sql.OUT_OF_RANGE_MINUTES,
+    statements.sql_window_stream: minute_job_sql.FEED_MINUTES,
     summaries.type_minute_metrics: summaries_sql.TYPE_MINUTES,
     summaries.device_daily_summary: summaries_sql.DAILY_SUMMARY,
     summaries.type_percentiles: summaries_sql.TYPE_PERCENTILES,
@@ -98,7 +104,8 @@ STATEMENTS = {
     summaries.device_trends: summaries_sql.DAILY_TRENDS,
     windows.minute_metrics_late_drop: windows_sql.MINUTES_WITHOUT_LATE_READINGS,
     windows.minute_metrics_live_lookup: windows_sql.LIVE_LABELLED_MINUTES,
-    open_windows.sliding_metrics_stream: windows_sql.SLIDING_WINDOWS,
+    windows.registry_lookup_stream: windows_sql.LOGGED_LOOKUPS,
+    windows.sliding_metrics_stream: windows_sql.SLIDING_WINDOWS,
     windows.dedup_metrics_stream: windows_sql.DISTINCT_READING_MINUTES,
     windows.hourly_rollup_stream: windows_sql.HOURLY_ROLLUP,
     workspace.sql_over_minute_metrics: minutes_sql.DAILY_TYPE_REPORT,

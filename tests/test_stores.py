@@ -1,6 +1,7 @@
 """Stored tables stay right when a write fails halfway, is repeated, or comes out of order."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.plans import minutes_sql, registry_sql
 from dewline.plans.late_merge import CompleteMinutes
+from dewline.plans.messages import quarantine
 from dewline.plans.minutes import backfill
 from dewline.plans.registry import RegistryCopy
+from dewline.plans.retention import TieredArchive
 from dewline.sources.stores import BatchFolder, KeyedTable
 from dewline.sources.tables import Fleet
 from tests.compare import assert_matches_sql, rows_of
-from tests.fleets import frame, reading
+from tests.fleets import as_messages, frame, reading
 
 
 def entries(spark, *rows):
@@ -89,3 +92,70 @@ def test_registry_edits_may_come_in_any_loads(spark, odd_fleet, folder):
         copy.seed(fleet.device_types())
         copy.merge(fleet.device_type_changes().where(F.col("change_id") % 3 == load))
     assert_matches_sql(copy.read(), odd_fleet, registry_sql.CURRENT_REGISTRY)
+
+
+def test_upserts_leave_other_parts_alone_and_the_table_bounded(spark, folder):
+    def files(part):
+        return sorted(Path(folder.path, f"part={part}").glob("*/*.parquet"))
+
+    table = KeyedTable(folder, schemas.DEVICE_TYPES, ["id"], F.col("id"), snapshot_every=3)
+    table.upsert(0, entries(spark, (1, "busy"), (2, "quiet")))
+    quiet = files(2)
+    for version in range(1, 21):
+        table.upsert(version, entries(spark, (1, f"name {version}")))
+        assert len(files(1)) <= 7
+    assert files(2) == quiet
+    assert rows_of(table.read()) == [(1, "name 20"), (2, "quiet")]
+
+
+def test_an_upsert_that_stops_after_its_commit_is_whole(spark, folder, monkeypatch):
+    table = KeyedTable(folder, schemas.DEVICE_TYPES, ["id"], F.col("id"))
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(KeyedTable, "_versions", fail)
+        table.upsert(0, entries(spark, (1, "moved"), (2, "waiting")))
+    assert rows_of(table.read()) == [(1, "moved"), (2, "waiting")]
+    table.upsert(1, entries(spark, (1, "new")))
+    assert rows_of(table.read()) == [(1, "new"), (2, "waiting")]
+
+
+def test_a_backfill_clears_dates_that_come_out_empty(spark, folder):
+    def run(readings, devices, dates=None):
+        registry = entries(spark, *((device, "room") for device in devices))
+        return rows_of(backfill(frame(spark, readings), registry, output.path, untimed.path, dates=dates), "id")
+
+    output, untimed = folder / "minutes", folder / "untimed"
+    readings = [reading(1, "1970-01-01 00:00:00"), reading(2, "08:00:00"), reading(3, "2025-03-31 08:00:00")]
+    run([*readings, readings[1]._replace(event_time=None)], [1, 2, 3])
+    assert run(readings[:1], [2, 3]) == [(2,), (3,)]
+    assert run([], [2, 3], [date(2025, 3, 30)]) == [(3,)]
+    assert spark.read.parquet(untimed.path).count() == 0
+
+
+def test_the_quarantine_outlasts_the_topic(spark, folder):
+    # The messages are made up, and broken on purpose.
+    messages = as_messages(spark, ["one", "two", "three"])
+    quarantine(messages.where("msg_offset < 2"), folder.path)
+    assert rows_of(quarantine(messages.where("msg_offset > 0"), folder.path), "msg_offset") == [(0,), (1,), (2,)]
+
+
+def test_readings_that_land_after_their_days_load_are_merged(spark, folder):
+    readings = [reading(1, "23:59:00", 10.0), reading(1, "23:59:01", 20.0, arrived="2025-03-31 00:10:00")]
+    for archive in (readings, [*readings, reading(1, "23:59:59", 60.0)]):
+        CompleteMinutes(folder).catch_up(frame(spark, archive))
+    merged = rows_of(CompleteMinutes(folder).read(), "reading_count", "avg_temperature", "revisions", "last_loaded_on")
+    assert merged == [(3, 30.0, 2, date(2025, 3, 31))]
+
+
+def test_a_late_delivery_joins_the_summaries_of_its_date_once(spark, folder):
+    first = TieredArchive(folder)
+    first.land(0, frame(spark, [reading(1, "08:00:00", 10.0), reading(1, "2025-04-02 08:00:00")]))
+    first.retain()
+    assert first.superseded() == []
+    for later in (TieredArchive(folder), TieredArchive(folder)):
+        later.land(1, frame(spark, [reading(1, "08:30:00", 30.0, None, arrived="2025-04-02 09:00:00")]))
+        later.retain()
+        assert rows_of(later.report()) == [
+            (1, date(2025, 3, 30), "summary", 1, 2, 10.0, 30.0, 20.0, 50.0),
+            (1, date(2025, 4, 2), "raw", 1, 1, 20.0, 20.0, 20.0, 50.0),
+        ]
+    assert later.superseded() == [f"{folder.path}/batch=1/tier=summary/event_date=2025-03-30"]
