@@ -6,7 +6,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from dewline.operators.skew import Skew, measure_skew
 
@@ -15,11 +15,13 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of numbers, times and texts against the broadcast limit."""
+    """Measure a table of numbers, times, texts and arrays of them against the broadcast limit."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    texts = [F.octet_length(field.name) for field in table.schema if isinstance(field.dataType, StringType)]
+    arrays = [field.name for field in table.schema if isinstance(field.dataType, ArrayType)]
+    lists = [8 * F.array_size(name) + F.octet_length(F.col(name).cast("string")) for name in arrays]
     fixed = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in texts + lists), fixed)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
