@@ -45,7 +45,7 @@ def test_a_slow_partition_holds_up_a_minute(spark):
 
 
 def test_a_spike_returns_but_a_step_does_not(spark):
-    assert rows_of(faults.find_spikes(by_minute(spark, 20.0, 26.0, 20.5, 28.0, 28.5))) == [
+    assert rows_of(faults.find_spikes(by_minute(spark, 20.0, 26.0, 20.5, 21.0, 28.0, 28.5))) == [
         (1, at("10:01:00"), 26.0, 20.0, 20.5)
     ]
 
@@ -65,9 +65,9 @@ def test_a_hole_is_bridged_by_a_straight_line(spark):
     assert filled == [(20.0, False), (pytest.approx(21), True), (pytest.approx(22), True), (23.0, False)]
 
 
-def test_a_value_weighs_as_long_as_it_is_the_newest(spark):
+def test_a_value_weighs_as_long_as_it_is_the_newest_but_at_most_ten_minutes(spark):
     days = series.weight_by_time(by_minute(spark, 10.0, None, None, 30.0, 99.0))
-    assert rows_of(days, "covered_us", "weighted_temperature") == [(4 * MINUTE, 15.0)]
+    assert rows_of(days, "covered_us", "weighted_temperature") == [(14 * MINUTE, (3 * 10 + 1 * 30 + 10 * 99) / 14)]
 
 
 def test_half_a_degree_in_five_minutes_is_six_per_hour(spark):
