@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, none of whose links ever reach the Spark driver."""
+"""Connected components of a graph of any size, whose links are never gathered in one place."""
 
 from collections.abc import Iterator
 
@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.operators.joins import lookup
 from dewline.session import materialize
 
 LINKS = "node long, root long"
@@ -26,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(downward.hint("rebalance", "node").mapInArrow(_contract, LINKS))
         if _are_stars(links):
             return links
-        parents = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = links.join(parents, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        parents = materialize(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above")))
+        links = lookup(links, parents, ["root"], "left").select("node", F.coalesce("above", "root").alias("root"))
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:

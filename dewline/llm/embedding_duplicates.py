@@ -69,13 +69,13 @@ class EmbeddingDuplicates:
         found = materialize(self._compare_all(nodes.select("node", "copies", "label", "embedding")))
         components = connected_components(found.where(F.col("node") != F.col("root")).select("node", "root"))
         degrees = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-        linked = (
+        linked = materialize(
             with_roots(nodes.select("node", "digest", "first_id", "copies").join(degrees, "node", "left"), components)
             .withColumn("n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0)))
             .where(F.col("n_links") > 0)
         )
-        names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        return materialize(linked.join(names, "root").select("digest", "n_links", "component_id"))
+        names = materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
+        return lookup(linked, names, ["root"]).select("digest", "n_links", "component_id")
 
     def _compare_all(self, nodes: DataFrame) -> DataFrame:
         """Per tile and linked node, the rows that it is linked to and the ``root`` of its component in the tile.

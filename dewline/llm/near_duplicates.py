@@ -75,13 +75,13 @@ class NearDuplicates:
         if further.count():
             components = connected_components(components.union(further))
 
-        placed = with_roots(texts.drop("buckets"), components)
+        placed = materialize(with_roots(texts.drop("buckets"), components))
         summaries = placed.groupBy("root").agg(
             F.min("first_id").alias("class_id"),
             F.sum("copies").alias("class_size"),
             F.min(F.struct(F.isnull("first_id"), "first_id", "digest"))["digest"].alias("first_text"),
         )
-        classes = placed.join(summaries.where(F.col("class_size") > 1), "root")
+        classes = lookup(placed, materialize(summaries.where(F.col("class_size") > 1)), ["root"])
         is_first_text = (F.col("digest") == F.col("first_text")).alias("is_first_text")
         return materialize(classes.select("digest", "class_id", "class_size", is_first_text))
 
@@ -151,7 +151,7 @@ def _around_leaders(members: DataFrame) -> DataFrame:
 
 def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
     """One group per bucket whose followers lie in several components. Those outside the largest one probe."""
-    followers = with_roots(members.where(F.col("node") != F.col("leader")), components)
+    followers = materialize(with_roots(members.where(F.col("node") != F.col("leader")), components))
     split = (
         followers.groupBy("bucket", "root")
         .count()
@@ -160,5 +160,5 @@ def _still_apart(members: DataFrame, components: DataFrame) -> DataFrame:
         .where(F.col("components") > 1)
     )
     probing = (F.col("root") != F.col("largest")).alias("probing")
-    groups = followers.join(split, "bucket").select(F.col("bucket").alias("group"), "node", "size", "root", probing)
-    return materialize(groups)
+    groups = lookup(followers, materialize(split), ["bucket"])
+    return groups.select(F.col("bucket").alias("group"), "node", "size", "root", probing)
