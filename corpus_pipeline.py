@@ -13,7 +13,6 @@ from dewline.llm.near_duplicates import NearDuplicates
 from dewline.llm.queries import multilingual_tokenizer, quality_classifier, read_corpus
 from dewline.llm.suffix_dedup import remove_repeats
 from dewline.session import scratch_folder
-from dewline.sources.tables import write_new
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,5 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder that also has ``labels`` and ``benchmark``."""
     docs, folder = read_corpus(spark, sf_dir), scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = write_new(stage(spark, docs, sf_dir), (folder / name).path)
+        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
+        docs = spark.read.parquet((folder / name).path)
     return docs
