@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 
 from dewline.llm.blocks import Texts
-from dewline.llm.characters import LETTER, MARK, NUMBER, OTHER, SPACE, Characters, class_table
+from dewline.llm.characters import LETTER, MARK, OTHER, SPACE, Characters, class_table
 
 # What may follow an apostrophe to form a piece of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")

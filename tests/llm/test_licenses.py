@@ -3,8 +3,6 @@
 import random
 import re
 
-import pytest
-
 from dewline.llm import license_templates as texts
 from dewline.llm.license_templates import Template
 from dewline.llm.licenses import LicenseScanner

@@ -102,7 +102,8 @@ def test_tokens_equal_those_of_tiktoken(spark, result, data_dir):
 @recorded(queries.near_duplicate_classes)
 def test_copies_share_a_class_that_its_first_document_names(result, data_dir):
     checks = """
-        SELECT count(DISTINCT class_id) OVER (PARTITION BY text) = 1, class_id = min(doc_id) OVER (PARTITION BY class_id)
+        SELECT count(DISTINCT class_id) OVER (PARTITION BY text) = 1,
+               class_id = min(doc_id) OVER (PARTITION BY class_id)
         FROM result FULL JOIN documents USING (doc_id)
     """
     assert_holds(result, data_dir, checks)
