@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import astuple, dataclass, field, replace
-from functools import reduce
 from typing import Self
 
 import numpy as np
@@ -47,6 +46,7 @@ class SuffixIndex:
     """An index in ``folder``. Text of an earlier batch precedes that of a later one; within a batch, ids decide.
 
     Documents without a ``doc_id`` or a text are left out. ``suffix_dedup.cut_repeats`` applies what the index finds.
+    Pass stored tables, whose rows come in the same order when a lost task is run again.
     """
 
     folder: Folder
@@ -123,27 +123,25 @@ class SuffixIndex:
         spark, sharding = self.folder.spark, self.sharding
         texts = documents.where(F.col("doc_id").isNotNull()).select(*document_key(), "text")
         with configured(spark, _JOB_SETTINGS), ExitStack() as tables:
-            by_age = enumerate(self.levels())
-            stored = [self._level(number, tables).withColumn("age", F.lit(age)) for age, number in by_age]
-            nothing = spark.range(0).select(F.col("id").cast("int").alias("shard"))
-            levels = reduce(DataFrame.union, stored) if stored else nothing
             updated = (
                 texts.mapInArrow(sharding.deal, PARCEL)
                 .groupBy("shard")
-                .cogroup(levels.groupBy("shard"))
+                .cogroup(self._stored_levels(tables).groupBy("shard"))
                 .applyInArrow(lambda parcels, own: sharding.update(parcels, own, merged_levels), PARCEL)
             )
             writer = updated.write.format("parquet").options(**_FILE_OPTIONS, path=path)
             writer.partitionBy("kind").bucketBy(self.buckets, "shard").saveAsTable(self._table_name(tables))
 
-    def _level(self, number: int, tables: ExitStack) -> DataFrame:
-        """Only the catalog can tell Spark that files are bucketed, so the level is an external table for one job."""
-        name, location = self._table_name(tables), self._level_folder(number).path.replace("'", r"\'")
-        self.folder.spark.sql(
-            f"CREATE TABLE {name} (shard INT, rows BINARY, places BINARY) USING parquet "
-            f"CLUSTERED BY (shard) INTO {self.buckets} BUCKETS LOCATION '{location}'"
+    def _stored_levels(self, tables: ExitStack) -> DataFrame:
+        """Only the catalog can tell Spark that files are bucketed, so the levels are an external table for one job."""
+        spark, name = self.folder.spark, self._table_name(tables)
+        spark.sql(
+            f"CREATE TABLE {name} (shard INT, rows BINARY, places BINARY, age INT) USING parquet PARTITIONED BY (age) "
+            f"CLUSTERED BY (shard) INTO {self.buckets} BUCKETS LOCATION {_quoted(self.folder)}"
         )
-        return self.folder.spark.table(name)
+        for age, number in enumerate(self.levels()):
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION (age = {age}) LOCATION {_quoted(self._level_folder(number))}")
+        return spark.table(name)
 
     def _table_name(self, tables: ExitStack) -> str:
         name = f"suffix_level_{uuid.uuid4().hex}"
@@ -172,6 +170,10 @@ def document_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant")]
 
 
+def _quoted(folder: Folder) -> str:
+    return "'" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _hot_anchors(documents: DataFrame, cutter: Cutter, fragments: float) -> bytes:
     """The ascending hashes of the anchors that have more than so many different ``fragments``, going by a sample."""
 
