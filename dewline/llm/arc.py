@@ -1,7 +1,7 @@
 """Parse legacy ARC web archives, versions 1 and 2, plain or gzipped.
 
-A file starts with a ``filedesc://`` record that states the version. Every record is one header line, whose last field
-declares the length of the block that follows.
+A file starts with a ``filedesc://`` record, whose fields show the version. Every record is one header line, whose last
+field declares the length of the block that follows.
 """
 
 import datetime

@@ -88,13 +88,18 @@ def to_batch(schema: StructType, columns: Sequence[pa.Array | np.ndarray | list]
 
 
 def add_columns(
-    rows: DataFrame, source: str, added: StructType, compute: BlockFunction, block_bytes: int = BLOCK_BYTES
+    rows: DataFrame,
+    source: str,
+    added: StructType,
+    compute: BlockFunction,
+    block_bytes: int = BLOCK_BYTES,
+    keep_source: bool = True,
 ) -> DataFrame:
     """Append the columns ``added``, which ``compute`` derives from one block of the column ``source`` at a time.
 
     All columns travel through the Python worker, so select the ones that are needed first.
     """
-    replaced = {name.lower() for name in added.names}
+    replaced = {name.lower() for name in (added.names if keep_source else [*added.names, source])}
     position = [name.lower() for name in rows.columns].index(source.lower())
     kept = [index for index, name in enumerate(rows.columns) if name.lower() not in replaced]
     # Going by position makes any column name safe.

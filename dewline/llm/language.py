@@ -51,10 +51,11 @@ class LanguageIdentifier:
 
         A language's lexicon has the ``lexicon_words`` that occur in most of those texts. Each text also gives one run
         of up to ``run_words`` words, from anywhere in it. Rows without a language or without words are ignored.
+        The model takes half a megabyte per language.
         """
         classes, worded = class_table(), columns(words=ArrayType(STRING))
-        sample = _sample(documents, texts_per_language).withColumnRenamed("text", "words")
-        sample = add_columns(sample, "words", worded, lambda texts: [_word_lists(texts, classes)])
+        sample = _sample(documents, texts_per_language)
+        sample = add_columns(sample, "text", worded, lambda texts: [_word_lists(texts, classes)], keep_source=False)
         sample = materialize(sample.where(F.size("words") > 0))
         length = F.least(F.pmod(F.xxhash64("lot"), F.lit(run_words)) + 1, F.size("words"))
         run = F.slice("words", (F.pmod("lot", F.size("words") - length + 1) + 1).cast("int"), length.cast("int"))

@@ -88,8 +88,7 @@ class NearDuplicates:
     def _distinct_texts(self, documents: DataFrame) -> DataFrame:
         """One numbered ``node`` per text, with its buckets. The texts themselves are not shuffled."""
         rows = documents.select("doc_id", digest_of("text"), F.octet_length("text").alias("size"), "text")
-        added = columns(buckets=ArrayType(BIGINT))
-        signed = add_columns(rows.withColumnRenamed("text", "buckets"), "buckets", added, self._buckets)
+        signed = add_columns(rows, "text", columns(buckets=ArrayType(BIGINT)), self._buckets, keep_source=False)
         texts = signed.groupBy("digest", F.coalesce("size", F.lit(0)).alias("size"), "buckets").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
         )
@@ -110,6 +109,7 @@ class NearDuplicates:
         return tiles.groupBy("group", *TILE).applyInArrow(lambda tile: self._link(tile), LINKS)
 
     def _link(self, tile: pa.Table) -> pa.Table:
+        """Connect a tile's similar members. Pairs that are connected, or that a bound rules out, are skipped."""
         members, probes, targets = arrange(tile)
         shingles = Shingles.of(members["text"], self.width)
         codes = pa.array(shingles.hashes).dictionary_encode().indices.to_numpy().astype(np.intp)

@@ -67,9 +67,9 @@ class QualityClassifier:
             .limit(max_examples)
         )
         labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        labelled = labelled.select(digest_of("text"), "label", F.col("text").alias("terms"))
+        labelled = labelled.select(digest_of("text"), "label", "text")
         table = (
-            add_columns(labelled, "terms", columns(terms=ArrayType(FloatType())), _term_lists)
+            add_columns(labelled, "text", columns(terms=ArrayType(FloatType())), _term_lists, keep_source=False)
             .groupBy("digest")
             .agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
             .orderBy("digest")

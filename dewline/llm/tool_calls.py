@@ -62,31 +62,10 @@ class ToolCallLinker:
         an empty message.
         """
         events = self._events(turns)
-        calls, results = (events.where(F.col("kind") == kind) for kind in (CALL, RESULT))
-        named, answers = _first_by_id(calls, "call"), _first_by_id(results, "answer")
-        pairs = materialize(named.join(answers.hint("shuffle_hash"), _IDENTIFIER, "left"))
-        needs = calls.select("node", "conversation", F.explode("needs").alias("call_id"))
-        needs = materialize(needs.join(pairs, _IDENTIFIER, "left").select("node", F.col("call").alias("need")))
-        dangling = needs.where(F.isnull("need")).select("node", F.lit(True).alias("dangling")).distinct()
-        levels = topological_levels(calls.select("node"), needs.where(F.col("need").isNotNull()))
-        replies = results.select(F.col("node").alias("answer"), F.col("body").alias("result"))
-        replies = pairs.join(replies, "answer").select(F.col("call").alias("node"), "result")
-
-        # Prose and events without an id have no partner, and would all meet on one key.
-        linked = (
-            events.where(F.col("call_id").isNotNull())
-            .join(pairs, _IDENTIFIER, "left")
-            .where(~F.col("node").eqNullSafe(F.col("answer")))
-            .join(replies, "node", "left")
-            .join(levels, "node", "left")
-            .join(dangling, "node", "left")
-            .withColumn("problems", _problems())
-            .unionByName(events.where(F.isnull("call_id")), allowMissingColumns=True)
-        )
         postponed = F.col("after") > F.col("node")
         order = {"anchor": F.coalesce("after", "node"), "delay": F.when(postponed, F.col("depth")).otherwise(0)}
         outputs = ["turn", "kind", "call_id", "depth", "problems", "json"]
-        rows = linked.withColumns({**order, "json": _serialised()}).select("conv_id", *order, "node", *outputs)
+        rows = _linked(events).withColumns({**order, "json": _serialised()}).select("conv_id", *order, "node", *outputs)
         ordered = in_order(rows, ["conv_id"], [*order, "node"], measure_skew(events, ["conv_id"]))
         return ordered.scan(step=sum_before(F.lit(1))).to_frame().select("conv_id", "step", *outputs)
 
@@ -179,6 +158,31 @@ def _references(value: object, path: str) -> Iterator[tuple[str, str]]:
             yield from _references(inner, inner_path)
 
 
+def _linked(events: DataFrame) -> DataFrame:
+    """The events without the results that calls claim; calls with their ``result``, level and further problems."""
+    calls, results = (events.where(F.col("kind") == kind) for kind in (CALL, RESULT))
+    answers = _first_by_id(results, "answer").hint("shuffle_hash")
+    pairs = materialize(_first_by_id(calls, "call").join(answers, _IDENTIFIER, "left"))
+    replies = pairs.join(results.select(F.col("node").alias("answer"), F.col("body").alias("result")), "answer")
+
+    needs = calls.select("node", "conversation", F.explode("needs").alias("call_id"))
+    needs = materialize(needs.join(pairs, _IDENTIFIER, "left").select("node", F.col("call").alias("need")))
+    levels = topological_levels(calls.select("node"), needs.where(F.col("need").isNotNull()))
+    dangling = needs.where(F.isnull("need")).select("node", F.lit(True).alias("dangling")).distinct()
+
+    # Prose and events without an id have no partner, and would all meet on one key.
+    return (
+        events.where(F.col("call_id").isNotNull())
+        .join(pairs, _IDENTIFIER, "left")
+        .where(~F.col("node").eqNullSafe(F.col("answer")))
+        .join(replies.select(F.col("call").alias("node"), "result"), "node", "left")
+        .join(levels, "node", "left")
+        .join(dangling, "node", "left")
+        .withColumn("problems", _problems())
+        .unionByName(events.where(F.isnull("call_id")), allowMissingColumns=True)
+    )
+
+
 def _first_by_id(events: DataFrame, name: str) -> DataFrame:
     return events.where(F.col("call_id").isNotNull()).groupBy(*_IDENTIFIER).agg(F.min("node").alias(name))
 
