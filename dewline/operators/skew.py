@@ -57,13 +57,13 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], beyond_tasks: int | None
     This runs a job that reads the key columns, so pass rows from before any shuffle.
     """
     sampled = rows.sample(_sampling(rows)[0], seed=0).select(fingerprint(keys).alias("fingerprint"))
-    return _survey(sampled, keys, beyond_tasks)[1]
+    return _tally(sampled, keys, beyond_tasks)[1]
 
 
 def count_with_skew(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Skew]:
     """The number of rows and ``measure_skew`` of them, from one job."""
     is_sampled = F.rand(seed=0) < _sampling(rows)[0]
-    return _survey(rows.select(F.when(is_sampled, fingerprint(keys)).otherwise(_UNSAMPLED).alias("fingerprint")), keys)
+    return _tally(rows.select(F.when(is_sampled, fingerprint(keys)).otherwise(_UNSAMPLED).alias("fingerprint")), keys)
 
 
 def _sampling(rows: DataFrame) -> tuple[float, int]:
@@ -73,7 +73,7 @@ def _sampling(rows: DataFrame) -> tuple[float, int]:
     return sampled_per_task / task_rows, sampled_per_task
 
 
-def _survey(fingerprints: DataFrame, keys: Sequence[str], beyond_tasks: int | None = None) -> tuple[int, Skew]:
+def _tally(fingerprints: DataFrame, keys: Sequence[str], beyond_tasks: int | None = None) -> tuple[int, Skew]:
     sampled_per_task = _sampling(fingerprints)[1]
     counts = dict(
         fingerprints.rollup("fingerprint")

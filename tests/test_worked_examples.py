@@ -6,7 +6,7 @@ import pytest
 
 from dewline import schemas
 from dewline.functions.clock import MINUTE, SECOND
-from dewline.plans import climate, faults, lateness, quality, series, summaries
+from dewline.plans import calibration, climate, faults, lateness, quality, series, summaries
 from dewline.plans.reconciliation import reconcile_published
 from tests.compare import rows_of
 from tests.fleets import as_messages, at, frame, payload, reading
@@ -76,6 +76,11 @@ def test_half_a_degree_in_five_minutes_is_six_per_hour(spark):
     assert trend == [(pytest.approx(6), pytest.approx(-1))]
 
 
+def test_a_baseline_leaves_out_a_glitch(spark):
+    baselines = calibration.clip_outliers(by_minute(spark, *[19.0, 21.0] * 20, 100.0))
+    assert rows_of(baselines) == [(1, 41, 40, 1, pytest.approx(20), pytest.approx(1))]
+
+
 def test_copies_merge_and_contradictions_show(spark):
     sent = [reading(1, "10:00:00"), reading(1, "10:00:00", arrived="11:00:00"), reading(1, "10:00:00", 21.0)]
     distinct = rows_of(quality.deduplicate(frame(spark, sent)), "temperature", "copies", "variants")
