@@ -61,10 +61,10 @@ def convert_arc(
     precedence = -F.unix_seconds(F.to_timestamp("date")) if precedence is None else precedence
     is_shareable = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes)
     shareable = F.when(is_shareable, F.col("content"))
-    survey = read_arc(spark, source, with_payloads=False).withColumns({"content": shareable, "rank": precedence})
-    survey = materialize(survey.select("archive", "offset", "error", "record_id", "content", "rank"))
+    listing = read_arc(spark, source, with_payloads=False).withColumns({"content": shareable, "rank": precedence})
+    listing = materialize(listing.select("archive", "offset", "error", "record_id", "content", "rank"))
     originals = (
-        survey.where(F.col("content").isNotNull())
+        listing.where(F.col("content").isNotNull())
         .groupBy("content")
         .agg(F.max(F.struct("rank", "record_id"))["record_id"].alias("original"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
@@ -80,7 +80,7 @@ def convert_arc(
         "payload": F.when(revisits, F.lit(b"")).otherwise(F.col("payload")),
     }
     write_warc(lookup(records, materialize(originals), ["content"], "left").withColumns(as_revisit), target)
-    return survey.where(F.col("error").isNotNull()).select("archive", "offset", "error")
+    return listing.where(F.col("error").isNotNull()).select("archive", "offset", "error")
 
 
 def write_warc(records: DataFrame, target: str, records_per_file: int = 50_000) -> None:

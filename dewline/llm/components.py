@@ -19,7 +19,7 @@ _LINKS_AT_ONCE = 1 << 20
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``node`` and ``root``, each node with the smallest node of its component as ``root``.
 
-    That smallest node has no row. Rounds alternate between contracting the links that meet in a task and re-attaching
+    That smallest node has no row. Passes alternate between contracting the links that meet in a task and re-attaching
     links to their root's root, so long chains shrink geometrically. A node with very many links is spread over tasks.
     """
     while True:

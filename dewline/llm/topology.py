@@ -21,8 +21,8 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``depth`` is the length of its longest chain of needs, and ``after`` the greatest node among itself and all that it
     needs in the end. Nodes in or behind a cycle get no row.
 
-    A round runs Kahn's algorithm on ranges of neighbouring nodes, and then joins what it has settled to the nodes that
-    still wait. So a chain costs a round per range that it crosses, not per edge.
+    A pass runs Kahn's algorithm on ranges of neighbouring nodes, and then joins what it has settled to the nodes that
+    still wait. So a chain costs a pass per range that it crosses, not per edge.
     """
     needs = edges.groupBy("node").agg(F.collect_set("need").alias("needs"))
     waiting = nodes.join(needs, "node", "left").select(
