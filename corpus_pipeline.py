@@ -4,6 +4,9 @@ Every stage takes the documents that the one before has kept, and is stored as P
 but the last return the columns that they were given, extra ones included. An empty table passes through as empty.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,8 @@ from dewline.llm.decontamination import Decontaminator
 from dewline.llm.near_duplicates import NearDuplicates
 from dewline.llm.queries import multilingual_tokenizer, quality_classifier, read_corpus
 from dewline.llm.suffix_dedup import remove_repeats
-from dewline.session import scratch_folder
+from dewline.session import build_session, scratch_folder
+from dewline.sources.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +67,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder that also has ``labels`` and ``benchmark``."""
-    docs, folder = read_corpus(spark, sf_dir), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet((folder / name).path)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, stages: list[tuple] = STAGES) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder that also has ``labels`` and ``benchmark``.
+
+    Each stage's table appears whole under its name in ``output``, by default a scratch folder. A stage whose table is
+    there already is skipped, so a run that was stopped can be resumed.
+    """
+    docs, folder = read_corpus(spark, sf_dir), Folder(spark, output) if output else scratch_folder(spark, "corpus")
+    for name, stage in stages:
+        if not (folder / name).exists():
+            attempt = folder / f"_attempt-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            attempt.move_to(folder / name)
         docs = spark.read.parquet((folder / name).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
