@@ -70,6 +70,18 @@ def test_an_empty_corpus_passes_through_the_pipeline(result):
     assert result.count() == 0
 
 
+def test_a_stopped_pipeline_resumes_at_its_unfinished_stage(spark, folder, planted_corpus):
+    def keep(spark, docs, data_dir):
+        return docs.where("doc_id = 1")
+
+    def stop(spark, docs, data_dir):
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, planted_corpus, folder.path, [("first", keep), ("second", stop)])
+    assert corpus_pipeline.run(spark, planted_corpus, folder.path, [("first", stop), ("second", keep)]).count() == 1
+
+
 @pytest.mark.parametrize("fleet", ["small_fleet"])
 @pytest.mark.parametrize(
     ("query", "sql"),
