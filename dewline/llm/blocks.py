@@ -17,6 +17,7 @@ from dewline.llm.arrays import offsets_of, portions
 BLOCK_BYTES = 1 << 20
 # Some work is per text rather than per byte, so every text counts as this many bytes more.
 _ROW_BYTES = 512
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 BlockFunction = Callable[[pa.Array], Sequence[pa.Array | np.ndarray | list]]
 
@@ -77,6 +78,31 @@ def in_blocks(
             yield batch[rows]
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold texts, sparing with the memory that lies outside the executors' heap.
+
+    Spark buffers each batch several times on its way to Python, and lets it reach 64 MB. So a session that has no
+    limit of its own is given a lower one. Workers outlive their tasks, and hand back what they have freed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(4 * BLOCK_BYTES))
+
+    def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from function(batches)
+        _release_memory()
+
+    return rows.mapInArrow(sparing, schema)
+
+
+def _release_memory() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def to_batch(schema: StructType, columns: Sequence[pa.Array | np.ndarray | list]) -> pa.RecordBatch:
     """A batch with the names and types of a Spark schema."""
     kinds = [to_arrow_type(field.dataType) for field in schema]
@@ -111,7 +137,7 @@ def add_columns(
             results = to_batch(added, compute(block.column(position)))
             yield pa.RecordBatch.from_arrays([*block.select(kept).columns, *results.columns], schema.names)
 
-    return numbered.mapInArrow(extend, schema).toDF(*(rows.columns[index] for index in kept), *added.names)
+    return map_batches(numbered, extend, schema).toDF(*(rows.columns[index] for index in kept), *added.names)
 
 
 def packed(rows: DataFrame, *outputs: str) -> Column:

@@ -35,7 +35,7 @@ class Tokenizer:
     byte_ids: np.ndarray
     pairs: pd.Series
     pretokenizer: Pretokenizer
-    cache_size: int = 200_000
+    cache_size: int = 120_000
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
@@ -77,7 +77,7 @@ class Tokenizer:
             ids = encoder.encode(texts)
             return [ids, *(derived[name][1](ids) for name in extras)]
 
-        return add_columns(documents, "text", added, encode_block, 2 << 20)
+        return add_columns(documents, "text", added, encode_block)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the bytes of ``token_ids`` as ``decoded``. Null lists and ids are empty; an unknown id is an error."""

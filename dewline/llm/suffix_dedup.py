@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from dewline.llm.arrays import ranges
-from dewline.llm.blocks import in_blocks, packed, to_batch
+from dewline.llm.blocks import in_blocks, map_batches, packed, to_batch
 from dewline.llm.fragments import Cutter
 from dewline.llm.suffix_index import SuffixIndex, document_key
 from dewline.llm.suffix_shards import NO_SOURCE, RUN
@@ -59,8 +59,7 @@ def cut_repeats(documents: DataFrame, repeats: DataFrame, min_bytes: int) -> Dat
 
     kept_bytes = F.coalesce("kept_bytes", F.col("row.text").cast("binary"), F.lit(b""))
     return (
-        rows.select("row", "runs")
-        .mapInArrow(cut, schema)
+        map_batches(rows.select("row", "runs"), cut, schema)
         .withColumns({"kept_bytes": kept_bytes, "kept_text": F.coalesce("kept_text", kept_bytes.cast("string"))})
         .select("row.*", *_CUTS.names)
     )

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.blocks import Texts, in_blocks
+from dewline.llm.blocks import Texts, in_blocks, map_batches
 from dewline.llm.fragments import Cutter, row_hashes
 from dewline.llm.suffix_shards import LEVEL, PARCEL, REPEATS, Sharding
 from dewline.session import configured, scratch_folder
@@ -124,7 +124,7 @@ class SuffixIndex:
         texts = documents.where(F.col("doc_id").isNotNull()).select(*document_key(), "text")
         with configured(spark, _JOB_SETTINGS), ExitStack() as tables:
             updated = (
-                texts.mapInArrow(sharding.deal, PARCEL)
+                map_batches(texts, sharding.deal, PARCEL)
                 .groupBy("shard")
                 .cogroup(self._stored_levels(tables).groupBy("shard"))
                 .applyInArrow(lambda parcels, own: sharding.update(parcels, own, merged_levels), PARCEL)
@@ -183,13 +183,7 @@ def _hot_anchors(documents: DataFrame, cutter: Cutter, fragments: float) -> byte
                 yield pa.record_batch({"anchor": anchors.view(np.int64), "fragment": row_hashes(rows).view(np.int64)})
 
     fraction = min(1.0, _SAMPLED_PER_HOT_ANCHOR / fragments)
-    counts = (
-        documents.select("text")
-        .sample(fraction, seed=0)
-        .mapInArrow(routes, "anchor long, fragment long")
-        .distinct()
-        .groupBy("anchor")
-        .count()
-    )
+    sampled = map_batches(documents.select("text").sample(fraction, seed=0), routes, "anchor long, fragment long")
+    counts = sampled.distinct().groupBy("anchor").count()
     hot = counts.where(F.col("count") > fraction * fragments).orderBy(F.desc("count")).limit(MAX_HOT_ANCHORS)
     return np.sort(hot.select("anchor").toArrow()["anchor"].to_numpy()).astype("<u4").tobytes()

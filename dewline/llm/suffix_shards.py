@@ -30,7 +30,7 @@ RUN = np.dtype([("start", "<i4"), ("count", "<i4"), ("source", "<i4")])
 NO_SOURCE = -1
 
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
-_FRAGMENTS_AT_ONCE = 250_000
+_FRAGMENTS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,10 @@ class Sharding:
                 waiting.append((rows, row_hashes(rows), routes, origins))
                 count += len(rows)
                 if count >= _FRAGMENTS_AT_ONCE:
-                    yield from self._dispatch(*map(np.concatenate, zip(*waiting)))
-                    waiting, count = [], 0
+                    yield from self._dispatch(waiting)
+                    count = 0
         if count:
-            yield from self._dispatch(*map(np.concatenate, zip(*waiting)))
+            yield from self._dispatch(waiting)
 
     def update(self, parcels: pa.Table, levels: pa.Table, merged_levels: int | None) -> pa.Table:
         """Find the repeats among a shard's pieces, given its ``levels``, whose ``age`` counts from the newest.
@@ -79,10 +79,10 @@ class Sharding:
             results.append(_parcels(LEVEL, [shard], [_pack(level.rows)], [_pack(planes)]))
         return pa.concat_tables([pa.table(result) for result in results], promote_options="permissive")
 
-    def _dispatch(
-        self, rows: np.ndarray, hashes: np.ndarray, routes: np.ndarray, origins: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        """Of equal fragments only the earliest travels, so copies and common passages do not pile up in one shard."""
+    def _dispatch(self, waiting: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        """Empty the list. Of equal fragments only the earliest travels, so copies do not pile up in one shard."""
+        rows, hashes, routes, origins = map(np.concatenate, zip(*waiting))
+        waiting.clear()
         copies, originals = _copies(rows, hashes, origins)
         if len(copies):
             own = origins["doc_id"][copies] == origins["doc_id"][originals]
