@@ -14,8 +14,8 @@ from dewline.llm.blocks import digest_of, packed
 from dewline.operators.joins import lookup
 from dewline.session import materialize
 
-# A word is a run of digits, letters and non-ASCII characters. Only A to Z have a lower case.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of digits, letters and non-ASCII characters. Java tests a list of characters faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _OUTPUTS = ("n_words", "n_hit", "item_ids", "contaminated")
@@ -100,7 +100,8 @@ class Decontaminator:
 
         frequencies = postings.groupBy("token").agg(F.count("*").alias("frequency"))
         by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "offset", "token")))
-        prefixes = (
+        # Stored, the prefixes enter the join as a plain shuffle, which lets Spark split that of a hot token.
+        prefixes = materialize(
             members.join(frequencies, "token", "left")
             .groupBy("window", "length")
             .agg(F.slice(by_rarity, 1, self.missing_shingles + 1).alias("prefix"))
@@ -138,7 +139,10 @@ class Decontaminator:
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER_CASE, _UPPER_CASE.lower())
+    """Only A to Z have a lower case, which the faster ``lower`` respects where there is nothing but ASCII."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    translated = F.translate(F.coalesce(text, F.lit("")), _UPPER_CASE, _UPPER_CASE.lower())
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(translated)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
