@@ -70,6 +70,7 @@ class QualityClassifier:
         labelled = labelled.select(digest_of("text"), "label", "text")
         table = (
             add_columns(labelled, "text", columns(terms=ArrayType(FloatType())), _term_lists, keep_source=False)
+            .where(F.array_max("terms") > 0)
             .groupBy("digest")
             .agg(F.avg("label").alias("label"), F.first("terms").alias("terms"))
             .orderBy("digest")
@@ -77,13 +78,9 @@ class QualityClassifier:
             .toArrow()
         )
         terms = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-        has_words = terms.any(axis=1)
-        terms = terms[has_words]
-        rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
-        weighted = _unit_rows(terms * rarity.astype(np.float32))
-        basis = np.linalg.eigh((weighted.T @ weighted).astype(np.float64)).eigenvectors[:, ::-1]
-        projection = rarity[:, None] * basis[:, : min(dimensions, len(terms))]
-        return cls(projection, _unit_rows(terms @ projection), table["label"].to_numpy()[has_words], neighbours)
+        projection = _latent_projection(terms, dimensions)
+        examples = np.vstack([_unit_rows(some @ projection) for some in np.array_split(terms, 16)])
+        return cls(projection, examples, np.array(table["label"]), neighbours)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 up. Only ``text`` counts.
@@ -145,6 +142,16 @@ def term_vectors(column: pa.Array) -> np.ndarray:
     return np.sqrt(np.hstack([count.reshape(len(texts), -1) for count in counts], dtype=np.float32))
 
 
+def _latent_projection(terms: np.ndarray, dimensions: int) -> np.ndarray:
+    """Weights terms by their rarity, then turns them onto the leading singular vectors of the examples' unit rows."""
+    rarity = 1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))
+    gram = np.zeros((_TERMS, _TERMS))
+    for some in np.array_split(terms, 16):
+        weighted = _unit_rows(some * rarity)
+        gram += weighted.T @ weighted
+    return rarity[:, None] * np.linalg.eigh(gram).eigenvectors[:, ::-1][:, : min(dimensions, len(terms))]
+
+
 def _term_lists(texts: pa.Array) -> list[pa.Array]:
     return [lists(np.full(len(texts), _TERMS), term_vectors(texts).ravel())]
 
