@@ -30,6 +30,7 @@ _BOUNDS = {
 }
 _STRUCTURE = {"type", "enum", "const", "pattern", "anyOf", "items", "properties", "required", "additionalProperties"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+_ENCODER = json.JSONEncoder(sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
 def parse(text: str) -> object:
@@ -45,8 +46,7 @@ def parse(text: str) -> object:
 
 def canonical(value: object) -> str:
     """One spelling per value: keys sorted by code point, no white space, and only the escapes that are needed."""
-    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    return text.encode(errors="backslashreplace").decode()
+    return _ENCODER.encode(value).encode(errors="backslashreplace").decode()
 
 
 def check_schema(schema: Mapping | bool) -> None:

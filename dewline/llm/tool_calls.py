@@ -6,44 +6,41 @@ Assistant turns hold calls, and ``tool`` turns hold results, in any order::
     <tool_response>{"id": "b", "content": "Hallo"}</tool_response>
 
 ``arguments`` is an object, or a string that holds one. ``{"$result": id}`` stands for the result of another call of the
-conversation, and makes the call depend on it. No step gathers a conversation, so one may be of any length.
+conversation, and makes the call depend on it.
 """
 
-import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
 
 from dewline.llm import json_values
-from dewline.llm.blocks import in_blocks
-from dewline.llm.topology import topological_levels
-from dewline.operators.ordered import in_order, sum_before
-from dewline.operators.skew import measure_skew
-from dewline.schemas import STRING, columns
+from dewline.llm.blocks import BLOCK_BYTES, in_blocks, map_batches, to_batch
+from dewline.llm.chat_parts import CALL, EVENT_KEYS, RESULT, STRINGS, Part, Tools, split_turn, turn_order
+from dewline.llm.long_conversations import link_across_tasks
+from dewline.llm.topology import settle
+from dewline.operators.joins import lookup
+from dewline.schemas import BIGINT, STRING, columns
 from dewline.session import materialize
 
-MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
-REFERENCE = "$result"
-
-_IDENTIFIER = ["conversation", "call_id"]
-_TAGS = {"assistant": "tool_call", "tool": "tool_response"}
-_STRINGS = ArrayType(STRING)
-# ``name_json`` is the tool of a call or the role of a message; ``body`` is the JSON of the arguments or the content.
-_PART = columns(
-    kind=STRING, call_id=STRING, id_json=STRING, name_json=STRING, body=STRING, needs=_STRINGS, problems=_STRINGS
-)
+# What a turn weighs besides its text, so that empty turns count too.
+_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
 class ToolCallLinker:
-    """Links and checks calls to ``tools``, which maps each name to the JSON Schema of its arguments."""
+    """Links and checks calls to ``tools``, which maps each name to the JSON Schema of its arguments.
+
+    A conversation that is measured to hold at most ``task_bytes`` is shuffled once and linked inside one task. Longer
+    ones are spread over tasks, with the same result, so a conversation may be of any length.
+    """
 
-    tools: Mapping[str, Mapping]
+    tools: Tools
+    task_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         for schema in self.tools.values():
@@ -61,158 +58,86 @@ class ToolCallLinker:
         conversation id is one conversation, a null turn comes first, turns that tie go by content, and a null text is
         an empty message.
         """
-        events = self._events(turns)
-        postponed = F.col("after") > F.col("node")
-        order = {"anchor": F.coalesce("after", "node"), "delay": F.when(postponed, F.col("depth")).otherwise(0)}
-        outputs = ["turn", "kind", "call_id", "depth", "problems", "json"]
-        rows = _linked(events).withColumns({**order, "json": _serialised()}).select("conv_id", *order, "node", *outputs)
-        ordered = in_order(rows, ["conv_id"], [*order, "node"], measure_skew(events, ["conv_id"]))
-        return ordered.scan(step=sum_before(F.lit(1))).to_frame().select("conv_id", "step", *outputs)
-
-    def _events(self, turns: DataFrame) -> DataFrame:
-        """The parts of all turns, numbered by a ``node`` that ascends through each conversation."""
         valid = {name: F.make_valid_utf8(F.col(name).cast("string")) for name in ("role", "text")}
-        turns = turns.select("conv_id", "turn", *valid).withColumns(valid).fillna({"text": ""}).distinct()
-        place = ["conv_id", "turn", F.xxhash64("role", "text")]
-        schema = StructType([*turns.drop("text").schema, *_PART])
-        part_schema = to_arrow_schema(_PART)
-
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in in_blocks(batches, "text"):
-                parsed = list(map(self._parts, block["role"].to_pylist(), block["text"].to_pylist()))
-                keys = block.drop_columns("text").take([row for row, parts in enumerate(parsed) for _ in parts])
-                parts = pa.RecordBatch.from_pylist([part for parts in parsed for part in parts], part_schema)
-                yield pa.RecordBatch.from_arrays([*keys.columns, *parts.columns], schema.names)
-
-        events = turns.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(split, schema)
-        # In a struct, a null id equals itself.
-        keys = {"node": F.monotonically_increasing_id(), "conversation": F.struct("conv_id")}
-        return materialize(events.withColumns(keys))
-
-    def _parts(self, role: str | None, text: str) -> list[dict]:
-        """Prose and tagged stretches alternate. A tag that is never closed reaches to the end of the turn."""
-        tag = _TAGS.get(role)
-        stretches = re.split(rf"<{tag}>(.*?)(?:</{tag}>|\Z)", text, flags=re.DOTALL) if tag else [text]
-        if len(stretches) == 1:
-            return [_message(role, text)]
-        read = self._call if role == "assistant" else _result
-        return [
-            read(stretch) if number % 2 else _message(role, stretch.strip())
-            for number, stretch in enumerate(stretches)
-            if number % 2 or stretch.strip()
-        ]
-
-    def _call(self, text: str) -> dict:
-        call = _object(text)
-        call_id, name, arguments = _label(call.get("id")), _label(call.get("name")), call.get("arguments", {})
-        if call_id is None or name is None:
-            return _part(CALL, text, ["malformed"])
-        if isinstance(arguments, str):
-            arguments = _object(arguments, otherwise=arguments)
-        references = dict(_references(arguments, "$"))
-        if name not in self.tools:
-            problems = ["unknown_tool"]
-        elif not isinstance(arguments, dict):
-            problems = ["$: type"]
-        else:
-            problems = json_values.violations(arguments, self.tools[name], unchecked=references.keys())
-        needs = sorted(set(references.values()))
-        return _part(CALL, arguments, problems, call_id) | {"name_json": json_values.canonical(name), "needs": needs}
-
-
-def _message(role: str | None, text: str) -> dict:
-    return _part(MESSAGE, text) | {"name_json": json_values.canonical(role)}
-
-
-def _result(text: str) -> dict:
-    result = _object(text)
-    call_id = _label(result.get("id"))
-    return _part(RESULT, text, ["malformed"]) if call_id is None else _part(RESULT, result.get("content"), (), call_id)
-
-
-def _part(kind: str, body: object, problems: Iterable[str] = (), call_id: str | None = None) -> dict:
-    identity = {} if call_id is None else {"call_id": call_id, "id_json": json_values.canonical(call_id)}
-    return {"kind": kind, "body": json_values.canonical(body), "problems": sorted(problems), **identity}
-
-
-def _object(text: str, otherwise: object = None) -> object:
-    """The JSON object in a text; if it holds none, ``otherwise`` or an empty object."""
-    try:
-        value = json_values.parse(text)
-    except ValueError:
-        value = None
-    return value if isinstance(value, dict) else otherwise or {}
-
-
-def _label(value: object) -> str | None:
-    """An id or a name, which may be written as a string or a whole number."""
-    return str(value).encode(errors="backslashreplace").decode() if type(value) in (str, int) else None
-
-
-def _references(value: object, path: str) -> Iterator[tuple[str, str]]:
-    """The path and the call id of each reference in a value."""
-    if isinstance(value, dict) and value.keys() == {REFERENCE} and _label(value[REFERENCE]) is not None:
-        yield path, _label(value[REFERENCE])
-    else:
-        for _, inner_path, inner in json_values.members(value, path):
-            yield from _references(inner, inner_path)
-
-
-def _linked(events: DataFrame) -> DataFrame:
-    """The events without the results that calls claim; calls with their ``result``, level and further problems."""
-    calls, results = (events.where(F.col("kind") == kind) for kind in (CALL, RESULT))
-    answers = _first_by_id(results, "answer").hint("shuffle_hash")
-    pairs = materialize(_first_by_id(calls, "call").join(answers, _IDENTIFIER, "left"))
-    replies = pairs.join(results.select(F.col("node").alias("answer"), F.col("body").alias("result")), "answer")
-
-    needs = calls.select("node", "conversation", F.explode("needs").alias("call_id"))
-    needs = materialize(needs.join(pairs, _IDENTIFIER, "left").select("node", F.col("call").alias("need")))
-    levels = topological_levels(calls.select("node"), needs.where(F.col("need").isNotNull()))
-    dangling = needs.where(F.isnull("need")).select("node", F.lit(True).alias("dangling")).distinct()
-
-    # Prose and events without an id have no partner, and would all meet on one key.
-    return (
-        events.where(F.col("call_id").isNotNull())
-        .join(pairs, _IDENTIFIER, "left")
-        .where(~F.col("node").eqNullSafe(F.col("answer")))
-        .join(replies.select(F.col("call").alias("node"), "result"), "node", "left")
-        .join(levels, "node", "left")
-        .join(dangling, "node", "left")
-        .withColumn("problems", _problems())
-        .unionByName(events.where(F.isnull("call_id")), allowMissingColumns=True)
-    )
-
-
-def _first_by_id(events: DataFrame, name: str) -> DataFrame:
-    return events.where(F.col("call_id").isNotNull()).groupBy(*_IDENTIFIER).agg(F.min("node").alias(name))
-
-
-def _problems() -> Column:
-    is_call, is_first = F.col("kind") == CALL, F.col("node") == F.col("call")
-    conditions = {
-        "duplicate_id": is_call & ~is_first,
-        "missing_result": is_first & F.isnull("answer"),
-        "result_before_call": is_first & (F.col("answer") < F.col("node")),
-        "unknown_dependency": F.col("dangling"),
-        "cyclic_dependency": is_call & F.isnull("depth"),
-        "orphan_result": ~is_call & F.isnull("call"),
-        "duplicate_result": ~is_call & F.col("call").isNotNull(),
-    }
-    found = F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
-    return F.sort_array(F.concat("problems", found))
-
-
-def _serialised() -> Column:
-    """Bodies are canonical already, so an event only puts them under sorted keys."""
-
-    def as_object(**members: Column) -> Column:
-        listed = (F.concat(F.lit(f'"{key}":'), members[key]) for key in sorted(members))
-        return F.concat(F.lit("{"), F.concat_ws(",", *listed), F.lit("}"))
-
-    kind, body = F.col("kind"), F.col("body")
-    common = {"type": F.concat(F.lit('"'), kind, F.lit('"')), "id": F.col("id_json")}
-    return (
-        F.when(kind == CALL, as_object(**common, name=F.col("name_json"), arguments=body, result=F.col("result")))
-        .when(kind == RESULT, as_object(**common, content=body))
-        .otherwise(as_object(**common, role=F.col("name_json"), content=body))
-    )
+        turns = turns.select("conv_id", "turn", *valid).withColumns(valid).fillna({"text": ""})
+        # Unlike the id, its hash is never null. Conversations that share one are only weighed together.
+        keyed = turns.withColumn("conversation", F.xxhash64("conv_id"))
+        size = F.sum(F.octet_length("text") + F.coalesce(F.octet_length("role"), F.lit(0)) + _TURN_BYTES)
+        too_long = keyed.groupBy("conversation").agg((size > self.task_bytes).alias("is_long")).where("is_long")
+        too_long = materialize(too_long)
+        if too_long.isEmpty():
+            return self._link_within_tasks(turns)
+        marked = lookup(keyed, too_long, ["conversation"], "left")
+        short, long = (marked.where(kind).select(*turns.columns) for kind in (F.isnull("is_long"), F.col("is_long")))
+        return self._link_within_tasks(short).unionByName(link_across_tasks(long, self.tools))
+
+    def _link_within_tasks(self, turns: DataFrame) -> DataFrame:
+        tools, types = self.tools, {field.name: field.dataType for field in turns.schema}
+        place = {"conv_id": types["conv_id"], "step": BIGINT, "turn": types["turn"]}
+        schema = columns(**place, kind=STRING, call_id=STRING, depth=BIGINT, problems=STRINGS, json=STRING)
+
+        def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            events, size = [], 0
+            for conv_id, rows in groupby(_rows(batches), itemgetter(0)):
+                said = [(turn, part) for _, turn, *text in dict.fromkeys(rows) for part in split_turn(*text, tools)]
+                for step, event in enumerate(_ordered_events(*zip(*said))):
+                    events.append((conv_id, step, *event))
+                    size += len(event[-1])
+                if size >= BLOCK_BYTES:
+                    yield to_batch(schema, list(zip(*events)))
+                    events, size = [], 0
+            if events:
+                yield to_batch(schema, list(zip(*events)))
+
+        return map_batches(turns.repartition("conv_id").sortWithinPartitions(*turn_order()), link, schema)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for block in in_blocks(batches, "text"):
+        yield from zip(*(column.to_pylist() for column in block.columns))
+
+
+def _ordered_events(turns: Sequence, parts: Sequence[Part]) -> Iterator[tuple]:
+    """One conversation's events, from ``turn`` to ``json``. A *node* is the position of a part in the conversation."""
+    nodes, calls, answers = range(len(parts)), _first_by_id(parts, CALL), _first_by_id(parts, RESULT)
+    depths, afters = [0] * len(parts), list(nodes)
+    waiting = [{calls[need] for need in part.needs if need in calls} for part in parts]
+    settle(nodes, depths, afters, waiting)
+
+    def place(node: int) -> tuple[int, int]:
+        return (afters[node], depths[node]) if afters[node] > node and not waiting[node] else (node, 0)
+
+    for node in sorted(nodes, key=place):
+        part, depth, result, found = parts[node], None, None, {}
+        call, answer = calls.get(part.call_id), answers.get(part.call_id)
+        if part.kind == CALL and call is not None:
+            is_answered = node == call and answer is not None
+            depth, result = None if waiting[node] else depths[node], parts[answer].body if is_answered else None
+            found = {
+                "duplicate_id": node != call,
+                "missing_result": node == call and answer is None,
+                "result_before_call": is_answered and answer < node,
+                "unknown_dependency": any(need not in calls for need in part.needs),
+                "cyclic_dependency": depth is None,
+            }
+        elif part.kind == RESULT and answer is not None:
+            if node == answer and call is not None:
+                continue
+            found = {"orphan_result": call is None, "duplicate_result": call is not None}
+        problems = sorted([*part.problems, *filter(found.get, found)])
+        yield turns[node], part.kind, part.call_id, depth, problems, _serialised(part, result)
+
+
+def _first_by_id(parts: Sequence[Part], kind: str) -> dict[str, int]:
+    firsts = {}
+    for node, part in enumerate(parts):
+        if part.kind == kind and part.call_id is not None:
+            firsts.setdefault(part.call_id, node)
+    return firsts
+
+
+def _serialised(part: Part, result: str | None) -> str:
+    """The fields are canonical already, so an event only puts them under sorted keys."""
+    fields = part._asdict() | {"result": result}
+    members = [f'"{key}":{fields[field]},' for key, field in EVENT_KEYS[part.kind].items() if fields[field]]
+    return f'{{{"".join(members)}"type":"{part.kind}"}}'

@@ -1,7 +1,7 @@
 """Topological levels of a directed graph of any size."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     levels = waiting.drop("needs").limit(0)
     while True:
-        progress = materialize(waiting.orderBy("node").mapInArrow(_settle, _PROGRESS))
+        progress = materialize(waiting.orderBy("node").mapInArrow(_settle_batches, _PROGRESS))
         settled, stuck = progress.where(F.size("needs") == 0).drop("needs"), progress.where(F.size("needs") > 0)
         levels = levels.union(settled)
         met = stuck.withColumn("need", F.explode("needs")).drop("needs")
@@ -44,18 +44,24 @@ def topological_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def settle(nodes: Sequence[int], depths: list[int], afters: list[int], needs: list[set[int]]) -> None:
+    """Kahn's algorithm, in place. Afterwards a node that still has ``needs`` waits for a cycle or for other nodes."""
+    dependants = defaultdict(list)
+    for row, own in enumerate(needs):
+        for need in own:
+            dependants[need].append(row)
+    ready = [row for row, own in enumerate(needs) if not own]
+    for row in ready:
+        for other in dependants.get(nodes[row], ()):
+            depths[other], afters[other] = max(depths[other], depths[row] + 1), max(afters[other], afters[row])
+            needs[other].remove(nodes[row])
+            if not needs[other]:
+                ready.append(other)
+
+
+def _settle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, depths, afters, needs = (batch[name].to_pylist() for name in _PROGRESS.names)
-        needs, dependants = [set(own or ()) for own in needs], defaultdict(list)
-        for row, own in enumerate(needs):
-            for need in own:
-                dependants[need].append(row)
-        ready = [row for row, own in enumerate(needs) if not own]
-        for row in ready:
-            for other in dependants[nodes[row]]:
-                depths[other], afters[other] = max(depths[other], depths[row] + 1), max(afters[other], afters[row])
-                needs[other].remove(nodes[row])
-                if not needs[other]:
-                    ready.append(other)
+        needs = [set(own or ()) for own in needs]
+        settle(nodes, depths, afters, needs)
         yield to_batch(_PROGRESS, [nodes, depths, afters, [list(own) for own in needs]])

@@ -34,9 +34,15 @@ def result(call_id: str, content: object = "done") -> str:
     return f"<tool_response>{json.dumps({'id': call_id, 'content': content})}</tool_response>"
 
 
-def link(spark, rows: list[tuple]) -> list:
-    turns = with_clashing_columns(table(spark, rows, TURNS), "kind", "json")
-    return ToolCallLinker({"add": ADD}).link(turns).orderBy("conv_id", "step").collect()
+def link(spark, rows: list[tuple], task_bytes: int = 0) -> list:
+    """The events, which must be the same within one task as with conversations over ``task_bytes`` spread out."""
+    turns = with_clashing_columns(table(spark, rows, TURNS), "kind", "json", "conversation", "is_long")
+    together, spread = (
+        ToolCallLinker({"add": ADD}, limit).link(turns).orderBy("conv_id", "step").collect()
+        for limit in (1 << 30, task_bytes)
+    )
+    assert together == spread
+    return together
 
 
 @pytest.mark.parametrize(
@@ -127,6 +133,27 @@ def test_a_conversation_that_is_spread_over_tasks(spark, at_scale):
     assert [(row.step, row.turn, row.depth) for row in found] == [(step, 599 - step, step) for step in range(600)]
 
 
+def test_random_conversations_on_both_sides_of_the_limit(spark):
+    draw = random.Random(5)
+
+    def turn() -> tuple[str, str]:
+        ids = draw.choices("abcdefghijkl", k=4)
+        calls = call(ids[0], [{"$result": need} for need in ids[2 : draw.randint(2, 4)]]) + " so " + call(ids[1])
+        return draw.choice([("assistant", calls), ("tool", result(ids[0], ids[1]) + result(ids[2])), ("user", ids[0])])
+
+    lengths = {None: 40, **{conversation: conversation + 1 for conversation in range(30)}}
+    rows = [(key, draw.randrange(length), *turn()) for key, length in lengths.items() for _ in range(length)]
+    found = link(spark, rows, task_bytes=1500)
+    assert {row.conv_id for row in found} == lengths.keys()
+    assert max(row.depth or 0 for row in found) > 1
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    turns = table(spark, [(1, 0, "assistant", call("a")), (1, 1, "tool", result("a"))], TURNS).checkpoint()
+    ToolCallLinker({"add": ADD}).link(turns).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert link(spark, []) == []
 
