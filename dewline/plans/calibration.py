@@ -1,9 +1,8 @@
 """What is normal for each sensor, and how it differs from its own past and from its peers."""
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from dewline.operators.joins import fits_broadcast, skew_join
 from dewline.operators.metrics import DEVICE_WINDOW, hourly_medians
 from dewline.operators.quantiles import exact_median, exact_quantiles
 from dewline.operators.skew import measure_skew
+from dewline.schemas import BIGINT, DOUBLE, INT, columns
 from dewline.session import materialize
 from dewline.sources.tables import Fleet
 
@@ -23,15 +23,19 @@ TYPE_HOUR = ["type_name", "window_end"]
 # The median absolute deviation of a normal distribution, in standard deviations.
 MAD_IN_SIGMAS = 0.6745
 
+_CLIPPED = columns(id=BIGINT, reading_count=BIGINT, kept_count=BIGINT, rounds=INT, baseline=DOUBLE, spread=DOUBLE)
+# A device's temperatures are clipped in memory up to this many tasks' worth of rows: by default 4 MB.
+_TASKS_IN_MEMORY = 5
+
 
 def clip_outliers(readings: DataFrame, sigmas: float = 3.0, passes: int = 10) -> DataFrame:
     """Each device's mean and spread after discarding, up to ``passes`` times, what lies ``sigmas`` deviations out."""
     values = measured(readings).select("id", "temperature")
-    skew = measure_skew(values, ["id"])
-    # Ordinary devices are shuffled once for all passes. Hot ones, of which there is a bounded number, not at all.
-    kept = _clip(skew.ordinary(values).repartition("id"), lambda state: state.hint("shuffle_hash"), sigmas, passes)
+    skew = measure_skew(values, ["id"], beyond_tasks=_TASKS_IN_MEMORY)
+    # Ordinary devices are shuffled and read once. Hot ones, of which there is a bounded number, are not shuffled.
+    kept = skew.ordinary(values).groupBy("id").applyInArrow(lambda own: _clip_device(own, sigmas, passes), _CLIPPED)
     if skew:
-        kept = kept.unionByName(_clip(materialize(skew.hot(values)), F.broadcast, sigmas, passes))
+        kept = kept.unionByName(_clip_hot(materialize(skew.hot(values)), sigmas, passes).select(*kept.columns))
     return kept.select(
         "id",
         "reading_count",
@@ -42,7 +46,16 @@ def clip_outliers(readings: DataFrame, sigmas: float = 3.0, passes: int = 10) ->
     )
 
 
-def _clip(values: DataFrame, send: Callable[[DataFrame], DataFrame], sigmas: float, passes: int) -> DataFrame:
+def _clip_device(values: pa.Table, sigmas: float, passes: int) -> pa.Table:
+    """One device's passes, which end with the first that discards nothing."""
+    kept, rounds = np.sort(values["temperature"].to_numpy()), 0
+    while rounds < passes and (far := np.abs(kept - kept.mean()) > sigmas * kept.std() + NOISE).any():
+        kept, rounds = kept[~far], rounds + 1
+    figures = (values["id"][0].as_py(), len(values), len(kept), np.int32(rounds), kept.mean(), kept.std())
+    return pa.table({name: [figure] for name, figure in zip(_CLIPPED.names, figures)})
+
+
+def _clip_hot(values: DataFrame, sigmas: float, passes: int) -> DataFrame:
     """What is kept is always an interval, so one row of state per device is all that a pass hands to the next."""
     value = F.col("temperature")
     statistics = [
@@ -57,7 +70,7 @@ def _clip(values: DataFrame, send: Callable[[DataFrame], DataFrame], sigmas: flo
     state = values.groupBy("id").agg(F.count("*").alias("reading_count"), F.lit(0).alias("rounds"), *statistics)
     for _ in range(passes):
         state = (
-            values.join(send(state), "id")
+            values.join(F.broadcast(state), "id")
             .where(value.between(F.col("lowest"), F.col("highest")) & near)
             .groupBy("id")
             .agg(
