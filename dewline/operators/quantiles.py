@@ -6,11 +6,11 @@ ranked by a sort, which can spill and, for hot groups, runs in many tasks; the q
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.operators.ordered import in_order, sum_before, total
-from dewline.operators.skew import Skew, measure_skew
+from dewline.operators.skew import Skew, fingerprint, measure_skew
 
 Merge = Callable[[str], Column]
 
@@ -66,9 +66,18 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, sk
     return exact_quantiles(rows, keys, value, {name: 0.5}, skew=skew).drop("value_count")
 
 
-def _quantile(value: Column, fraction: float, weights: str) -> Column:
+def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Give each row its group's exact median of ``value`` as ``name``. One task sorts a group, so none may be hot."""
+    ascending = Window.partitionBy(fingerprint(keys), *keys).orderBy(value)
+    before, whole = (ascending.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    ranks = {"_all_rank": F.count(value).over(before), "_all_count": F.count(value).over(whole)}
+    median = _quantile(F.col(value), 0.5, "_all", lambda column: F.max(column).over(whole))
+    return rows.withColumns(ranks).withColumn(name, median).drop(*ranks)
+
+
+def _quantile(value: Column, fraction: float, weights: str, greatest: Callable[[Column], Column] = F.max) -> Column:
     rank, position = F.col(f"{weights}_rank"), (F.col(f"{weights}_count") - 1) * fraction
-    lower = F.max(F.when(rank <= F.floor(position), value))
-    upper = F.max(F.when(rank <= F.ceil(position), value))
-    share = F.max(position - F.floor(position))
+    lower = greatest(F.when(rank <= F.floor(position), value))
+    upper = greatest(F.when(rank <= F.ceil(position), value))
+    share = greatest(position - F.floor(position))
     return F.when(lower == upper, lower).otherwise(lower * (1 - share) + upper * share)

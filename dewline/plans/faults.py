@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dewline.functions.clock import MINUTE, elapsed
 from dewline.operators.cleaning import METRICS, NOMINAL_RANGES, identified, measured
 from dewline.operators.ordered import OrderedRows, in_order, next_row, number_runs, previous_row
-from dewline.operators.quantiles import exact_median
+from dewline.operators.quantiles import exact_median, with_median
 from dewline.operators.skew import measure_skew
 from dewline.sources.tables import Fleet
 
@@ -18,17 +18,20 @@ def find_gaps(readings: DataFrame, shortest: int = MINUTE, factor: float = 10) -
     """Pauses longer than ``shortest`` and than ``factor`` times the device's median interval, ``usual_us``."""
     times = identified(readings).select("id", "event_time")
     skew = measure_skew(times, ["id"])
-    intervals = (
-        in_order(times, ["id"], ["event_time"], skew, merge_ties=lambda rows: rows.distinct())
-        .scan(before=previous_row("event_time"))
-        .to_frame()
-        .select("id", F.col("before.event_time").alias("gap_start"), F.col("event_time").alias("gap_end"))
-        .withColumn("gap_us", elapsed("gap_start", "gap_end"))
-    )
-    usual = exact_median(intervals, ["id"], "gap_us", "usual_us", skew)
-    # Pauses do not overlap, so even the busiest device brings few long ones to this join.
-    pauses = intervals.where(F.col("gap_us") > shortest).join(usual, "id")
-    return pauses.where(F.col("gap_us") > factor * F.col("usual_us"))
+    ordered = in_order(times, ["id"], ["event_time"], skew, merge_ties=lambda rows: rows.distinct())
+    ordered = ordered.scan(before=previous_row("event_time"))
+    intervals = with_median(_intervals(ordered.ordinary), ["id"], "gap_us", "usual_us")
+    if skew:
+        hot = _intervals(ordered.sliced)
+        # There is a bounded number of hot devices, and one median for each.
+        usual = F.broadcast(exact_median(hot, ["id"], "gap_us", "usual_us", skew))
+        intervals = intervals.unionByName(hot.join(usual, "id"))
+    return intervals.where((F.col("gap_us") > shortest) & (F.col("gap_us") > factor * F.col("usual_us")))
+
+
+def _intervals(times: DataFrame) -> DataFrame:
+    bounds = times.select("id", F.col("before.event_time").alias("gap_start"), F.col("event_time").alias("gap_end"))
+    return bounds.withColumn("gap_us", elapsed("gap_start", "gap_end"))
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

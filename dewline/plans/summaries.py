@@ -10,6 +10,7 @@ from dewline.operators.enrichment import type_readings, type_summaries
 from dewline.operators.joins import join_groups
 from dewline.operators.metrics import DEVICE_DAY, DEVICE_WINDOW, as_tallies, dated, in_windows, merge_tallies, summarise
 from dewline.operators.quantiles import exact_median, exact_quantiles
+from dewline.operators.skew import measure_skew
 from dewline.session import materialize, scratch_folder
 from dewline.sources.tables import Dates, Fleet, covered_dates, replace_dates
 
@@ -38,17 +39,24 @@ def summarise_days(readings: DataFrame) -> DataFrame:
     rows = dated(identified(readings))
     # Merging partial variances of equal values can leave a trace of noise.
     constant = (F.count("temperature") > 1) & (F.min("temperature") == F.max("temperature"))
-    figures = rows.groupBy(*DEVICE_DAY).agg(
+    figures = [
         F.count("*").alias("reading_count"),
-        F.count_distinct(window_start("event_time")).cast("int").alias("active_minutes"),
+        F.size(F.collect_set(window_start("event_time"))).alias("active_minutes"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         F.min("temperature").alias("min_temperature"),
         F.max("temperature").alias("max_temperature"),
         F.avg("temperature").alias("avg_temperature"),
         F.when(constant, 0.0).otherwise(F.stddev_samp("temperature")).alias("sd_temperature"),
-    )
-    return figures.join(exact_median(rows, DEVICE_DAY, "humidity", "median_humidity"), DEVICE_DAY)
+    ]
+    # An ordinary device-day is small enough for Spark's own median, which holds its values in memory.
+    skew = measure_skew(rows, DEVICE_DAY, beyond_tasks=1)
+    ordinary = skew.ordinary(rows).repartition(*DEVICE_DAY).groupBy(*DEVICE_DAY)
+    days = ordinary.agg(*figures, F.median("humidity").alias("median_humidity"))
+    if not skew:
+        return days
+    medians = exact_median(skew.hot(rows), DEVICE_DAY, "humidity", "median_humidity", skew)
+    return days.unionByName(skew.hot(rows).groupBy(*DEVICE_DAY).agg(*figures).join(medians, DEVICE_DAY))
 
 
 def store_daily_summary(readings: DataFrame, output: str, dates: Dates = None) -> DataFrame:

@@ -50,6 +50,7 @@ def test_minutes_take_one_pruned_scan_one_shuffle_and_no_python(fleet, plan_of,
     "report",
     [
         faults.find_excursions,
+        faults.find_gaps,
         faults.find_spikes,
         faults.find_stuck,
         lateness.delay_profiles,
@@ -57,6 +58,7 @@ def test_minutes_take_one_pruned_scan_one_shuffle_and_no_python(fleet, plan_of,
         series.trailing_hours,
         series.weight_by_time,
         summaries.daily_trends,
+        summaries.summarise_days,
     ],
 )
 def test_ordinary_devices_are_shuffled_once(fleet, plan_of, report):
