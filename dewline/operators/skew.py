@@ -17,6 +17,8 @@ DEFAULT_TASK_ROWS = 100_000
 MAX_HOT_KEYS = 65_536
 # Slices are dealt to shuffle partitions by hash. A few for each even out the load, and more gain nothing.
 _SLICES_PER_PARTITION = 4
+# The rows of ordinary keys that are dealt to one task, in multiples of ``spark.dewline.taskRows``.
+_TASK_LOAD = 4
 _SAMPLED_PER_TASK = 50
 # The fingerprint under which rows outside the sample are counted.
 _UNSAMPLED = 0
@@ -24,11 +26,15 @@ _UNSAMPLED = 0
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot values of ``keys`` as 64-bit fingerprints, and the number of slices that their rows need together."""
+    """The hot values of ``keys`` as 64-bit fingerprints, and the number of slices that their rows need together.
+
+    All other rows need ``tasks`` tasks; that is 0 if they are so few that any number will do.
+    """
 
     keys: tuple[str, ...]
     fingerprints: tuple[int, ...] = ()
     slices: int = 0
+    tasks: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.fingerprints)
@@ -37,6 +43,14 @@ class Skew:
         """The rows whose key is not hot."""
         return rows.where(~self._is_hot()) if self else rows
 
+    def dealt(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ordinary rows, shuffled by ``keys`` to so many tasks that a task's share does not grow with the table.
+
+        Left to itself, Spark sizes tasks by compressed bytes, which puts millions of narrow rows into each.
+        """
+        ordinary = self.ordinary(rows)
+        return ordinary.repartition(self.tasks, *keys) if self.tasks else ordinary.repartition(*keys)
+
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is hot."""
         return rows.where(self._is_hot())
@@ -84,11 +98,14 @@ def _tally(fingerprints: DataFrame, keys: Sequence[str], beyond_tasks: int | Non
     )
     total = counts.pop(None, 0)
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    average_partition = (total - counts.pop(_UNSAMPLED, 0)) / partitions
+    sampled = total - counts.pop(_UNSAMPLED, 0)
+    average_partition = sampled / partitions
     limit = beyond_tasks * sampled_per_task if beyond_tasks else average_partition
     hot = {key: count for key, count in counts.items() if count >= limit}
     slices = min(math.ceil(sum(hot.values()) / sampled_per_task), _SLICES_PER_PARTITION * partitions)
-    return total, Skew(tuple(keys), tuple(hot), slices)
+    tasks = math.ceil((sampled - sum(hot.values())) / (_TASK_LOAD * sampled_per_task))
+    cores = min(fingerprints.sparkSession.sparkContext.defaultParallelism, partitions)
+    return total, Skew(tuple(keys), tuple(hot), slices, max(tasks, cores) if tasks > 1 else 0)
 
 
 def fingerprint(keys: Sequence[str]) -> Column:

@@ -15,10 +15,13 @@ from dewline.functions.clock import HOUR, MINUTE, shifted, utc_date, window_end
 from dewline.operators.cleaning import METRICS, zero_filled
 from dewline.operators.enrichment import edited_registry, type_summaries
 from dewline.operators.metrics import as_tallies
+from dewline.operators.sliding import sliding_summaries
 from dewline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
+from dewline.session import configured
 from dewline.sources.registry import RegistryFile
 from dewline.sources.stores import BatchFolder
 from dewline.sources.tables import Fleet, read_back
+from dewline.streaming.blocks import block_settings, closed_blocks, unpacked
 from dewline.streaming.event_time import closed_tallies, closed_windows, with_clock, with_watermark
 from dewline.streaming.feeds import daily_feed
 from dewline.streaming.running import ReadingsJob, Run
@@ -138,7 +141,28 @@ def registry_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class SlidingMetrics(WindowJob):
+class BlockJob(WindowJob):
+    """A job whose state is blocks of readings, so that even a long backlog makes few rows of it."""
+
+    def start(self, readings: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with configured(readings.sparkSession, block_settings(readings.sparkSession)):
+            return super().start(readings, interval)
+
+    @abstractmethod
+    def _close(self, readings: DataFrame) -> DataFrame:
+        """The stateful part: a stream of blocks, emitted when their windows close."""
+
+    @abstractmethod
+    def _summarise(self, closed: DataFrame) -> DataFrame:
+        """The summary per device and window, for the readings in one micro-batch of that stream."""
+
+    def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
+        blocks = self._close(zero_filled(readings))
+        return run.each_result(blocks, lambda batch, number: self._append(self._summarise(unpacked(batch)), number))
+
+
+@dataclass(frozen=True)
+class SlidingMetrics(BlockJob):
     """Rounded figures per device over windows of ``minutes`` that start on every minute.
 
     A late reading counts for those of its windows that are still open.
@@ -148,7 +172,10 @@ class SlidingMetrics(WindowJob):
     schema = columns(id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, reading_count=BIGINT, **FIGURES)
 
     def _close(self, readings: DataFrame) -> DataFrame:
-        return closed_tallies(readings, self.minutes * MINUTE, slide=MINUTE)
+        return closed_blocks(readings, self.minutes * MINUTE)
+
+    def _summarise(self, closed: DataFrame) -> DataFrame:
+        return sliding_summaries(closed)
 
     def _finish(self, summaries: DataFrame) -> DataFrame:
         return STANDARD.rounded(summaries).withColumn("window_start", shifted("window_end", -self.minutes * MINUTE))

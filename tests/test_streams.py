@@ -14,7 +14,7 @@ from dewline.sources.tables import Fleet, stream_table
 from dewline.streaming import alerts, alerts_sql, latest, open_windows, windows, windows_sql
 from dewline.streaming.running import finish
 from tests.compare import assert_matches_sql, rows_of
-from tests.fleets import add_file, at, frame, reading
+from tests.fleets import add_file, at, frame, reading, write_fleet
 
 JOBS = {
     "sliding": (windows.SlidingMetrics, {}, windows_sql.SLIDING_WINDOWS),
@@ -170,3 +170,16 @@ def test_an_open_hour_keeps_only_its_open_minute_as_state(spark):
     job = windows.HourlyRollup.in_scratch(spark, registry=lambda minutes: frame(spark, [], schemas.DEVICE_TYPES))
     batches = progress(job, *(reading(1, f"10:{minute:02}:30") for minute in range(50)))
     assert batches[-1].stateOperators[0].numRowsTotal == 2
+
+
+@pytest.mark.parametrize(("name", "state_rows"), [("sliding", 3)])
+def test_a_backlog_is_held_in_few_rows_of_state_and_then_forgotten(spark, tmp_path, name, state_rows):
+    kind, settings, sql = JOBS[name]
+    backlog = [reading(n % 37, f"10:{n % 59:02}:{n % 53:02}", n % 101 / 4, n % 997 / 10) for n in range(20_000)]
+    backlog += [*backlog[::9], reading(1, "11:10:05")]
+    data_dir = write_fleet(tmp_path, readings=backlog, device_types=[(1, "room")])
+    job = kind.in_scratch(spark, **settings)
+    held, left = (batch.stateOperators[0].numRowsTotal for batch in progress(job, *backlog))
+    assert held == state_rows
+    assert left < held
+    assert_matches_sql(job.read(), data_dir, sql)
