@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType, StructType
 from dewline.functions.clock import HOUR, MINUTE, shifted, utc_date, window_end
 from dewline.operators.cleaning import METRICS, zero_filled
 from dewline.operators.enrichment import edited_registry, type_summaries
-from dewline.operators.metrics import as_tallies
+from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, summarise
+from dewline.operators.skew import measure_skew
 from dewline.operators.sliding import sliding_summaries
 from dewline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
 from dewline.session import configured
@@ -187,12 +188,20 @@ def sliding_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DistinctMinuteMetrics(WindowJob):
+class DistinctMinuteMetrics(BlockJob):
     """Rounded figures per device and minute, in which a redelivered reading counts once."""
 
     def _close(self, readings: DataFrame) -> DataFrame:
-        # Grouping by the whole reading merges copies before the shuffle, and forgets them with their minute.
-        return as_tallies(closed_windows(readings, ["id", "event_time", *METRICS], [F.count("*").alias("copies")]))
+        return closed_blocks(readings)
+
+    def _summarise(self, closed: DataFrame) -> DataFrame:
+        # All copies of a reading close together. Those of a hot minute are merged before the shuffle.
+        rows = closed.select("id", "event_time", *METRICS, F.col("last_end").alias("window_end"))
+        skew = measure_skew(rows, DEVICE_WINDOW)
+        distinct = skew.dealt(rows, DEVICE_WINDOW).distinct()
+        if skew:
+            distinct = distinct.union(skew.hot(rows).distinct())
+        return summarise(as_tallies(distinct), DEVICE_WINDOW, skew=skew)
 
 
 def dedup_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,7 +172,7 @@ def test_an_open_hour_keeps_only_its_open_minute_as_state(spark):
     assert batches[-1].stateOperators[0].numRowsTotal == 2
 
 
-@pytest.mark.parametrize(("name", "state_rows"), [("sliding", 3)])
+@pytest.mark.parametrize(("name", "state_rows"), [("sliding", 3), ("distinct", 3)])
 def test_a_backlog_is_held_in_few_rows_of_state_and_then_forgotten(spark, tmp_path, name, state_rows):
     kind, settings, sql = JOBS[name]
     backlog = [reading(n % 37, f"10:{n % 59:02}:{n % 53:02}", n % 101 / 4, n % 997 / 10) for n in range(20_000)]
