@@ -45,7 +45,7 @@ def block_settings(spark: SparkSession) -> dict[str, str]:
 def closed_blocks(readings: DataFrame, length: int = MINUTE, marked: int | None = None) -> DataFrame:
     """Emit zero-filled readings in blocks as their windows close. Windows last ``length``, and start every minute.
 
-    The end of each period of length ``marked`` that has readings is announced too. ``unpacked`` gives the rows.
+    The end of each period of length ``marked`` that has readings is announced by an empty block.
     """
     end = F.unix_micros(window_end("event_time"))
     times = {"event_time": F.unix_micros("event_time"), "first_end": end, "last_end": end + (length - MINUTE)}
@@ -61,7 +61,7 @@ def closed_blocks(readings: DataFrame, length: int = MINUTE, marked: int | None
 
 
 def unpacked(blocks: DataFrame) -> DataFrame:
-    """The readings of closed blocks, and one row without an ``id`` for the end of each marked period.
+    """The readings of closed blocks.
 
     A reading comes once for all of its windows that close in a micro-batch: those that end from ``first_end`` to
     ``last_end``. Windows that had closed before it arrived are left out.
@@ -70,6 +70,11 @@ def unpacked(blocks: DataFrame) -> DataFrame:
     return blocks.mapInArrow(_unpack, _ROWS).withColumns(times)
 
 
+def marked_until(blocks: DataFrame) -> int | None:
+    """The end, in microseconds, of the latest marked period that these closed blocks announce."""
+    return blocks.where(F.octet_length("readings") == 0).agg(F.max("last_end")).first()[0]
+
+
 def _pack(batches: Iterable[pa.RecordBatch], marked: int | None) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get().partitionId()
     for number, chunk in enumerate(_chunks(batches)):
@@ -141,14 +146,13 @@ def _waiting(readings: np.ndarray, closed: int) -> np.ndarray:
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for packed, end in zip(batch["readings"], batch["last_end"].to_pylist()):
-            readings = _expanded(packed.as_py())
-            rows = pa.record_batch({name: readings[name] for name in _ROWS.names})
-            yield rows if len(rows) else pa.RecordBatch.from_pylist([{"first_end": end, "last_end": end}], rows.schema)
+        for packed in batch["readings"]:
+            if len(readings := _expanded(packed.as_py())):
+                yield pa.record_batch({name: readings[name] for name in _ROWS.names})
 
 
 def _compressed(readings: np.ndarray) -> bytes:
-    return pa.compress(readings.tobytes(), "zstd", asbytes=True)
+    return pa.compress(readings.tobytes(), "zstd", asbytes=True) if len(readings) else b""
 
 
 def _expanded(packed: bytes) -> np.ndarray:

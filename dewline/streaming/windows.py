@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructType
 from dewline.functions.clock import HOUR, MINUTE, shifted, utc_date, window_end
 from dewline.operators.cleaning import METRICS, zero_filled
 from dewline.operators.enrichment import edited_registry, type_summaries
-from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, summarise
+from dewline.operators.metrics import DEVICE_WINDOW, as_tallies, summarise, window_metrics
 from dewline.operators.skew import measure_skew
 from dewline.operators.sliding import sliding_summaries
 from dewline.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
@@ -22,8 +22,8 @@ from dewline.session import configured
 from dewline.sources.registry import RegistryFile
 from dewline.sources.stores import BatchFolder
 from dewline.sources.tables import Fleet, read_back
-from dewline.streaming.blocks import block_settings, closed_blocks, unpacked
-from dewline.streaming.event_time import closed_tallies, closed_windows, with_clock, with_watermark
+from dewline.streaming.blocks import block_settings, closed_blocks, marked_until, unpacked
+from dewline.streaming.event_time import closed_tallies, closed_windows
 from dewline.streaming.feeds import daily_feed
 from dewline.streaming.running import ReadingsJob, Run
 from dewline.variants import ALLOWED_DISORDER, STANDARD
@@ -157,9 +157,11 @@ class BlockJob(WindowJob):
     def _summarise(self, closed: DataFrame) -> DataFrame:
         """The summary per device and window, for the readings in one micro-batch of that stream."""
 
+    def _emit(self, blocks: DataFrame, number: int) -> None:
+        self._append(self._summarise(unpacked(blocks)), number)
+
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
-        blocks = self._close(zero_filled(readings))
-        return run.each_result(blocks, lambda batch, number: self._append(self._summarise(unpacked(batch)), number))
+        return run.each_result(self._close(zero_filled(readings)), self._emit)
 
 
 @dataclass(frozen=True)
@@ -210,11 +212,11 @@ def dedup_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class HourlyRollup(WindowJob):
+class HourlyRollup(BlockJob):
     """Per type and hour, the mean of its device-minutes' means and the greatest of their medians.
 
     Only open minutes are state. Closed ones leave a count, a sum and a maximum per type, which are added up when their
-    hour closes. A marker without a device, in the hour's last minute, tells when that is.
+    hour closes. A marker without readings, held until the hour's end, tells when that is.
     """
 
     registry: Lookup
@@ -227,19 +229,16 @@ class HourlyRollup(WindowJob):
     )
 
     def _close(self, readings: DataFrame) -> DataFrame:
-        is_marker = F.col("is_marker")
-        rows = with_watermark(readings, "event_time", ALLOWED_DISORDER).withColumn(
-            "is_marker", F.explode(F.lit([False, True]))
-        )
-        rows = rows.withColumns({name: F.when(~is_marker, F.col(name)) for name in ("id", "humidity")})
-        last_instant = shifted(window_end("clock", HOUR), -1)
-        return closed_tallies(with_clock(rows, F.when(is_marker, last_instant).otherwise(F.col("clock"))))
+        return closed_blocks(readings, marked=HOUR)
 
-    def _append(self, summaries: DataFrame, number: int) -> None:
+    def _summarise(self, closed: DataFrame) -> DataFrame:
+        return window_metrics(closed)
+
+    def _emit(self, blocks: DataFrame, number: int) -> None:
         hour = ["type_name", "window_end"]
-        minutes = summaries.where(F.col("id").isNotNull())
+        closed = unpacked(blocks)
         sums = (
-            type_summaries(minutes, self.registry(minutes))
+            type_summaries(self._summarise(closed), self.registry(closed))
             .withColumn("window_end", window_end(shifted("window_end", -MINUTE), HOUR))
             .groupBy(*hour)
             .agg(F.count("*"), F.sum("avg_temperature"), F.max("median_humidity"))
@@ -247,7 +246,7 @@ class HourlyRollup(WindowJob):
         )
         partial = BatchFolder(self.output / "_partial", sums.schema)
         partial.append(number, sums)
-        closed_until = summaries.where(F.isnull("id")).agg(F.max(F.unix_micros("window_end"))).first()[0]
+        closed_until = marked_until(blocks)
         if closed_until is None:
             return
         # No minute of these hours can have closed before the previous hours did.

@@ -172,12 +172,14 @@ def test_an_open_hour_keeps_only_its_open_minute_as_state(spark):
     assert batches[-1].stateOperators[0].numRowsTotal == 2
 
 
-@pytest.mark.parametrize(("name", "state_rows"), [("sliding", 3), ("distinct", 3)])
+@pytest.mark.parametrize(("name", "state_rows"), [("sliding", 3), ("distinct", 3), ("rollup", 5)])
 def test_a_backlog_is_held_in_few_rows_of_state_and_then_forgotten(spark, tmp_path, name, state_rows):
     kind, settings, sql = JOBS[name]
     backlog = [reading(n % 37, f"10:{n % 59:02}:{n % 53:02}", n % 101 / 4, n % 997 / 10) for n in range(20_000)]
     backlog += [*backlog[::9], reading(1, "11:10:05")]
     data_dir = write_fleet(tmp_path, readings=backlog, device_types=[(1, "room")])
+    if kind is windows.HourlyRollup:
+        settings = {"registry": lambda minutes: Fleet(spark, data_dir).device_types()}
     job = kind.in_scratch(spark, **settings)
     held, left = (batch.stateOperators[0].numRowsTotal for batch in progress(job, *backlog))
     assert held == state_rows
