@@ -75,6 +75,7 @@ class OrderedRows:
     order: tuple[str, ...]
     ordinary: DataFrame
     sliced: DataFrame | None
+    slices: int
 
     def scan(self, **scans: Scan) -> "OrderedRows":
         """Add one column per scan."""
@@ -106,7 +107,9 @@ class OrderedRows:
             .where(F.col("_pieces") > 1)
             .select(*piece, *carried)
         )
-        local = self.sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
+        # One task per slice; Spark would otherwise pack as many of them into a task as its size in bytes allows.
+        apart = self.sliced.repartitionById(self.slices, _SLICE)
+        local = apart.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
         return (
             join_groups(local, F.broadcast(carries), piece, "left")
             .withColumns({name: scan.combine(F.col(name), F.col(f"_carried{name}")) for name, scan in scans.items()})
@@ -128,9 +131,7 @@ def in_order(
     ``keys`` and ``order``. For hot keys it runs before the shuffle. For the others it shares the window's shuffle, or
     is left out if ``hot_ties_only`` says that the result does not depend on it.
     """
-    ordinary, sliced = skew.ordinary(rows), None
-    if keys:
-        ordinary = ordinary.repartition(*keys)
+    ordinary, sliced = skew.dealt(rows, keys) if keys else skew.ordinary(rows), None
     if merge_ties and not hot_ties_only:
         ordinary = merge_ties(ordinary)
     if skew:
@@ -138,7 +139,7 @@ def in_order(
         # Range bounds come from a sample. Storing the slices makes every later pass and retry see the same ones.
         ranges = hot.repartitionByRange(skew.slices, *keys, *order)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-    return OrderedRows(tuple(keys), tuple(order), ordinary, sliced)
+    return OrderedRows(tuple(keys), tuple(order), ordinary, sliced, skew.slices)
 
 
 def number_runs(ordered: OrderedRows, continues: Column) -> DataFrame:

@@ -15,10 +15,10 @@ DEFAULT_TASK_ROWS = 100_000
 
 # Bounds what is collected and broadcast. A key that misses the list holds less than this fraction of all rows.
 MAX_HOT_KEYS = 65_536
-# Slices are dealt to shuffle partitions by hash. A few for each even out the load, and more gain nothing.
+# A few slices for each shuffle partition even out the load. More are cut only to keep within a task's load.
 _SLICES_PER_PARTITION = 4
-# The rows of ordinary keys that are dealt to one task, in multiples of ``spark.dewline.taskRows``.
-_TASK_LOAD = 4
+# In multiples of ``spark.dewline.taskRows``: the rows dealt to one task, and those from which a key is always hot.
+_TASK_LOAD, _ALWAYS_HOT = 4, 10
 _SAMPLED_PER_TASK = 50
 # The fingerprint under which rows outside the sample are counted.
 _UNSAMPLED = 0
@@ -64,9 +64,9 @@ class Skew:
 def measure_skew(rows: DataFrame, keys: Sequence[str], beyond_tasks: int | None = None) -> Skew:
     """Estimate from a thin sample which values of ``keys`` are hot. Without keys, all rows are one group.
 
-    A key is hot if it has more rows than ``spark.dewline.taskRows`` and than an average shuffle partition, which a
-    task gets anyway. A caller that keeps a key's rows in memory needs a limit that does not grow with the data, and
-    gives it as ``beyond_tasks`` times that setting.
+    A key is hot if it has more rows than ``spark.dewline.taskRows`` and than an average shuffle partition, or ten
+    times that setting if this is less. A caller that keeps a key's rows in memory gives its own limit, as
+    ``beyond_tasks`` times that setting.
 
     This runs a job that reads the key columns, so pass rows from before any shuffle.
     """
@@ -99,11 +99,13 @@ def _tally(fingerprints: DataFrame, keys: Sequence[str], beyond_tasks: int | Non
     total = counts.pop(None, 0)
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = total - counts.pop(_UNSAMPLED, 0)
-    average_partition = sampled / partitions
-    limit = beyond_tasks * sampled_per_task if beyond_tasks else average_partition
+    usual_limit = min(sampled / partitions, _ALWAYS_HOT * sampled_per_task)
+    limit = beyond_tasks * sampled_per_task if beyond_tasks else usual_limit
     hot = {key: count for key, count in counts.items() if count >= limit}
-    slices = min(math.ceil(sum(hot.values()) / sampled_per_task), _SLICES_PER_PARTITION * partitions)
-    tasks = math.ceil((sampled - sum(hot.values())) / (_TASK_LOAD * sampled_per_task))
+    sampled_hot, load = sum(hot.values()), _TASK_LOAD * sampled_per_task
+    most_slices = max(_SLICES_PER_PARTITION * partitions, math.ceil(sampled_hot / load))
+    slices = min(math.ceil(sampled_hot / sampled_per_task), most_slices)
+    tasks = math.ceil((sampled - sampled_hot) / load)
     cores = min(fingerprints.sparkSession.sparkContext.defaultParallelism, partitions)
     return total, Skew(tuple(keys), tuple(hot), slices, max(tasks, cores) if tasks > 1 else 0)
 
