@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
-from dewline.plans import faults
+from dewline.plans import faults, lateness
 from dewline.session import configured
 from tests.compare import rows_of
 from tests.fleets import reading, write_fleet
@@ -17,6 +17,7 @@ TASK_LOAD = 4 * TASK_ROWS
 
 QUERIES = [
     faults.reporting_gaps,
+    lateness.device_arrival_delay,
 ]
 
 
