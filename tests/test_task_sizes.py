@@ -18,6 +18,7 @@ TASK_LOAD = 4 * TASK_ROWS
 QUERIES = [
     faults.reporting_gaps,
     lateness.device_arrival_delay,
+    faults.temperature_spikes,
 ]
 
 
