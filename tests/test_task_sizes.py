@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from dewline.models import anomalies
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
 from dewline.plans import faults, lateness
@@ -19,6 +20,7 @@ QUERIES = [
     faults.reporting_gaps,
     lateness.device_arrival_delay,
     faults.temperature_spikes,
+    anomalies.anomaly_scores,
 ]
 
 
