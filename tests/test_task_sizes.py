@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.models import anomalies, device_type
+from dewline.models import anomalies, device_type, fault_risk
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
 from dewline.plans import faults, lateness
@@ -22,6 +22,7 @@ QUERIES = [
     faults.temperature_spikes,
     anomalies.anomaly_scores,
     device_type.device_type_classifier,
+    fault_risk.fault_classifier,
 ]
 
 
