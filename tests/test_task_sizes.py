@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewline.models import anomalies, device_type, fault_risk
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
-from dewline.plans import faults, lateness
+from dewline.plans import faults, lateness, series
 from dewline.session import configured
 from tests.compare import rows_of
 from tests.fleets import reading, write_fleet
@@ -23,6 +23,7 @@ QUERIES = [
     anomalies.anomaly_scores,
     device_type.device_type_classifier,
     fault_risk.fault_classifier,
+    series.time_weighted_daily,
 ]
 
 
