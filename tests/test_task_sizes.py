@@ -9,13 +9,23 @@ from dewline.models import anomalies, device_type, fault_risk
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
 from dewline.plans import faults, lateness, series
-from dewline.session import configured
+from dewline.plans.reconciliation import reconcile_published
+from dewline.session import configured, scratch_folder
+from dewline.sources.tables import Fleet
 from tests.compare import rows_of
 from tests.fleets import reading, write_fleet
 
 READINGS, TASK_ROWS = 4000, 50
 TASK_LOAD = 4 * TASK_ROWS
 
+
+def published_reconciliation(spark, data_dir):
+    """Reconcile the fleet with a recording in which nothing was published."""
+    fleet, unreadable = Fleet(spark, data_dir), scratch_folder(spark, "reconciliation") / "unreadable"
+    recording = spark.range(0).select(F.lit("").alias("payload"))
+    return reconcile_published(recording, fleet.readings(), fleet.device_types(), unreadable.path)
+
+
 QUERIES = [
     faults.reporting_gaps,
     lateness.device_arrival_delay,
@@ -24,6 +34,7 @@ QUERIES = [
     device_type.device_type_classifier,
     fault_risk.fault_classifier,
     series.time_weighted_daily,
+    published_reconciliation,
 ]
 
 
