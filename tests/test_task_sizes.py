@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dewline.models import anomalies, device_type, fault_risk
 from dewline.operators.ordered import in_order, previous_row
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
-from dewline.plans import faults, lateness, series
+from dewline.plans import faults, lateness, minutes, series
 from dewline.plans.reconciliation import reconcile_published
 from dewline.session import configured, scratch_folder
 from dewline.sources.tables import Fleet
@@ -35,6 +35,7 @@ QUERIES = [
     fault_risk.fault_classifier,
     series.time_weighted_daily,
     published_reconciliation,
+    minutes.minute_metrics_backfill,
 ]
 
 
