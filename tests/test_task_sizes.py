@@ -36,6 +36,7 @@ QUERIES = [
     series.time_weighted_daily,
     published_reconciliation,
     minutes.minute_metrics_backfill,
+    faults.stuck_sensors,
 ]
 
 
