@@ -37,6 +37,7 @@ QUERIES = [
     published_reconciliation,
     minutes.minute_metrics_backfill,
     faults.stuck_sensors,
+    minutes.variant_comparison,
 ]
 
 
