@@ -38,6 +38,7 @@ QUERIES = [
     minutes.minute_metrics_backfill,
     faults.stuck_sensors,
     minutes.variant_comparison,
+    minutes.minute_metrics_nullable_backfill,
 ]
 
 
