@@ -39,6 +39,7 @@ QUERIES = [
     faults.stuck_sensors,
     minutes.variant_comparison,
     minutes.minute_metrics_nullable_backfill,
+    faults.excursion_episodes,
 ]
 
 
