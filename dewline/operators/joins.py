@@ -38,7 +38,9 @@ def skew_join(rows: DataFrame, table: DataFrame, skew: Skew, how: str = "inner")
     ``table`` has one row per value of ``skew.keys``, so no more than ``MAX_HOT_KEYS`` rows are broadcast.
     """
     keys = list(skew.keys)
-    joined = skew.ordinary(rows).join(table, keys, how)
+    # Rows may be wide, so their number only ever raises the number of tasks above the session's.
+    outgrown = skew.tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = (skew.dealt(rows, keys) if outgrown else skew.ordinary(rows)).join(table, keys, how)
     if not skew:
         return joined
     return joined.unionByName(skew.hot(rows).join(F.broadcast(skew.hot(table)), keys, how))
