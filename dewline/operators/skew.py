@@ -80,6 +80,23 @@ def count_with_skew(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Skew]:
     return _tally(rows.select(F.when(is_sampled, fingerprint(keys)).otherwise(_UNSAMPLED).alias("fingerprint")), keys)
 
 
+def dealt_evenly(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """``Skew.dealt`` for rows that have no hot keys and would be costly to measure, given a rough bound on their count.
+
+    Rows that are too few for two tasks stay where they are.
+    """
+    share, sampled_per_task = _sampling(rows)
+    tasks = _tasks_for(rows, count * share / (_TASK_LOAD * sampled_per_task))
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def _tasks_for(rows: DataFrame, loads: float) -> int:
+    """A task for each load, and enough of them to keep the cores busy; 0 for one load or less."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, partitions)
+    return max(math.ceil(loads), cores) if loads > 1 else 0
+
+
 def _sampling(rows: DataFrame) -> tuple[float, int]:
     """The share of rows to sample, and how many that leaves of a task's worth."""
     task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
@@ -105,9 +122,7 @@ def _tally(fingerprints: DataFrame, keys: Sequence[str], beyond_tasks: int | Non
     sampled_hot, load = sum(hot.values()), _TASK_LOAD * sampled_per_task
     most_slices = max(_SLICES_PER_PARTITION * partitions, math.ceil(sampled_hot / load))
     slices = min(math.ceil(sampled_hot / sampled_per_task), most_slices)
-    tasks = math.ceil((sampled - sampled_hot) / load)
-    cores = min(fingerprints.sparkSession.sparkContext.defaultParallelism, partitions)
-    return total, Skew(tuple(keys), tuple(hot), slices, max(tasks, cores) if tasks > 1 else 0)
+    return total, Skew(tuple(keys), tuple(hot), slices, _tasks_for(fingerprints, (sampled - sampled_hot) / load))
 
 
 def fingerprint(keys: Sequence[str]) -> Column:

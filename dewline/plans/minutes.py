@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dewline import schemas
 from dewline.functions.clock import HOUR, MINUTE, minute_of_hour, shifted, window_date, window_end
 from dewline.operators.cleaning import identified, zero_filled
+from dewline.operators.joins import fits_broadcast
 from dewline.operators.metrics import (
     DEVICE_WINDOW,
     TALLY_MEASURES,
@@ -17,12 +18,24 @@ from dewline.operators.metrics import (
     window_metrics,
 )
 from dewline.operators.quantiles import exact_quantiles
-from dewline.operators.skew import measure_skew
+from dewline.operators.skew import dealt_evenly, measure_skew
 from dewline.session import scratch_folder
 from dewline.sources.tables import Dates, Fleet, by_arrival_date, covered_dates, replace_dates
 from dewline.variants import NULLABLE, STANDARD, Variant
 
 
+def labelled_minutes(readings: DataFrame, device_types: DataFrame, variant: Variant = STANDARD) -> DataFrame:
+    """The rounded figures of every device-minute in an archive, with their label and type.
+
+    A registry that is too large to broadcast is joined in as many tasks as the readings need. No device is hot in
+    that join, as it has at most 1,440 minutes a day.
+    """
+    minutes = window_metrics(variant.clean(readings))
+    if fits_broadcast(device_types):
+        return variant.labelled(minutes, F.broadcast(device_types))
+    return variant.labelled(dealt_evenly(minutes, ["id"], readings.count()), device_types)
+
+
 def backfill(
     readings: DataFrame,
     device_types: DataFrame,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.operators.metrics import window_metrics
+from dewline.operators.skew import count_with_skew, dealt_evenly
+from dewline.plans.minutes import labelled_minutes
 from dewline.variants import STANDARD, Variant
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -27,13 +28,20 @@ def reconcile_published(
     parsed = recording.withColumn("message", F.explode(F.array(message)))
     parsed.where(~is_readable).drop("message").write.parquet(unreadable)
 
-    published = parsed.where(is_readable).select("message.*", F.lit(False).alias("expected"))
-    expected = variant.labelled(window_metrics(variant.clean(readings)), device_types).select(*fields, F.lit(True))
+    recorded, skew = count_with_skew(recording, ["payload"])
+    readable = parsed.where(is_readable).select("payload", "message.*")
+    published = skew.ordinary(readable).select(*fields, F.lit(1).alias("published_count"))
+    if skew:
+        published = published.union(skew.hot(readable).groupBy(*fields).count())
+    expected = labelled_minutes(readings, device_types, variant).select(*fields, F.lit(0), F.lit(1))
+    both = published.withColumn("expected_count", F.lit(0)).union(expected)
     wanted, found = F.col("expected_count"), F.col("published_count")
+    # Nearly all messages differ, so counting them takes as many tasks as sorting would. None is hot by now: floods
+    # in the recording are counted above, and a registry entry expects a message at most once a day.
     return (
-        published.union(expected)
+        dealt_evenly(both, fields, recorded + readings.count())
         .groupBy(*fields)
-        .agg(F.count_if("expected").alias("expected_count"), F.count_if(~F.col("expected")).alias("published_count"))
+        .agg(F.sum(wanted).alias("expected_count"), F.sum(found).alias("published_count"))
         .where(wanted != found)
         .withColumn("status", F.when(found < wanted, "missing").when(wanted == 0, "unexpected").otherwise("repeated"))
     )

@@ -67,6 +67,12 @@ def even_fleet(tmp_path_factory):
     return write_fleet(tmp_path_factory.mktemp("even-fleet"), readings=readings, device_types=[(1, "room")])
 
 
+@pytest.fixture
+def registry(spark):
+    """A type of its own for every device of the even fleet, so that no two of its messages are alike."""
+    return spark.range(200).withColumn("type_name", F.format_string("type %d", "id"))
+
+
 @pytest.mark.parametrize("keys", [1, 4, 400])
 def test_no_task_scans_much_more_than_its_load(spark, keys):
     rows = spark.range(READINGS).withColumn("key", F.col("id") % keys)
@@ -97,3 +103,18 @@ def test_no_task_looks_up_much_more_than_its_load(spark, no_broadcast, how):
     joined = lookup(rows, table, ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
     assert max(group_sizes(joined.where("key != 0"), F.spark_partition_id())) <= 2 * TASK_LOAD
+
+
+def test_no_task_reconciles_much_more_than_its_load(spark, even_fleet, registry, no_broadcast, folder):
+    # A made-up recording: one message floods it, one comes once as it should, and one should not be there.
+    payload = '{"time": "10:01", "type_name": "type %d", "avg_temperature": %d.0, "median_humidity": %d.0}'
+    device = F.when(F.col("id").isin(1, 999), F.col("id")).otherwise(0)
+    recording = spark.range(2000).select(F.format_string(payload, device, device + 20, device + 50).alias("payload"))
+    differences = reconcile_published(recording, Fleet(spark, even_fleet).readings(), registry, (folder / "bad").path)
+    assert set(rows_of(differences.where("status != 'missing'"))) == {
+        ("10:01", "type 0", 20.0, 50.0, 1, 1998, "repeated"),
+        ("10:01", "type 999", 1019.0, 1049.0, 0, 1, "unexpected"),
+    }
+    sizes = group_sizes(differences, F.spark_partition_id())
+    assert sum(sizes) == READINGS
+    assert max(sizes) <= 2 * TASK_LOAD
