@@ -54,7 +54,7 @@ def backfill(
     device_types = schemas.conform(device_types, schemas.DEVICE_TYPES, "device_types")
     covered = covered_dates(readings, dates)
     replace_dates(by_arrival_date(readings.where(F.col("event_time").isNull())), untimed, "arrival_date", covered)
-    results = variant.labelled(window_metrics(variant.clean(readings)), device_types).select(
+    results = labelled_minutes(readings, device_types, variant).select(
         *DEVICE_WINDOW, window_date("window_end").alias("result_date"), *variant.published_schema.names
     )
     return replace_dates(results, output, "result_date", covered)

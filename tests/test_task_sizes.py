@@ -118,3 +118,11 @@ def test_no_task_reconciles_much_more_than_its_load(spark, even_fleet, registry,
     sizes = group_sizes(differences, F.spark_partition_id())
     assert sum(sizes) == READINGS
     assert max(sizes) <= 2 * TASK_LOAD
+
+
+def test_no_task_backfills_much_more_than_its_load(spark, even_fleet, registry, no_broadcast, folder):
+    readings, one_twice = Fleet(spark, even_fleet).readings(), registry.union(registry.where("id = 7"))
+    stored = minutes.backfill(readings, one_twice, (folder / "minutes").path, (folder / "untimed").path)
+    sizes = group_sizes(stored, F.input_file_name())
+    assert sum(sizes) == READINGS + 20
+    assert max(sizes) <= 2 * TASK_LOAD
