@@ -13,6 +13,7 @@ from dewline.plans import faults, lateness, minutes, series
 from dewline.plans.reconciliation import reconcile_published
 from dewline.session import configured, scratch_folder
 from dewline.sources.tables import Fleet
+from dewline.variants import NULLABLE
 from tests.compare import rows_of
 from tests.fleets import reading, write_fleet
 
@@ -126,3 +127,11 @@ def test_no_task_backfills_much_more_than_its_load(spark, even_fleet, registry,
     sizes = group_sizes(stored, F.input_file_name())
     assert sum(sizes) == READINGS + 20
     assert max(sizes) <= 2 * TASK_LOAD
+
+
+def test_unregistered_devices_are_backfilled_in_tasks_of_the_same_load(spark, even_fleet, no_broadcast, folder):
+    fleet, paths = Fleet(spark, even_fleet), ((folder / name).path for name in ("minutes", "untimed"))
+    readings = fleet.readings().withColumn("id", F.nullif("id", F.lit(0)))
+    stored = minutes.backfill(readings, fleet.device_types(), *paths, NULLABLE)
+    assert dict(stored.groupBy("type_name").count().collect()) == {"room": 20, None: READINGS - 20}
+    assert max(group_sizes(stored, F.input_file_name())) <= 2 * TASK_LOAD
