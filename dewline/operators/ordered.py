@@ -93,6 +93,16 @@ class OrderedRows:
         """All rows, with the columns added so far."""
         return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
+    def aggregate(self, *aggregates: Column) -> DataFrame:
+        """One row per key. Ordinary keys are reduced in the tasks that sorted them; only hot ones are shuffled again.
+
+        Grouping ``to_frame`` instead would let a single hot key send all others to the session's few partitions.
+        """
+        if self.sliced is None or not self.keys:
+            return self.to_frame().groupBy(*self.keys).agg(*aggregates)
+        ordinary, hot = (rows.groupBy(*self.keys).agg(*aggregates) for rows in (self.ordinary, self.sliced))
+        return ordinary.unionByName(hot)
+
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         piece = [*self.keys, _SLICE]
         within = Window.partitionBy(*piece).orderBy(*self.order)

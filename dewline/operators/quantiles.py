@@ -58,7 +58,7 @@ def exact_quantiles(
         _quantile(F.col(value), fraction, f"_{name}" if f"_{name}" in weights else "_all").alias(name)
         for name, fraction in fractions.items()
     ]
-    return ranked.to_frame().groupBy(*keys).agg(F.max("_all_count").alias("value_count"), *quantiles, *merged)
+    return ranked.aggregate(F.max("_all_count").alias("value_count"), *quantiles, *merged)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, skew: Skew | None = None) -> DataFrame:

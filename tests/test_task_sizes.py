@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from dewline.models import anomalies, device_type, fault_risk
 from dewline.operators.joins import BROADCAST_BYTES_SETTING, lookup
 from dewline.operators.ordered import in_order, previous_row
+from dewline.operators.quantiles import exact_median
 from dewline.operators.skew import TASK_ROWS_SETTING, measure_skew
 from dewline.plans import faults, lateness, minutes, series
 from dewline.plans.reconciliation import reconcile_published
 from dewline.session import configured, scratch_folder
 from dewline.sources.tables import Fleet
-from dewline.variants import NULLABLE
+from dewline.variants import NULLABLE, STANDARD
 from tests.compare import rows_of
 from tests.fleets import reading, write_fleet
 
@@ -135,3 +136,23 @@ def test_unregistered_devices_are_backfilled_in_tasks_of_the_same_load(spark, ev
     stored = minutes.backfill(readings, fleet.device_types(), *paths, NULLABLE)
     assert dict(stored.groupBy("type_name").count().collect()) == {"room": 20, None: READINGS - 20}
     assert max(group_sizes(stored, F.input_file_name())) <= 2 * TASK_LOAD
+
+
+@pytest.mark.parametrize(("variant", "device"), [(NULLABLE, None), (STANDARD, 0)], ids=["nullable", "standard"])
+def test_a_flooded_minute_leaves_the_others_in_small_tasks(spark, even_fleet, registry, folder, variant, device):
+    # A made-up flood: as many readings again, all without an id and in one minute.
+    readings, noon = Fleet(spark, even_fleet).readings(), reading(None, "12:00:00")
+    fields = {name: F.lit(value) for name, value in noon._asdict().items()}
+    fields |= {"temperature": F.lit(21.5), "humidity": F.col("id").cast("double")}
+    flood = spark.range(READINGS).withColumns(fields)
+    paths = ((folder / name).path for name in ("minutes", "untimed"))
+    stored = minutes.backfill(readings.unionByName(flood), registry, *paths, variant)
+    flooded = stored.where(F.col(variant.label_column) == "12:01")
+    assert rows_of(flooded, "id", "avg_temperature", "median_humidity") == [(device, 21.5, (READINGS - 1) / 2)]
+    sizes = group_sizes(stored, F.input_file_name())
+    assert sum(sizes) == READINGS + 1
+    assert max(sizes) <= 2 * TASK_LOAD
+
+
+def test_the_median_of_a_whole_table_is_one_row_from_many_tasks(spark):
+    assert rows_of(exact_median(spark.range(READINGS), [], "id", "median")) == [((READINGS - 1) / 2,)]
