silence_alerts_stream: call Python per group of devices

Symptom: The stream took 2,133 CPU seconds a GB on 5 million readings, 1,865 of them in Python.
Evidence: Its two stateful stages took 127 of 134 task seconds. Each device was a state key of its own, and Spark builds several pandas frames per key and micro-batch.
Fix: The devices of a state partition share 32 keys, in all three alert streams. Each device stays in the same task and is assessed on its own as before. Earlier alert checkpoints are refused with an error, as the state has a new layout.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1151 -> 517 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6938 -> 1245 s, shuffle 2.72 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1372 -> 412 s, shuffle 0.41 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -26,7 +26,7 @@ class Alerts(ReadingsJob):
         return read_back(self.output.spark, self.output.path, self.detector.alert_schema)
 
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
-        return run.to_table(detect(readings, self.detector), self.output.path)
+        return run.to_table(detect(readings, self.detector, run.state_partitions()), self.output.path)
 
 
 @dataclass(frozen=True)

@@ -2,29 +2,37 @@
 
 A device's state lives in one task, so its readings must not all go there. Each input partition first reduces its own
 readings to one row per device and minute; only those rows are shuffled.
+
+Handing a key and its state to Python takes Spark milliseconds, far longer than a rule needs for a device. The devices
+of a state partition are therefore kept in a few groups, each of which is one key.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from dewline.functions.clock import MILLISECOND, window_end
 from dewline.operators.cleaning import measured
-from dewline.schemas import BIGINT, TIMESTAMP
+from dewline.schemas import BIGINT, TIMESTAMP, columns
 from dewline.streaming.event_time import CLOCK_LEAD, with_clock, with_watermark
 from dewline.variants import ALLOWED_DISORDER
 
 # Columns of equal length. Times are microseconds since 1970.
 Arrays = dict[str, np.ndarray]
+# What the detector remembers, by device.
+Memories = dict[int, tuple]
+
+GROUPS_PER_PARTITION = 32
 
 _UFUNCS = {"min": np.minimum, "max": np.maximum, "sum": np.add}
 _ROWS_PER_FLUSH = 1_000_000
@@ -55,8 +63,11 @@ class Detector(ABC):
         return None
 
 
-def detect(readings: DataFrame, detector: Detector) -> DataFrame:
-    """The stream of a detector's alerts for all devices. Readings for closed minutes are dropped."""
+def detect(readings: DataFrame, detector: Detector, partitions: int) -> DataFrame:
+    """The stream of a detector's alerts for all devices. Readings for closed minutes are dropped.
+
+    The number of state ``partitions`` decides which devices share a group, so a resumed query must give the same.
+    """
     measures = {"last_time": (F.unix_micros("event_time"), "max"), **detector.measures()}
     merges = {name: merge for name, (_, merge) in measures.items()}
     parts = detector.clean(readings).select(
@@ -64,7 +75,7 @@ def detect(readings: DataFrame, detector: Detector) -> DataFrame:
         F.unix_micros(window_end("event_time")).alias("window_end"),
         *(value.alias(name) for name, (value, _) in measures.items()),
     )
-    minute_schema = parts.drop("id").schema
+    follower = _Follower(detector, merges, parts.drop("id").schema)
     combined = parts.mapInArrow(lambda batches: _combine(batches, merges), parts.schema)
     times = [field.name for field in detector.alert_schema if field.dataType == TIMESTAMP]
     watermarked = with_watermark(combined, F.timestamp_micros("last_time"), ALLOWED_DISORDER)
@@ -72,11 +83,12 @@ def detect(readings: DataFrame, detector: Detector) -> DataFrame:
     # It is given as a number, because pandas cannot hold the clock's years.
     alerts = (
         with_clock(watermarked, F.col("window_end") + CLOCK_LEAD)
-        .groupBy("id")
+        .select(_device_group(readings.sparkSession, partitions).alias("group"), "id", "clock", *merges)
+        .groupBy("group")
         .applyInPandasWithState(
-            _Follower(detector, merges).update,
+            follower.update,
             StructType([StructField(f.name, BIGINT if f.name in times else f.dataType) for f in detector.alert_schema]),
-            StructType([*(StructField(f.name, ArrayType(f.dataType)) for f in minute_schema), *detector.memory_schema]),
+            follower.state_schema(),
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
@@ -84,6 +96,21 @@ def detect(readings: DataFrame, detector: Detector) -> DataFrame:
     return alerts.withColumns({name: F.timestamp_micros(name) for name in times})
 
 
+def _device_group(spark: SparkSession, partitions: int) -> Column:
+    """The group of each ``id``: those whose hashes leave the same remainder, named by the first such number from 0.
+
+    Spark partitions by the same hash, so a group goes where its devices would, and every partition gets equally many.
+    """
+    groups = GROUPS_PER_PARTITION * partitions
+    remainder = F.pmod(F.hash("id"), F.lit(groups))
+    # So many candidates leave no remainder out.
+    candidates = spark.range(50 * groups, numPartitions=1)
+    names = dict(candidates.groupBy(remainder).agg(F.min("id")).collect())
+    # As text, a long list reaches the JVM in one call.
+    listed = ", ".join(f"{names[number]}L" for number in range(groups))
+    return F.expr(f"array({listed})")[remainder]
+
+
 def _combine(batches: Iterable[pa.RecordBatch], merges: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
     def merged(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
@@ -104,33 +131,93 @@ def _combine(batches: Iterable[pa.RecordBatch], merges: Mapping[str, str]) -> It
 
 @dataclass(frozen=True)
 class _Follower:
-    """Keeps a device's minutes in its state until they are due, then hands them to the detector."""
+    """Keeps a group's minutes in its state until they are due, then hands them to the detector device by device.
+
+    Minutes are always in the order of ``id`` and ``window_end``.
+    """
 
     detector: Detector
     merges: Mapping[str, str]
+    minute_schema: StructType
 
-    def update(self, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        names = ["window_end", *self.merges]
-        watermark = state.getCurrentWatermarkMs() * MILLISECOND - CLOCK_LEAD
-        stored = state.get if state.exists else ([],) * len(names) + self.detector.first_memory
-        minutes, memory = {name: np.array(held) for name, held in zip(names, stored)}, tuple(stored[len(names) :])
-        for chunk in () if state.hasTimedOut else chunks:
-            minutes = self._merged(minutes, {name: chunk[name].to_numpy() for name in names})
+    def state_schema(self) -> StructType:
+        """Lists of the devices that have minutes waiting and how many, of those minutes, and of all memories."""
+        waiting, known = columns(waiting_id=BIGINT, waiting_minutes=BIGINT), columns(known_id=BIGINT)
+        fields = [*waiting, *self.minute_schema, *known, *self.detector.memory_schema]
+        return StructType([StructField(field.name, ArrayType(field.dataType)) for field in fields])
 
-        due = int(np.searchsorted(minutes[self.detector.due], watermark, side="right"))
-        alerts, memory = self.detector.assess({name: held[:due] for name, held in minutes.items()}, memory, watermark)
-        state.update((*(minutes[name][due:].tolist() for name in names), *memory))
-
-        deadlines = [*minutes[self.detector.due][due : due + 1].tolist(), self.detector.wake_at(memory)]
-        if pending := [deadline for deadline in deadlines if deadline is not None]:
+    def update(self, _: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs() * MILLISECOND - CLOCK_LEAD
+        minutes, memories = self._load(state)
+        if not state.hasTimedOut:
+            minutes = self._extended(minutes, chunks)
+
+        is_due = minutes[self.detector.due] <= watermark
+        alerts = self._assess(_rows(minutes, is_due), memories, watermark)
+        self._save(state, _rows(minutes, ~is_due), memories)
+        if alerts:
+            yield pd.DataFrame(_stacked(alerts))
+
+    def _assess(self, due: Arrays, memories: Memories, watermark: int) -> list[Arrays]:
+        """The alerts of the devices that have minutes due or are to be woken. Their ``memories`` are updated."""
+        woken = (device for device, time in self._wake_times(memories).items() if time <= watermark)
+        devices = sorted({*np.unique(due["id"]).tolist(), *woken})
+        starts, ends = (np.searchsorted(due["id"], devices, side) for side in ("left", "right"))
+        found = []
+        for device, start, end in zip(devices, starts, ends):
+            memory = memories.get(device, self.detector.first_memory)
+            alerts, memories[device] = self.detector.assess(_rows(due, slice(start, end)), memory, watermark)
+            if count := max(map(len, alerts.values()), default=0):
+                found.append({"id": np.full(count, device), **alerts})
+        return found
+
+    def _wake_times(self, memories: Memories) -> dict[int, int]:
+        times = {device: self.detector.wake_at(memory) for device, memory in memories.items()}
+        return {device: time for device, time in times.items() if time is not None}
+
+    def _load(self, state: GroupState) -> tuple[Arrays, Memories]:
+        devices, counts, *lists = state.get if state.exists else [[]] * len(self.state_schema())
+        minutes = {"id": np.repeat(np.array(devices, np.int64), counts)}
+        for field, held in zip(to_arrow_schema(self.minute_schema), lists):
+            minutes[field.name] = np.array(held, field.type.to_pandas_dtype())
+        known, *remembered = lists[len(self.minute_schema) :]
+        return minutes, dict(zip(known, zip(*remembered)))
+
+    def _save(self, state: GroupState, minutes: Arrays, memories: Memories) -> None:
+        waiting = [*np.unique(minutes["id"], return_counts=True), *(minutes[name] for name in self.minute_schema.names)]
+        remembered = [[memory[n] for memory in memories.values()] for n in range(len(self.detector.memory_schema))]
+        state.update((*(column.tolist() for column in waiting), list(memories), *remembered))
+
+        deadlines = list(self._wake_times(memories).values())
+        if len(minutes["id"]):
+            deadlines.append(int(minutes[self.detector.due].min()))
+        if deadlines:
             # A timeout fires once the watermark, in whole milliseconds, has gone beyond it.
-            state.setTimeoutTimestamp((min(pending) + CLOCK_LEAD - 1) // MILLISECOND)
-        if any(len(column) for column in alerts.values()):
-            yield pd.DataFrame({"id": key[0], **alerts})
-
-    def _merged(self, held: Arrays, added: Arrays) -> Arrays:
-        both = {name: np.concatenate([held[name].astype(values.dtype), values]) for name, values in added.items()}
-        order = np.argsort(both["window_end"], kind="stable")
-        ends, starts = np.unique(both["window_end"][order], return_index=True)
-        merged = {name: _UFUNCS[merge].reduceat(both[name][order], starts) for name, merge in self.merges.items()}
-        return {"window_end": ends, **merged}
+            state.setTimeoutTimestamp((min(deadlines) + CLOCK_LEAD - 1) // MILLISECOND)
+
+    def _extended(self, minutes: Arrays, chunks: Iterable[pd.DataFrame]) -> Arrays:
+        added, rows = [], 0
+        for chunk in chunks:
+            arrived = {name: chunk[name].to_numpy() for name in ("id", *self.merges)}
+            added.append({**arrived, "window_end": chunk["clock"].to_numpy() - CLOCK_LEAD})
+            rows += len(chunk)
+            # Often enough that parts of the same minutes never pile up, without sorting all anew for every chunk.
+            if rows > len(minutes["id"]):
+                minutes, added, rows = self._merged([minutes, *added]), [], 0
+        return self._merged([minutes, *added]) if added else minutes
+
+    def _merged(self, parts: Sequence[Arrays]) -> Arrays:
+        rows = _stacked(parts)
+        rows = _rows(rows, np.lexsort((rows["window_end"], rows["id"])))
+        devices, ends = rows["id"], rows["window_end"]
+        starts = np.flatnonzero(np.append(True, (devices[1:] != devices[:-1]) | (ends[1:] != ends[:-1])))
+        merged = {name: _UFUNCS[merge].reduceat(rows[name], starts) for name, merge in self.merges.items()}
+        return {"id": devices[starts], "window_end": ends[starts], **merged}
+
+
+def _rows(arrays: Arrays, chosen: np.ndarray | slice) -> Arrays:
+    return {name: column[chosen] for name, column in arrays.items()}
+
+
+def _stacked(parts: Sequence[Arrays]) -> Arrays:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

@@ -52,6 +52,16 @@ class Run:
                 if Folder(self.checkpoint.spark, path).names():
                     raise FileExistsError(f"{path} is not empty, but there is no checkpoint at {self.checkpoint.path}")
 
+    def state_partitions(self) -> int:
+        """The number of the query's state partitions. Its first start fixes that, and notes it in the checkpoint."""
+        if not self.checkpoint.names():
+            partitions = "spark.sql.shuffle.partitions"
+            chosen = self._settings().get(partitions) or self.checkpoint.spark.conf.get(partitions)
+            (self.checkpoint / f"partitions={chosen}").create()
+        if not (noted := self.checkpoint.partition_values("partitions")):
+            raise ValueError(f"cannot resume from {self.checkpoint.path}, which has no folder partitions=N")
+        return int(noted[0])
+
     def to_table(self, stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append the stream to a Parquet table, exactly once."""
         writer = stream.writeStream.format("parquet").option("path", path)

@@ -12,6 +12,7 @@ from dewline import schemas
 from dewline.session import DEPLOYMENT_SETTINGS, configured
 from dewline.sources.tables import Fleet, stream_table
 from dewline.streaming import alerts, alerts_sql, latest, open_windows, windows, windows_sql
+from dewline.streaming.device_state import GROUPS_PER_PARTITION
 from dewline.streaming.running import finish
 from tests.compare import assert_matches_sql, rows_of
 from tests.fleets import add_file, at, frame, reading, write_fleet
@@ -185,3 +186,42 @@ def test_a_backlog_is_held_in_few_rows_of_state_and_then_forgotten(spark, tmp_pa
     assert held == state_rows
     assert left < held
     assert_matches_sql(job.read(), data_dir, sql)
+
+
+def crowd():
+    """300 made-up devices that pause and overheat at different times, with extreme ids, repeats and broken rows."""
+    rows = []
+    for n, device in enumerate([*range(-148, 149), -(2**63), 2**63 - 2, 2**63 - 1]):
+        rows += [reading(device, f"10:{minute:02}:{n % 60:02}", 20 + (n + minute) % 7 / 8) for minute in range(n % 50)]
+        rows += [reading(device, f"11:{n % 40:02}:00", 33.0 + n % 5), reading(device, f"11:{n % 59:02}:30", None)]
+    broken = [reading(None, "23:00:00"), reading(7, "10:05:00", float("nan")), rows[0]._replace(event_time=None)]
+    return [*rows, *rows[::9], *broken]
+
+
+@pytest.mark.parametrize("name", ["silence", "overheating", "surprise"])
+def test_devices_share_rows_of_state_and_find_them_again_under_other_settings(spark, tmp_path, name):
+    kind, settings, sql = JOBS[name]
+    job, rows = kind.in_scratch(spark, **settings), crowd()
+    later = {row for row in rows if row.event_time and row.event_time > at("10:35:20")}
+    assert rows_of(deliver(job)) == []
+    batches = progress(job, *(row for row in rows if row not in later))
+    with configured(spark, {"spark.sql.shuffle.partitions": "5"}):
+        batches += progress(job, *(row for row in rows if row in later))
+    assert max(batch.stateOperators[0].numRowsTotal for batch in batches) <= 2 * GROUPS_PER_PARTITION
+    assert job.read().count() > 50
+    assert_matches_sql(job.read(), write_fleet(tmp_path, readings=rows), sql)
+
+
+def test_every_state_partition_gets_equally_many_groups_of_devices(spark):
+    job = alerts.Alerts.in_scratch(spark, detector=alerts.Silence())
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        deliver(job, *(reading(device * 96, "10:00:00") for device in range(2000)))
+    state = spark.read.load(job.checkpoint.path, "statestore")
+    assert rows_of(state.groupBy("partition_id").count()) == [(n, GROUPS_PER_PARTITION) for n in range(3)]
+
+
+def test_alerts_refuse_a_checkpoint_that_does_not_say_how_devices_were_grouped(spark):
+    job = alerts.Alerts.in_scratch(spark, detector=alerts.Silence())
+    (job.checkpoint / "offsets").create()
+    with pytest.raises(ValueError, match="cannot resume"):
+        deliver(job, reading(1, "10:00:00"))
