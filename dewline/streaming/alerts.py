online_anomaly_stream: carry only what the rule reads

Symptom: Grouping devices brought the stream from 1,991 to 412 CPU seconds a GB on 5 million readings, but left its JVM share at 246.
Evidence: The two stateful stages took 11 of 15 JVM seconds, much of it converting waiting minutes to and from Python. Each minute carried its last event time, which only the watermark needs.
Fix: That column is dropped before the shuffle unless a rule asks for it, as the silence rule does.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1569 -> 514 s, shuffle 0.55 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7091 -> 1244 s, shuffle 3.28 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 1524 -> 583 s, shuffle 0.50 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -42,7 +42,7 @@ class Silence(Detector):
     due = "first_time"
 
     def measures(self) -> Mapping[str, tuple[Column, str]]:
-        return {"first_time": (F.unix_micros("event_time"), "min")}
+        return {"last_time": (F.unix_micros("event_time"), "max"), "first_time": (F.unix_micros("event_time"), "min")}
 
     def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
         last_seen, silent = memory

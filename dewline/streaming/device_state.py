@@ -52,7 +52,7 @@ class Detector(ABC):
 
     @abstractmethod
     def measures(self) -> Mapping[str, tuple[Column, str]]:
-        """What the rule needs of a minute besides ``window_end`` and ``last_time``: a value, and min, max or sum."""
+        """What the rule needs of a minute besides ``window_end``: a value, and min, max or sum."""
 
     @abstractmethod
     def assess(self, minutes: Arrays, memory: tuple, watermark: int) -> tuple[Arrays, tuple]:
@@ -75,7 +75,9 @@ def detect(readings: DataFrame, detector: Detector, partitions: int) -> DataFram
         F.unix_micros(window_end("event_time")).alias("window_end"),
         *(value.alias(name) for name, (value, _) in measures.items()),
     )
-    follower = _Follower(detector, merges, parts.drop("id").schema)
+    # ``last_time`` moves the watermark, and goes no further unless the rule asks for it.
+    needed = {name: merges[name] for name in detector.measures()}
+    follower = _Follower(detector, needed, parts.select("window_end", *needed).schema)
     combined = parts.mapInArrow(lambda batches: _combine(batches, merges), parts.schema)
     times = [field.name for field in detector.alert_schema if field.dataType == TIMESTAMP]
     watermarked = with_watermark(combined, F.timestamp_micros("last_time"), ALLOWED_DISORDER)
@@ -83,7 +85,7 @@ def detect(readings: DataFrame, detector: Detector, partitions: int) -> DataFram
     # It is given as a number, because pandas cannot hold the clock's years.
     alerts = (
         with_clock(watermarked, F.col("window_end") + CLOCK_LEAD)
-        .select(_device_group(readings.sparkSession, partitions).alias("group"), "id", "clock", *merges)
+        .select(_device_group(readings.sparkSession, partitions).alias("group"), "id", "clock", *needed)
         .groupBy("group")
         .applyInPandasWithState(
             follower.update,

@@ -225,3 +225,11 @@ def test_alerts_refuse_a_checkpoint_that_does_not_say_how_devices_were_grouped(s
     (job.checkpoint / "offsets").create()
     with pytest.raises(ValueError, match="cannot resume"):
         deliver(job, reading(1, "10:00:00"))
+
+
+def test_a_waiting_minute_holds_only_what_its_rule_reads(spark):
+    job = alerts.Alerts.in_scratch(spark, detector=alerts.Surprise())
+    deliver(job, *[reading(1, "10:00:00", 20.5)] * 2, reading(1, "10:00:01", None), reading(None, "10:00:02"))
+    state = spark.read.load(job.checkpoint.path, "statestore").select("value.groupState.*")
+    assert rows_of(state, "waiting_id", "readings", "temperature_sum") == [([1], [2], [41.0])]
+    assert "last_time" not in state.columns
