@@ -33,6 +33,9 @@ RUNNING_HOURS = columns(id=BIGINT, window_end=TIMESTAMP, reading_count=BIGINT, *
 
 # Each task merges its own readings into sessions first, so that those of a busy device do not all go to one.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Every reading starts as a session of its own, so hashing gives up and sorts them, and merging then sorts them again,
+# each with a sketch. Aggregating in the order of the merge, by id and then window, takes one sort of bare readings.
+_SORT_ONCE = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 @dataclass(frozen=True)
@@ -45,13 +48,13 @@ class GroupJob(ReadingsJob):
     archive: Callable[[datetime.date, datetime.date], DataFrame]
     state_values: int = 1000
 
-    def _groups(self, readings: DataFrame, window: Column) -> DataFrame:
-        """The stream of each device's figures per ``window``. The median is null if the group has ``outgrown``."""
+    def _groups(self, readings: DataFrame, *keys: Column | str) -> DataFrame:
+        """The stream of figures by ``keys``: the id and a window. The median is null if the group has ``outgrown``."""
         sketch, values = F.kll_sketch_agg_double("humidity", self.state_values), F.count("humidity")
         lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.500001))
         return (
             with_watermark(readings, "event_time", ALLOWED_DISORDER)
-            .groupBy(window, "id")
+            .groupBy(*keys)
             .agg(
                 F.count("*").alias("reading_count"),
                 F.avg("temperature").alias("avg_temperature"),
@@ -99,11 +102,19 @@ class DeviceSessions(GroupJob):
         return self._store.read()
 
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
-        sessions = self._groups(identified(readings), F.session_window("clock", interval(self.gap)))
-        with configured(readings.sparkSession, _MERGE_BEFORE_SHUFFLE):
-            return run.each_result(sessions.drop("session_window"), self._append)
-
-    def _append(self, closed: DataFrame, number: int) -> None:
+        sessions = self._groups(identified(readings), "id", F.session_window("clock", interval(self.gap)))
+        # The window has both times, so the event time need not be sorted, shuffled and stored beside it.
+        times = {
+            "first_time": shifted("session_window.start", -CLOCK_LEAD),
+            "last_time": shifted("session_window.end", -CLOCK_LEAD - self.gap),
+        }
+        # Spark 4.1 fails to cache a batch that is sorted by a column of the source, unless that column is renamed.
+        closed = sessions.withColumns(times).drop("session_window").withColumnRenamed("id", "device")
+        with configured(readings.sparkSession, _MERGE_BEFORE_SHUFFLE | _SORT_ONCE):
+            return run.each_result(closed, self._append)
+
+    def _append(self, batch: DataFrame, number: int) -> None:
+        closed = batch.withColumnRenamed("device", "id")
         bounds = {"session_start": F.col("first_time"), "session_end": shifted("last_time", self.gap)}
         self._store.append(number, self._with_all_medians(closed, identified).withColumns(bounds))
 
@@ -129,7 +140,7 @@ class EarlyHours(GroupJob):
         return hours.withColumn("is_final", shifted("window_end", ALLOWED_DISORDER) <= newest).drop("last_time")
 
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
-        hours = self._groups(zero_filled(readings), F.window("clock", interval(HOUR)))
+        hours = self._groups(zero_filled(readings), F.window("clock", interval(HOUR)), "id")
         hours = hours.withColumn("window_end", shifted("window.end", -CLOCK_LEAD)).drop("window")
         return run.each_result(hours, self._upsert, mode="update")
 

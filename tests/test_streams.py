@@ -233,3 +233,17 @@ def test_a_waiting_minute_holds_only_what_its_rule_reads(spark):
     state = spark.read.load(job.checkpoint.path, "statestore").select("value.groupState.*")
     assert rows_of(state, "waiting_id", "readings", "temperature_sum") == [([1], [2], [41.0])]
     assert "last_time" not in state.columns
+
+
+def test_a_scanning_task_sorts_its_readings_once_to_merge_them_into_sessions(spark, tmp_path, capsys):
+    job, rows = new_job(open_windows.DeviceSessions, spark), [*crowd(), reading(1, "1969-12-31 23:59:59.999999")]
+    add_file(feed_of(job), rows)
+    query = job.start(stream_table(spark, feed_of(job), schemas.READINGS))
+    finish(query)
+    query.explain()
+    scanning = capsys.readouterr().out.partition("Exchange")[2]
+    assert "MergingSessions" in scanning
+    assert scanning.count("Sort [") == 1
+    assert "HashAggregate" not in scanning
+    assert "(event_time" not in scanning.partition("Sort [")[0]
+    assert_matches_sql(job.read(), write_fleet(tmp_path, readings=rows), windows_sql.DEVICE_SESSIONS)
