@@ -19,7 +19,7 @@ from dewline.operators.joins import lookup
 from dewline.operators.metrics import DEVICE_WINDOW
 from dewline.operators.quantiles import exact_median
 from dewline.schemas import BIGINT, TIMESTAMP, columns
-from dewline.session import configured
+from dewline.session import configured, materialize
 from dewline.sources.stores import BatchFolder, KeyedTable
 from dewline.sources.tables import Fleet
 from dewline.streaming.event_time import CLOCK_LEAD, interval, with_watermark
@@ -72,6 +72,8 @@ class GroupJob(ReadingsJob):
         *dates, start, end = outgrown.agg(*map(utc_date, (first, last)), *map(F.unix_micros, (first, last))).first()
         if start is None:
             return groups
+        # A plan that names the batch twice finds it cached only once, and computes it from the state again.
+        outgrown = materialize(outgrown.drop("median_humidity"))
         # No minute of a device belongs to two groups.
         minutes = F.explode(F.sequence(_minute("first_time"), _minute("last_time"), F.lit(MINUTE))).alias("minute")
         covered = outgrown.select(*group, "last_time", "last_arrival", minutes)
@@ -80,8 +82,8 @@ class GroupJob(ReadingsJob):
         members = lookup(readings, covered, ["id", "minute"]).where(
             "event_time BETWEEN first_time AND last_time AND arrived_at <= last_arrival"
         )
-        exact = exact_median(members, group, "humidity", "exact")
-        return groups.join(exact, group, "left").withColumn("median_humidity", F.coalesce("exact", "median_humidity"))
+        exact = exact_median(members, group, "humidity", "median_humidity")
+        return groups.where("NOT outgrown").unionByName(outgrown.join(exact, group, "left"))
 
 
 def _minute(time: str) -> Column:

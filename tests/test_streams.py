@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dewline import schemas
 from dewline.session import DEPLOYMENT_SETTINGS, configured
+from dewline.sources.stores import BatchFolder
 from dewline.sources.tables import Fleet, stream_table
 from dewline.streaming import alerts, alerts_sql, latest, open_windows, windows, windows_sql
 from dewline.streaming.device_state import GROUPS_PER_PARTITION
@@ -247,3 +248,17 @@ def test_a_scanning_task_sorts_its_readings_once_to_merge_them_into_sessions(spa
     assert "HashAggregate" not in scanning
     assert "(event_time" not in scanning.partition("Sort [")[0]
     assert_matches_sql(job.read(), write_fleet(tmp_path, readings=rows), windows_sql.DEVICE_SESSIONS)
+
+
+def test_only_sessions_that_outgrow_the_state_are_shuffled_to_meet_their_median(spark, tmp_path, monkeypatch, capsys):
+    def explained(store, number, rows, append=BatchFolder.append):
+        rows.explain()
+        append(store, number, rows)
+
+    monkeypatch.setattr(BatchFolder, "append", explained)
+    rows = [row._replace(humidity=None if n % 5 == 0 else n % 97 / 2) for n, row in enumerate(crowd())]
+    output = deliver(new_job(open_windows.DeviceSessions, spark, state_values=8), *rows)
+    before_any_join = capsys.readouterr().out.partition("Join")[0]
+    assert "InMemoryTableScan" in before_any_join
+    assert "Exchange" not in before_any_join
+    assert_matches_sql(output, write_fleet(tmp_path, readings=rows), windows_sql.DEVICE_SESSIONS)
