@@ -17,7 +17,6 @@ from dewline.sources.topics import BatchLimit
 from dewline.streaming.ingest import IngestJob
 from dewline.streaming.minute_job import MinuteJob, Publication
 from dewline.streaming.progress import logged_progress
-from dewline.streaming.running import finish
 from dewline.streaming.statements import FeedStatement
 from dewline.variants import VARIANTS
 
@@ -66,7 +65,7 @@ def watch(site: Deployment, options: argparse.Namespace) -> None:
 
 def stream(site: Deployment, options: argparse.Namespace) -> None:
     """Follow the archive with one of the further streaming jobs."""
-    finish(stream_job(site, options.name).start(site.stream_readings(), site.interval))
+    stream_job(site, options.name).run(site.stream_readings(), site.interval)
 
 
 def backfill(site: Deployment, options: argparse.Namespace) -> None:

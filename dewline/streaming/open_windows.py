@@ -36,6 +36,9 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 # Every reading starts as a session of its own, so hashing gives up and sorts them, and merging then sorts them again,
 # each with a sketch. Aggregating in the order of the merge, by id and then window, takes one sort of bare readings.
 _SORT_ONCE = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+# That sort holds the task's whole input split, in about ten times the space that it takes as Parquet.
+SPLIT_BYTES = 8 * 1024 * 1024
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -103,6 +106,13 @@ class DeviceSessions(GroupJob):
     def read(self) -> DataFrame:
         return self._store.read()
 
+    def run(self, readings: DataFrame, interval: str | None = None) -> None:
+        """Run in splits of at most ``SPLIT_BYTES``. Spark looks that setting up anew for every micro-batch."""
+        spark = readings.sparkSession
+        usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_SPLIT_SETTING))
+        with configured(spark, {_SPLIT_SETTING: str(min(usual, SPLIT_BYTES))}):
+            super().run(readings, interval)
+
     def _start(self, readings: DataFrame, run: Run) -> StreamingQuery:
         sessions = self._groups(identified(readings), "id", F.session_window("clock", interval(self.gap)))
         # The window has both times, so the event time need not be sorted, shuffled and stored beside it.

@@ -145,9 +145,13 @@ class ReadingsJob(ABC):
         run.check_outputs(self.output.path)
         return self._start(readings, run)
 
+    def run(self, readings: DataFrame, interval: str | None = None) -> None:
+        """Start or resume the job, and wait until it has ended."""
+        finish(self.start(readings, interval))
+
     def drain(self, readings: DataFrame) -> DataFrame:
         """Work off the backlog, and return the output."""
-        finish(self.start(readings))
+        self.run(readings)
         return self.read()
 
     @abstractmethod

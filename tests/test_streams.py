@@ -262,3 +262,18 @@ def test_only_sessions_that_outgrow_the_state_are_shuffled_to_meet_their_median(
     assert "InMemoryTableScan" in before_any_join
     assert "Exchange" not in before_any_join
     assert_matches_sql(output, write_fleet(tmp_path, readings=rows), windows_sql.DEVICE_SESSIONS)
+
+
+@pytest.mark.parametrize(("usual", "used"), [("1g", 8 * 2**20), ("64k", 64 * 2**10)])
+def test_sessions_scan_in_small_splits_and_leave_the_setting_as_it_was(spark, tmp_path, usual, used):
+    def archive(first, last):
+        seen.append(spark.conf.get(setting))
+        return fleet.readings_of(first, last)
+
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    fleet = Fleet(spark, write_fleet(tmp_path, readings=crowd()))
+    job = open_windows.DeviceSessions.in_scratch(spark, archive=archive, state_values=8)
+    with configured(spark, {setting: usual}):
+        output = job.drain(fleet.stream_readings())
+        assert (seen, spark.conf.get(setting)) == ([str(used)], usual)
+    assert_matches_sql(output, fleet.data_dir, windows_sql.DEVICE_SESSIONS)
