silence_alerts_stream: keep unbroken minutes as one entry

Symptom: With devices grouped, the JVM still took 259 of the stream's 450 CPU seconds a GB on 5 million readings.
Evidence: The two stateful stages took 11 of 16 JVM seconds. All 2 million device-minutes of the backlog were written to the state and read back, though only long pauses matter.
Fix: Waiting minutes with no silence between them are merged before they are stored. Late readings are still dropped minute by minute, and alerts come in the same micro-batch as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1151 -> 517 s, shuffle 0.45 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6938 -> 1245 s, shuffle 2.72 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1372 -> 412 s, shuffle 0.41 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -68,6 +68,10 @@ class Silence(Detector):
         last_seen, silent = memory
         return None if silent or last_seen is None else last_seen + self.limit
 
+    def continues(self, minutes: Arrays) -> np.ndarray:
+        # More readings can only shorten a pause, so minutes with no silence between them can wait as one.
+        return super().continues(minutes) | (minutes["first_time"][1:] <= minutes["last_time"][:-1] + self.limit)
+
 
 def silence_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert when a device has been silent for 30 minutes, and another when it is back."""

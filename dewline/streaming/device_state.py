@@ -62,6 +62,10 @@ class Detector(ABC):
         """A watermark at which ``assess`` must be called even if no minute is due."""
         return None
 
+    def continues(self, minutes: Arrays) -> np.ndarray:
+        """For each row but the first, whether it can be merged into the row before, if that is of the same device."""
+        return minutes["window_end"][1:] == minutes["window_end"][:-1]
+
 
 def detect(readings: DataFrame, detector: Detector, partitions: int) -> DataFrame:
     """The stream of a detector's alerts for all devices. Readings for closed minutes are dropped.
@@ -211,10 +215,10 @@ class _Follower:
     def _merged(self, parts: Sequence[Arrays]) -> Arrays:
         rows = _stacked(parts)
         rows = _rows(rows, np.lexsort((rows["window_end"], rows["id"])))
-        devices, ends = rows["id"], rows["window_end"]
-        starts = np.flatnonzero(np.append(True, (devices[1:] != devices[:-1]) | (ends[1:] != ends[:-1])))
+        continues = (rows["id"][1:] == rows["id"][:-1]) & self.detector.continues(rows)
+        starts = np.flatnonzero(np.append(True, ~continues))
         merged = {name: _UFUNCS[merge].reduceat(rows[name], starts) for name, merge in self.merges.items()}
-        return {"id": devices[starts], "window_end": ends[starts], **merged}
+        return {"id": rows["id"][starts], "window_end": rows["window_end"][starts], **merged}
 
 
 def _rows(arrays: Arrays, chosen: np.ndarray | slice) -> Arrays:

@@ -236,6 +236,17 @@ def test_a_waiting_minute_holds_only_what_its_rule_reads(spark):
     assert "last_time" not in state.columns
 
 
+def test_minutes_without_a_silence_between_them_wait_as_one(spark, tmp_path):
+    job = alerts.Alerts.in_scratch(spark, detector=alerts.Silence())
+    times = [*(f"10:{minute:02}:00" for minute in range(31)), "11:00:00", "11:30:00.000001", "11:45:58", "11:46:01"]
+    rows = [*[reading(1, time) for time in times] * 2, reading(None, "11:15:00")]
+    later = [reading(1, "11:45:57"), reading(1, "11:46:30"), reading(2, "12:16:35")]
+    deliver(job, *rows)
+    state = spark.read.load(job.checkpoint.path, "statestore", batchId=0)
+    assert rows_of(state, "value.groupState.waiting_minutes") == [([2],)]
+    assert_matches_sql(deliver(job, *later), write_fleet(tmp_path, readings=rows + later), alerts_sql.SILENCE_ALERTS)
+
+
 def test_a_scanning_task_sorts_its_readings_once_to_merge_them_into_sessions(spark, tmp_path, capsys):
     job, rows = new_job(open_windows.DeviceSessions, spark), [*crowd(), reading(1, "1969-12-31 23:59:59.999999")]
     add_file(feed_of(job), rows)
